@@ -41,6 +41,6 @@ def price_periods(versions: DataFrame) -> DataFrame:
 
 
 def price_at_sale_time(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """Price each sale at its product's latest version at or before the sale; null if it has none."""
+    """Price each sale at its product's latest version at or before the sale, if there is one."""
     priced = join_as_of(with_sale_instant(sales), versions, "product_id", "sale_date", "price_date")
     return priced.withColumn("sale_amount", list_amount())

@@ -14,6 +14,8 @@ from tillbook.sources.scratch import materialize
 # A key is a text and an edit: the position of a replaced character, from 1, or one of these.
 _LISTED_IS_LONGER = -1
 _TYPED_IS_LONGER = -2
+# A longer text is replaced by its digest, or the keys of an id would fill its length squared.
+_LONGEST_PLAIN_TEXT = 63
 
 
 def suggest_ids(landing: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,4 +56,6 @@ def _edit_keys(ids: DataFrame, shortened: int, whole: int) -> DataFrame:
         .otherwise(F.array(position))
     )
     positions = ids.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(word))))
-    return positions.select(*ids.columns, without.alias("text"), F.explode(edits).alias("edit"))
+    keys = positions.select(*ids.columns, without.alias("text"), F.explode(edits).alias("edit"))
+    is_long = F.octet_length("text") > _LONGEST_PLAIN_TEXT
+    return keys.withColumn("text", F.when(is_long, F.sha2("text", 256)).otherwise(F.col("text")))

@@ -10,7 +10,8 @@ typed AS (
 -- nothing in place of one character or none.
 letters AS (SELECT unnest(regexp_extract_all(id, '(?s).')) AS letter FROM listed UNION SELECT ''),
 edits AS (
-    SELECT DISTINCT product_id, left(product_id, kept) || letter || product_id[kept + cut + 1:] AS id
+    SELECT DISTINCT
+        product_id, left(product_id, kept) || letter || product_id[kept + cut + 1:] AS id
     FROM typed, letters, range(2) c(cut), unnest(range(length(product_id) + 1)) k(kept)
 )
 SELECT product_id, sale_rows, count(id) AS candidates, min(id) AS suggested_id

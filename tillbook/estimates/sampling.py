@@ -7,7 +7,9 @@ SAMPLE_SIZE = 100
 TICKET_PREFIX = "audit:"
 
 
-def audit_sample(sales: DataFrame, size: int = SAMPLE_SIZE, prefix: str = TICKET_PREFIX) -> DataFrame:
+def audit_sample(
+    sales: DataFrame, size: int = SAMPLE_SIZE, prefix: str = TICKET_PREFIX
+) -> DataFrame:
     """Per currency, the `size` sales with the smallest SHA-256 of prefix and id.
 
     `weight` is how many sales each drawn one stands for. Spark cuts every partition down to its

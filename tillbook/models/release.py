@@ -50,7 +50,7 @@ def train(labelled: DataFrame) -> DataFrame:
     """Fit the model to described sales whose outcome is known."""
     spark, label = labelled.sparkSession, F.col("was_released").cast("double")
     # One blank example of each outcome keeps the fit finite when only one outcome has been seen.
-    blanks = spark.range(2, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), len(_FEATURES)))
+    blanks = spark.range(2, numPartitions=1).select("id", F.lit([0.0] * len(_FEATURES)))
     examples = labelled.select(label.alias("label"), F.array(*_FEATURES).alias("features"))
     fit = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(
         examples.union(blanks).withColumn("features", array_to_vector("features"))

@@ -26,8 +26,12 @@ def dropped_sales(
     reason = F.when(~F.col("product_listed"), "unknown_product").when(
         ~F.col("currency_listed"), "unknown_currency"
     )
-    doomed = _with_listings(dump, products, rates).select(*dump.columns, reason.alias("drop_reason"))
-    return valid_sales(backfill(doomed.where(has("drop_reason")), hold)).select(*doomed.columns)
+    doomed = (
+        _with_listings(dump, products, rates)
+        .select(*dump.columns, reason.alias("drop_reason"))
+        .where(has("drop_reason"))
+    )
+    return valid_sales(backfill(doomed, hold)).select(*doomed.columns)
 
 
 def faulty_keys(products: DataFrame, rates: DataFrame, landing: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def monthly_leaders(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     leaders = months.withColumn("revenue_rank", place).where(F.col("revenue_rank") <= count)
 
     month_before = months.select(
-        F.add_months("sale_month", 1).alias("sale_month"), "product_id", F.col("usd").alias("before")
+        F.add_months("sale_month", 1).alias("sale_month"),
+        "product_id",
+        F.col("usd").alias("before"),
     )
     leaders = materialize(leaders.join(month_before, ["sale_month", "product_id"], "left"))
     rivals = month_before.toDF("sale_month", "rival_id", "rival_usd")

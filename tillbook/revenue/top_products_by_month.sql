@@ -12,5 +12,6 @@ WITH ranked AS (
 SELECT now.*, earlier.revenue_rank AS previous_rank
 FROM ranked now
 LEFT JOIN ranked earlier
-    ON earlier.product_id = now.product_id AND earlier.sale_month + INTERVAL 1 MONTH = now.sale_month
+    ON earlier.product_id = now.product_id
+    AND earlier.sale_month + INTERVAL 1 MONTH = now.sale_month
 WHERE now.revenue_rank <= 10

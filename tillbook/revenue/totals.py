@@ -32,13 +32,19 @@ def by_region(sales: DataFrame, vendors: DataFrame) -> DataFrame:
     per_vendor = sales.groupBy("vendor_id").agg(F.count("*").alias("rows"), revenue().alias("usd"))
     places = current_vendors(vendors, list(_PLACES)).withColumnsRenamed(_PLACES)
     totals = (
+        total("rows").alias("row_count"),
+        F.count("vendor_id").alias("vendors"),
+        total("usd").cast("double").alias("revenue_usd"),
+    )
+    depth = len(_PLACES) - F.bit_count(F.grouping_id())
+    regions = (
         per_vendor.join(places, "vendor_id", "left")
         .rollup(*_PLACES.values())
-        .agg(
-            (len(_PLACES) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("rows").alias("row_count"),
-            F.count("vendor_id").alias("vendors"),
-            F.sum("usd").cast("double").alias("revenue_usd"),
-        )
+        .agg(depth.alias("depth"), *totals)
+        .where(F.col("depth") > 0)
+    )
+    # A rollup of no rows has no grand total, so that one is taken separately.
+    everything = per_vendor.agg(F.lit(0).alias("depth"), *totals)
+    return regions.unionByName(everything, allowMissingColumns=True).select(
+        "depth", *_PLACES.values(), "row_count", "vendors", "revenue_usd"
     )
-    return totals.select("depth", *_PLACES.values(), "row_count", "vendors", "revenue_usd")

@@ -8,16 +8,16 @@ a line break, and only the sender knows which:
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillbook import schemas
 from tillbook.functions.missing import MISSING_TEXTS, text_or_null
-from tillbook.functions.numbers import read_number
+from tillbook.functions.numbers import read_number, read_printed_number
 
 # Quotes are doubled, backslashes are ordinary text, and outer spaces are kept.
 CSV_READ_OPTIONS = {"escape": '"', "multiLine": True}
@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     split = lines.withColumn("_fields", F.explode(F.array(fields)))
     width = len(file_format.schema)
     texts = [_unquote(F.get("_fields", position)) for position in range(width)]
-    values, has_bad_number = _typed(texts, file_format)
+    values, has_bad_number = _typed(texts, file_format, read_number)
     fault = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > width, "surplus_fields")
@@ -79,7 +79,7 @@ def read_records(spark: SparkSession, path: str, file_format: FileFormat) -> Dat
     records = spark.read.options(**CSV_READ_OPTIONS).csv(
         path, as_text, sep=file_format.separator, header=file_format.header
     )
-    values, has_bad_number = _typed([F.col(name) for name in names], file_format)
+    values, has_bad_number = _typed(list(map(F.col, names)), file_format, read_printed_number)
     is_damaged = has_bad_number | F.col("_surplus").isNotNull()
     record = F.concat_ws(file_format.separator, *as_text.names)
     failure = F.raise_error(
@@ -109,13 +109,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _typed(texts: Sequence[Column], file_format: FileFormat) -> tuple[dict[str, Column], Column]:
+def _typed(
+    texts: Sequence[Column], file_format: FileFormat, read: Callable[[Column, DataType], Column]
+) -> tuple[dict[str, Column], Column]:
     """The value of each column, and whether some number is present but unreadable."""
     values, has_bad_number = {}, F.lit(False)
     for field, written in zip(file_format.schema, texts, strict=True):
         value = text = text_or_null(written, file_format.missing)
         if not isinstance(field.dataType, StringType):
-            value = read_number(text, field.dataType)
+            value = read(text, field.dataType)
             has_bad_number |= text.isNotNull() & value.isNull()
         values[field.name] = value
     return values, has_bad_number

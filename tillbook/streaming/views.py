@@ -47,7 +47,7 @@ class FirstDeliveries(StreamJob):
 
 
 class HourlyTotals(StreamJob):
-    """Keeps in `output` the landed rows, incomplete rows and units per hour of sale and currency."""
+    """Keeps in `output` the rows, incomplete rows and units per hour of sale and currency."""
 
     output_mode = "update"
 

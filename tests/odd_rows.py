@@ -12,7 +12,7 @@ MISSING = [None, "", "NaN", "nan"]
 AWKWARD_TEXTS = [
     *("NA", "NAN", "null", " ", " padded ", "\t", "#note", "a,b", "a|b", "\\", "a\\", '\\"'),
     *('"', '""', '"quoted"', 'in"side', "\n", "two\nlines", "cr\rhere", "crlf\r\nhere", "end\r"),
-    *("é", "é", "～", "\U0001f600", "﻿mark", "nul\x00byte", " ", "x" * 40_000),
+    *("é", "e\u0301", "～", "\U0001f600", "\ufeffmark", "nul\x00byte", "\u2028", "x" * 40_000),
 ]
 DATES = [
     *("2024-03-01", "2024-03-01 00:00:00", "2024-03-01 23:59:59", "2024-02-29 12:30:00"),
@@ -56,6 +56,19 @@ def odd_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
     }
 
 
+def with_hot_keys(tables: dict[str, list[dict]], repeats: int = 4) -> dict[str, list[dict]]:
+    """The same tables, with most sales belonging to one sale id, product, vendor and currency."""
+    hot = {"sale_id": "S31", "product_id": "P1", "sale_currency": "USD"}
+
+    def heated(row: dict) -> dict:
+        return row | hot | ({} if row["vendor_id"] in MISSING else {"vendor_id": "V1"})
+
+    return tables | {
+        name: tables[name] + [heated(row) for row in tables[name]] * repeats
+        for name in ("sales_landing", "warehouse_sales")
+    }
+
+
 class _Draw(random.Random):
     def rows(self, count, row):
         rows = [row() for _ in range(count)]

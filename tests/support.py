@@ -3,9 +3,11 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -14,9 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.definitions import complete_sql
+from tillbook.session import side_by_side
 from tillbook.sources.inputs import TABLES
 
 
+class Scenario(NamedTuple):
+    """What a job is called with."""
+
+    spark: SparkSession
+    folder: str
+
+
+def check_each(scenarios: Sequence[Scenario], check: Callable[[SparkSession, str], None]) -> None:
+    """Run a check on all scenarios at once. A failure names its folder."""
+
+    def noted(scenario: Scenario) -> None:
+        try:
+            check(*scenario)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {scenario.folder}")
+            raise
+
+    side_by_side(scenarios[0].spark, *(partial(noted, scenario) for scenario in scenarios))
+
+
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -59,6 +83,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def select(sql: str, folder: str) -> list[tuple]:
+    """The rows of a SELECT that may use the common relations of the SQL definitions."""
+    return list(_tuples(run_sql(complete_sql(sql), folder)))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Sums of doubles may differ in the last digits."""
     found = _without_zones(actual.toArrow())

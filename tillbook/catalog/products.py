@@ -9,8 +9,7 @@ from tillbook.functions.missing import has
 from tillbook.functions.money import list_amount
 from tillbook.operators.hold import is_complete
 from tillbook.operators.joins import join_spread
-from tillbook.operators.latest import greatest_row
-from tillbook.operators.pricing import convert_to_usd
+from tillbook.operators.pricing import convert_to_usd, current_prices
 from tillbook.sources.tables import Table
 
 # The newest row wins, then an update over a listed row. The rest only makes the choice repeatable.
@@ -36,7 +35,8 @@ def merged_products(products: DataFrame, updates: DataFrame) -> DataFrame:
     The winning row supplies all values, null ones too. An undated row is the oldest.
     """
     merged = (
-        _with_sortable_date(all_versions(products, updates))
+        all_versions(products, updates)
+        .withColumn("product_updated_date", long_form("product_updated_date"))
         .groupBy("product_id")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.bool_and("is_update").alias("is_new"))
         .select("product_id", "winner.*", "is_new")
@@ -54,14 +54,9 @@ def recovered_sales(
     landing: DataFrame, products: DataFrame, updates: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Final rows for the sales of products that are unlisted but have a price among the updates."""
-    priced_updates = _with_sortable_date(updates.where(has("product_id", "product_price")))
-    latest = greatest_row(priced_updates, ["product_id"], ["product_updated_date", "product_price"])
-    arrivals = latest.join(products.select("product_id").distinct(), "product_id", "left_anti")
+    listed = products.select("product_id").distinct()
+    arrivals = current_prices(updates).join(listed, "product_id", "left_anti")
     priced = join_spread(landing.where(is_complete()), arrivals, "product_id").withColumn(
         "sale_amount", list_amount()
     )
     return convert_to_usd(priced.select(*schemas.SALE_FIELDS, "product_price"), rates)
-
-
-def _with_sortable_date(products: DataFrame) -> DataFrame:
-    return products.withColumn("product_updated_date", long_form("product_updated_date"))

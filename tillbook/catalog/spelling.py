@@ -28,7 +28,11 @@ def suggest_ids(landing: DataFrame, products: DataFrame) -> DataFrame:
     unlisted = materialize(
         typed.agg(F.count("*").alias("sale_rows")).join(listed, "product_id", "left_anti")
     )
-    questions = _edit_keys(unlisted, shortened=_TYPED_IS_LONGER, whole=_LISTED_IS_LONGER)
+    # The keys of a long id are costly, and one that far outgrows all listed ids has no neighbour.
+    is_in_reach = F.length("product_id") <= listed.agg(F.max(F.length("product_id"))).scalar() + 1
+    questions = _edit_keys(
+        unlisted.where(is_in_reach), shortened=_TYPED_IS_LONGER, whole=_LISTED_IS_LONGER
+    )
     listed_keys = _edit_keys(listed, shortened=_LISTED_IS_LONGER, whole=_TYPED_IS_LONGER)
 
     key = ["text", "edit"]
@@ -38,7 +42,8 @@ def suggest_ids(landing: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ids"), F.min("product_id").alias("smallest"))
     )
     return (
-        questions.join(answers, key, "left")
+        questions.join(answers, key)
+        .unionByName(unlisted, allowMissingColumns=True)
         .groupBy("product_id", "sale_rows")
         .agg(total("ids").alias("candidates"), F.min("smallest").alias("suggested_id"))
     )

@@ -1,14 +1,8 @@
-"""The values that make up a large share of a table, found in one pass without counting all keys.
-
-Every task keeps a Misra-Gries summary with a fixed number of counters. Such summaries can be added
-up (Agarwal et al., "Mergeable Summaries", 2012), and an ordinary `groupBy` does that in parallel.
-"""
+"""The values that make up a large share of a table, found in one pass without counting all keys."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,46 +11,30 @@ from tillbook.sources.scratch import materialize
 
 MIN_SHARE = 0.002
 
+# One task could not merge the sketches of all others, so they are merged in this many slices.
+_SLICES = 1_000
+
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = MIN_SHARE) -> DataFrame:
     """The non-null values of some text columns that at least `share` of all rows hold.
 
-    `estimated_rows` is never too high, and too low by less than a quarter of that share. So no
-    dominant value is missed, and none below three quarters of the share is reported.
+    Each slice of the table reports the leaders of a frequent-items sketch, and their counts are
+    added up. `estimated_rows` is off by at most a quarter of the share. So no dominant value is
+    missed, and none below half the share is reported.
     """
-    summaries = materialize(_summarize(rows, columns, counters=math.ceil(4 / share)))
-    total_rows = summaries.where(~has("column_name")).agg(F.sum("rows")).scalar()
+    leaders = math.ceil(4 / share)
+    sketches = (
+        F.call_function("approx_top_k", name, F.lit(leaders), F.lit(4 * leaders)).alias(name)
+        for name in columns
+    )
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % _SLICES).groupBy("_slice")
+    slices = materialize(sliced.agg(F.count("*").alias("_rows"), *sketches))
     return (
-        summaries.where(has("column_name"))
+        slices.unpivot([], list(columns), "column_name", "leaders")
+        .select("column_name", F.inline("leaders").alias("key_value", "rows"))
+        .where(has("key_value"))
         .groupBy("column_name", "key_value")
         .agg(F.sum("rows").alias("estimated_rows"))
-        .withColumn("total_rows", total_rows)
+        .withColumn("total_rows", slices.agg(F.sum("_rows")).scalar())
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
-
-
-def _summarize(rows: DataFrame, columns: Sequence[str], counters: int) -> DataFrame:
-    """Per task: at most `counters` rows for each column, and one nameless row with its size."""
-
-    def add(kept: pa.Table, values: pa.Array) -> pa.Table:
-        fresh = pa.Table.from_struct_array(pc.value_counts(values.drop_null().cast(pa.string())))
-        summed = pa.concat_tables([kept, fresh]).group_by("values", use_threads=False)
-        values, counts = summed.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
-        if len(counts) > counters:
-            counts = pc.subtract(counts, counts.sort("descending")[counters])
-        return pa.table({"values": values, "counts": counts}).filter(pc.greater(counts, 0))
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = pa.schema({"values": pa.string(), "counts": pa.int64()}).empty_table()
-        kept, size = dict.fromkeys(columns, nothing), 0
-        for batch in batches:
-            size += len(batch)
-            kept = {name: add(kept[name], batch[name]) for name in columns}
-        kept[None] = pa.table({"values": [None], "counts": [size]}, nothing.schema)
-        for name, table in kept.items():
-            names = pa.array([name] * len(table), pa.string())
-            summary = pa.table([names, *table.columns], ["column_name", "key_value", "rows"])
-            yield from summary.to_batches()
-
-    schema = "column_name string, key_value string, rows long"
-    return rows.select(*columns).mapInArrow(summarize, schema)

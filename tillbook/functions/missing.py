@@ -1,10 +1,10 @@
 """One spelling for missing values, so that everything downstream only has to test for null."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
 
 # The texts that stand for a missing value.
 MISSING_TEXTS = ("", "NaN", "nan")
@@ -18,25 +18,20 @@ WIDE_MISSING_TEXTS = (
 )
 
 
-def text_or_null(text: Column, missing: Sequence[str] = MISSING_TEXTS) -> Column:
-    """The text as written, or null if it is exactly one of the `missing` spellings."""
-    return F.when(~text.isin(*missing), text)
-
-
-def normalize_missing(rows: DataFrame, missing: Sequence[str] = MISSING_TEXTS) -> DataFrame:
-    """Turn NaN and the `missing` texts into null in every column; nothing else is changed.
+def normalize_missing(
+    rows: DataFrame, missing: Sequence[str] = MISSING_TEXTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Turn NaN and the exact `missing` texts into null, in all or some columns.
 
     Two effects follow. Rows with a missing key no longer match each other through the text
     "NaN", and rows that differ only in how they spell a missing value become equal.
     """
-    cleaned = {}
-    for field in rows.schema:
-        column = F.col(field.name)
-        if isinstance(field.dataType, StringType):
-            cleaned[field.name] = text_or_null(column, missing)
-        elif isinstance(field.dataType, FloatType | DoubleType):
-            cleaned[field.name] = F.when(~F.isnan(column), column)
-    return rows.withColumns(cleaned)
+    kinds = {name: kind for name, kind in rows.dtypes if columns is None or name in columns}
+    if texts := [name for name, kind in kinds.items() if kind == "string"]:
+        rows = rows.replace(list(missing), None, texts)
+    if numbers := [name for name, kind in kinds.items() if kind in ("float", "double")]:
+        rows = rows.replace(math.nan, None, numbers)
+    return rows
 
 
 def has(first: str, *others: str) -> Column:

@@ -69,5 +69,9 @@ def expire(
         expired, kept = (
             judged.where(F.col("status") == status).drop("status") for status in ("expired", "kept")
         )
-        archive.append(expired.exceptAll(archive.read()))
+        whole_row = F.struct(*hold.columns).alias("row")
+        archived = archive.read().select(whole_row).distinct()
+        archive.append(
+            join_spread(expired.select(whole_row), archived, "row", "left_anti").select("row.*")
+        )
         new_hold.replace(kept)

@@ -1,0 +1,24 @@
+WITH
+waiting AS (SELECT DISTINCT * EXCLUDE (sale_date) FROM hold ANTI JOIN landing USING (sale_id)),
+prices AS (
+    SELECT product_id, product_price FROM products WHERE product_price IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY updated_at DESC, product_price DESC
+    ) = 1
+),
+valued AS (
+    SELECT
+        vendor_id, quantity_sold,
+        product_price::DOUBLE * coalesce(quantity_sold::DOUBLE, 1) / rate AS usd
+    FROM waiting
+    LEFT JOIN prices USING (product_id)
+    LEFT JOIN current_rates ON sale_currency = currency_code
+)
+SELECT
+    vendor_id,
+    count(*) AS held_rows,
+    count(*) FILTER (usd IS NULL OR NOT isfinite(usd)) AS unvalued_rows,
+    coalesce(sum(cents_of(usd)) FILTER (quantity_sold IS NOT NULL), 0)::DOUBLE AS known_usd,
+    coalesce(sum(cents_of(usd)) FILTER (quantity_sold IS NULL), 0)::DOUBLE AS at_least_usd
+FROM valued
+GROUP BY ALL

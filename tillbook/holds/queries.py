@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date, with_sale_instant
-from tillbook.holds import accounts, aging, resends
+from tillbook.holds import accounts, aging, resends, value
 from tillbook.operators.hold import backfill, still_held
 from tillbook.operators.hold_replay import hold_stays
 from tillbook.operators.joins import repeat_rows
@@ -67,6 +67,13 @@ def hold_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return aging.age_profile(inputs.hold, inputs.landing)
 
 
+def held_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the sales that are still held, so that staff know which vendors to chase first."""
+    inputs = Inputs(spark, data_dir)
+    held = still_held(with_long_sale_date(inputs.hold), inputs.landing, keep_unidentified=True)
+    return value.value_by_vendor(held, inputs.products, inputs.rates)
+
+
 def expire_old_hold_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

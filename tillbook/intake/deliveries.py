@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook import schemas
 from tillbook.functions.dates import folder_date
 from tillbook.sources import delimited
 from tillbook.sources.lines import Delivery, check_lines
@@ -17,8 +18,6 @@ FORMATS = {
     "vendors/": delimited.VENDOR_FILES,
 }
 
-_LINE = ["file_path", "line_no"]
-
 
 def load_folder(lines: DataFrame, folder: str, quarantine: Table) -> DataFrame:
     """The records under one of the `FORMATS` folders. Its faulty lines go to the quarantine."""
@@ -34,7 +33,7 @@ def all_faulty_lines(lines: DataFrame) -> DataFrame:
 
 def set_aside(faulty_lines: DataFrame, quarantine: Table) -> None:
     """Add the lines that the quarantine does not have yet, so that a rerun adds nothing."""
-    quarantine.append(faulty_lines.join(quarantine.read(), _LINE, "left_anti"))
+    quarantine.append(faulty_lines.join(quarantine.read(), schemas.FILE_LINE.names, "left_anti"))
 
 
 def with_pull_date(records: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The jobs that run on a folder of input tables, by name."""
+"""The batch and streaming jobs that run on a folder of input tables, by name."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import queries as catalog
 from tillbook.estimates import queries as estimates
@@ -13,6 +13,13 @@ from tillbook.maintenance import queries as maintenance
 from tillbook.models import queries as models
 from tillbook.quality import queries as quality
 from tillbook.revenue import queries as revenue
+from tillbook.sources.inputs import Inputs
+from tillbook.sources.tables import Table
+from tillbook.streaming.conversion import SalesToUsd
+from tillbook.streaming.hold_queue import HoldQueue
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.overdue import OverdueRepairs
+from tillbook.streaming.views import FirstDeliveries, HourlyTotals, LatestSales
 
 # Every public function of these modules takes the session and the folder, and returns its result.
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -21,3 +28,22 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Each of these sets a streaming job up from the input tables and a folder of its own.
+STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
+    "sales_to_usd": lambda given, out: SalesToUsd(given.spark, out, given.products, given.rates),
+    "hold_queue": lambda given, out: HoldQueue(given.spark, out, given.hold),
+    "dedupe_deliveries": lambda given, out: FirstDeliveries(given.spark, out),
+    "hourly_sales_totals": lambda given, out: HourlyTotals(given.spark, out),
+    "latest_sale_upsert": lambda given, out: LatestSales(given.spark, out),
+    "overdue_repairs": lambda given, out: OverdueRepairs(given.spark, out),
+}
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> Table:
+    """Run one of `JOBS`. Its own tables go to `out_dir`, and its result to `results/<name>`."""
+    job = JOBS[name]
+    keeps_tables = "out_dir" in inspect.signature(job).parameters
+    result = Table(spark, f"{out_dir}/results/{name}")
+    result.replace(job(spark, data_dir, out_dir) if keeps_tables else job(spark, data_dir))
+    return result

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import read_month, with_sale_instant
-from tillbook.functions.missing import text_or_null
+from tillbook.functions.missing import normalize_missing
 from tillbook.functions.money import revenue
 from tillbook.sources.tables import PartitionedTable
 
@@ -19,11 +19,11 @@ def archive_by_month(verbatim_sales: DataFrame, path: str) -> PartitionedTable:
 def control_totals(archive: PartitionedTable) -> DataFrame:
     """Per month, figures taken from the written files that prove the copy complete."""
     return (
-        with_sale_instant(archive.read())
+        with_sale_instant(normalize_missing(archive.read()))
         .groupBy("sale_month")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(text_or_null(F.col("sale_id"))).alias("sale_ids"),
+            F.count_distinct("sale_id").alias("sale_ids"),
             F.min("sale_date").alias("first_sale"),
             F.max("sale_date").alias("last_sale"),
             revenue().cast("double").alias("revenue_usd"),

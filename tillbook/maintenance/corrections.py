@@ -8,24 +8,31 @@ from tillbook.functions.missing import has
 from tillbook.operators.hold import is_complete
 from tillbook.operators.joins import join_spread
 from tillbook.operators.pricing import convert_to_usd, price_sales
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch, materialize
 from tillbook.sources.warehouse import Warehouse
 
 
 def latest_deliveries(landing: DataFrame) -> DataFrame:
-    """The complete rows of each sale from the last dump that had any."""
-    complete = landing.where(has("sale_id") & is_complete())
+    """The distinct complete rows of each sale from the last dump that had any.
+
+    The stated amount is left out, because pricing overwrites it.
+    """
+    complete = landing.where(has("sale_id") & is_complete()).drop("sale_amount")
     last = complete.groupBy("sale_id").agg(F.max("pull_date").alias("last_pull_date"))
     dated = join_spread(complete, last, "sale_id")
-    return dated.where(F.col("pull_date") >= F.col("last_pull_date")).select(*schemas.SALE_FIELDS)
+    latest = dated.where(F.col("pull_date") >= F.col("last_pull_date")).distinct()
+    return latest.to(schemas.SALE)
 
 
 def merge_corrections(
     warehouse: Warehouse, landing: DataFrame, products: DataFrame, rates: DataFrame
 ) -> None:
     """Let each sale's latest delivery replace what is stored for it. Repeating changes nothing."""
-    final = convert_to_usd(price_sales(latest_deliveries(landing), products), rates)
-    warehouse.upsert(final.distinct())
+    listings = products.dropDuplicates(["product_id", "product_name", "product_price"])
+    quotes = rates.dropDuplicates(["currency_code", "exchange_rate"])
+    with Scratch(landing.sparkSession) as scratch:
+        latest = scratch.store(latest_deliveries(landing))
+        warehouse.upsert(convert_to_usd(price_sales(latest, listings), quotes))
 
 
 def remove_copies(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.maintenance import archive, corrections
+from tillbook.maintenance import archive, corrections, summary
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import output_path
 from tillbook.sources.tables import CsvTable
@@ -44,6 +44,16 @@ def archive_warehouse_by_month(
     )
 
 
+def refresh_daily_product_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the dumps that are new since the last call into the units per product and day."""
+    inputs, path = Inputs(spark, data_dir), output_path(spark, out_dir, "daily_product_summary")
+    table = summary.open_summary(spark, path, inputs.warehouse)
+    summary.add_new_dumps(table, inputs.landing)
+    return table.read()
+
+
 def _warehouse(inputs: Inputs, out_dir: str | None) -> Warehouse:
     """The warehouse in `out_dir`. On first use it takes over the loaded sales as they are."""
     warehouse = lake_warehouse(inputs.spark, output_path(inputs.spark, out_dir, "warehouse"))

@@ -1,5 +1,7 @@
 """A stored summary of units per product and day that is kept current batch by batch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +13,37 @@ from tillbook.sources.tables import KeyedTable
 _KEY = ("sale_day", "product_id")
 
 
-def summary_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The summary at this path: `sale_day`, `product_id`, `row_count` and `units`."""
-    return KeyedTable(spark, path, _KEY)
+def open_summary(spark: SparkSession, path: str, loaded_sales: DataFrame) -> KeyedTable:
+    """The summary at this path. The loaded sales are read only if it does not exist yet."""
+    summary = KeyedTable(spark, path, _KEY)
+    if not summary.exists():
+        summary.replace(_totals(loaded_sales))
+    return summary
 
 
-def add_to_summary(summary: KeyedTable, sales: DataFrame, batch: str) -> bool:
-    """Count the complete sales in, however late they are; False if the batch was counted before.
+def add_new_dumps(summary: KeyedTable, landing: DataFrame) -> bool:
+    """Count in the dumps pulled after the last one counted; False if there are none.
 
-    Only the days and products that occur in the batch are written again.
+    Their sales count however late they are. Only the days and products that occur among them are
+    written again, in one batch that is named after its last pull date.
     """
-    if batch in summary.batches():
+    if counted := summary.batches():
+        landing = landing.where(F.col("pull_date") > date.fromisoformat(counted[-1]))
+    last_pull_date = landing.agg(F.max("pull_date")).first()[0]
+    if last_pull_date is None:
         return False
-    totals = (
-        sales.where(is_complete())
-        .groupBy(read_day("sale_date").alias("sale_day"), "product_id")
-        .agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
-    )
-    if not summary.exists():
-        return summary.upsert(totals, batch)
 
     with Scratch(summary.spark) as scratch:
-        added, stored = scratch.store(totals), summary.read()
+        added, stored = scratch.store(_totals(landing)), summary.read()
         touched = stored.join(added, [stored[k].eqNullSafe(added[k]) for k in _KEY], "left_semi")
         sums = (F.sum(name).alias(name) for name in ("row_count", "units"))
-        return summary.upsert(touched.unionByName(added).groupBy(*_KEY).agg(*sums), batch)
+        merged = touched.unionByName(added).groupBy(*_KEY).agg(*sums)
+        return summary.upsert(merged, last_pull_date.isoformat())
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    return (
+        sales.where(is_complete())
+        .groupBy(read_day("sale_date").alias("sale_day"), "product_id")
+        .agg(F.count("*").alias("row_count"), F.sum("quantity_sold").alias("units"))
+    )

@@ -4,12 +4,18 @@ Both joins keep every row exactly once, with nulls where no version applies. `ve
 per non-null key and instant.
 """
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import week_number
 from tillbook.operators.joins import join_spread
 from tillbook.operators.ordered import previous_value
+from tillbook.sources.scratch import materialize
+
+_PERIODS = 200
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
@@ -34,24 +40,37 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
 
 
 def look_up_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
-    """As-of join for keys with a few versions a week, such as exchange rates.
+    """As-of join for a short list of keys, such as currencies.
 
-    The versions are spread over the weeks in which they hold. While that calendar is small enough
-    to broadcast, the rows are not shuffled at all.
+    Time is cut into periods with about equally many versions, and each key gets a list per period
+    of the versions that hold in it. While that calendar is small enough to broadcast, the rows are
+    not shuffled at all.
     """
     payload = [since, *(name for name in versions.columns if name not in (key, since))]
-    last_week = versions.agg(F.max(week_number(since))).first()[0] or 0
-
-    until = F.lead(week_number(since), default=last_week).over(
+    periods = _periods(versions, since)
+    until = F.lead("_period", default=len(periods.getSplits()) - 2).over(
         Window.partitionBy(key).orderBy(since)
     )
-    calendar = (
-        versions.withColumn("_until", until)
-        .withColumn("_week", F.explode(F.sequence(week_number(since), "_until")))
-        .groupBy(key, "_week")
+    calendar = materialize(
+        _with_period(versions, since, periods)
+        .withColumn("_until", until)
+        .withColumn("_period", F.explode(F.sequence("_period", "_until")))
+        .groupBy(key, "_period")
         .agg(F.collect_list(F.struct(*payload)).alias("_versions"))
     )
-    weekly = rows.withColumn("_week", F.least(week_number(at), F.lit(last_week)))
     found = F.array_max(F.filter("_versions", lambda version: version[since] <= F.col(at)))
-    joined = join_spread(weekly, calendar, [key, "_week"], "left").withColumn("_found", found)
-    return joined.select(*rows.columns, "_found.*")
+    joined = join_spread(_with_period(rows, at, periods), calendar, [key, "_period"], "left")
+    return joined.withColumn("_found", found).select(*rows.columns, "_found.*")
+
+
+def _periods(versions: DataFrame, since: str) -> Bucketizer:
+    """Unlike weeks or months, quantiles stay few when some version is dated in the year 9999."""
+    seconds = versions.select(F.unix_seconds(since).alias("_second"))
+    cuts = seconds.approxQuantile("_second", [n / _PERIODS for n in range(_PERIODS)], 0.001)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    return Bucketizer(splits=splits, inputCol="_second", outputCol="_period")
+
+
+def _with_period(rows: DataFrame, instant: str, periods: Bucketizer) -> DataFrame:
+    placed = periods.transform(rows.withColumn("_second", F.unix_seconds(instant)))
+    return placed.withColumn("_period", F.col("_period").cast("int"))

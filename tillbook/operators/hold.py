@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
 from tillbook.functions.numbers import total
-from tillbook.operators.joins import join_spread, repeat_rows
+from tillbook.operators.joins import join_pairs, join_spread, repeat_rows
 
 # The fields that a sale must have, and the reason given when one is lacking. The first one counts.
 REQUIRED = {
@@ -49,7 +49,7 @@ def backfill(
         .agg(F.sum(F.lit(copies)).alias("copies"))
     )
     filled = {name: F.coalesce(name, f"held_{name}").alias(name) for name in required}
-    return join_spread(dump, offers, key, "left").select(
+    return join_pairs(dump, offers, key, keep_unpaired=True).select(
         *(filled.get(name, name) for name in dump.columns),
         *((~has(name) & has(f"held_{name}")).alias(f"{name}_filled") for name in required),
         has("copies").alias("was_held"),

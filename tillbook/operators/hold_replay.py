@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.missing import has
 from tillbook.operators.hold import backfill, reason_invalid
-from tillbook.operators.joins import join_spread
+from tillbook.operators.joins import join_pairs, join_spread
 from tillbook.sources.scratch import Scratch
 
 _LACKS_QUANTITY = 1
@@ -118,7 +118,7 @@ def _filled_in_part(decided: DataFrame) -> DataFrame:
     )
     blank = decided.where(F.col("lacks") == _LACKS_BOTH).drop("quantity_sold", "vendor_id")
     return (
-        join_spread(blank, offers, ["sale_id", "chain"])
+        join_pairs(blank, offers, ["sale_id", "chain"])
         .where(F.col("since") < F.struct("pull_date"))
         .withColumn("reason_invalid", reason_invalid())
         .drop("since")

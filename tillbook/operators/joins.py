@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.missing import has
+from tillbook.sources.scratch import materialize
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
@@ -40,11 +43,10 @@ def join_spread(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys, partitions)
+    hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot, partitions = F.xxhash64(*keys).isin(hot), _shuffle_partitions(rows)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
@@ -52,6 +54,30 @@ def join_spread(
     return rows.withColumn("_salt", salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_pairs(
+    rows: DataFrame, partners: DataFrame, on: str | Sequence[str], keep_unpaired: bool = False
+) -> DataFrame:
+    """An inner or left join like `join_spread`, for `partners` that may have hot keys of their own.
+
+    For such keys the two sides change roles, so that the many partners stay spread out.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    how = "left" if keep_unpaired else "inner"
+    crowded = _hot_key_hashes(partners.where(has(*keys)), keys)
+    if not crowded:
+        return join_spread(rows, partners, keys, how)
+
+    is_crowded = F.xxhash64(*keys).isin(crowded)
+    few, many = rows.where(is_crowded), partners.where(is_crowded)
+    pairs = join_spread(rows.where(~is_crowded), partners.where(~is_crowded), keys, how)
+    pairs = pairs.unionByName(join_spread(many, few, keys))
+    if not keep_unpaired:
+        return pairs
+    # A key can share its hash with a crowded one and still have no partner.
+    unpaired = join_spread(few, many.select(*keys).distinct(), keys, "left_anti")
+    return pairs.unionByName(unpaired, allowMissingColumns=True)
+
+
 def mark_listed(
     rows: DataFrame,
     listing: DataFrame,
@@ -64,6 +90,19 @@ def mark_listed(
     return join_spread(rows, listed, key, "left", sample_from).fillna({flag: False})
 
 
+def mark_mostly_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
+    """`mark_listed` for a listing that has nearly all keys of the rows.
+
+    When it is too large to broadcast, the few keys that it lacks usually are not. Looking those up
+    instead spares the rows a shuffle.
+    """
+    listed = listing.select(key).distinct()
+    if fits_broadcast(listed):
+        return mark_listed(rows, listing, key, flag)
+    strays = materialize(rows.select(key).distinct().join(listed, key, "left_anti"))
+    return mark_listed(rows, strays, key, flag).withColumn(flag, has(key) & ~F.col(flag))
+
+
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """Write out each row as often as its positive `copies` column says, and drop that column.
 
@@ -75,13 +114,22 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return repeated.drop(copies, "_remaining", "_copy")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that would fill half a partition or more on their own."""
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would fill half a partition or more on their own.
+
+    Rows that are few enough to broadcast cannot overload a task, and are not sampled.
+    """
+    if fits_broadcast(rows):
+        return []
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("hash").agg(F.count("*").alias("seen"))
     top = counts.orderBy(F.desc("seen"), F.asc_nulls_first("hash")).take(_MAX_HOT_KEYS + 1)
     if not top:
         return []
     everything, *frequent = top
-    enough = max(_MIN_SIGHTINGS, everything.seen / (2 * partitions))
+    enough = max(_MIN_SIGHTINGS, everything.seen / (2 * _shuffle_partitions(rows)))
     return [key.hash for key in frequent if key.seen >= enough]

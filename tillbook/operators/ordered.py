@@ -54,11 +54,12 @@ def previous_value(
     order_of_value = F.when(F.col("_value").isNotNull(), F.col("_order"))
     closing = blocked.groupBy(key, "_block").agg(F.max_by("_value", order_of_value).alias("_value"))
     last = F.last("_value", ignorenulls=True)
-    openings = closing.select(key, "_block", last.over(_before([key], "_block")).alias("_opening"))
-    inside = last.over(_before([key, "_block"], "_order"))
-    return blocked.join(openings, [key, "_block"]).select(
-        *rows.columns, F.coalesce(inside, "_opening").alias(name)
+    openings = closing.withColumn("_value", last.over(_before([key], "_block")))
+    # An opening has no order, so it sorts before the rows of its block.
+    carried = blocked.unionByName(openings, allowMissingColumns=True).withColumn(
+        name, last.over(_before([key, "_block"], "_order"))
     )
+    return carried.where(F.col("_order").isNotNull()).select(*rows.columns, name)
 
 
 def _running_sums(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import read_instant
 from tillbook.functions.missing import has
 from tillbook.functions.money import in_usd, list_amount, usable_rate
-from tillbook.operators.joins import join_spread
+from tillbook.operators.joins import join_pairs, join_spread
+from tillbook.operators.latest import greatest_row
 
 
 def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     product vanishes, and a product that is listed twice doubles its sales.
     """
     listed = products.select("product_id", "product_name", "product_price")
-    priced = join_spread(sales, listed, "product_id").withColumn("sale_amount", list_amount())
+    priced = join_pairs(sales, listed, "product_id").withColumn("sale_amount", list_amount())
     return priced.select(*sales.columns, "product_name", "product_price")
 
 
@@ -31,6 +32,13 @@ def convert_to_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def current_prices(products: DataFrame) -> DataFrame:
+    """One `product_price` per `product_id`: the latest one, the greatest on ties."""
+    priced = products.where(has("product_id", "product_price"))
+    dated = priced.withColumn("as_of", read_instant("product_updated_date"))
+    return greatest_row(dated, ["product_id"], ["as_of", "product_price"]).drop("as_of")
+
+
 def rates_by_currency(rates: DataFrame) -> DataFrame:
     """Rate rows under the key that sales use, with the usable `rate` and its `rate_date`."""
     return rates.select(

@@ -1,11 +1,11 @@
 """Running the daily batch so that it can be stopped anywhere and started again."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,57 +13,85 @@ from tillbook import schemas
 from tillbook.plans.journal import Journal
 from tillbook.plans.stages import DailyBatch, RowCounts
 from tillbook.session import side_by_side
-from tillbook.sources.tables import Table, no_rows
+from tillbook.sources.tables import no_rows
 from tillbook.sources.warehouse import Warehouse
 
+STAGES = ("ingest", "price", "publish")
+
 _log = logging.getLogger(__name__)
 
 
 def run_day(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCounts:
-    """Run the three stages for a pull date, from the first one that has not finished.
+    """Run the three stages for a pull date, from the first one that has not finished."""
+    return run_stages(batch, pull_date, warehouse, STAGES)
+
+
+def run_stages(
+    batch: DailyBatch, pull_date: date, warehouse: Warehouse, stages: Sequence[str]
+) -> RowCounts:
+    """Run those of the named stages that the journal does not have yet; return the counts of all.
 
     A stop between a stage's writes and its journal entry repeats that stage, which is harmless:
     outputs are replaced, and the warehouse takes each pull date once.
     """
-    return _ingest(batch, pull_date) | _price_and_publish(batch, pull_date, warehouse)
+    work = {
+        "ingest": batch.ingest,
+        "price": batch.price,
+        "publish": partial(batch.publish, warehouse=warehouse),
+    }
+    journal, row_counts = _journal(batch, pull_date), {}
+    for stage in stages:
+        if not journal.is_finished(stage):
+            _log.info("%s: starting %s", pull_date, stage)
+            journal.record(stage, work[stage](pull_date))
+        row_counts |= journal.row_counts(stage)
+    return row_counts
 
 
 def rerun_day(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCounts:
     """Run a pull date from the start because its dump was delivered again.
 
-    The date's outputs in the lake are replaced and other dates stay as they are. If the warehouse
-    has the date already, it is not loaded twice; `maintenance.corrections` merges the changes in.
+    The date's outputs in the lake are replaced. Other dates stay as they are, so later holds see
+    the correction only when their dates are run again too. If the warehouse has the date already,
+    it is not loaded twice; `maintenance.corrections` merges the changes in.
     """
+    batch.refuse_overlap(pull_date)
     _journal(batch, pull_date).start_over()
     return run_day(batch, pull_date, warehouse)
 
 
-def pending_dates(batch: DailyBatch) -> list[date]:
-    """The pull dates whose dump has not been through all stages, oldest first."""
-    return [day for day in batch.dump_dates() if not _journal(batch, day).is_finished("publish")]
-
-
 def catch_up(batch: DailyBatch, warehouse: Warehouse, until: date = date.max) -> list[date]:
     """Work off the pending dumps up to a date in order, and return their pull dates.
 
-    A day needs nothing from the one before but its hold, so each day is priced and published
-    while the next one is ingested.
+    A day needs nothing from the one before but its hold, so the stages work as an assembly line:
+    one day is published while the next is priced and the one after that is ingested.
     """
     backlog = [day for day in pending_dates(batch) if day <= until]
-    for ingested, following in zip([None, *backlog], [*backlog, None], strict=True):
-        jobs = []
-        if ingested:
-            jobs.append(partial(_price_and_publish, batch, ingested, warehouse))
-        if following:
-            jobs.append(partial(_ingest, batch, following))
-        side_by_side(batch.spark, *jobs)
+    for step in range(len(backlog) + len(STAGES) - 1):
+        due = (
+            partial(run_stages, batch, backlog[step - behind], warehouse, [stage])
+            for behind, stage in enumerate(STAGES)
+            if 0 <= step - behind < len(backlog)
+        )
+        side_by_side(batch.spark, *due)
     return backlog
 
 
+def pending_dates(batch: DailyBatch) -> list[date]:
+    """The pull dates whose dump has not been through all stages, oldest first."""
+    return [day for day in batch.dump_dates() if not _journal(batch, day).is_finished(STAGES[-1])]
+
+
+def progress(batch: DailyBatch, pull_date: date) -> dict[str, RowCounts]:
+    """The finished stages of a pull date, each with the rows that it wrote."""
+    journal = _journal(batch, pull_date)
+    return {stage: journal.row_counts(stage) for stage in STAGES if journal.is_finished(stage)}
+
+
 def stored_split(batch: DailyBatch, pull_dates: Sequence[date]) -> DataFrame:
     """What stage one stored for these dates, with `pull_date` and an `outcome` valid or invalid."""
-    valid = _across_dates(batch, batch.valid, schemas.SALE, pull_dates)
-    held = _across_dates(batch, batch.hold, schemas.HOLD, pull_dates)
+    valid = across_dates(batch.spark, schemas.SALE, {d: batch.valid(d).read() for d in pull_dates})
+    held = across_dates(batch.spark, schemas.HOLD, {d: batch.hold(d).read() for d in pull_dates})
     return held.withColumn("outcome", F.lit("invalid")).unionByName(
         valid.withColumn("outcome", F.lit("valid")), allowMissingColumns=True
     )
@@ -80,40 +108,17 @@ def stored_split_counts(batch: DailyBatch, pull_dates: Sequence[date]) -> DataFr
 
 def stored_final_sales(batch: DailyBatch, pull_dates: Sequence[date]) -> DataFrame:
     """The final sales stored for these dates, each with its `pull_date`."""
-    return _across_dates(batch, batch.final, schemas.FINAL, pull_dates)
-
-
-def _ingest(batch: DailyBatch, pull_date: date) -> RowCounts:
-    return _once(batch, pull_date, "ingest", batch.ingest)
-
+    return across_dates(batch.spark, schemas.FINAL, {d: batch.final(d).read() for d in pull_dates})
 
-def _price_and_publish(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCounts:
-    priced = _once(batch, pull_date, "price", batch.price)
-    return priced | _once(batch, pull_date, "publish", partial(batch.publish, warehouse=warehouse))
 
-
-def _once(
-    batch: DailyBatch, pull_date: date, name: str, stage: Callable[[date], RowCounts]
-) -> RowCounts:
-    journal = _journal(batch, pull_date)
-    if journal.is_finished(name):
-        return journal.row_counts(name)
-    row_counts = stage(pull_date)
-    journal.record(name, row_counts)
-    _log.info("%s %s: %s", pull_date, name, row_counts)
-    return row_counts
+def across_dates(
+    spark: SparkSession, schema: StructType, rows_by_day: Mapping[date, DataFrame]
+) -> DataFrame:
+    """The rows of any number of days in one DataFrame, each with its `pull_date`."""
+    nothing = no_rows(spark, schema).withColumn("pull_date", F.lit(None).cast("date"))
+    days = (rows.withColumn("pull_date", F.lit(day)) for day, rows in rows_by_day.items())
+    return reduce(DataFrame.unionByName, days, nothing)
 
 
 def _journal(batch: DailyBatch, pull_date: date) -> Journal:
     return Journal(batch.spark, batch.path(batch.layout.journal, pull_date))
-
-
-def _across_dates(
-    batch: DailyBatch,
-    output: Callable[[date], Table],
-    schema: StructType,
-    pull_dates: Sequence[date],
-) -> DataFrame:
-    nothing = no_rows(batch.spark, schema).withColumn("pull_date", F.lit(None).cast("date"))
-    days = (output(day).read().withColumn("pull_date", F.lit(day)) for day in pull_dates)
-    return reduce(DataFrame.unionByName, days, nothing)

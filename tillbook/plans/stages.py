@@ -26,7 +26,7 @@ from tillbook.plans.layout import Layout, date_in, suffix_of
 from tillbook.session import side_by_side
 from tillbook.sources import delimited, folders
 from tillbook.sources.delimited import FileFormat, read_records
-from tillbook.sources.lines import check_files
+from tillbook.sources.lines import Delivery, check_files
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import CsvTable, Table, no_rows
 from tillbook.sources.warehouse import Warehouse
@@ -61,24 +61,25 @@ class DailyBatch:
 
         Sale dates leave this stage in their long form, or empty if they were unreadable.
         """
-        self._refuse_overlap(pull_date)
+        self.refuse_overlap(pull_date)
+        self._refuse_late_dump(pull_date)
         with Scratch(self.spark) as scratch:
             hold = with_long_sale_date(self.hold_before(pull_date))
-            dump, faulty_lines = self._read_dump(pull_date, scratch)
+            dump, faulty_lines = self.read_dump(pull_date, scratch)
             backfilled = scratch.store(backfill(with_long_sale_date(dump), hold))
             held = next_hold(backfilled, hold, keep_unidentified=self.keep_unidentified)
             outputs = {
                 "valid": (self.valid(pull_date), valid_sales(backfilled)),
                 "hold": (self.hold(pull_date), held),
             }
-            if faulty_lines is not None:
+            if not self.multiline_dumps:
                 outputs["quarantine"] = (self.quarantine(pull_date), faulty_lines)
             counts = side_by_side(self.spark, *(partial(_store, *out) for out in outputs.values()))
         return dict(zip(outputs, counts, strict=True))
 
     def price(self, pull_date: date) -> RowCounts:
         """Stage two: add name and price to the day's valid sales, and compute their amounts."""
-        self._refuse_overlap(pull_date)
+        self.refuse_overlap(pull_date)
         enriched = price_sales(_finished(self.valid(pull_date)), self.products())
         return {"enriched": _store(self.enriched(pull_date), enriched)}
 
@@ -87,7 +88,7 @@ class DailyBatch:
 
         The warehouse takes each pull date once, so `loaded` is 0 when the stage is repeated.
         """
-        self._refuse_overlap(pull_date)
+        self.refuse_overlap(pull_date)
         converted = convert_to_usd(_finished(self.enriched(pull_date)), self.rates())
         count = _store(self.final(pull_date), converted)
         final = self.final(pull_date).read()
@@ -102,6 +103,16 @@ class DailyBatch:
         """The pull dates that have a dump, oldest first."""
         return self._dates(self.layout.dump)
 
+    def read_dump(self, pull_date: date, scratch: Scratch) -> Delivery:
+        """The sales of a date's dump and its faulty lines, readable as long as `scratch` lasts."""
+        path = self.path(self.layout.dump, pull_date)
+        if self.multiline_dumps:
+            sales = self._read(path, delimited.DUMP_FILES)
+            return Delivery(sales, no_rows(self.spark, schemas.FAULTY_LINE))
+        file_format = replace(delimited.DUMP_FILES, missing=self.missing)
+        records, faulty_lines = check_files(self.spark, path, file_format, scratch)
+        return Delivery(records.select(*schemas.SALE_FIELDS), faulty_lines)
+
     def products(self) -> DataFrame:
         """The delivered price list."""
         return self._read(self.path(self.layout.products), delimited.PRODUCT_FILES)
@@ -156,28 +167,29 @@ class DailyBatch:
         relative = template.format(suffix=suffix_of(pull_date)) if pull_date else template
         return f"{self.base.rstrip('/')}/{relative}"
 
+    def refuse_overlap(self, pull_date: date) -> None:
+        """Raise if the layout puts an output where an input or another output is."""
+        folders.refuse_overlap(
+            self.spark,
+            inputs=(self.path(template, pull_date) for template in self.layout.inputs),
+            outputs=(self.path(template, pull_date) for template in self.layout.outputs),
+        )
+
     def _read(self, path: str, file_format: FileFormat) -> DataFrame:
         return read_records(self.spark, path, replace(file_format, missing=self.missing))
 
-    def _read_dump(self, pull_date: date, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-        path = self.path(self.layout.dump, pull_date)
-        if self.multiline_dumps:
-            return self._read(path, delimited.DUMP_FILES), None
-        file_format = replace(delimited.DUMP_FILES, missing=self.missing)
-        delivery = check_files(self.spark, path, file_format, scratch)
-        return delivery.records.select(*schemas.SALE_FIELDS), delivery.faulty_lines
-
     def _dates(self, template: str) -> list[date]:
         parent, pattern = re.match(r"(.*?)([^/]*\{suffix\}[^/]*)", template).groups()
         names = folders.names_in(self.spark, self.path(parent))
         return sorted(filter(None, (date_in(name, pattern) for name in names)))
 
-    def _refuse_overlap(self, pull_date: date) -> None:
-        folders.refuse_overlap(
-            self.spark,
-            inputs=(self.path(template, pull_date) for template in self.layout.inputs),
-            outputs=(self.path(template, pull_date) for template in self.layout.outputs),
-        )
+    def _refuse_late_dump(self, pull_date: date) -> None:
+        days = self._dates(self.layout.hold) if self.use_hold else []
+        if days and days[-1] > pull_date and pull_date not in days:
+            raise ValueError(
+                f"the hold has moved on to {days[-1]}, so incomplete sales of {pull_date} would be"
+                " lost; deliver that dump under a new pull date"
+            )
 
 
 def _finished(table: Table) -> DataFrame:

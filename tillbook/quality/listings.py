@@ -8,7 +8,7 @@ from tillbook.functions.missing import has
 from tillbook.functions.money import list_amount, usable_rate
 from tillbook.functions.numbers import is_finite
 from tillbook.operators.hold import backfill, is_complete, valid_sales
-from tillbook.operators.joins import join_spread, mark_listed
+from tillbook.operators.joins import join_pairs, mark_listed, mark_mostly_listed
 from tillbook.operators.pricing import current_rates, rates_by_currency
 
 # A stated amount may be off by a cent, or by this share of the computed one.
@@ -55,11 +55,19 @@ def currency_mismatches(landing: DataFrame, products: DataFrame, rates: DataFram
         .groupBy("product_id", "sale_currency")
         .agg(F.count("*").alias("rows"), F.sum("quantity_sold").alias("quantity_sold"))
     )
+    prices = (
+        products.where(has("product_price"))
+        .groupBy("product_id", "product_price_currency", "product_price")
+        .agg(F.count("*").alias("listings"))
+    )
     totals = (
-        join_spread(sold, products.where(has("product_price")), "product_id", sample_from=landing)
+        sold.join(prices, "product_id")
         .where(F.col("product_price_currency") != F.col("sale_currency"))
         .groupBy("product_price_currency", "sale_currency")
-        .agg(F.sum("rows").alias("pair_rows"), F.sum(list_amount()).alias("amount"))
+        .agg(
+            F.sum(F.col("rows") * F.col("listings")).alias("pair_rows"),
+            F.sum(list_amount() * F.col("listings")).alias("amount"),
+        )
     )
     booked_at = current_rates(rates)
     priced_at = booked_at.toDF("product_price_currency", "price_rate")
@@ -78,7 +86,7 @@ def amount_variances(landing: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose stated amount is beyond both tolerances from list price times quantity."""
     stated = landing.where(is_finite("quantity_sold") & is_finite("sale_amount"))
     prices = products.select("product_id", "product_price").dropna()
-    compared = join_spread(stated, prices, "product_id").select(
+    compared = join_pairs(stated, prices, "product_id").select(
         "sale_id",
         "product_id",
         "vendor_id",
@@ -115,7 +123,7 @@ def vendor_scorecard(
 
 
 def _with_listings(sales: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    marked = mark_listed(sales, products, "product_id", "product_listed")
+    marked = mark_mostly_listed(sales, products, "product_id", "product_listed")
     return mark_listed(marked, rates_by_currency(rates), "sale_currency", "currency_listed", sales)
 
 

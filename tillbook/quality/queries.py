@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.quality import listings, outliers, profiles, repeats
+from tillbook.quality import listings, outliers, profiles, repairs, repeats, returns
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import output_path
 from tillbook.sources.tables import Table
@@ -73,3 +73,30 @@ def reconcile_landing_with_warehouse(spark: SparkSession, data_dir: str) -> Data
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch quantities that are implausibly large for their product."""
     return outliers.implausible_quantities(Inputs(spark, data_dir).landing)
+
+
+def redelivered_rows_by_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each dump had come before and when, to spot files that were sent twice."""
+    return repeats.redeliveries(Inputs(spark, data_dir).landing)
+
+
+def overstated_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the revenue that is only there because sales were loaded more than once."""
+    return repeats.overstatement(Inputs(spark, data_dir).warehouse)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each landed return against the vendor's last sale of that product."""
+    inputs = Inputs(spark, data_dir)
+    return returns.matched_returns(inputs.landing, inputs.warehouse)
+
+
+def recover_garbled_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a day for the sale dates in foreign formats, which a run loads as undated."""
+    return repairs.recovered_days(Inputs(spark, data_dir).landing)
+
+
+def suggest_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a listed currency for the sales that a run drops for a mistyped or missing one."""
+    inputs = Inputs(spark, data_dir)
+    return repairs.currency_suggestions(inputs.landing, inputs.rates)

@@ -1,12 +1,16 @@
-"""Sales that would be booked more than once."""
+"""Sales that are delivered or booked more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import with_sale_instant
+from tillbook.functions.dates import read_month, with_sale_instant
 from tillbook.functions.missing import has
+from tillbook.functions.money import revenue
+from tillbook.functions.numbers import total
 from tillbook.operators.hold import is_complete
+from tillbook.operators.latest import greatest_row
+from tillbook.sources.scratch import materialize
 
 _COMPARED_FIELDS = ("product_id", "quantity_sold", "vendor_id", "sale_currency")
 
@@ -49,3 +53,60 @@ def reconcile(landing: DataFrame, warehouse: DataFrame) -> DataFrame:
         F.sum("loaded").alias("warehouse_rows"),
         status.alias("status"),
     )
+
+
+def redeliveries(landing: DataFrame) -> DataFrame:
+    """Each dump's distinct rows by the day on which they first came, and their share of the dump.
+
+    A large share from one earlier day means that a file was sent twice.
+    """
+    # A row's set of days is bounded by the calendar, however often the row is repeated.
+    rows = with_sale_instant(landing).groupBy(*schemas.SALE_FIELDS)
+    counts = (
+        rows.agg(F.collect_set("pull_date").alias("days"))
+        .select(F.explode("days").alias("pull_date"), F.array_min("days").alias("first_pull_date"))
+        .groupBy("pull_date", "first_pull_date")
+        .agg(F.count("*").alias("distinct_rows"))
+    )
+    dump_size = F.sum("distinct_rows").over(Window.partitionBy("pull_date"))
+    return counts.withColumn("dump_share", F.col("distinct_rows") / dump_size)
+
+
+def overstatement(warehouse: DataFrame) -> DataFrame:
+    """Each month's booked revenue, split into exact copies, surplus versions and the net rest.
+
+    Nothing tells which version of a sale is the corrected one. The largest is kept, so the surplus
+    is the least by which revenue is overstated. Distinct rows without an id are all kept.
+    """
+    booked = warehouse.groupBy(*warehouse.columns).agg(
+        F.count("*").alias("rows"), revenue().alias("booked")
+    )
+    versions = materialize(
+        booked.select(
+            "sale_id",
+            read_month("sale_date").alias("sale_month"),
+            "rows",
+            "booked",
+            (F.col("booked") / F.col("rows")).alias("once"),
+        )
+    )
+    largest = greatest_row(versions.where(has("sale_id")), ["sale_id"], ["once", "sale_month"])
+    kept = largest.unionByName(versions.where(~has("sale_id")), allowMissingColumns=True)
+    net = kept.select("sale_month", F.col("once").alias("net"))
+
+    def usd(amount: Column, name: str) -> Column:
+        return amount.cast("double").alias(f"{name}_usd")
+
+    return (
+        versions.unionByName(net, allowMissingColumns=True)
+        .groupBy("sale_month")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.count("once")).alias("copy_rows"),
+            (F.count("once") - F.count("net")).alias("surplus_rows"),
+            usd(total("booked"), "booked"),
+            usd(total("booked") - total("once"), "copy"),
+            usd(total("once") - total("net"), "surplus"),
+            usd(total("net"), "net"),
+        )
+    )

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.revenue import products, restatement, totals, vendors
+from tillbook.catalog.prices import price_versions
+from tillbook.operators.hold import is_complete
+from tillbook.revenue import demand, products, restatement, totals, vendors
 from tillbook.sources.inputs import Inputs
 
 
@@ -32,6 +34,16 @@ def price_volume_rate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.growth_factors(Inputs(spark, data_dir).warehouse)
 
 
+def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the units sold, loaded or landed, in the weeks before and after each price change."""
+    inputs = Inputs(spark, data_dir)
+    landed = inputs.landing.where(is_complete())
+    return demand.around_price_changes(
+        landed.unionByName(inputs.warehouse, allowMissingColumns=True),
+        price_versions(inputs.products, inputs.product_updates),
+    )
+
+
 def vendor_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each vendor's revenue by day, over seven days and for the month to date."""
     return vendors.revenue_trend(Inputs(spark, data_dir).warehouse)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillbook import schemas
-from tillbook.functions.missing import MISSING_TEXTS, text_or_null
+from tillbook.functions.missing import MISSING_TEXTS, has, normalize_missing
 from tillbook.functions.numbers import read_number, read_printed_number
 
 # Quotes are doubled, backslashes are ordinary text, and outer spaces are kept.
@@ -55,51 +55,48 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     Short lines are padded with nulls.
     """
     # Behind a generator the line is split once; a filter on `fault` would copy a plain expression.
-    fields = _split(F.col("line_text"), file_format.separator)
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
-    width = len(file_format.schema)
-    texts = [_unquote(F.get("_fields", position)) for position in range(width)]
-    values, has_bad_number = _typed(texts, file_format, read_number)
+    fields, names = _split(F.col("line_text"), file_format.separator), file_format.schema.names
+    split = lines.withColumn("_fields", F.explode(F.array(fields))).selectExpr(
+        "*", *(f"get(_fields, {position}) AS {name}" for position, name in enumerate(names))
+    )
+    numbers, has_bad_number = _numbers(file_format.schema, read_number)
     fault = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
-        .when(F.size("_fields") > width, "surplus_fields")
+        .when(F.size("_fields") > len(names), "surplus_fields")
         .when(has_bad_number, "bad_number")
     )
-    return split.withColumns({**values, "fault": fault}).drop("_fields")
+    texts = normalize_missing(split, file_format.missing, names)
+    return texts.withColumns({**numbers, "fault": fault}).drop("_fields")
 
 
 def read_records(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
     """Read well-formed files, in which quoted values may hold line breaks.
 
     Short records are padded with nulls. A surplus value or a bad number fails the job with an
-    error that names the file: nothing is turned into null unnoticed.
+    error that names the file: nothing is turned into null unnoticed. Each file may end its lines
+    in LF or CRLF; in a CRLF file, Spark also reads a CRLF inside a value as LF.
     """
     names = file_format.schema.names
     as_text = StructType([StructField(name, StringType()) for name in [*names, "_surplus"]])
     records = spark.read.options(**CSV_READ_OPTIONS).csv(
         path, as_text, sep=file_format.separator, header=file_format.header
     )
-    values, has_bad_number = _typed(list(map(F.col, names)), file_format, read_printed_number)
-    is_damaged = has_bad_number | F.col("_surplus").isNotNull()
-    record = F.concat_ws(file_format.separator, *as_text.names)
-    failure = F.raise_error(
-        F.format_string("damaged record in %s: %s", "_metadata.file_path", record)
-    )
-    checked = F.when(is_damaged, failure).otherwise(
-        F.struct(*(value.alias(name) for name, value in values.items()))
-    )
-    return records.select(F.inline(F.array(checked)))
+    texts = normalize_missing(records.selectExpr("*", "_metadata.file_path"), file_format.missing)
+    numbers, has_bad_number = _numbers(file_format.schema, read_printed_number)
+    record = F.to_json(F.struct("*"))
+    failure = F.raise_error(F.format_string("damaged record in %s: %s", "file_path", record))
+    is_sound = F.when(has_bad_number | has("_surplus"), failure).otherwise(True)
+    return texts.where(is_sound).withColumns(numbers).drop("_surplus", "file_path")
 
 
 def _split(line: Column, separator: str) -> Column:
-    """The fields of a line with their quotes still on, or null if the quoting is broken."""
+    """The fields of a line without their quotes, or null if the quoting is broken."""
     mark = re.escape(separator)
     # Possessive quantifiers keep the match linear in time and flat in stack on very long lines.
     field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)'
-    terminated = F.concat(line, F.lit(separator))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"))
     return F.when(~line.contains('"'), F.split(line, mark)).when(
-        line.rlike(rf"^{field}(?:{mark}{field})*+\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({field}){mark}")),
+        line.rlike(rf"^{field}(?:{mark}{field})*+\z"), F.transform(quoted, _unquote)
     )
 
 
@@ -109,15 +106,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _typed(
-    texts: Sequence[Column], file_format: FileFormat, read: Callable[[Column, DataType], Column]
+def _numbers(
+    schema: StructType, read: Callable[[Column, DataType], Column]
 ) -> tuple[dict[str, Column], Column]:
-    """The value of each column, and whether some number is present but unreadable."""
-    values, has_bad_number = {}, F.lit(False)
-    for field, written in zip(file_format.schema, texts, strict=True):
-        value = text = text_or_null(written, file_format.missing)
+    """Each numeric column read from its text, and whether one of them is present but unreadable."""
+    numbers, has_bad_number = {}, F.lit(False)
+    for field in schema:
         if not isinstance(field.dataType, StringType):
-            value = read(text, field.dataType)
-            has_bad_number |= text.isNotNull() & value.isNull()
-        values[field.name] = value
-    return values, has_bad_number
+            numbers[field.name] = read(F.col(field.name), field.dataType)
+            has_bad_number |= has(field.name) & numbers[field.name].isNull()
+    return numbers, has_bad_number

@@ -3,13 +3,13 @@
 from collections.abc import Iterable
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,8 +24,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joined in the JVM, because asking each entry for its name is slow in a long listing.
+    entries = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    paths = _java(spark, "scala.Predef").genericWrapArray(entries).mkString("\0")
+    names = (path.rpartition("/")[2] for path in paths.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -64,3 +67,7 @@ def refuse_overlap(spark: SparkSession, inputs: Iterable[str], outputs: Iterable
             if output.startswith(other) or other.startswith(output):
                 raise ValueError(f"the output {output} overlaps {other}")
         taken.append(output)
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

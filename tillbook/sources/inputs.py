@@ -31,9 +31,13 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def verbatim(self, table: str) -> DataFrame:
         """A table exactly as stored, with its own spellings of missing values."""
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     @property
     def landing(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Deliveries read line by line, so that a damaged line costs that line and nothing more."""
+"""Deliveries read line by line, so that a damaged line costs that line and nothing more.
+
+Records and faulty lines both come with their `file_path` and `line_no`.
+"""
 
 from typing import NamedTuple
 
@@ -12,10 +15,7 @@ from tillbook.sources.scratch import Scratch
 
 
 class Delivery(NamedTuple):
-    """The good records and the faulty lines of some files, all with `file_path` and `line_no`.
-
-    Headers and empty lines are in neither.
-    """
+    """The good records and the faulty lines of some files, without headers and empty lines."""
 
     records: DataFrame
     faulty_lines: DataFrame

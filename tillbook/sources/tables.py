@@ -105,9 +105,11 @@ class Table:
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"{batch!r} may only have letters, digits, '_', '.' and '-'")
         if self.schema is not None:
-            rows = rows.select(*self.schema.names).to(self.schema)
+            if lacking := set(self.schema.names) - set(rows.columns):
+                raise ValueError(f"the rows for {self.path} lack {sorted(lacking)}")
+            rows = rows.to(self.schema)
         self._writer(rows).save(self._folder(write))
-        folders.write_marker(self.spark, self._marker(write), rows.schema.json())
+        folders.write_marker(self.spark, self._marker(write), rows.schema.toNullable().json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -123,7 +125,7 @@ class Table:
             json.loads(folders.read_marker(self.spark, self._marker(writes[-1])))
         )
         rows = self._reader().schema(schema).load([self._folder(write) for write in writes])
-        return rows.select(*schema.names)
+        return rows.to(schema)
 
     def _current(self) -> list[_Write]:
         finished = self._finished()
@@ -232,5 +234,4 @@ class KeyedTable(Table):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(1).select().limit(0).to(schema)

@@ -1,5 +1,7 @@
 """The hold as a continuous queue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,11 @@ class HoldQueue(StreamJob):
         self._opening_hold = with_long_sale_date(opening_hold)
 
     def store(self, rows: DataFrame, batch: str) -> bool:
-        first_day, last_day = rows.agg(F.min("pull_date"), F.max("pull_date")).first()
-        # Each hold is stored under its batch's name and its last pull date.
-        last_batch, _, held_through = ["", *self.hold.batches()][-1].partition("_")
+        last_batch, held_through = self._progress()
         if batch == last_batch:
             return False
-        if first_day and first_day.isoformat() <= held_through:
+        first_day, last_day = rows.agg(F.min("pull_date"), F.max("pull_date")).first()
+        if first_day and first_day <= held_through:
             raise ValueError(f"rows of {first_day} came after the dump of {held_through} was run")
 
         hold = self.hold.read() if self.hold.exists() else self._opening_hold
@@ -47,3 +48,10 @@ class HoldQueue(StreamJob):
             if last_day:
                 self.hold.replace(stays.where(~has("left_on")), f"{batch}_{last_day}")
         return True
+
+    def _progress(self) -> tuple[str | None, date]:
+        """The batch and the pull date that the stored hold is named after."""
+        if not (names := self.hold.batches()):
+            return None, date.min
+        batch, pull_date = names[-1].split("_")
+        return batch, date.fromisoformat(pull_date)

@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": java_options,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.default.parallelism": "2",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,6 +40,8 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     """A session that never broadcasts, as at full scale, and whose clock is not on UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 

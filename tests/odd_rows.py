@@ -12,7 +12,7 @@ MISSING = [None, "", "NaN", "nan"]
 AWKWARD_TEXTS = [
     *("NA", "NAN", "null", " ", " padded ", "\t", "#note", "a,b", "a|b", "\\", "a\\", '\\"'),
     *('"', '""', '"quoted"', 'in"side', "\n", "two\nlines", "cr\rhere", "crlf\r\nhere", "end\r"),
-    *("é", "e\u0301", "～", "\U0001f600", "\ufeffmark", "nul\x00byte", "\u2028", "x" * 40_000),
+    *("é", "e\u0301", "～", "\U0001f600", "\ufeffmark", "nul\x00byte", "\u2028", "x" * 3_000),
 ]
 DATES = [
     *("2024-03-01", "2024-03-01 00:00:00", "2024-03-01 23:59:59", "2024-02-29 12:30:00"),

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections import Counter
@@ -13,14 +14,20 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.definitions import complete_sql
 from tillbook.session import side_by_side
+from tillbook.sources.delimited import FileFormat
 from tillbook.sources.inputs import TABLES
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 class Scenario(NamedTuple):
     """What a job is called with."""
 
@@ -70,6 +77,36 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_delimited(
+    path: str, file_format: FileFormat, rows: Iterable[Mapping], line_end: str = "\r\n"
+) -> None:
+    """A delivered file, as a sender that does not use Spark would write it."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(
+            file, file_format.schema.names, delimiter=file_format.separator, lineterminator=line_end
+        )
+        if file_format.header:
+            writer.writeheader()
+        writer.writerows(rows)
+
+
+def files_below(folder: str) -> dict[Path, bytes]:
+    """Every file with its content, to show that a folder was left alone."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition has."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as tuples without order."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))

@@ -1,17 +1,38 @@
 """Every job that has an SQL definition returns exactly its rows, by a plan that scales."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_table, check_each, run_sql
+from tests.support import assert_same_table, check_each, data_folder, plan_of, run_sql
 from tillbook.definitions import sql_definition
 from tillbook.jobs import JOBS
 
+_DOES_NOT_SCALE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ExistingRDD"
+
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
 def test_job_returns_the_rows_of_its_definition(name, scenarios):
     job = JOBS[name]
 
     def check(spark, folder):
-        assert_same_table(job(spark, folder), run_sql(sql_definition(job), folder))
+        result = job(spark, folder)
+        assert_same_table(result, run_sql(sql_definition(job), folder))
+        assert not re.findall(_DOES_NOT_SCALE, plan_of(result))
 
     check_each(scenarios, check)
+
+
+def test_normalising_all_columns_does_not_defeat_column_pruning(spark):
+    calendar = JOBS["delivery_calendar"](spark, data_folder("sf0.001"))
+    assert "ReadSchema: struct<pull_date:date>" in plan_of(calendar)
+
+
+def test_only_the_lines_of_the_wanted_folder_are_read(spark):
+    vendors = JOBS["read_vendor_files"](spark, data_folder("sf0.001"))
+    assert "StringStartsWith(file_path,vendors/)" in plan_of(vendors)
+
+
+def test_sales_are_not_shuffled_to_meet_their_exchange_rates(spark):
+    restated = JOBS["convert_at_sale_date_rate"](spark, data_folder("sf0.001"))
+    assert "hashpartitioning" not in plan_of(restated)

@@ -35,7 +35,8 @@ def test_a_first_run_needs_no_hold_and_survives_damaged_lines(batch, warehouse):
     Path(batch.path(batch.layout.dump, march(1)), "more.dat").write_text('header\nS3|"P1|1|V1\n')
 
     counts = runs.run_day(batch, march(1), warehouse)
-    assert counts == dict.fromkeys(["valid", "hold", "quarantine", "enriched", "final", "loaded"], 1)
+    outputs = ["valid", "hold", "quarantine", "enriched", "final", "loaded"]
+    assert counts == dict.fromkeys(outputs, 1)
     name = PRODUCTS[0]["product_name"]
     row = ("S1", "P1", 2.0, "V1", "2024-02-29 00:00:00", 402.0, "USD", name, 201, "1", 402.0)
     assert bag(warehouse.read()) == bag(batch.export().read()) == {row: 1}
@@ -104,8 +105,9 @@ def test_a_corrected_dump_replaces_its_own_date_only(batch, warehouse):
 def test_deliveries_may_be_single_files_under_any_names(spark, tmp_path):
     layout = Layout(dump="in/day{suffix}/all.dat", hold="out/rejects_{suffix}.csv")
     batch = DailyBatch(spark, str(tmp_path), layout, missing=["", "n/a"])
-    write_delimited(f"{tmp_path}/in/day_01032024/all.dat", delimited.DUMP_FILES, [sale("S1", 2.0, "n/a")])
-    write_delimited(f"{tmp_path}/out/rejects__29022024.csv", delimited.HOLD_FILES, [sale("S1", None, "V1")])
+    dump, hold = [sale("S1", 2.0, "n/a")], [sale("S1", None, "V1")]
+    write_delimited(f"{tmp_path}/in/day_01032024/all.dat", delimited.DUMP_FILES, dump)
+    write_delimited(f"{tmp_path}/out/rejects__29022024.csv", delimited.HOLD_FILES, hold)
     batch.ingest(march(1))
     assert bag(batch.valid(march(1)).read(), "quantity_sold", "vendor_id") == {(2.0, "V1"): 1}
 
@@ -124,7 +126,7 @@ def test_a_stage_does_not_run_on_an_unfinished_input(batch):
 
 
 @pytest.mark.parametrize("run", [runs.run_day, runs.rerun_day])
-@pytest.mark.parametrize("paths", [{"valid": "landing/dump{suffix}"}, {"export": "rates/../products"}])
+@pytest.mark.parametrize("paths", [{"valid": "landing/dump{suffix}"}, {"export": "out/../rates"}])
 def test_an_output_over_an_input_is_refused_before_any_write(batch, warehouse, run, paths):
     batch = deliver(dataclasses.replace(batch, layout=Layout(**paths)), DUMPS)
     delivered = files_below(batch.base)

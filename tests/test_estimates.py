@@ -18,16 +18,17 @@ def inputs(spark, scenarios):
 def test_distinct_counts_are_within_five_percent(inputs):
     exact = """
         SELECT
-            period,
-            if(period = 'all', NULL, date_trunc(replace(period, 'all', 'day'), sold_at)::DATE),
+            CASE WHEN day NOT NULL THEN 'day' WHEN month NOT NULL THEN 'month' ELSE 'all' END,
+            coalesce(day, month),
             count(*), count(DISTINCT sale_id), count(DISTINCT product_id), count(DISTINCT vendor_id)
-        FROM warehouse, unnest(['day', 'month', 'all']) p(period)
-        WHERE sold_at IS NOT NULL
-        GROUP BY ALL
+        FROM warehouse, (SELECT sold_at::DATE, date_trunc('month', sold_at)::DATE) p(day, month)
+        WHERE day NOT NULL
+        GROUP BY ROLLUP (month, day)
     """
 
     def check(spark, folder):
-        found = {row[:2]: row[2:] for row in queries.approx_distinct_by_period(spark, folder).collect()}
+        periods = queries.approx_distinct_by_period(spark, folder)
+        found = {row[:2]: row[2:] for row in periods.collect()}
         expected = {row[:2]: row[2:] for row in select(exact, folder)}
         assert found.keys() == expected.keys()
         for period, (rows, *distinct) in expected.items():

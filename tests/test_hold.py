@@ -63,9 +63,14 @@ def test_every_dump_row_pairs_with_every_held_row(spark):
 
 @pytest.mark.parametrize(
     ("sent_id", "keep_unidentified", "carried"),
-    [("S1", False, []), ("S1", True, [None]), ("S2", False, [None, "S1"]), (None, False, [None, "S1"])],
+    [
+        ("S1", False, []),
+        ("S1", True, [None]),
+        ("S2", False, [None, "S1"]),
+        (None, False, [None, "S1"]),
+    ],
 )
-def test_rows_without_id_last_until_any_sale_is_released(spark, sent_id, keep_unidentified, carried):
+def test_rows_without_id_last_until_a_release(spark, sent_id, keep_unidentified, carried):
     hold = frame(spark, schemas.HOLD, [sale(None, None, "V1"), sale("S1", None, "V1")])
     dump = frame(spark, schemas.SALE, [sale(sent_id, 1.0, "V1")])
     held = still_held(hold, dump, keep_unidentified)

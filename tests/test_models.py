@@ -75,7 +75,8 @@ def test_quantities_beat_the_median_and_the_stored_model_scores_alike(spark, tmp
     landed = select(
         "SELECT product_id, vendor_id, quantity_sold FROM landing WHERE quantity_sold > 0", folder
     )
-    ((median,),) = select("SELECT median(quantity_sold) FROM warehouse WHERE quantity_sold > 0", folder)
+    loaded = select("SELECT quantity_sold FROM warehouse WHERE quantity_sold > 0", folder)
+    median = np.median(loaded)
     error = np.mean([abs(math.log(predicted[row[:2]] / row[2])) for row in landed])
     assert error <= 0.6 * np.mean([abs(math.log(median / row[2])) for row in landed])
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import bag, frame
 from tillbook.operators.as_of import join_as_of, look_up_as_of
 from tillbook.operators.components import smallest_connected
-from tillbook.operators.ordered import rank_all, weighted_median
+from tillbook.operators.ordered import rank_all, running_total, weighted_median
 
 
 def table(spark, columns, rows):
@@ -24,7 +24,7 @@ def table(spark, columns, rows):
 def test_ranks_and_running_sums_go_on_across_blocks(shuffling_spark):
     values = random.Random(1).choices(range(-50, 200), k=500)
     rows = table(shuffling_spark, "id int, value int", enumerate(values))
-    ranked = rank_all(rows, [F.desc("value"), F.asc("id")], "value")
+    ranked = running_total(rank_all(rows, [F.desc("value"), F.asc("id")]), "value")
 
     ids = sorted(range(len(values)), key=lambda number: -values[number])
     running = accumulate(values[number] for number in ids)

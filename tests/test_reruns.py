@@ -20,8 +20,10 @@ RUN_COLUMNS = {
 
 @pytest.mark.parametrize("name", RUN_COLUMNS)
 def test_a_second_run_stores_the_same_rows(spark, odd_folder, tmp_path, name):
-    first, second = (
-        JOBS[name](spark, odd_folder, str(tmp_path)).drop(*RUN_COLUMNS[name]) for _ in range(2)
-    )
-    assert not first.isEmpty()
-    assert bag(first.selectExpr("to_json(struct(*))")) == bag(second.selectExpr("to_json(struct(*))"))
+    def run():
+        stored = JOBS[name](spark, odd_folder, str(tmp_path)).drop(*RUN_COLUMNS[name])
+        # As text, NaN equals NaN.
+        return bag(stored.selectExpr("to_json(struct(*))"))
+
+    first = run()
+    assert first and run() == first

@@ -80,7 +80,8 @@ def test_a_row_is_passed_on_once_however_late_it_comes_again(spark, tmp_path):
     feed.land({1: [sale("S1", 1.0, "nan", sale_date="2024-03-01"), sale("S1", 1.0, "V1")]})
     feed.repeat_last_batch()
     passed = feed.land({2: [sale("S1", 1.0, "V1"), sale(None, 1.0, "V1")]})
-    assert bag(passed, "sale_id", "vendor_id") == {("S1", None): 1, ("S1", "V1"): 1, (None, "V1"): 1}
+    expected = {("S1", None): 1, ("S1", "V1"): 1, (None, "V1"): 1}
+    assert bag(passed, "sale_id", "vendor_id") == expected
 
 
 def test_hourly_totals_take_late_rows_in(spark, tmp_path):

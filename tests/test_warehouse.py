@@ -1,4 +1,4 @@
-"""Both kinds of warehouse keep the same promises. The database is Derby, inside the test process."""
+"""Both kinds of warehouse keep the same promises. The database is an embedded Derby."""
 
 from collections import Counter
 from uuid import uuid4

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import read_day
 from tillbook.functions.missing import has
+from tillbook.functions.numbers import total
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error below 1%.
 _LOG_REGISTERS = 14
@@ -20,14 +21,16 @@ def daily_sketches(sales: DataFrame) -> DataFrame:
 
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Estimates for each day, each month and all time. An id of several days counts once."""
-    starts = {
-        "day": F.col("sale_day"),
-        "month": F.trunc("sale_day", "month"),
-        "all": F.lit(None).cast("date"),
-    }
-    kept = ["row_count", *_COUNTED.values()]
-    periods = sketches.withColumns(starts).unpivot(kept, list(starts), "period", "period_start")
-    return periods.groupBy("period", "period_start").agg(
-        F.sum("row_count").alias("row_count"),
+    totals = (
+        total("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED.values()),
     )
+    starts = {"day": F.col("sale_day"), "month": F.trunc("sale_day", "month")}
+    periods = (
+        sketches.withColumns(starts)
+        .unpivot(["row_count", *_COUNTED.values()], list(starts), "period", "period_start")
+        .groupBy("period", "period_start")
+        .agg(*totals)
+    )
+    all_time = sketches.agg(F.lit("all").alias("period"), *totals)
+    return periods.unionByName(all_time, allowMissingColumns=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import read_day
 from tillbook.functions.missing import has
 from tillbook.models.effects import as_effects, coefficients_of, shrunk_effects, with_effects
+from tillbook.sources.scratch import materialize
 
 _FEATURES = ("log_age", "age_in_years", "is_undated", "lacks_quantity", "lacks_vendor")
 _SENDERS = ("vendor_id", "product_id")
@@ -52,8 +53,10 @@ def train(labelled: DataFrame) -> DataFrame:
     # One blank example of each outcome keeps the fit finite when only one outcome has been seen.
     blanks = spark.range(2, numPartitions=1).select("id", F.lit([0.0] * len(_FEATURES)))
     examples = labelled.select(label.alias("label"), F.array(*_FEATURES).alias("features"))
-    fit = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(
-        examples.union(blanks).withColumn("features", array_to_vector("features"))
+    # Sales of one day that lack the same are one weighted example, which keeps iterations cheap.
+    weighted = examples.union(blanks).groupBy("label", "features").count()
+    fit = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50, weightCol="count").fit(
+        materialize(weighted).withColumn("features", array_to_vector("features"))
     )
     coefficients = {"intercept": fit.intercept, **dict(zip(_FEATURES, fit.coefficients))}
 

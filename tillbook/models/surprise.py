@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import read_day
-from tillbook.functions.missing import has
+from tillbook.functions.missing import has, normalize_missing
 from tillbook.functions.numbers import is_finite, total
 from tillbook.models import quantity
 from tillbook.operators.joins import join_spread
 from tillbook.operators.ordered import rank_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Scratch
 
 # For each aspect: the column that is taken as given, and the column that is judged.
 _ASPECTS = {
@@ -21,6 +21,7 @@ _ASPECTS = {
     "currency": ("product_id", "sale_currency"),
     "time": ("vendor_id", "time_of_day"),
 }
+_SURPRISES = {aspect: f"{aspect}_surprise" for aspect in (*_ASPECTS, "quantity")}
 _CIRCUMSTANCES = ("product_id", "vendor_id", "sale_currency", "time_of_day")
 _MARGINS = {
     "pair_rows": ["aspect", "given", "judged"],
@@ -48,29 +49,33 @@ def review_list(landing: DataFrame, habits: DataFrame, quantity_model: DataFrame
 
     A missing value is no surprise here; it is the hold's business.
     """
-    sales = _with_time_of_day(landing).withColumn("circumstances", F.struct(*_CIRCUMSTANCES))
-    distinct = sales.groupBy(*landing.columns, "circumstances").agg(F.count("*").alias("copies"))
-    circumstances = materialize(sales.select(*_CIRCUMSTANCES).distinct())
-    judged = materialize(
-        quantity.predict(_surprises(circumstances, habits), quantity_model)
-        .withColumn("circumstances", F.struct(*_CIRCUMSTANCES))
-        .drop(*_CIRCUMSTANCES)
-    )
+    with Scratch(landing.sparkSession) as scratch:
+        distinct = landing.groupBy(*landing.columns).agg(F.count("*").alias("copies"))
+        sales = scratch.store(_with_time_of_day(distinct))
+        circumstances = scratch.store(sales.select(*_CIRCUMSTANCES).distinct())
+        surprises = scratch.store(_surprises(circumstances, habits))
+        judged = scratch.store(quantity.predict(surprises, quantity_model))
+        # Spelled out, missing values match each other in the join.
+        spelled = (rows.fillna("NaN", list(_CIRCUMSTANCES)) for rows in (sales, judged))
+        scored = _with_score(normalize_missing(join_spread(*spelled, _CIRCUMSTANCES)))
+        shown = [*distinct.columns, *_SURPRISES.values(), "predicted_quantity", "main_reason"]
+        ranked = rank_all(
+            scratch.store(scored.select("score", *shown)),
+            [F.desc("score"), *map(F.asc, landing.columns)],
+        )
+    return ranked.select(F.col("position").alias("review_rank"), "score", *shown)
+
 
+def _with_score(judged: DataFrame) -> DataFrame:
     off_by = F.abs(F.log(F.abs("quantity_sold") / F.col("predicted_quantity")))
     by_quantity = F.coalesce(F.when(is_finite("quantity_sold"), off_by), F.lit(0.0))
-    surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in (*_ASPECTS, "quantity")}
-    largest = F.greatest(
-        *(F.struct(s.alias("size"), F.lit(name).alias("name")) for name, s in surprises.items())
+    named = (
+        F.struct(F.col(column).alias("size"), F.lit(aspect).alias("aspect"))
+        for aspect, column in _SURPRISES.items()
     )
-    scored = (
-        join_spread(distinct, judged, "circumstances", sample_from=sales)
-        .drop("circumstances")
-        .withColumn("quantity_surprise", by_quantity / _QUANTITY_SCALE)
-        .withColumns({"score": sum(surprises.values()), "main_reason": largest["name"]})
+    return judged.withColumn("quantity_surprise", by_quantity / _QUANTITY_SCALE).withColumns(
+        {"score": sum(map(F.col, _SURPRISES.values())), "main_reason": F.greatest(*named).aspect}
     )
-    ranked = rank_all(scored, [F.desc("score"), *map(F.asc, landing.columns)], "copies")
-    return ranked.select(F.col("position").alias("review_rank"), *scored.columns)
 
 
 def _with_time_of_day(sales: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def _surprises(circumstances: DataFrame, habits: DataFrame) -> DataFrame:
         .groupBy(*_CIRCUMSTANCES)
         .agg(
             *(
-                total(F.when(F.col("aspect") == name, surprise)).alias(f"{name}_surprise")
+                total(F.when(F.col("aspect") == name, surprise)).alias(_SURPRISES[name])
                 for name in _ASPECTS
             )
         )

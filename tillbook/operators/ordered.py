@@ -1,4 +1,4 @@
-"""Running sums and carried values over groups that are too large for one task.
+"""Ranks, running sums and carried values over groups that are too large for one task.
 
 A window sends each group to one task. These operators cut every group into blocks that follow its
 order, run the window inside each block, and pass one summary row per block to the blocks after it.
@@ -10,22 +10,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.operators.joins import join_spread
+from tillbook.sources.scratch import Scratch, materialize
 
+_ROWS_PER_BLOCK = 100_000
 # Floats that differ by a factor of two are this many blocks apart, which leaves at most 18,000
 # blocks per group and 200,000 distinct floats per block.
 _BLOCKS_PER_DOUBLING = 64
 
 
-def rank_all(rows: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
-    """Add `position` from 1 in a total `order`, the `running` sum of `value` and its `total`."""
-    # Range boundaries come from a sample, so the blocks are stored before they are used twice.
-    blocked = materialize(
-        rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
-    )
-    sums = {"position": F.lit(1), "running": F.col(value)}
-    ranked = _running_sums(blocked, [], order, sums)
-    return ranked.withColumnRenamed("total_running", "total").drop("total_position")
+def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add `position` from 1 in a total `order`, at the cost of one distributed sort."""
+    # Range boundaries come from a sample, so the sorted rows are stored before they are used twice.
+    labels = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(labels))
+    return close_ranks(ordered, [], "_part", "_id", Scratch(rows.sparkSession))
+
+
+def close_ranks(
+    rows: DataFrame, keys: Sequence[str], block: str, number: str, scratch: Scratch
+) -> DataFrame:
+    """Turn a `number` that is consecutive within each `block` into a `position` from 1 per key."""
+    blocks = rows.groupBy(*keys, block).agg(F.count("*").alias("size"), F.max(number).alias("last"))
+    last_position = F.sum("size").over(Window.partitionBy(*keys).orderBy(block))
+    shifts = blocks.select(*keys, block, (last_position - F.col("last")).alias("_shift"))
+    shifted = join_spread(rows, scratch.store(shifts), [*keys, block])
+    numbered = shifted.withColumn("position", F.col(number) + F.col("_shift"))
+    return numbered.drop(block, number, "_shift")
+
+
+def running_total(ranked: DataFrame, value: str) -> DataFrame:
+    """Add the `running` sum of `value` along the positions of `rank_all`, and its `total`."""
+    blocked = ranked.withColumn("_block", F.floor(F.col("position") / _ROWS_PER_BLOCK))
+    return _running_sum(blocked, [], "position", value)
 
 
 def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
@@ -35,9 +52,9 @@ def weighted_median(counts: DataFrame, key: str, value: str, weight: str) -> Dat
     """
     block = F.floor(F.log2(value) * _BLOCKS_PER_DOUBLING)
     blocked = counts.withColumn("_block", F.coalesce(block, F.lit(-(2**31))))
-    summed = _running_sums(blocked, [key], [F.col(value)], {"through": F.col(weight)})
+    summed = _running_sum(blocked, [key], value, weight)
 
-    size, through = F.col("total_through"), F.col("through")
+    size, through = F.col("total"), F.col("running")
     lower = F.min(F.when(2 * through >= size, F.col(value)))
     upper = F.min(F.when(2 * through > size, F.col(value)))
     return summed.groupBy(key).agg(((lower + upper) / 2).alias("median"), F.max(size).alias("size"))
@@ -62,28 +79,23 @@ def previous_value(
     return carried.where(F.col("_order").isNotNull()).select(*rows.columns, name)
 
 
-def _running_sums(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[Column], sums: dict[str, Column]
-) -> DataFrame:
-    """Add each of `sums` as a running sum within the keys, and its end value as `total_<name>`."""
-    subtotals = blocked.groupBy(*keys, "_block").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items())
-    )
+def _running_sum(blocked: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add the `running` sum of a value within the keys, and the `total` that it ends on."""
+    subtotals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("subtotal"))
     offsets = subtotals.select(
         *keys,
         "_block",
-        *(F.sum(name).over(_before(keys, "_block")).alias(name) for name in sums),
-        *(F.sum(name).over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in sums),
+        F.sum("subtotal").over(_before(keys, "_block")).alias("_offset"),
+        F.sum("subtotal").over(Window.partitionBy(*keys)).alias("total"),
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
+        .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {
-        name: F.sum(value).over(so_far) + F.coalesce(name, F.lit(0)) for name, value in sums.items()
-    }
-    return blocked.join(offsets, [*keys, "_block"]).withColumns(running).drop("_block")
+    running = F.sum(value).over(so_far) + F.coalesce("_offset", F.lit(0))
+    summed = blocked.join(offsets, [*keys, "_block"]).withColumn("running", running)
+    return summed.drop("_block", "_offset")
 
 
 def _before(keys: Sequence[str], order: str) -> WindowSpec:

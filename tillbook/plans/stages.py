@@ -21,6 +21,7 @@ from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date
 from tillbook.functions.missing import MISSING_TEXTS
 from tillbook.operators.hold import backfill, next_hold, valid_sales
+from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.pricing import convert_to_usd, price_sales
 from tillbook.plans.layout import Layout, date_in, suffix_of
 from tillbook.session import side_by_side
@@ -65,6 +66,9 @@ class DailyBatch:
         self._refuse_late_dump(pull_date)
         with Scratch(self.spark) as scratch:
             hold = with_long_sale_date(self.hold_before(pull_date))
+            if not fits_broadcast(hold):
+                # Joining without a broadcast takes several passes, which should not all parse CSV.
+                hold = scratch.store(hold)
             dump, faulty_lines = self.read_dump(pull_date, scratch)
             backfilled = scratch.store(backfill(with_long_sale_date(dump), hold))
             held = next_hold(backfilled, hold, keep_unidentified=self.keep_unidentified)

@@ -8,7 +8,7 @@ from tillbook.functions.missing import has
 from tillbook.functions.money import revenue
 from tillbook.functions.numbers import is_positive
 from tillbook.operators.joins import join_spread
-from tillbook.operators.ordered import rank_all
+from tillbook.operators.ordered import rank_all, running_total
 from tillbook.sources.scratch import materialize
 
 TOP_PRODUCTS = 10
@@ -58,7 +58,7 @@ def concentration(sales: DataFrame) -> DataFrame:
     """All products ranked by revenue, with the running sum and its share of the whole."""
     products = sales.where(has("product_id")).groupBy("product_id").agg(revenue().alias("usd"))
     running = F.col("running").cast("double")
-    return rank_all(products, _best_first(), "usd").select(
+    return running_total(rank_all(products, _best_first()), "usd").select(
         "product_id",
         F.col("usd").cast("double").alias("revenue_usd"),
         F.col("position").alias("revenue_rank"),

@@ -63,3 +63,7 @@ RATE = _schema(
 
 FILE_LINE = _schema(file_path=_TEXT, line_no=LongType(), line_text=_TEXT)
 FAULTY_LINE = _schema(*FILE_LINE, fault=_TEXT)
+
+OVERDUE_ALERT = _schema(
+    sale_id=_TEXT, pull_date=DateType(), missing_column=_TEXT, deadline=DateType()
+)

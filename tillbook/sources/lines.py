@@ -5,11 +5,11 @@ Records and faulty lines both come with their `file_path` and `line_no`.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.joins import join_spread
+from tillbook.operators.ordered import close_ranks
 from tillbook.sources.delimited import FileFormat, parse_lines
 from tillbook.sources.scratch import Scratch
 
@@ -36,33 +36,21 @@ def check_files(
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_position"),
+        F.monotonically_increasing_id().alias("_id"),
         _without_carriage_return(F.col("value")).alias("line_text"),
     )
     is_record = F.col("fault").isNull() & (F.col("line_text") != "")
     parsed = parse_lines(lines, file_format).withColumn(
         "line_text", F.when(~is_record, F.col("line_text"))
     )
-    return _sort_out(_number_lines(scratch.store(parsed), scratch), file_format)
+    numbered = close_ranks(scratch.store(parsed), ["file_path"], "_block", "_id", scratch)
+    return _sort_out(numbered.withColumnRenamed("position", "line_no"), file_format)
 
 
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Positions are consecutive within a block of a file, so one shift per block numbers them."""
-    blocks = lines.groupBy("file_path", "_block").agg(
-        F.count("*").alias("size"), F.max("_position").alias("last_position")
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("_block"))
-    shifts = blocks.select(
-        "file_path", "_block", (last_line_no - F.col("last_position")).alias("_shift")
-    )
-    numbered = join_spread(lines, scratch.store(shifts), ["file_path", "_block"])
-    return numbered.withColumn("line_no", F.col("_position") + F.col("_shift"))
-
-
 def _sort_out(parsed: DataFrame, file_format: FileFormat) -> Delivery:
     lines = parsed.where(~F.col("line_text").eqNullSafe(""))
     if file_format.header:

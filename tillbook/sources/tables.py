@@ -74,6 +74,10 @@ class Table:
             raise FileNotFoundError(f"{self.path} has no finished write")
         return no_rows(self.spark, self.schema)
 
+    def read_batches(self, names: Sequence[str]) -> DataFrame:
+        """The rows that one or more named batches wrote, without opening any other."""
+        return self._load(*(write for write in self._finished() if write.batch in names))
+
     def replace(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Make these rows, which may derive from the table, its whole content."""
         return self._write_once(rows, "replace", batch)
@@ -234,4 +238,4 @@ class KeyedTable(Table):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select().limit(0).to(schema)
+    return spark.range(1).select().limit(0).to(schema.toNullable())

@@ -12,30 +12,25 @@ from tillbook.operators.hold import REQUIRED, valid_sales
 from tillbook.operators.hold_replay import backfill_each_day, hold_stays
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import Table
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import InOrderStreamJob
 
 
-class HoldQueue(StreamJob):
+class HoldQueue(InOrderStreamJob):
     """Appends complete and repaired sales to `output`, and keeps the waiting ones in `hold`.
 
-    Dumps must land whole and in order of their pull date; a batch may have any number of them. The
-    hold is a table and not per-key state, so that it can be queried and one sale's rows need not
-    fit into one task. Rows without an id stay in it.
+    Dumps must land whole, because two halves of a sale within one dump do not repair each other; a
+    batch may have any number of dumps. The hold is a table and not per-key state, so that it can be
+    queried and one sale's rows need not fit into one task. Rows without an id stay in it.
     """
 
+    needs_whole_dumps = True
+
     def __init__(self, spark: SparkSession, folder: str, opening_hold: DataFrame):
-        super().__init__(folder, Table(spark, f"{folder}/valid"))
         self.hold = Table(spark, f"{folder}/hold", schemas.HOLD)
+        super().__init__(folder, output=Table(spark, f"{folder}/valid"), written_last=self.hold)
         self._opening_hold = with_long_sale_date(opening_hold)
 
-    def store(self, rows: DataFrame, batch: str) -> bool:
-        last_batch, held_through = self._progress()
-        if batch == last_batch:
-            return False
-        first_day, last_day = rows.agg(F.min("pull_date"), F.max("pull_date")).first()
-        if first_day and first_day <= held_through:
-            raise ValueError(f"rows of {first_day} came after the dump of {held_through} was run")
-
+    def advance(self, rows: DataFrame, batch: str, previous_day: date, last_day: date) -> None:
         hold = self.hold.read() if self.hold.exists() else self._opening_hold
         with Scratch(rows.sparkSession) as scratch:
             stays = hold_stays(with_long_sale_date(rows), hold, scratch, keep_unidentified=True)
@@ -45,13 +40,5 @@ class HoldQueue(StreamJob):
             )
             self.output.append(emitted, batch)
             # The hold moves on last, so a batch that is offered again starts from the same one.
-            if last_day:
-                self.hold.replace(stays.where(~has("left_on")), f"{batch}_{last_day}")
-        return True
-
-    def _progress(self) -> tuple[str | None, date]:
-        """The batch and the pull date that the stored hold is named after."""
-        if not (names := self.hold.batches()):
-            return None, date.min
-        batch, pull_date = names[-1].split("_")
-        return batch, date.fromisoformat(pull_date)
+            if last_day > previous_day:
+                self.hold.replace(stays.where(~has("left_on")), batch)

@@ -1,6 +1,10 @@
 """The stream of landed rows, and what all jobs on it have in common."""
 
+from abc import ABC, abstractmethod
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
@@ -63,3 +67,39 @@ class StreamJob:
         if not self.store(rows, f"batch{number}"):
             # Spark saves a batch's state only as its rows are computed.
             rows.write.format("noop").mode("append").save()
+
+
+class InOrderStreamJob(StreamJob, ABC):
+    """A job whose dumps must land in order of pull date. It fails rather than drop a late one.
+
+    Its batches are named after their last pull date, so the table that it writes last tells how
+    far it has come.
+    """
+
+    needs_whole_dumps = False
+
+    def __init__(self, folder: str, output: Table, written_last: Table):
+        super().__init__(folder, output)
+        self._written_last = written_last
+
+    @abstractmethod
+    def advance(self, rows: DataFrame, batch: str, previous_day: date, last_day: date) -> None:
+        """Write a batch that moves the latest pull date on from `previous_day` to `last_day`."""
+
+    def store(self, rows: DataFrame, batch: str) -> bool:
+        done = self._written_last.batches()
+        if done and done[-1].startswith(f"{batch}_"):
+            return False
+        previous_day = last_pull_date_of(done[-1]) if done else date.min
+        first_day, last_day = rows.agg(F.min("pull_date"), F.max("pull_date")).first()
+        if first_day is None:
+            last_day = previous_day
+        elif first_day < previous_day or (first_day == previous_day and self.needs_whole_dumps):
+            raise ValueError(f"rows of {first_day} came after the dump of {previous_day} was run")
+        self.advance(rows, f"{batch}_{last_day}", previous_day, last_day)
+        return True
+
+
+def last_pull_date_of(batch: str) -> date:
+    """The day that a batch of an `InOrderStreamJob` is named after."""
+    return date.fromisoformat(batch.rpartition("_")[2])

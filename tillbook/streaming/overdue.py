@@ -1,45 +1,64 @@
 """Alerts for missing values that nobody has supplied in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of, midnight
+from tillbook import schemas
 from tillbook.functions.missing import has
 from tillbook.operators.hold import REQUIRED
 from tillbook.sources.tables import Table
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import InOrderStreamJob, last_pull_date_of
 
 GRACE_DAYS = 3
 
 
-class OverdueRepairs(StreamJob):
+class OverdueRepairs(InOrderStreamJob):
     """Appends an alert to `output` for each sale, pull date and field that stayed missing.
 
     A gap is closed by any row of the sale that has the field and was pulled within `grace_days`
-    before or after it. So a gap is the middle day of a sliding window, and the first dump after
-    its deadline closes that window and frees its state. Dumps must land in pull date order.
+    before or after it. The alert comes with the first dump after that deadline.
+
+    What each dump supplied is noted once in a table, of which only the last days are ever read. A
+    sliding window would keep one entry of state for every day of its length instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = GRACE_DAYS):
-        super().__init__(folder, Table(spark, f"{folder}/alerts"))
+        alerts = Table(spark, f"{folder}/alerts", schemas.OVERDUE_ALERT)
+        super().__init__(folder, output=alerts, written_last=alerts)
+        self._supplied = Table(spark, f"{folder}/supplied")
         self._grace_days = grace_days
 
-    def transform(self, landed: DataFrame) -> DataFrame:
-        grace = self._grace_days
-        # Rows without an id are kept until the end, because they too tell that time has moved on.
-        windowed = (
-            landed.withColumn("pulled_at", midnight("pull_date"))
-            .withWatermark("pulled_at", "0 seconds")
-            .select("*", F.window("pulled_at", f"{2 * grace + 1} days", "1 day"))
-        )
-        gap_day = F.date_add(day_of("window.start"), grace)
-        is_on_gap_day = has("sale_id") & (F.col("pull_date") == gap_day)
-        is_open = {name: F.bool_or(is_on_gap_day) & ~F.bool_or(has(name)) for name in REQUIRED}
-        open_fields = F.array_compact(F.array(*(F.when(is_open[name], name) for name in REQUIRED)))
-        gaps = windowed.groupBy("sale_id", "window").agg(open_fields.alias("open_fields"))
-        return gaps.select(
-            "sale_id",
-            gap_day.alias("pull_date"),
-            F.explode("open_fields").alias("missing_column"),
-            F.date_add(gap_day, grace).alias("deadline"),
-        )
+    def advance(self, rows: DataFrame, batch: str, previous_day: date, last_day: date) -> None:
+        self._supplied.append(_fields_supplied(rows), batch)
+        if last_day == previous_day:
+            return
+        recent = [
+            name
+            for name in self._supplied.batches()
+            if (previous_day - last_pull_date_of(name)).days <= 2 * self._grace_days
+        ]
+        gaps = _unclosed_gaps(self._supplied.read_batches(recent), self._grace_days)
+        deadline = F.col("deadline")
+        has_just_passed = (deadline >= previous_day.isoformat()) & (deadline < last_day.isoformat())
+        self.output.append(gaps.where(has_just_passed), batch)
+
+
+def _fields_supplied(rows: DataFrame) -> DataFrame:
+    """Per sale and pull date, whether any row has each of the required fields."""
+    visits = rows.where(has("sale_id")).groupBy("sale_id", "pull_date")
+    return visits.agg(*(F.bool_or(has(name)).alias(name) for name in REQUIRED))
+
+
+def _unclosed_gaps(supplied: DataFrame, grace_days: int) -> DataFrame:
+    by_day = Window.partitionBy("sale_id").orderBy(F.unix_date("pull_date"))
+    nearby = by_day.rangeBetween(-grace_days, grace_days)
+    return (
+        supplied.withColumns({name: F.bool_or(name).over(nearby) for name in REQUIRED})
+        .unpivot(["sale_id", "pull_date"], list(REQUIRED), "missing_column", "is_closed")
+        .where(~F.col("is_closed"))
+        .select("sale_id", "pull_date", "missing_column")
+        .distinct()
+        .withColumn("deadline", F.date_add("pull_date", grace_days))
+    )

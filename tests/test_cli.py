@@ -17,7 +17,13 @@ def test_from_deliveries_to_a_report_and_a_stream(spark, tmp_path, capsys):
         return json.loads(capsys.readouterr().out)
 
     settings, tables, out = tmp_path / "shop.toml", tmp_path / "tables", tmp_path / "out"
-    settings.write_text(f'base = "{tmp_path}/base"\n[layout]\ndump = "in/day{{suffix}}"\n')
+    settings.write_text(
+        f"""
+        base = "{tmp_path}/base"
+        layout = {{ dump = "in/day{{suffix}}" }}
+        warehouse = {{ url = "jdbc:derby:memory:shop;create=true", table = "final_sales" }}
+        """
+    )
     batch, warehouse = load_settings(spark, settings)
     deliver(batch, DUMPS)
 

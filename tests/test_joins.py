@@ -80,3 +80,8 @@ def test_rows_are_repeated_any_number_of_times(spark):
     rows = spark.range(1).select(F.explode(F.lit(counts)).alias("count"))
     repeated = joins.repeat_rows(rows.withColumn("copies", F.col("count")))
     assert bag(repeated) == {(count,): count for count in counts}
+
+
+def test_a_huge_count_is_written_out_by_many_tasks(wide_spark):
+    row = wide_spark.range(1).withColumn("copies", F.lit(1_000_000))
+    assert largest_task_share(joins.repeat_rows(row)) < 0.1

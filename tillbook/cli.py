@@ -41,7 +41,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> dict:
     batch, warehouse = load_settings(spark, options.settings)
-    return {"finished": runs.catch_up(batch, warehouse, options.until)}
+    return {"finished": runs.catch_up(batch, warehouse, options.since, options.until)}
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -60,7 +60,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     job = STREAMS[options.name](Inputs(spark, options.tables), options.out)
-    job.start(landed_stream(spark, options.landing), options.every).awaitTermination()
+    landed = landed_stream(spark, options.landing, options.files_per_batch)
+    job.start(landed, options.every).awaitTermination()
     return {"output": job.output.path, "batches": len(job.output.batches())}
 
 
@@ -87,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("stage", choices=runs.STAGES)
     catch_up.add_argument("--until", default=date.max, help="last pull date to run", **day)
     snapshot.add_argument("tables", help="new folder for the tables")
-    snapshot.add_argument("--since", default=date.min, help="first pull date to take", **day)
+    for ranged in (catch_up, snapshot):
+        ranged.add_argument("--since", default=date.min, help="first pull date to take", **day)
 
     job = add(
         "job",
@@ -101,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="folder in which Parquet files of landed rows appear")
     stream.add_argument("--every", help="go on at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in smaller steps")
     for on_tables in (job, stream):
         on_tables.add_argument("tables", help="folder of input tables")
         on_tables.add_argument("out", help="folder for everything that the job keeps")

@@ -21,7 +21,7 @@ _IDS_PER_BLOCK = len(_WORDS) * 64 / 12
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of a column's non-null values, sized to their number."""
     ids = rows.where(has(key))
-    blocks = math.ceil(ids.count() / _IDS_PER_BLOCK) or 1
+    blocks = math.ceil(ids.agg(F.approx_count_distinct(key)).first()[0] / _IDS_PER_BLOCK) or 1
     words = (F.bit_or(_bit(key, word)).alias(word) for word in _WORDS)
     built = ids.groupBy(_block(key, blocks).alias("block")).agg(*words)
     return built.withColumn("blocks", F.lit(blocks).cast("long"))

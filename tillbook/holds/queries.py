@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date, with_sale_instant
 from tillbook.holds import accounts, aging, resends, value
-from tillbook.operators.hold import backfill, still_held
+from tillbook.operators.hold import backfill_every_pair, still_held
 from tillbook.operators.hold_replay import hold_stays
-from tillbook.operators.joins import repeat_rows
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import Scratch, output_path
 from tillbook.sources.tables import Table
@@ -20,7 +19,7 @@ from tillbook.sources.tables import Table
 def backfill_from_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the dump's missing quantities and vendors from the hold, and flag what was filled."""
     inputs = Inputs(spark, data_dir)
-    pairs = repeat_rows(backfill(with_sale_instant(inputs.landing), inputs.hold))
+    pairs = backfill_every_pair(with_sale_instant(inputs.landing), inputs.hold)
     return pairs.select(
         *schemas.LANDING.names,
         F.col("quantity_sold_filled").alias("quantity_filled"),

@@ -43,22 +43,17 @@ def backfill(
     stands for. `was_held` says whether the row had a partner, and `<field>_filled` whether a
     required field came from it.
     """
-    offers = (
-        hold.where(has(*key))
-        .groupBy(*key, *(F.col(name).alias(f"held_{name}") for name in required))
-        .agg(F.sum(F.lit(copies)).alias("copies"))
-    )
-    filled = {name: F.coalesce(name, f"held_{name}").alias(name) for name in required}
-    return join_pairs(dump, offers, key, keep_unpaired=True).select(
-        *(filled.get(name, name) for name in dump.columns),
-        *((~has(name) & has(f"held_{name}")).alias(f"{name}_filled") for name in required),
-        has("copies").alias("was_held"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-    )
+    offers = hold.groupBy(*key, *required).agg(F.sum(F.lit(copies)).alias("copies"))
+    return _fill(dump, offers, key, required)
+
+
+def backfill_every_pair(dump: DataFrame, hold: DataFrame) -> DataFrame:
+    """The results of `backfill` written out: one row for each pair, complete or not."""
+    return _fill(dump, hold.withColumn("copies", F.lit(1)), ["sale_id"], REQUIRED).drop("copies")
 
 
 def valid_sales(backfilled: DataFrame, required: Mapping[str, str] = REQUIRED) -> DataFrame:
-    """The complete results of `backfill`, one row for each pair."""
+    """The complete results of `backfill`, which are best stored first; one row for each pair."""
     return repeat_rows(backfilled.where(is_complete(required)))
 
 
@@ -134,6 +129,21 @@ def complete_pairs() -> Column:
     return F.coalesce(pairs, "need_nothing")
 
 
+def _fill(
+    dump: DataFrame, offers: DataFrame, key: Sequence[str], required: Mapping[str, str]
+) -> DataFrame:
+    held = offers.where(has(*key)).select(
+        *key, *(F.col(name).alias(f"held_{name}") for name in required), "copies"
+    )
+    filled = {name: F.coalesce(name, f"held_{name}").alias(name) for name in required}
+    return join_pairs(dump, held, key, keep_unpaired=True).select(
+        *(filled.get(name, name) for name in dump.columns),
+        *((~has(name) & has(f"held_{name}")).alias(f"{name}_filled") for name in required),
+        has("copies").alias("was_held"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+    )
+
+
 def _not_released(hold: DataFrame, released_ids: DataFrame, keep_unidentified: bool) -> DataFrame:
     unsent = join_spread(hold, released_ids, "sale_id", "left_anti").select(*hold.columns)
     return unsent if keep_unidentified else unsent.where(has("sale_id") | ~released_ids.exists())

@@ -15,7 +15,8 @@ from tillbook.sources.scratch import materialize
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 1_000
-_REPEAT_STEP = 10_000
+_MIN_SALTS = 64
+_COPIES_PER_PIECE = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,10 +47,12 @@ def join_spread(
     hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot, partitions = F.xxhash64(*keys).isin(hot), _shuffle_partitions(rows)
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    is_hot, salts = F.xxhash64(*keys).isin(hot), max(_shuffle_partitions(rows), _MIN_SALTS)
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition
+    # number in it spreads even exact copies of a row.
+    origin = F.hash(F.spark_partition_id(), *(n for n, kind in rows.dtypes if kind == "string"))
+    salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
 
@@ -103,15 +106,18 @@ def mark_mostly_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str)
     return mark_listed(rows, strays, key, flag).withColumn(flag, has(key) & ~F.col(flag))
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
+def repeat_rows(rows: DataFrame) -> DataFrame:
     """Write out each row as often as its positive `copies` column says, and drop that column.
 
-    The rows are multiplied in two steps, so that no large count becomes one array in memory.
+    Large counts are first cut into pieces for different tasks. That reads the rows a second time,
+    which is nearly free if they are stored as Parquet.
     """
-    remaining = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_REPEAT_STEP)))
-    step = F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(_REPEAT_STEP))))
-    repeated = rows.withColumn("_remaining", remaining).withColumn("_copy", step)
-    return repeated.drop(copies, "_remaining", "_copy")
+    is_large = F.col("copies") > _COPIES_PER_PIECE
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_PIECE)))
+    pieces = rows.where(is_large).withColumn("copies", remaining)
+    spread = rows.where(~is_large).union(pieces.repartition(_shuffle_partitions(rows)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_PER_PIECE))))
+    return spread.withColumn("copies", copy).drop("copies")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -60,13 +60,15 @@ def rerun_day(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCo
     return run_day(batch, pull_date, warehouse)
 
 
-def catch_up(batch: DailyBatch, warehouse: Warehouse, until: date = date.max) -> list[date]:
-    """Work off the pending dumps up to a date in order, and return their pull dates.
+def catch_up(
+    batch: DailyBatch, warehouse: Warehouse, since: date = date.min, until: date = date.max
+) -> list[date]:
+    """Work off the pending dumps between two dates in order, and return their pull dates.
 
     A day needs nothing from the one before but its hold, so the stages work as an assembly line:
     one day is published while the next is priced and the one after that is ingested.
     """
-    backlog = [day for day in pending_dates(batch) if day <= until]
+    backlog = [day for day in pending_dates(batch) if since <= day <= until]
     for step in range(len(backlog) + len(STAGES) - 1):
         due = (
             partial(run_stages, batch, backlog[step - behind], warehouse, [stage])

@@ -10,6 +10,7 @@ from tillbook.functions.numbers import is_finite
 from tillbook.operators.hold import backfill, is_complete, valid_sales
 from tillbook.operators.joins import join_pairs, mark_listed, mark_mostly_listed
 from tillbook.operators.pricing import current_rates, rates_by_currency
+from tillbook.sources.scratch import materialize
 
 # A stated amount may be off by a cent, or by this share of the computed one.
 ABSOLUTE_TOLERANCE = 0.01
@@ -31,7 +32,7 @@ def dropped_sales(
         .select(*dump.columns, reason.alias("drop_reason"))
         .where(has("drop_reason"))
     )
-    return valid_sales(backfill(doomed, hold)).select(*doomed.columns)
+    return valid_sales(materialize(backfill(doomed, hold))).select(*doomed.columns)
 
 
 def faulty_keys(products: DataFrame, rates: DataFrame, landing: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ class PartitionedTable(Table):
         self.column = column
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
-        """Replace the stored rows of one value by those among `rows`, even if there are none."""
+        """Replace the rows of one non-null value by those among `rows`, even if there are none."""
         self._write(rows.where(F.col(self.column) == value), "partition", str(value))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

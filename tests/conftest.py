@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_rows import odd_tables, with_hot_keys
+from tests.odd_rows import odd_tables, sparse_tables, with_hot_keys
 from tests.support import Scenario, data_folder, write_tables
 from tillbook.session import build_session
 
@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
-            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
@@ -58,11 +57,12 @@ def scenarios(
     odd_folder: str,
     tmp_path_factory: pytest.TempPathFactory,
 ) -> list[Scenario]:
-    """The sample tables, awkward rows, hot keys without broadcasts, and no rows at all."""
+    """The sample tables, awkward rows, hot keys without broadcasts, very few rows, and none."""
     hot_folder = write_tables(tmp_path_factory.mktemp("hot"), **with_hot_keys(odd_tables(2, 600)))
     return [
         Scenario(spark, data_folder("sf0.001")),
         Scenario(spark, odd_folder),
         Scenario(shuffling_spark, hot_folder),
+        Scenario(spark, write_tables(tmp_path_factory.mktemp("sparse"), **sparse_tables(seed=3))),
         Scenario(spark, write_tables(tmp_path_factory.mktemp("empty"))),
     ]

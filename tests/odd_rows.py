@@ -56,6 +56,15 @@ def odd_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
     }
 
 
+def sparse_tables(seed: int) -> dict[str, list[dict]]:
+    """A handful of rows about a few sales, so that a single row can decide a whole day or group."""
+    draw, tables = random.Random(seed), odd_tables(seed, size=20)
+    for name in ("sales_landing", "sales_hold", "warehouse_sales"):
+        for row in tables[name]:
+            row["sale_id"] = draw.choice(["S1", "S2", "S3", "S4", None])
+    return tables
+
+
 def with_hot_keys(tables: dict[str, list[dict]], repeats: int = 4) -> dict[str, list[dict]]:
     """The same tables, with most sales belonging to one sale id, product, vendor and currency."""
     hot = {"sale_id": "S31", "product_id": "P1", "sale_currency": "USD"}

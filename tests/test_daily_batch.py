@@ -101,6 +101,9 @@ def test_a_corrected_dump_replaces_its_own_date_only(batch, warehouse):
     assert dollars(warehouse) == loaded
     assert later.items() <= files_below(batch.base).items()
 
+    assert runs.correct_warehouse(batch, march(1), warehouse) == 1
+    assert dollars(warehouse) == {("first", 15.0): 1, ("twice", 201.0): 2}
+
 
 def test_deliveries_may_be_single_files_under_any_names(spark, tmp_path):
     layout = Layout(dump="in/day{suffix}/all.dat", hold="out/rejects_{suffix}.csv")

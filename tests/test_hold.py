@@ -124,6 +124,23 @@ def test_history_gives_the_hold_of_every_day(spark, tmp_path, seed):
         assert Counter(stay[: len(schemas.HOLD)] for stay in lasting) == Counter(hold)
 
 
+def test_rows_without_id_are_lost_on_the_first_day_with_any_kind_of_release(spark, tmp_path):
+    nameless = sale(None, None, "V1")
+    dumps = {
+        1: [sale("new", 1.0, "V1")],
+        2: [sale("whole resend", 1.0, "V1"), nameless],
+        3: [sale("blank resend", None, None), nameless],
+        4: [sale("blank resend", 1.0, "V1")],
+    }
+    folder = write_tables(
+        tmp_path,
+        sales_hold=[nameless, sale("whole resend", None, "V1"), sale("blank resend", None, "V1")],
+        sales_landing=[row | {"pull_date": march(day)} for day in dumps for row in dumps[day]],
+    )
+    lost = bag(queries.hold_ledger_by_day(spark, folder), "pull_date", "lost_rows")
+    assert lost == Counter([(march(1), 0), (march(2), 1), (march(3), 1), (march(4), 1)])
+
+
 def test_expiring_again_archives_nothing_twice(spark, tmp_path):
     old = sale("old", None, "V1", sale_date="2023-01-01")
     folder = write_tables(

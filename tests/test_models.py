@@ -6,10 +6,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import bag, check_each, data_folder, march, sale, select, write_tables
-from tillbook.models import quantity, queries
-from tillbook.sources.inputs import Inputs
-from tillbook.sources.tables import Table
+from tests.support import check_each, data_folder, march, sale, select, write_tables
+from tillbook.models import queries
 
 SAMPLE = "sf0.01"
 
@@ -68,9 +66,9 @@ def test_every_subject_gets_one_estimate_in_range(job, scenarios):
     check_each(scenarios, check)
 
 
-def test_quantities_beat_the_median_and_the_stored_model_scores_alike(spark, tmp_path):
+def test_quantities_beat_the_median(spark):
     folder = data_folder(SAMPLE)
-    estimates = queries.impute_missing_quantity(spark, folder, str(tmp_path))
+    estimates = queries.impute_missing_quantity(spark, folder)
     predicted = {row[:2]: row.predicted_quantity for row in estimates.collect()}
     landed = select(
         "SELECT product_id, vendor_id, quantity_sold FROM landing WHERE quantity_sold > 0", folder
@@ -80,8 +78,19 @@ def test_quantities_beat_the_median_and_the_stored_model_scores_alike(spark, tmp
     error = np.mean([abs(math.log(predicted[row[:2]] / row[2])) for row in landed])
     assert error <= 0.6 * np.mean([abs(math.log(median / row[2])) for row in landed])
 
-    model = Table(spark, f"{tmp_path}/quantity_model").read()
-    assert bag(quantity.estimate_missing(Inputs(spark, folder).landing, model)) == bag(estimates)
+
+def test_a_stored_model_is_used_until_it_is_trained_again(spark, tmp_path):
+    def suggestion(usual_vendor, **options):
+        folder = write_tables(
+            tmp_path / usual_vendor,
+            warehouse_sales=[sale("S1", 1.0, usual_vendor)],
+            sales_landing=[sale("S2", 1.0, None, pull_date=march(2))],
+        )
+        suggested = queries.suggest_missing_vendor(spark, folder, f"{tmp_path}/models", **options)
+        return suggested.first().suggested_vendor_id
+
+    assert [suggestion("V1"), suggestion("V2")] == ["V1", "V1"]
+    assert suggestion("V3", retrain=True) == "V3"
 
 
 def test_suggested_vendors_are_right_as_often_as_they_claim(spark):

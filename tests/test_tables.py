@@ -2,6 +2,8 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -102,10 +104,19 @@ def test_a_marker_is_never_written_over(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own_files(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     kept = Scratch(spark).store(spark.range(3))
-    before = set(Path(shared_folder(spark)).iterdir())
     with Scratch(spark) as scratch:
-        assert shared_folder(spark) in scratch.store(spark.range(3)).inputFiles()[0]
-    assert set(Path(shared_folder(spark)).iterdir()) == before
+        file = scratch.store(spark.range(3)).inputFiles()[0]
+    assert not folders.exists(spark, file)
     assert kept.count() == 3
+
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(named).path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -17,6 +17,7 @@ from tillbook.sources.inputs import Inputs
 from tillbook.streaming.job import landed_stream
 
 _Command = Callable[[SparkSession, argparse.Namespace], dict]
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,6 +45,11 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"finished": runs.catch_up(batch, warehouse, options.since, options.until)}
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> dict:
+    batch, warehouse = load_settings(spark, options.settings)
+    return {"merged": runs.correct_warehouse(batch, options.date, warehouse)}
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
     batch, _ = load_settings(spark, options.settings)
     return {str(day): runs.progress(batch, day) for day in batch.dump_dates()}
@@ -55,7 +61,10 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> dict:
-    return {"result": run_job(spark, options.name, options.tables, options.out).locations()}
+    chosen = {"retrain": options.retrain, "last_training_day": options.last_training_day}
+    given = {name: value for name, value in chosen.items() if value}
+    result = run_job(spark, options.name, options.tables, options.out, **given)
+    return {"result": result.locations()}
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -68,29 +77,38 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
     def add(name: str, command: _Command, purpose: str, **style: object) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, **style)
         added.set_defaults(command=command)
         return added
 
+    _add_batch_commands(add)
+    _add_table_commands(add)
+    return parser
+
+
+def _add_batch_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     run = add("run", _run, "run or resume the daily batch for one pull date")
     stage = add("stage", _stage, "run one stage of the daily batch, unless it has finished")
     catch_up = add("catch-up", _catch_up, "run all unfinished pull dates in order")
+    correct = add("correct", _correct, "let a date's sales replace their loaded versions")
     status = add("status", _status, "show the finished stages of each dump, with row counts")
     snapshot = add("snapshot", _snapshot, "write the batch's data as input tables for the jobs")
-    for on_batch in (run, stage, catch_up, status, snapshot):
-        on_batch.add_argument("settings", help="TOML file with the base folder and the warehouse")
-    for dated in (run, stage):
-        dated.add_argument("--date", default=date.today(), help="pull date, default today", **day)
+
+    for command in (run, stage, catch_up, correct, status, snapshot):
+        command.add_argument("settings", help="TOML file with the base folder and the warehouse")
+    for command in (run, stage, correct):
+        command.add_argument("--date", default=date.today(), help="default: today", **_DAY)
+    for command in (catch_up, snapshot):
+        command.add_argument("--since", default=date.min, help="first pull date to take", **_DAY)
+    catch_up.add_argument("--until", default=date.max, help="last pull date to take", **_DAY)
     run.add_argument("--again", action="store_true", help="start over, for a corrected dump")
     stage.add_argument("stage", choices=runs.STAGES)
-    catch_up.add_argument("--until", default=date.max, help="last pull date to run", **day)
     snapshot.add_argument("tables", help="new folder for the tables")
-    for ranged in (catch_up, snapshot):
-        ranged.add_argument("--since", default=date.min, help="first pull date to take", **day)
 
+
+def _add_table_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     job = add(
         "job",
         _job,
@@ -99,12 +117,15 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
+    job.add_argument("--retrain", action="store_true", help="for jobs that keep a model")
+    job.add_argument("--last-training-day", help="for forecasts", **_DAY)
+
     stream = add("stream", _stream, "follow landed sales as a stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="folder in which Parquet files of landed rows appear")
     stream.add_argument("--every", help="go on at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in smaller steps")
-    for on_tables in (job, stream):
-        on_tables.add_argument("tables", help="folder of input tables")
-        on_tables.add_argument("out", help="folder for everything that the job keeps")
-    return parser
+
+    for command in (job, stream):
+        command.add_argument("tables", help="folder of input tables")
+        command.add_argument("out", help="folder for everything that the job keeps")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.missing import has
 from tillbook.functions.numbers import total
 from tillbook.operators.hold import complete_pairs, count_needs, count_offers
-from tillbook.operators.hold_replay import hold_stays
+from tillbook.operators.hold_replay import VISIT, hold_stays
 from tillbook.operators.joins import join_spread
 from tillbook.operators.pricing import rates_by_currency
 from tillbook.sources.scratch import Scratch
@@ -75,10 +75,9 @@ def daily_ledger(dumps: DataFrame, hold: DataFrame) -> DataFrame:
     stays = hold_stays(dumps, hold, Scratch(dumps.sparkSession))
     leaving = stays.withColumnRenamed("left_on", "pull_date")
 
-    visit = ["sale_id", "pull_date"]
     sales = (
-        count_needs(dumps, visit)
-        .join(count_offers(leaving, visit, F.col("copies")), visit, "left")
+        count_needs(dumps, VISIT)
+        .join(count_offers(leaving, VISIT, F.col("copies")), list(VISIT), "left")
         .select("pull_date", complete_pairs().alias("valid"), F.col("hold_rows").alias("released"))
     )
     entries = stays.select(F.col("held_on").alias("pull_date"), F.lit(1).alias("change"))

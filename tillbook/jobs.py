@@ -40,10 +40,13 @@ STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> Table:
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str, **options: object
+) -> Table:
     """Run one of `JOBS`. Its own tables go to `out_dir`, and its result to `results/<name>`."""
     job = JOBS[name]
-    keeps_tables = "out_dir" in inspect.signature(job).parameters
+    if "out_dir" in inspect.signature(job).parameters:
+        options["out_dir"] = out_dir
     result = Table(spark, f"{out_dir}/results/{name}")
-    result.replace(job(spark, data_dir, out_dir) if keeps_tables else job(spark, data_dir))
+    result.replace(job(spark, data_dir, **options))
     return result

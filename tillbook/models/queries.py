@@ -1,5 +1,9 @@
-"""Training and scoring over a folder of input tables. Trained models go to `out_dir`."""
+"""Training and scoring over a folder of input tables.
 
+A trained model is kept in `out_dir`. Later calls score with it, unless they ask to `retrain`.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +20,32 @@ LAST_TRAINING_DAY = date(2024, 1, 31)
 
 
 def impute_missing_quantity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = False
 ) -> DataFrame:
     """Learn usual quantities from loaded sales, and estimate those that landed sales lack."""
     inputs = Inputs(spark, data_dir)
-    model = _stored(quantity.train(inputs.warehouse), out_dir, "quantity_model")
+    model = _model("quantity_model", quantity.train, inputs.warehouse, out_dir, retrain)
     return quantity.estimate_missing(inputs.landing, model)
 
 
 def suggest_missing_vendor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = False
 ) -> DataFrame:
     """Learn from loaded sales who sells what, and suggest a vendor for sales that lack one."""
     inputs = Inputs(spark, data_dir)
-    model = _stored(seller.train(inputs.warehouse), out_dir, "seller_model")
+    model = _model("seller_model", seller.train, inputs.warehouse, out_dir, retrain)
     return seller.suggest(inputs.landing, model)
 
 
 def predict_hold_release(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = False
 ) -> DataFrame:
     """Predict which held sales are sent again. Those marked `is_test` were not learned from."""
     inputs = Inputs(spark, data_dir)
     labelled = release.with_outcome(release.describe_held_sales(inputs.hold), inputs.landing)
     is_test = F.right("sale_id", F.lit(1)).isin(*TEST_ID_ENDINGS)
     sales = materialize(labelled.withColumn("is_test", is_test))
-    model = _stored(release.train(sales.where(~F.col("is_test"))), out_dir, "release_model")
+    model = _model("release_model", release.train, sales.where("NOT is_test"), out_dir, retrain)
     predicted = release.predict(sales, model)
     return predicted.select("sale_id", "was_released", "is_test", "release_probability")
 
@@ -59,16 +63,24 @@ def segment_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = False
 ) -> DataFrame:
     """Learn what loaded sales usually look like, and rank the landed ones for review."""
     inputs = Inputs(spark, data_dir)
-    habits = _stored(surprise.train(inputs.warehouse), out_dir, "habits_model")
-    quantities = _stored(quantity.train(inputs.warehouse), out_dir, "quantity_model")
+    habits = _model("habits_model", surprise.train, inputs.warehouse, out_dir, retrain)
+    quantities = _model("quantity_model", quantity.train, inputs.warehouse, out_dir, retrain)
     return surprise.review_list(inputs.landing, habits, quantities)
 
 
-def _stored(model: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    table = Table(model.sparkSession, output_path(model.sparkSession, out_dir, name))
-    table.replace(model)
+def _model(
+    name: str,
+    train: Callable[[DataFrame], DataFrame],
+    examples: DataFrame,
+    out_dir: str | None,
+    retrain: bool,
+) -> DataFrame:
+    spark = examples.sparkSession
+    table = Table(spark, output_path(spark, out_dir, name))
+    if retrain or not table.exists():
+        table.replace(train(examples))
     return table.read()

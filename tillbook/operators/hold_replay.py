@@ -2,7 +2,14 @@
 
 Running the days one after another rewrites the whole hold for each of them. But whether a row goes
 on hold depends only on which fields the held rows of its sale still lack, and that is two bits per
-sale. Folding those bits over the days on which the sale was delivered decides all its rows at once.
+sale. Folding those bits over the sale's visits, the days on which it was delivered, decides all its
+rows at once:
+
+    the row lacks    nothing is held    some held row lacks that too    otherwise
+    one field        held as it is      held as it is                   repaired
+    both fields      held as it is      held with each partial offer    repaired
+
+Every visit releases all held rows of the sale, so a stay always ends with the next visit.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,16 +17,16 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.missing import has
-from tillbook.operators.hold import backfill, reason_invalid
+from tillbook.operators.hold import backfill, is_complete, reason_invalid
 from tillbook.operators.joins import join_pairs, join_spread
 from tillbook.sources.scratch import Scratch
 
+VISIT = ("sale_id", "pull_date")
+
 _LACKS_QUANTITY = 1
 _LACKS_VENDOR = 2
 _LACKS_BOTH = _LACKS_QUANTITY | _LACKS_VENDOR
-# Rows of the opening hold are on hold even if they lack nothing.
-_OPENING = 4
-# With nothing on hold, whatever a row lacks stays lacking.
+# All bits are set: with nothing on hold, whatever a row lacks stays lacking.
 _NOTHING_HELD = -1
 
 
@@ -33,19 +40,20 @@ def hold_stays(
     `copies` is how often the row was on hold at the end of its stay: repeats in the opening hold
     last only until the first run.
     """
-    opening = hold.withColumns({"pull_date": F.lit(None).cast("date"), "lacks": _lacks(_OPENING)})
-    delivered = dumps.withColumns({"reason_invalid": reason_invalid(), "lacks": _lacks()})
-    rows = opening.unionByName(delivered)
-
-    candidates = _with_visit(rows.where(F.col("lacks") != 0))
-    decided = scratch.store(join_spread(candidates, _visits(rows), "visit", "left").drop("visit"))
-    entered = decided.where(_is_held_unchanged()).unionByName(_filled_in_part(decided))
+    delivered = dumps.withColumn("reason_invalid", reason_invalid())
+    opening = hold.withColumn("pull_date", _opening_day())
+    rows = opening.unionByName(delivered).withColumn("lacks", _lacks())
+
+    # Rows of the opening hold are on hold even if they lack nothing.
+    candidates = rows.where(~is_complete() | (F.col("pull_date") == _opening_day()))
+    met = join_spread(candidates, _visits(rows), VISIT, "left")
+    decided = scratch.store(met.fillna({"held_lacks": _NOTHING_HELD}))
+    entered = decided.where(_is_held_as_it_is()).unionByName(_held_with_partial_offers(decided))
     if not keep_unidentified:
         entered = _drop_unidentified(entered, decided)
 
-    # The null of the opening hold has to count as the earliest day, so days go into a struct.
     stays = entered.groupBy(*schemas.HOLD.names, "left_on").agg(
-        F.min(F.struct("pull_date"))["pull_date"].alias("held_on"), F.count("*").alias("copies")
+        F.nullif(F.min("pull_date"), _opening_day()).alias("held_on"), F.count("*").alias("copies")
     )
     first_day = dumps.agg(F.min("pull_date")).scalar()
     copies = F.when(F.col("left_on").eqNullSafe(first_day), F.col("copies")).otherwise(1)
@@ -57,18 +65,17 @@ def hold_stays(
 def backfill_each_day(dumps: DataFrame, stays: DataFrame) -> DataFrame:
     """`backfill` of every dump from the hold as it stood on that dump's day."""
     released = stays.withColumnRenamed("left_on", "pull_date")
-    return backfill(dumps, released, ("sale_id", "pull_date"), copies=F.col("copies"))
+    return backfill(dumps, released, VISIT, copies=F.col("copies"))
 
 
-def _lacks(extra: int = 0) -> Column:
-    quantity = F.when(has("quantity_sold"), 0).otherwise(_LACKS_QUANTITY)
-    vendor = F.when(has("vendor_id"), 0).otherwise(_LACKS_VENDOR)
-    return quantity + vendor + extra
+def _opening_day() -> Column:
+    """The opening hold counts as a dump from before the year 1."""
+    return F.expr("DATE '0000-01-01'")
 
 
-def _with_visit(rows: DataFrame) -> DataFrame:
-    """A visit is one sale on one day. As a struct it also matches on the opening hold's null."""
-    return rows.withColumn("visit", F.struct("sale_id", "pull_date"))
+def _lacks() -> Column:
+    quantity = F.when(has("quantity_sold"), 0).otherwise(_LACKS_QUANTITY)
+    return quantity + F.when(has("vendor_id"), 0).otherwise(_LACKS_VENDOR)
 
 
 def _visits(rows: DataFrame) -> DataFrame:
@@ -79,47 +86,50 @@ def _visits(rows: DataFrame) -> DataFrame:
     """
     visits = (
         rows.where(has("sale_id"))
-        .groupBy("sale_id", "pull_date")
+        .groupBy(*VISIT)
         .agg(
             F.bit_or("lacks").alias("lacks"),
             F.bool_or(F.col("lacks") == _LACKS_BOTH).alias("inherits"),
         )
     )
 
-    def after_visit(held: Column, lacks: Column) -> Column:
-        return F.coalesce(F.nullif(held.bitwiseAND(lacks), F.lit(0)), F.lit(_NOTHING_HELD))
+    def after_visit(held_lacks: Column, visit: Column) -> Column:
+        still_lacks = held_lacks.bitwiseAND(visit.lacks)
+        is_any_held = (still_lacks != 0) | (visit.pull_date == _opening_day())
+        return F.when(is_any_held, still_lacks).otherwise(_NOTHING_HELD)
 
     # A sale has at most one visit per day, so these windows are bounded by the calendar.
-    in_order = Window.partitionBy("sale_id").orderBy(F.asc_nulls_first("pull_date"))
-    earlier = F.collect_list("lacks").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return _with_visit(visits).select(
-        "visit",
+    in_order = Window.partitionBy("sale_id").orderBy("pull_date")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.struct("pull_date", "lacks")).over(before)
+    return visits.select(
+        *VISIT,
         F.aggregate(earlier, F.lit(_NOTHING_HELD), after_visit).alias("held_lacks"),
         F.lead("pull_date").over(in_order).alias("left_on"),
         F.count_if(~F.col("inherits")).over(in_order).alias("chain"),
     )
 
 
-def _is_held_unchanged() -> Column:
-    """True for a row that meets no partner, or one that lacks the same single field."""
-    lacks, held_lacks = F.col("lacks"), F.coalesce("held_lacks", F.lit(_NOTHING_HELD))
-    return F.when(lacks == _LACKS_BOTH, held_lacks == _NOTHING_HELD).otherwise(
-        lacks.bitwiseAND(held_lacks) != 0
-    )
+def _is_held() -> Column:
+    lacks, held_lacks = F.col("lacks"), F.col("held_lacks")
+    return (held_lacks == _NOTHING_HELD) | (lacks.bitwiseAND(held_lacks) != 0)
+
+
+def _is_held_as_it_is() -> Column:
+    return _is_held() & ((F.col("held_lacks") == _NOTHING_HELD) | (F.col("lacks") != _LACKS_BOTH))
 
 
-def _filled_in_part(decided: DataFrame) -> DataFrame:
+def _held_with_partial_offers(decided: DataFrame) -> DataFrame:
     """Rows that lack both fields, with each incomplete offer held earlier in their chain."""
-    is_incomplete = F.col("lacks").bitwiseAND(_LACKS_BOTH) != 0
     offers = (
-        decided.where(has("sale_id") & is_incomplete & _is_held_unchanged())
+        decided.where(has("sale_id") & ~is_complete() & _is_held_as_it_is())
         .groupBy("sale_id", "chain", "quantity_sold", "vendor_id")
-        .agg(F.min(F.struct("pull_date")).alias("since"))
+        .agg(F.min("pull_date").alias("since"))
     )
     blank = decided.where(F.col("lacks") == _LACKS_BOTH).drop("quantity_sold", "vendor_id")
     return (
-        join_pairs(blank, offers, ["sale_id", "chain"])
-        .where(F.col("since") < F.struct("pull_date"))
+        join_pairs(blank.distinct(), offers, ["sale_id", "chain"])
+        .where(F.col("since") < F.col("pull_date"))
         .withColumn("reason_invalid", reason_invalid())
         .drop("since")
     )
@@ -127,9 +137,9 @@ def _filled_in_part(decided: DataFrame) -> DataFrame:
 
 def _drop_unidentified(entered: DataFrame, decided: DataFrame) -> DataFrame:
     """End the stay of each row without an id on the next day that releases any sale."""
-    releases = decided.where(F.col("held_lacks") != _NOTHING_HELD)
-    release_days = releases.agg(F.collect_set("pull_date")).scalar()
-    later = F.filter("release_days", lambda day: ~has("pull_date") | (day > F.col("pull_date")))
+    releases = decided.where(has("sale_id") & _is_held())
+    release_days = releases.agg(F.collect_set("left_on")).scalar()
+    later = F.filter("release_days", lambda day: day > F.col("pull_date"))
     left_on = F.when(has("sale_id"), F.col("left_on")).otherwise(F.array_min(later))
     dated = entered.withColumn("release_days", release_days).withColumn("left_on", left_on)
     return dated.drop("release_days")

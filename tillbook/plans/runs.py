@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
+from tillbook.functions.missing import has
 from tillbook.plans.journal import Journal
 from tillbook.plans.stages import DailyBatch, RowCounts
 from tillbook.session import side_by_side
@@ -53,13 +54,24 @@ def rerun_day(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCo
 
     The date's outputs in the lake are replaced. Other dates stay as they are, so later holds see
     the correction only when their dates are run again too. If the warehouse has the date already,
-    it is not loaded twice; `maintenance.corrections` merges the changes in.
+    it is not loaded twice; `correct_warehouse` merges the changes in.
     """
     batch.refuse_overlap(pull_date)
     _journal(batch, pull_date).start_over()
     return run_day(batch, pull_date, warehouse)
 
 
+def correct_warehouse(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> int:
+    """Let a date's final sales replace all loaded rows of their ids, and return their number.
+
+    The warehouse does not know which day loaded a row. So sales without an id, and sales that the
+    corrected dump no longer has, stay as they were loaded.
+    """
+    identified = batch.final(pull_date).read().where(has("sale_id"))
+    warehouse.upsert(identified)
+    return identified.count()
+
+
 def catch_up(
     batch: DailyBatch, warehouse: Warehouse, since: date = date.min, until: date = date.max
 ) -> list[date]:

@@ -16,7 +16,7 @@ from tillbook.sources.warehouse import Warehouse
 def take_snapshot(
     batch: DailyBatch, warehouse: Warehouse, folder: str, since: date = date.min
 ) -> Inputs:
-    """Write the dumps from a date on, the hold before them and the reference data to a new folder.
+    """Write the dumps from a date on, the hold before them and the other tables to a new folder.
 
     The batch receives no `product_updates`, `usd_rate_history` or `file_lines`; jobs that need one
     of those tables expect it to be put beside the others.

@@ -12,7 +12,9 @@ from tillbook.functions.dates import with_sale_instant
 from tillbook.holds import queries
 from tillbook.holds.accounts import released_sales
 from tillbook.operators.hold import backfill, next_hold, still_held, valid_sales
+from tillbook.operators.hold_replay import hold_stays
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.scratch import Scratch
 
 NO_QUANTITY, NO_VENDOR = "Quantity Sold Missing", "Vendor ID Missing"
 SHOWN = ("sale_id", "quantity_sold", "vendor_id")
@@ -111,11 +113,11 @@ def hold_after(dump, hold):
 
 
 @pytest.mark.parametrize("seed", [5, 6])
-def test_history_gives_the_hold_of_every_day(spark, tmp_path, seed):
+def test_stays_give_the_hold_of_every_day_and_the_history_counts_them(spark, tmp_path, seed):
     inputs = Inputs(spark, write_tables(tmp_path, **odd_tables(seed, size=900)))
-    landed = with_sale_instant(inputs.landing).collect()
-    hold = set(map(tuple, with_sale_instant(inputs.hold).collect()))
-    stays = queries.hold_history(spark, inputs.folder).collect()
+    dumps, opening = with_sale_instant(inputs.landing), with_sale_instant(inputs.hold)
+    stays = hold_stays(dumps, opening, Scratch(spark)).collect()
+    landed, hold = dumps.collect(), set(map(tuple, opening.collect()))
 
     for day in sorted({row.pull_date for row in landed}):
         hold = hold_after([row[:-1] for row in landed if row.pull_date == day], hold)
@@ -123,6 +125,24 @@ def test_history_gives_the_hold_of_every_day(spark, tmp_path, seed):
         lasting = (stay for stay in begun if not stay.left_on or stay.left_on > day)
         assert Counter(stay[: len(schemas.HOLD)] for stay in lasting) == Counter(hold)
 
+    def kind(stay):
+        fields = stay.quantity_sold is not None, stay.vendor_id is not None
+        return stay.sale_id, stay.held_on, stay.left_on, *fields
+
+    history = queries.hold_history(spark, inputs.folder).collect()
+    assert {row[:5]: row.held_rows for row in history} == Counter(map(kind, stays))
+    every_copy = (kind(stay) for stay in stays for _ in range(stay.copies))
+    assert {row[:5]: row.copies for row in history} == Counter(every_copy)
+
+
+def test_the_ledger_counts_a_hold_that_is_too_large_to_write_out(spark, tmp_path):
+    size = 50_000
+    blanks = [sale("S1", None, None, sale_amount=n, pull_date=march(1)) for n in range(size)]
+    offers = [sale("S1", None, f"V{n}") for n in range(size)]
+    folder = write_tables(tmp_path, sales_landing=blanks, sales_hold=offers)
+    ledger = queries.hold_ledger_by_day(spark, folder)
+    assert bag(ledger) == {(march(1), size, size, 0, 0, size * size): 1}
+
 
 def test_rows_without_id_are_lost_on_the_first_day_with_any_kind_of_release(spark, tmp_path):
     nameless = sale(None, None, "V1")

@@ -21,7 +21,8 @@ def table(spark, columns, rows):
     return frame(spark, schema, [dict(zip(schema.names, row, strict=True)) for row in rows])
 
 
-def test_ranks_and_running_sums_go_on_across_blocks(shuffling_spark):
+def test_ranks_and_running_sums_go_on_across_blocks(shuffling_spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.ordered._ROWS_PER_BLOCK", 30)
     values = random.Random(1).choices(range(-50, 200), k=500)
     rows = table(shuffling_spark, "id int, value int", enumerate(values))
     ranked = running_total(rank_all(rows, [F.desc("value"), F.asc("id")]), "value")

@@ -1,26 +1,26 @@
 """Accounting for the rows of a run. Pairs are counted by multiplying; they are never formed."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
 from tillbook.functions.numbers import total
-from tillbook.operators.hold import complete_pairs, count_needs, count_offers
-from tillbook.operators.hold_replay import VISIT, hold_stays
+from tillbook.operators.hold_replay import VISIT
 from tillbook.operators.joins import join_spread
 from tillbook.operators.pricing import rates_by_currency
-from tillbook.sources.scratch import Scratch
 
 
 def released_sales(dump: DataFrame, hold: DataFrame) -> DataFrame:
     """The held sales that the dump sends again, and whether any of their pairs stays incomplete."""
-    sales = count_needs(dump, ["sale_id"]).join(count_offers(hold, ["sale_id"]), "sale_id")
+    sales = _count_needs(dump, ["sale_id"]).join(_offers_by_sale(hold), "sale_id")
     return sales.select(
         "sale_id",
         "dump_rows",
         "hold_rows",
-        complete_pairs().alias("complete_pairs"),
-        (complete_pairs() < F.col("dump_rows") * F.col("hold_rows")).alias("back_on_hold"),
+        _complete_pairs().alias("complete_pairs"),
+        (_complete_pairs() < F.col("dump_rows") * F.col("hold_rows")).alias("back_on_hold"),
     )
 
 
@@ -28,18 +28,18 @@ def stage_row_counts(
     dump: DataFrame, hold: DataFrame, products: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """How many rows each step of a run would hold, so that lost and multiplied rows show."""
-    offers = count_offers(hold, ["sale_id"])
+    offers = _offers_by_sale(hold)
     listings = products.groupBy("product_id").agg(F.count("*").alias("listings"))
     quotes = rates_by_currency(rates).groupBy("sale_currency").agg(F.count("*").alias("quotes"))
-    sent = count_needs(dump, ["sale_id", "product_id", "sale_currency"])
+    sent = _count_needs(dump, ["sale_id", "product_id", "sale_currency"])
     for lookup, key in ((offers, "sale_id"), (listings, "product_id"), (quotes, "sale_currency")):
         sent = join_spread(sent, lookup, key, "left", sample_from=dump)
     from_dump = sent.select(
         F.col("dump_rows").alias("dump"),
         (F.col("dump_rows") * F.coalesce("hold_rows", F.lit(1))).alias("combined"),
-        complete_pairs().alias("valid"),
-        (complete_pairs() * F.col("listings")).alias("enriched"),
-        (complete_pairs() * F.col("listings") * F.col("quotes")).alias("final"),
+        _complete_pairs().alias("valid"),
+        (_complete_pairs() * F.col("listings")).alias("enriched"),
+        (_complete_pairs() * F.col("listings") * F.col("quotes")).alias("final"),
     )
 
     sent_ids = dump.select("sale_id", F.lit(True).alias("is_sent")).distinct()
@@ -67,23 +67,22 @@ def stage_row_counts(
     return counts.unpivot([], list(stages), "stage", "row_count")
 
 
-def daily_ledger(dumps: DataFrame, hold: DataFrame) -> DataFrame:
+def daily_ledger(dumps: DataFrame, hold: DataFrame, stays: DataFrame) -> DataFrame:
     """Per pull date: the hold's size before and after, and the rows released, lost and made valid.
 
-    Lost rows are the ones without an id that a run drops from the hold.
+    `stays` is the result of `count_stays`. Lost rows are the ones without an id that a run drops.
     """
-    stays = hold_stays(dumps, hold, Scratch(dumps.sparkSession))
     leaving = stays.withColumnRenamed("left_on", "pull_date")
 
     sales = (
-        count_needs(dumps, VISIT)
-        .join(count_offers(leaving, VISIT, F.col("copies")), list(VISIT), "left")
-        .select("pull_date", complete_pairs().alias("valid"), F.col("hold_rows").alias("released"))
+        _count_needs(dumps, VISIT)
+        .join(_count_offers(leaving, VISIT), list(VISIT), "left")
+        .select("pull_date", _complete_pairs().alias("valid"), F.col("hold_rows").alias("released"))
     )
-    entries = stays.select(F.col("held_on").alias("pull_date"), F.lit(1).alias("change"))
+    entries = stays.select(F.col("held_on").alias("pull_date"), F.col("held_rows").alias("change"))
     exits = leaving.where(has("pull_date")).select(
         "pull_date",
-        F.lit(-1).alias("change"),
+        (-F.col("held_rows")).alias("change"),
         F.when(~has("sale_id"), F.col("copies")).alias("lost"),
     )
     days = (
@@ -105,3 +104,43 @@ def daily_ledger(dumps: DataFrame, hold: DataFrame) -> DataFrame:
         F.col("valid").alias("valid_rows"),
         "closing_rows",
     )
+
+
+def _offers_by_sale(hold: DataFrame) -> DataFrame:
+    kinds = {"has_quantity": has("quantity_sold"), "has_vendor": has("vendor_id")}
+    return _count_offers(hold.withColumns(kinds | {"copies": F.lit(1)}), ["sale_id"])
+
+
+def _count_offers(held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key: `hold_rows`, and how many of them have a quantity, a vendor and both."""
+    quantity, vendor, copies = F.col("has_quantity"), F.col("has_vendor"), F.col("copies")
+    return held.groupBy(*key).agg(
+        F.sum(copies).alias("hold_rows"),
+        total(F.when(quantity, copies)).alias("with_quantity"),
+        total(F.when(vendor, copies)).alias("with_vendor"),
+        total(F.when(quantity & vendor, copies)).alias("with_both"),
+    )
+
+
+def _count_needs(dump: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key: `dump_rows`, and how many of them lack nothing, one of the fields, or both."""
+    quantity, vendor = has("quantity_sold"), has("vendor_id")
+    return dump.groupBy(*key).agg(
+        F.count("*").alias("dump_rows"),
+        F.count_if(quantity & vendor).alias("need_nothing"),
+        F.count_if(~quantity & vendor).alias("need_quantity"),
+        F.count_if(quantity & ~vendor).alias("need_vendor"),
+        F.count_if(~quantity & ~vendor).alias("need_both"),
+    )
+
+
+def _complete_pairs() -> Column:
+    """The number of valid sales behind a row of needs that is left-joined to its offers."""
+    served_by = {
+        "need_nothing": "hold_rows",
+        "need_quantity": "with_quantity",
+        "need_vendor": "with_vendor",
+        "need_both": "with_both",
+    }
+    pairs = " + ".join(f"{need} * {offer}" for need, offer in served_by.items())
+    return F.coalesce(F.expr(pairs), "need_nothing")

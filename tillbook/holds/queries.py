@@ -10,9 +10,9 @@ from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date, with_sale_instant
 from tillbook.holds import accounts, aging, resends, value
 from tillbook.operators.hold import backfill_every_pair, still_held
-from tillbook.operators.hold_replay import hold_stays
+from tillbook.operators.hold_replay import count_stays
 from tillbook.sources.inputs import Inputs
-from tillbook.sources.scratch import Scratch, output_path
+from tillbook.sources.scratch import Scratch, materialize, output_path
 from tillbook.sources.tables import Table
 
 
@@ -48,16 +48,15 @@ def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hold_ledger_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account day by day for the held rows that are released, lost and carried on."""
     inputs = Inputs(spark, data_dir)
-    return accounts.daily_ledger(
-        with_long_sale_date(inputs.landing), with_long_sale_date(inputs.hold)
-    )
+    return accounts.daily_ledger(inputs.landing, inputs.hold, hold_history(spark, data_dir))
 
 
 def hold_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every stay of a row on hold, so that the hold of any past day can be looked up."""
+    """Trace when each sale went on hold and left it, with how many rows, and what they lacked."""
     inputs = Inputs(spark, data_dir)
-    dumps, hold = with_sale_instant(inputs.landing), with_sale_instant(inputs.hold)
-    return hold_stays(dumps, hold, Scratch(spark))
+    dumps, hold = with_long_sale_date(inputs.landing), with_long_sale_date(inputs.hold)
+    with Scratch(spark) as scratch:
+        return materialize(count_stays(dumps, hold, scratch))
 
 
 def hold_aging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillbook.operators.joins import join_spread
 from tillbook.operators.ordered import previous_value
 from tillbook.sources.scratch import materialize
 
-_PERIODS = 200
+_PERIODS = 64
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
-from tillbook.functions.numbers import total
 from tillbook.operators.joins import join_pairs, join_spread, repeat_rows
 
 # The fields that a sale must have, and the reason given when one is lacking. The first one counts.
@@ -87,48 +86,6 @@ def next_hold(
     return rejected.select(*hold.columns).unionByName(carried).distinct()
 
 
-def count_offers(hold: DataFrame, key: Sequence[str], copies: Column | int = 1) -> DataFrame:
-    """Per key: `hold_rows`, and how many of them have a quantity, a vendor and both.
-
-    Together with `complete_pairs`, this counts the results of `backfill` without forming them.
-    """
-    copies = F.lit(copies)
-    return (
-        hold.where(has(*key))
-        .groupBy(*key)
-        .agg(
-            F.sum(copies).alias("hold_rows"),
-            total(F.when(has("quantity_sold"), copies)).alias("with_quantity"),
-            total(F.when(has("vendor_id"), copies)).alias("with_vendor"),
-            total(F.when(is_complete(), copies)).alias("with_both"),
-        )
-    )
-
-
-def count_needs(dump: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: `dump_rows`, and how many of them lack nothing, one of the fields, or both."""
-    quantity, vendor = has("quantity_sold"), has("vendor_id")
-    return dump.groupBy(*key).agg(
-        F.count("*").alias("dump_rows"),
-        F.count_if(quantity & vendor).alias("need_nothing"),
-        F.count_if(~quantity & vendor).alias("need_quantity"),
-        F.count_if(quantity & ~vendor).alias("need_vendor"),
-        F.count_if(~quantity & ~vendor).alias("need_both"),
-    )
-
-
-def complete_pairs() -> Column:
-    """The number of valid sales behind a row of `count_needs` left-joined to `count_offers`."""
-    served_by = {
-        "need_nothing": "hold_rows",
-        "need_quantity": "with_quantity",
-        "need_vendor": "with_vendor",
-        "need_both": "with_both",
-    }
-    pairs = sum(F.col(need) * F.col(offer) for need, offer in served_by.items())
-    return F.coalesce(pairs, "need_nothing")
-
-
 def _fill(
     dump: DataFrame, offers: DataFrame, key: Sequence[str], required: Mapping[str, str]
 ) -> DataFrame:

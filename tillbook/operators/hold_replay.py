@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.missing import has
-from tillbook.operators.hold import backfill, is_complete, reason_invalid
+from tillbook.operators.hold import REQUIRED, backfill, is_complete, reason_invalid
 from tillbook.operators.joins import join_pairs, join_spread
 from tillbook.sources.scratch import Scratch
 
 VISIT = ("sale_id", "pull_date")
 
+_CHAIN = ("sale_id", "chain")
+_OFFER = tuple(REQUIRED)
+_OTHER_FIELDS = tuple(name for name in schemas.SALE_FIELDS if name not in ("sale_id", *_OFFER))
+
 _LACKS_QUANTITY = 1
 _LACKS_VENDOR = 2
 _LACKS_BOTH = _LACKS_QUANTITY | _LACKS_VENDOR
@@ -40,25 +44,37 @@ def hold_stays(
     `copies` is how often the row was on hold at the end of its stay: repeats in the opening hold
     last only until the first run.
     """
-    delivered = dumps.withColumn("reason_invalid", reason_invalid())
-    opening = hold.withColumn("pull_date", _opening_day())
-    rows = opening.unionByName(delivered).withColumn("lacks", _lacks())
+    decided = scratch.store(_decide(dumps, hold))
+    inherited = _inherit(_blanks(decided), _partial_offers(decided))
+    entered = _held_as_they_are(decided, keep_unidentified).unionByName(
+        inherited.withColumn("reason_invalid", reason_invalid()), allowMissingColumns=True
+    )
+    return scratch.store(_distinct_stays(entered, dumps))
 
-    # Rows of the opening hold are on hold even if they lack nothing.
-    candidates = rows.where(~is_complete() | (F.col("pull_date") == _opening_day()))
-    met = join_spread(candidates, _visits(rows), VISIT, "left")
-    decided = scratch.store(met.fillna({"held_lacks": _NOTHING_HELD}))
-    entered = decided.where(_is_held_as_it_is()).unionByName(_held_with_partial_offers(decided))
-    if not keep_unidentified:
-        entered = _drop_unidentified(entered, decided)
 
-    stays = entered.groupBy(*schemas.HOLD.names, "left_on").agg(
-        F.nullif(F.min("pull_date"), _opening_day()).alias("held_on"), F.count("*").alias("copies")
+def count_stays(dumps: DataFrame, hold: DataFrame, scratch: Scratch) -> DataFrame:
+    """`hold_stays` counted per sale, `held_on`, `left_on`, `has_quantity` and `has_vendor`.
+
+    `held_rows` is their number and `copies` the sum of theirs. Blank rows and partial offers are
+    not paired here. Their numbers are multiplied, less the pairs that a dump also brought itself.
+    """
+    decided = scratch.store(_decide(dumps, hold))
+    blanks, offers = _blanks(decided), _partial_offers(decided)
+    kind = {"has_quantity": has("quantity_sold"), "has_vendor": has("vendor_id")}
+    inherited = _inherit(
+        blanks.groupBy(*_CHAIN, "pull_date", "left_on").agg(F.count("*").alias("blanks")),
+        offers.withColumns(kind).groupBy(*_CHAIN, "since", *kind).agg(F.count("*").alias("offers")),
+    ).withColumn("held_rows", F.col("blanks") * F.col("offers"))
+    also_own = _also_inherited(decided, blanks, offers).withColumns(kind | {"held_rows": F.lit(-1)})
+    pairs = inherited.unionByName(also_own, allowMissingColumns=True).withColumns(
+        {"held_on": F.col("pull_date"), "copies": F.col("held_rows")}
     )
-    first_day = dumps.agg(F.min("pull_date")).scalar()
-    copies = F.when(F.col("left_on").eqNullSafe(first_day), F.col("copies")).otherwise(1)
-    return scratch.store(
-        stays.select(*schemas.HOLD.names, "held_on", "left_on", copies.alias("copies"))
+    return (
+        _distinct_stays(_held_as_they_are(decided, keep_unidentified=False), dumps)
+        .withColumns(kind | {"held_rows": F.lit(1)})
+        .unionByName(pairs, allowMissingColumns=True)
+        .groupBy("sale_id", "held_on", "left_on", *kind)
+        .agg(*(F.sum(name).alias(name) for name in ("held_rows", "copies")))
     )
 
 
@@ -73,23 +89,38 @@ def _opening_day() -> Column:
     return F.expr("DATE '0000-01-01'")
 
 
-def _lacks() -> Column:
+def _decide(dumps: DataFrame, hold: DataFrame) -> DataFrame:
+    """The rows that go on hold, each with its visit's details and whether it `inherits` offers."""
     quantity = F.when(has("quantity_sold"), 0).otherwise(_LACKS_QUANTITY)
-    return quantity + F.when(has("vendor_id"), 0).otherwise(_LACKS_VENDOR)
+    vendor = F.when(has("vendor_id"), 0).otherwise(_LACKS_VENDOR)
+    rows = (
+        hold.withColumn("pull_date", _opening_day())
+        .unionByName(dumps.withColumn("reason_invalid", reason_invalid()))
+        .withColumn("lacks", quantity + vendor)
+    )
+    # Rows of the opening hold are on hold even if they lack nothing.
+    candidates = rows.where(~is_complete() | (F.col("pull_date") == _opening_day()))
+    lacks, held_lacks = F.col("lacks"), F.coalesce("held_lacks", F.lit(_NOTHING_HELD))
+    return (
+        join_spread(candidates, _visits(rows), VISIT, "left")
+        .where((held_lacks == _NOTHING_HELD) | (lacks.bitwiseAND(held_lacks) != 0))
+        .withColumn("inherits", (held_lacks != _NOTHING_HELD) & (lacks == _LACKS_BOTH))
+        .drop("lacks", "held_lacks")
+    )
 
 
 def _visits(rows: DataFrame) -> DataFrame:
     """Per visit: what the sale's held rows lacked before it, the next visit's day, and its chain.
 
-    A row that lacks both fields inherits what is on hold and so passes it on to the next visit.
-    A chain is a run of visits linked in that way.
+    A blank row, which lacks both fields, inherits the offers on hold and so passes them on to the
+    next visit. A chain is a run of visits linked in that way.
     """
     visits = (
         rows.where(has("sale_id"))
         .groupBy(*VISIT)
         .agg(
             F.bit_or("lacks").alias("lacks"),
-            F.bool_or(F.col("lacks") == _LACKS_BOTH).alias("inherits"),
+            F.bool_or(F.col("lacks") == _LACKS_BOTH).alias("has_blank"),
         )
     )
 
@@ -106,40 +137,51 @@ def _visits(rows: DataFrame) -> DataFrame:
         *VISIT,
         F.aggregate(earlier, F.lit(_NOTHING_HELD), after_visit).alias("held_lacks"),
         F.lead("pull_date").over(in_order).alias("left_on"),
-        F.count_if(~F.col("inherits")).over(in_order).alias("chain"),
+        F.count_if(~F.col("has_blank")).over(in_order).alias("chain"),
+        "has_blank",
     )
 
 
-def _is_held() -> Column:
-    lacks, held_lacks = F.col("lacks"), F.col("held_lacks")
-    return (held_lacks == _NOTHING_HELD) | (lacks.bitwiseAND(held_lacks) != 0)
+def _held_as_they_are(decided: DataFrame, keep_unidentified: bool) -> DataFrame:
+    """Unless it is kept, a row without an id leaves on the next day that releases any sale."""
+    own = decided.where("NOT inherits")
+    if keep_unidentified:
+        return own
+    release_days = decided.agg(F.collect_set("left_on")).scalar()
+    later = F.filter("release_days", lambda day: day > F.col("pull_date"))
+    left_on = F.when(has("sale_id"), F.col("left_on")).otherwise(F.array_min(later))
+    return own.withColumn("release_days", release_days).withColumn("left_on", left_on)
 
 
-def _is_held_as_it_is() -> Column:
-    return _is_held() & ((F.col("held_lacks") == _NOTHING_HELD) | (F.col("lacks") != _LACKS_BOTH))
+def _blanks(decided: DataFrame) -> DataFrame:
+    blanks = decided.where("inherits")
+    return blanks.select(*_CHAIN, "pull_date", "left_on", *_OTHER_FIELDS).distinct()
 
 
-def _held_with_partial_offers(decided: DataFrame) -> DataFrame:
-    """Rows that lack both fields, with each incomplete offer held earlier in their chain."""
-    offers = (
-        decided.where(has("sale_id") & ~is_complete() & _is_held_as_it_is())
-        .groupBy("sale_id", "chain", "quantity_sold", "vendor_id")
-        .agg(F.min("pull_date").alias("since"))
-    )
-    blank = decided.where(F.col("lacks") == _LACKS_BOTH).drop("quantity_sold", "vendor_id")
-    return (
-        join_pairs(blank.distinct(), offers, ["sale_id", "chain"])
-        .where(F.col("since") < F.col("pull_date"))
-        .withColumn("reason_invalid", reason_invalid())
-        .drop("since")
-    )
+def _partial_offers(decided: DataFrame) -> DataFrame:
+    partial = decided.where(has("sale_id") & ~is_complete() & ~F.col("inherits"))
+    return partial.groupBy(*_CHAIN, *_OFFER).agg(F.min("pull_date").alias("since"))
 
 
-def _drop_unidentified(entered: DataFrame, decided: DataFrame) -> DataFrame:
-    """End the stay of each row without an id on the next day that releases any sale."""
-    releases = decided.where(has("sale_id") & _is_held())
-    release_days = releases.agg(F.collect_set("left_on")).scalar()
-    later = F.filter("release_days", lambda day: day > F.col("pull_date"))
-    left_on = F.when(has("sale_id"), F.col("left_on")).otherwise(F.array_min(later))
-    dated = entered.withColumn("release_days", release_days).withColumn("left_on", left_on)
-    return dated.drop("release_days")
+def _inherit(blanks: DataFrame, offers: DataFrame) -> DataFrame:
+    return join_pairs(blanks, offers, _CHAIN).where("since < pull_date")
+
+
+def _also_inherited(decided: DataFrame, blanks: DataFrame, offers: DataFrame) -> DataFrame:
+    """The distinct rows held as they are that equal a blank row filled with an inherited offer."""
+    # As structs, these keys match on missing values too.
+    rest = F.struct(*VISIT, *_OTHER_FIELDS).alias("rest")
+    offer = F.struct(*_CHAIN, *_OFFER).alias("offer")
+    beside_blanks = decided.where("has_blank AND NOT inherits")
+    own = beside_blanks.select(*VISIT, *_OFFER, "left_on", rest, offer)
+    twins = join_spread(own, blanks.select(rest), "rest", "left_semi").distinct()
+    return join_spread(twins, offers.select(offer, "since"), "offer").where("since < pull_date")
+
+
+def _distinct_stays(entered: DataFrame, dumps: DataFrame) -> DataFrame:
+    stays = entered.groupBy(*schemas.HOLD.names, "left_on").agg(
+        F.nullif(F.min("pull_date"), _opening_day()).alias("held_on"), F.count("*").alias("copies")
+    )
+    first_day = dumps.agg(F.min("pull_date")).scalar()
+    copies = F.when(F.col("left_on").eqNullSafe(first_day), F.col("copies")).otherwise(1)
+    return stays.select(*schemas.HOLD.names, "held_on", "left_on", copies.alias("copies"))

@@ -24,10 +24,10 @@ def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     # Range boundaries come from a sample, so the sorted rows are stored before they are used twice.
     labels = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(labels))
-    return close_ranks(ordered, [], "_part", "_id", Scratch(rows.sparkSession))
+    return number_through(ordered, [], "_part", "_id", Scratch(rows.sparkSession))
 
 
-def close_ranks(
+def number_through(
     rows: DataFrame, keys: Sequence[str], block: str, number: str, scratch: Scratch
 ) -> DataFrame:
     """Turn a `number` that is consecutive within each `block` into a `position` from 1 per key."""

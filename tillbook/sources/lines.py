@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.ordered import close_ranks
+from tillbook.operators.ordered import number_through
 from tillbook.sources.delimited import FileFormat, parse_lines
 from tillbook.sources.scratch import Scratch
 
@@ -43,7 +43,7 @@ def check_files(
     parsed = parse_lines(lines, file_format).withColumn(
         "line_text", F.when(~is_record, F.col("line_text"))
     )
-    numbered = close_ranks(scratch.store(parsed), ["file_path"], "_block", "_id", scratch)
+    numbered = number_through(scratch.store(parsed), ["file_path"], "_block", "_id", scratch)
     return _sort_out(numbered.withColumnRenamed("position", "line_no"), file_format)
 
 

@@ -15,8 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     java_options = (
         # The jobs here are too short to pay back the optimizing compiler.
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Dderby.stream.error.file={folder}/derby.log"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+        f" -XX:+UseParallelGC -Xmn400m -Dderby.stream.error.file={folder}/derby.log"
     )
     session = build_session(
         "tests",

@@ -70,8 +70,8 @@ def test_a_misspelled_setting_is_an_error(spark, tmp_path):
         load_settings(spark, settings)
 
 
-def test_help_tells_what_every_job_does(capsys):
+def test_the_help_and_the_job_list_tell_what_every_job_does(capsys, pytestconfig):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
-    shown = capsys.readouterr().out
-    assert all(name in shown and job.__doc__ in shown for name, job in JOBS.items())
+    for text in (capsys.readouterr().out, (pytestconfig.rootpath / "JOBS.md").read_text()):
+        assert all(name in text and job.__doc__ in text for name, job in JOBS.items())

@@ -97,6 +97,13 @@ def test_copies_on_both_sides_are_not_paired_one_by_one(shuffling_spark):
     assert bag(released_sales(dump, hold)) == {("S1", size, size, 0, True): 1}
 
 
+def test_rows_that_all_lack_the_same_field_are_not_paired_one_by_one(spark):
+    size = 100_000
+    rows = spark.range(size).selectExpr("'S1' AS sale_id", "string(id) AS vendor_id")
+    backfilled = backfill(rows.to(schemas.SALE), rows.to(schemas.HOLD))
+    assert bag(backfilled.groupBy("copies").count()) == {(size, size): 1}
+
+
 def hold_after(dump, hold):
     """One day of the hold, row by row."""
     released = {row[0] for row in dump} & {row[0] for row in hold} - {None}

@@ -4,6 +4,7 @@ All functions expect missing values to be null already. A null `sale_id` never m
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,19 @@ def backfill(
 ) -> DataFrame:
     """Pair each dump row with every held row of its sale, and fill what it lacks from that row.
 
-    The dump's values always win, and a row without a partner is kept once. Held rows that offer
-    the same values are paired once, and the result's `copies` adds up how many rows each of them
-    stands for. `was_held` says whether the row had a partner, and `<field>_filled` whether a
-    required field came from it.
+    The dump's values always win, and a row without a partner is kept once. Held rows that agree in
+    the fields which a row lacks give the same result, so they are paired with it once; `copies` is
+    how many pairs a result stands for. `was_held` says whether the row had a partner, and
+    `<field>_filled` whether a required field came from it.
     """
-    offers = hold.groupBy(*key, *required).agg(F.sum(F.lit(copies)).alias("copies"))
-    return _fill(dump, offers, key, required)
+    needs = [need for size in range(len(required) + 1) for need in combinations(required, size)]
+    offers = hold.groupingSets([[*key, *need] for need in needs], *key, *required).agg(
+        F.sum(F.lit(copies)).alias("copies"), F.grouping_id().alias("_not_needed")
+    )
+    # The same bits as in a grouping id, where the last field is the lowest.
+    bits = (F.when(has(name), 2**bit).otherwise(0) for bit, name in enumerate(reversed(required)))
+    asking = dump.withColumn("_not_needed", sum(bits).cast("long"))
+    return _fill(asking, offers, [*key, "_not_needed"], required).drop("_not_needed")
 
 
 def backfill_every_pair(dump: DataFrame, hold: DataFrame) -> DataFrame:
@@ -56,6 +63,12 @@ def valid_sales(backfilled: DataFrame, required: Mapping[str, str] = REQUIRED) -
     return repeat_rows(backfilled.where(is_complete(required)))
 
 
+def released_rows(hold: DataFrame, dump: DataFrame) -> DataFrame:
+    """The held rows whose sale is in the dump, which are the only ones that `backfill` needs."""
+    released = join_spread(hold, _released_ids(hold, dump), "sale_id", "left_semi")
+    return released.select(*hold.columns)
+
+
 def still_held(hold: DataFrame, dump: DataFrame, keep_unidentified: bool = False) -> DataFrame:
     """The held rows whose sale is not in the dump, repeats kept.
 
@@ -63,8 +76,7 @@ def still_held(hold: DataFrame, dump: DataFrame, keep_unidentified: bool = False
     sale, as SQL's NOT IN would have it, unless `keep_unidentified` is set. NOT IN itself is
     avoided because Spark always broadcasts its subquery.
     """
-    held_ids, sent_ids = (rows.select("sale_id").dropna().distinct() for rows in (hold, dump))
-    return _not_released(hold, sent_ids.join(held_ids, "sale_id", "left_semi"), keep_unidentified)
+    return _not_released(hold, _released_ids(hold, dump), keep_unidentified)
 
 
 def next_hold(
@@ -101,6 +113,11 @@ def _fill(
     )
 
 
+def _released_ids(hold: DataFrame, dump: DataFrame) -> DataFrame:
+    held_ids, sent_ids = (rows.select("sale_id").dropna().distinct() for rows in (hold, dump))
+    return sent_ids.join(held_ids, "sale_id", "left_semi")
+
+
 def _not_released(hold: DataFrame, released_ids: DataFrame, keep_unidentified: bool) -> DataFrame:
     unsent = join_spread(hold, released_ids, "sale_id", "left_anti").select(*hold.columns)
     return unsent if keep_unidentified else unsent.where(has("sale_id") | ~released_ids.exists())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date
 from tillbook.functions.missing import MISSING_TEXTS
-from tillbook.operators.hold import backfill, next_hold, valid_sales
+from tillbook.operators.hold import backfill, next_hold, released_rows, valid_sales
 from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.pricing import convert_to_usd, price_sales
 from tillbook.plans.layout import Layout, date_in, suffix_of
@@ -65,12 +65,13 @@ class DailyBatch:
         self.refuse_overlap(pull_date)
         self._refuse_late_dump(pull_date)
         with Scratch(self.spark) as scratch:
-            hold = with_long_sale_date(self.hold_before(pull_date))
+            dump, faulty_lines = self.read_dump(pull_date, scratch)
+            hold = partners = with_long_sale_date(self.hold_before(pull_date))
             if not fits_broadcast(hold):
-                # Joining without a broadcast takes several passes, which should not all parse CSV.
+                # A dump releases a small part of the hold, which may spare the dump a shuffle.
                 hold = scratch.store(hold)
-            dump, faulty_lines = self.read_dump(pull_date, scratch)
-            backfilled = scratch.store(backfill(with_long_sale_date(dump), hold))
+                partners = scratch.store(released_rows(hold, dump))
+            backfilled = scratch.store(backfill(with_long_sale_date(dump), partners))
             held = next_hold(backfilled, hold, keep_unidentified=self.keep_unidentified)
             outputs = {
                 "valid": (self.valid(pull_date), valid_sales(backfilled)),

@@ -105,6 +105,16 @@ def test_a_corrected_dump_replaces_its_own_date_only(batch, warehouse):
     assert dollars(warehouse) == {("first", 15.0): 1, ("twice", 201.0): 2}
 
 
+def test_a_hold_and_a_price_list_need_not_fit_a_broadcast(shuffling_spark, tmp_path):
+    batch = deliver(DailyBatch(shuffling_spark, str(tmp_path)), {march(3): DUMPS[march(3)]})
+    hold = [sale("halves", 1.0, None), sale("unsent", 1.0, None), sale(None, 1.0, None)]
+    write_delimited(batch.path(batch.layout.hold, march(1)), delimited.HOLD_FILES, hold)
+    batch.ingest(march(3))
+    batch.price(march(3))
+    assert bag(batch.enriched(march(3)).read(), "sale_id", "sale_amount") == {("halves", 201.0): 1}
+    assert bag(batch.hold(march(3)).read(), "sale_id") == {("waiting",): 1, ("unsent",): 1}
+
+
 def test_deliveries_may_be_single_files_under_any_names(spark, tmp_path):
     layout = Layout(dump="in/day{suffix}/all.dat", hold="out/rejects_{suffix}.csv")
     batch = DailyBatch(spark, str(tmp_path), layout, missing=["", "n/a"])

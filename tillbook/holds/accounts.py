@@ -11,6 +11,14 @@ from tillbook.operators.hold_replay import VISIT
 from tillbook.operators.joins import join_spread
 from tillbook.operators.pricing import rates_by_currency
 
+# For each need of a dump row, the count of the held rows that would complete it.
+_SERVED_BY = {
+    "need_nothing": "hold_rows",
+    "need_quantity": "with_quantity",
+    "need_vendor": "with_vendor",
+    "need_both": "with_both",
+}
+
 
 def released_sales(dump: DataFrame, hold: DataFrame) -> DataFrame:
     """The held sales that the dump sends again, and whether any of their pairs stays incomplete."""
@@ -28,18 +36,21 @@ def stage_row_counts(
     dump: DataFrame, hold: DataFrame, products: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """How many rows each step of a run would hold, so that lost and multiplied rows show."""
-    offers = _offers_by_sale(hold)
+    sent = dump.select("sale_id", "product_id", "sale_currency", *_needs())
+    sold = (
+        join_spread(sent, _offers_by_sale(hold), "sale_id", "left")
+        .groupBy("product_id", "sale_currency")
+        .agg(
+            F.count("*").alias("dump"),
+            F.sum(F.coalesce("hold_rows", F.lit(1))).alias("combined"),
+            F.sum(_complete_pairs()).alias("valid"),
+        )
+    )
     listings = products.groupBy("product_id").agg(F.count("*").alias("listings"))
     quotes = rates_by_currency(rates).groupBy("sale_currency").agg(F.count("*").alias("quotes"))
-    sent = _count_needs(dump, ["sale_id", "product_id", "sale_currency"])
-    for lookup, key in ((offers, "sale_id"), (listings, "product_id"), (quotes, "sale_currency")):
-        sent = join_spread(sent, lookup, key, "left", sample_from=dump)
-    from_dump = sent.select(
-        F.col("dump_rows").alias("dump"),
-        (F.col("dump_rows") * F.coalesce("hold_rows", F.lit(1))).alias("combined"),
-        _complete_pairs().alias("valid"),
-        (_complete_pairs() * F.col("listings")).alias("enriched"),
-        (_complete_pairs() * F.col("listings") * F.col("quotes")).alias("final"),
+    priced = sold.join(listings, "product_id", "left")
+    from_dump = join_spread(priced, quotes, "sale_currency", "left", sample_from=dump).withColumns(
+        {"enriched": F.expr("valid * listings"), "final": F.expr("valid * listings * quotes")}
     )
 
     sent_ids = dump.select("sale_id", F.lit(True).alias("is_sent")).distinct()
@@ -122,25 +133,25 @@ def _count_offers(held: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_needs(dump: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: `dump_rows`, and how many of them lack nothing, one of the fields, or both."""
+def _needs() -> list[Column]:
+    """One column for each of the four things that a dump row can need: 1 if it does, else 0."""
     quantity, vendor = has("quantity_sold"), has("vendor_id")
-    return dump.groupBy(*key).agg(
-        F.count("*").alias("dump_rows"),
-        F.count_if(quantity & vendor).alias("need_nothing"),
-        F.count_if(~quantity & vendor).alias("need_quantity"),
-        F.count_if(quantity & ~vendor).alias("need_vendor"),
-        F.count_if(~quantity & ~vendor).alias("need_both"),
-    )
+    needs = {
+        "need_nothing": quantity & vendor,
+        "need_quantity": ~quantity & vendor,
+        "need_vendor": quantity & ~vendor,
+        "need_both": ~quantity & ~vendor,
+    }
+    return [is_needed.cast("int").alias(name) for name, is_needed in needs.items()]
+
+
+def _count_needs(dump: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key: `dump_rows`, and how many of them have each need."""
+    sums = (F.sum(need).alias(need) for need in _SERVED_BY)
+    return dump.select(*key, *_needs()).groupBy(*key).agg(F.count("*").alias("dump_rows"), *sums)
 
 
 def _complete_pairs() -> Column:
     """The number of valid sales behind a row of needs that is left-joined to its offers."""
-    served_by = {
-        "need_nothing": "hold_rows",
-        "need_quantity": "with_quantity",
-        "need_vendor": "with_vendor",
-        "need_both": "with_both",
-    }
-    pairs = " + ".join(f"{need} * {offer}" for need, offer in served_by.items())
+    pairs = " + ".join(f"{need} * {offer}" for need, offer in _SERVED_BY.items())
     return F.coalesce(F.expr(pairs), "need_nothing")

@@ -98,11 +98,12 @@ def _decide(dumps: DataFrame, hold: DataFrame) -> DataFrame:
         .unionByName(dumps.withColumn("reason_invalid", reason_invalid()))
         .withColumn("lacks", quantity + vendor)
     )
-    # Rows of the opening hold are on hold even if they lack nothing.
-    candidates = rows.where(~is_complete() | (F.col("pull_date") == _opening_day()))
     lacks, held_lacks = F.col("lacks"), F.coalesce("held_lacks", F.lit(_NOTHING_HELD))
+    # Rows of the opening hold are on hold even if they lack nothing.
+    may_be_held = (lacks != 0) | (F.col("pull_date") == _opening_day())
+    visits = _visits(rows).where(may_be_held).drop("lacks")
     return (
-        join_spread(candidates, _visits(rows), VISIT, "left")
+        join_spread(rows.where(may_be_held), visits, VISIT, "left")
         .where((held_lacks == _NOTHING_HELD) | (lacks.bitwiseAND(held_lacks) != 0))
         .withColumn("inherits", (held_lacks != _NOTHING_HELD) & (lacks == _LACKS_BOTH))
         .drop("lacks", "held_lacks")
@@ -132,13 +133,15 @@ def _visits(rows: DataFrame) -> DataFrame:
     # A sale has at most one visit per day, so these windows are bounded by the calendar.
     in_order = Window.partitionBy("sale_id").orderBy("pull_date")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = F.collect_list(F.struct("pull_date", "lacks")).over(before)
     return visits.select(
         *VISIT,
+        "lacks",
         F.aggregate(earlier, F.lit(_NOTHING_HELD), after_visit).alias("held_lacks"),
         F.lead("pull_date").over(in_order).alias("left_on"),
         F.count_if(~F.col("has_blank")).over(in_order).alias("chain"),
-        "has_blank",
+        F.bool_or("has_blank").over(ever).alias("sale_has_blank"),
     )
 
 
@@ -154,12 +157,14 @@ def _held_as_they_are(decided: DataFrame, keep_unidentified: bool) -> DataFrame:
 
 
 def _blanks(decided: DataFrame) -> DataFrame:
+    """The distinct blank rows that meet a partial offer."""
     blanks = decided.where("inherits")
     return blanks.select(*_CHAIN, "pull_date", "left_on", *_OTHER_FIELDS).distinct()
 
 
 def _partial_offers(decided: DataFrame) -> DataFrame:
-    partial = decided.where(has("sale_id") & ~is_complete() & ~F.col("inherits"))
+    """The incomplete values that blank rows can inherit, and `since` when their chain has them."""
+    partial = decided.where("sale_has_blank AND NOT inherits").where(~is_complete())
     return partial.groupBy(*_CHAIN, *_OFFER).agg(F.min("pull_date").alias("since"))
 
 
@@ -172,7 +177,7 @@ def _also_inherited(decided: DataFrame, blanks: DataFrame, offers: DataFrame) ->
     # As structs, these keys match on missing values too.
     rest = F.struct(*VISIT, *_OTHER_FIELDS).alias("rest")
     offer = F.struct(*_CHAIN, *_OFFER).alias("offer")
-    beside_blanks = decided.where("has_blank AND NOT inherits")
+    beside_blanks = decided.where("sale_has_blank AND NOT inherits")
     own = beside_blanks.select(*VISIT, *_OFFER, "left_on", rest, offer)
     twins = join_spread(own, blanks.select(rest), "rest", "left_semi").distinct()
     return join_spread(twins, offers.select(offer, "since"), "offer").where("since < pull_date")

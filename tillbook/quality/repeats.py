@@ -9,6 +9,7 @@ from tillbook.functions.missing import has
 from tillbook.functions.money import revenue
 from tillbook.functions.numbers import total
 from tillbook.operators.hold import is_complete
+from tillbook.operators.joins import join_spread
 from tillbook.operators.latest import greatest_row
 from tillbook.sources.scratch import materialize
 
@@ -17,16 +18,18 @@ _COMPARED_FIELDS = ("product_id", "quantity_sold", "vendor_id", "sale_currency")
 
 def repeated_sales(landing: DataFrame) -> DataFrame:
     """Sales with several complete rows. One version means plain copies, more mean corrections."""
-    complete = with_sale_instant(landing.where(has("sale_id") & is_complete()))
+    complete = landing.where(has("sale_id") & is_complete())
+    # Most sales come once, and counting ids rules them out before their fields are compared.
+    repeated_ids = complete.groupBy("sale_id").count().where("count > 1").select("sale_id")
+    repeated = with_sale_instant(join_spread(complete, repeated_ids, "sale_id", "left_semi"))
     version = F.struct(*(name for name in schemas.SALE_FIELDS if name != "sale_id"))
-    sales = complete.groupBy("sale_id").agg(
+    return repeated.groupBy("sale_id").agg(
         F.count("*").alias("complete_rows"),
         F.count_distinct(version).alias("versions"),
         F.size(F.collect_set("pull_date")).cast("long").alias("dumps"),
         F.min("pull_date").alias("first_pull_date"),
         F.max("pull_date").alias("last_pull_date"),
     )
-    return sales.where(F.col("complete_rows") > 1)
 
 
 def reconcile(landing: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading delivered files. The damaged lines here are made up for the tests."""
 
 import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.odd_rows import AWKWARD_TEXTS
 from tests.support import bag, write_delimited
+from tillbook.functions.dates import with_long_sale_date
+from tillbook.operators.hold import backfill
 from tillbook.sources.delimited import DUMP_FILES, PRODUCT_FILES, VENDOR_FILES, read_records
 from tillbook.sources.lines import check_files
 from tillbook.sources.scratch import Scratch
@@ -68,3 +71,13 @@ def test_a_damaged_record_fails_the_job_whichever_columns_it_reads(spark, tmp_pa
     (tmp_path / "list.dat").write_text(f"header\n{record}\n")
     with pytest.raises(SparkRuntimeException, match="damaged record in .*list.dat"):
         read_records(spark, str(tmp_path), PRODUCT_FILES).select("product_id").collect()
+
+
+def test_the_code_that_reads_a_dump_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    write_delimited(f"{tmp_path}/dump.dat", DUMP_FILES, [])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    dump = with_long_sale_date(read_records(session, str(tmp_path), DUMP_FILES))
+    backfill(dump, dump).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000

@@ -7,20 +7,18 @@ from pyspark.sql.types import DataType, IntegralType
 # A plain cast would also take "2d", "0x1p3" and "Infinity", or cut "19.99" to 19.
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _WHOLE = r"^[+-]?\d++\z"
-_INFINITIES = ("Infinity", "-Infinity", "inf", "-inf")
+# What CSV writers print for an infinite value.
+_INFINITE = r"^-?(?:Infinity|inf)\z"
 
 
-def read_number(text: Column, kind: DataType) -> Column:
+def read_number(text: Column, kind: DataType, allow_infinite: bool = False) -> Column:
     """The text as a number of this type, or null if it is none or does not fit."""
     pattern = _WHOLE if isinstance(kind, IntegralType) else _DECIMAL
+    if allow_infinite:
+        pattern += f"|{_INFINITE}"
     return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
-def read_printed_number(text: Column, kind: DataType) -> Column:
-    """Like `read_number`, but also takes the words that CSV writers print for an infinite value."""
-    return F.when(text.isin(*_INFINITIES), text.try_cast(kind)).otherwise(read_number(text, kind))
-
-
 def is_finite(name: str) -> Column:
     """True for a value that is neither infinite nor NaN, which Spark sorts above infinity."""
     return (F.col(name) > float("-inf")) & (F.col(name) < float("inf"))

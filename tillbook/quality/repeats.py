@@ -20,7 +20,7 @@ def repeated_sales(landing: DataFrame) -> DataFrame:
     """Sales with several complete rows. One version means plain copies, more mean corrections."""
     complete = landing.where(has("sale_id") & is_complete())
     # Most sales come once, and counting ids rules them out before their fields are compared.
-    repeated_ids = complete.groupBy("sale_id").count().where("count > 1").select("sale_id")
+    repeated_ids = materialize(complete.groupBy("sale_id").count().where("count > 1").drop("count"))
     repeated = with_sale_instant(join_spread(complete, repeated_ids, "sale_id", "left_semi"))
     version = F.struct(*(name for name in schemas.SALE_FIELDS if name != "sale_id"))
     return repeated.groupBy("sale_id").agg(

@@ -8,16 +8,16 @@ a line break, and only the sender knows which:
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook import schemas
 from tillbook.functions.missing import MISSING_TEXTS, has, normalize_missing
-from tillbook.functions.numbers import read_number, read_printed_number
+from tillbook.functions.numbers import read_number
 
 # Quotes are doubled, backslashes are ordinary text, and outer spaces are kept.
 CSV_READ_OPTIONS = {"escape": '"', "multiLine": True}
@@ -59,14 +59,14 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     split = lines.withColumn("_fields", F.explode(F.array(fields))).selectExpr(
         "*", *(f"get(_fields, {position}) AS {name}" for position, name in enumerate(names))
     )
-    numbers, has_bad_number = _numbers(file_format.schema, read_number)
+    numbers, has_bad_number = _numbers(file_format, allow_infinite=False)
     fault = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > len(names), "surplus_fields")
         .when(has_bad_number, "bad_number")
     )
-    texts = normalize_missing(split, file_format.missing, names)
-    return texts.withColumns({**numbers, "fault": fault}).drop("_fields")
+    checked = split.withColumn("fault", fault).drop("_fields")
+    return normalize_missing(checked, file_format.missing, names).withColumns(numbers)
 
 
 def read_records(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
@@ -81,12 +81,13 @@ def read_records(spark: SparkSession, path: str, file_format: FileFormat) -> Dat
     records = spark.read.options(**CSV_READ_OPTIONS).csv(
         path, as_text, sep=file_format.separator, header=file_format.header
     )
-    texts = normalize_missing(records.selectExpr("*", "_metadata.file_path"), file_format.missing)
-    numbers, has_bad_number = _numbers(file_format.schema, read_printed_number)
-    record = F.to_json(F.struct("*"))
-    failure = F.raise_error(F.format_string("damaged record in %s: %s", "file_path", record))
-    is_sound = F.when(has_bad_number | has("_surplus"), failure).otherwise(True)
-    return texts.where(is_sound).withColumns(numbers).drop("_surplus", "file_path")
+    numbers, has_bad_number = _numbers(file_format, allow_infinite=True)
+    record = F.concat_ws(file_format.separator, *as_text.names)
+    message = F.format_string("damaged record in %s: %s", "_metadata.file_path", record)
+    # The check is on the raw text. On normalised columns its code outgrows the JVM's compiler.
+    is_sound = F.when(has_bad_number | has("_surplus"), F.raise_error(message)).otherwise(True)
+    checked = records.where(is_sound).drop("_surplus")
+    return normalize_missing(checked, file_format.missing).withColumns(numbers)
 
 
 def _split(line: Column, separator: str) -> Column:
@@ -106,13 +107,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _numbers(
-    schema: StructType, read: Callable[[Column, DataType], Column]
-) -> tuple[dict[str, Column], Column]:
+def _numbers(file_format: FileFormat, allow_infinite: bool) -> tuple[dict[str, Column], Column]:
     """Each numeric column read from its text, and whether one of them is present but unreadable."""
     numbers, has_bad_number = {}, F.lit(False)
-    for field in schema:
+    for field in file_format.schema:
         if not isinstance(field.dataType, StringType):
-            numbers[field.name] = read(F.col(field.name), field.dataType)
-            has_bad_number |= has(field.name) & numbers[field.name].isNull()
+            text = F.col(field.name)
+            numbers[field.name] = read_number(text, field.dataType, allow_infinite)
+            is_present = text.isNotNull() & ~text.isin(*file_format.missing)
+            has_bad_number |= is_present & numbers[field.name].isNull()
     return numbers, has_bad_number

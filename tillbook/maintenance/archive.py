@@ -12,7 +12,10 @@ from tillbook.sources.tables import PartitionedTable
 def archive_by_month(verbatim_sales: DataFrame, path: str) -> PartitionedTable:
     """Store all rows unchanged under their `sale_month`, which is null for undated ones."""
     archive = PartitionedTable(verbatim_sales.sparkSession, path, "sale_month")
-    archive.replace(verbatim_sales.withColumn("sale_month", read_month("sale_date")))
+    dated = verbatim_sales.withColumn("sale_month", read_month("sale_date"))
+    # Late sales would give every task a tiny file in every month. Rebalancing gathers those rows,
+    # and still splits a large month over many tasks.
+    archive.replace(dated.hint("rebalance", "sale_month"))
     return archive
 
 

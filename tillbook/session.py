@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each partition of a lookup turns out to be this small, the sales need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew without this.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams keep one entry per sale, which outgrows the heap.

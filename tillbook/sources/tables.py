@@ -177,8 +177,7 @@ class PartitionedTable(Table):
         self._write(rows.where(F.col(self.column) == value), "partition", str(value))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing merges small values into few files and splits a large one over many tasks.
-        return super()._writer(rows.hint("rebalance", self.column)).partitionBy(self.column)
+        return super()._writer(rows).partitionBy(self.column)
 
     def _combine(self, writes: Sequence[_Write]) -> DataFrame:
         parts, replaced = [], []

@@ -133,9 +133,11 @@ def test_dumps_are_found_in_date_order(batch):
     assert batch.dump_dates() == days
 
 
-def test_a_stage_does_not_run_on_an_unfinished_input(batch):
+def test_nothing_runs_on_an_unfinished_input(batch, warehouse):
     with pytest.raises(FileNotFoundError, match="is not finished"):
         deliver(batch, DUMPS).price(march(1))
+    with pytest.raises(ValueError, match="has not finished"):
+        runs.correct_warehouse(batch, march(1), warehouse)
 
 
 @pytest.mark.parametrize("run", [runs.run_day, runs.rerun_day])

@@ -67,6 +67,8 @@ def correct_warehouse(batch: DailyBatch, pull_date: date, warehouse: Warehouse)
     The warehouse does not know which day loaded a row. So sales without an id, and sales that the
     corrected dump no longer has, stay as they were loaded.
     """
+    if not _journal(batch, pull_date).is_finished(STAGES[-1]):
+        raise ValueError(f"the run of {pull_date} has not finished")
     identified = batch.final(pull_date).read().where(has("sale_id"))
     warehouse.upsert(identified)
     return identified.count()

@@ -21,7 +21,7 @@ class Warehouse(Protocol):
         """Add the rows, creating the table if it is absent."""
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Let the rows replace all stored rows of their `sale_id`."""
+        """Let the rows, which all have a `sale_id`, replace the stored rows of that id."""
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Make the rows, which may derive from the table, its whole content."""

@@ -6,15 +6,15 @@ that was just reduced to one row per key does not, and most lookups here are of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
-_MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
 _COPIES_PER_PIECE = 10_000
 
@@ -47,7 +47,7 @@ def join_spread(
     hot = _hot_key_hashes(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot, salts = F.xxhash64(*keys).isin(hot), max(_shuffle_partitions(rows), _MIN_SALTS)
+    is_hot, salts = _is_among(keys, hot), max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     # Unlike a random salt, this one is the same when a lost task is run again. The partition
     # number in it spreads even exact copies of a row.
     origin = F.hash(F.spark_partition_id(), *(n for n, kind in rows.dtypes if kind == "string"))
@@ -70,7 +70,7 @@ def join_pairs(
     if not crowded:
         return join_spread(rows, partners, keys, how)
 
-    is_crowded = F.xxhash64(*keys).isin(crowded)
+    is_crowded = _is_among(keys, crowded)
     few, many = rows.where(is_crowded), partners.where(is_crowded)
     pairs = join_spread(rows.where(~is_crowded), partners.where(~is_crowded), keys, how)
     pairs = pairs.unionByName(join_spread(many, few, keys))
@@ -115,27 +115,31 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     is_large = F.col("copies") > _COPIES_PER_PIECE
     remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_PIECE)))
     pieces = rows.where(is_large).withColumn("copies", remaining)
-    spread = rows.where(~is_large).union(pieces.repartition(_shuffle_partitions(rows)))
+    spread = rows.where(~is_large).union(pieces.repartition(shuffle_partitions(rows.sparkSession)))
     copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_PER_PIECE))))
     return spread.withColumn("copies", copy).drop("copies")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Written as one SQL text, because `isin` calls the JVM once for every value."""
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill half a partition or more on their own.
 
-    Rows that are few enough to broadcast cannot overload a task, and are not sampled.
+    There can be at most two such keys per partition, and all of them are returned. Rows that are
+    few enough to broadcast cannot overload a task, and are not sampled.
     """
     if fits_broadcast(rows):
         return []
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("hash").agg(F.count("*").alias("seen"))
-    top = counts.orderBy(F.desc("seen"), F.asc_nulls_first("hash")).take(_MAX_HOT_KEYS + 1)
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    sighted = counts.where(F.col("seen") >= _MIN_SIGHTINGS)
+    top = sighted.orderBy(F.desc("seen"), F.asc_nulls_first("hash")).take(halves + 1)
     if not top:
         return []
     everything, *frequent = top
-    enough = max(_MIN_SIGHTINGS, everything.seen / (2 * _shuffle_partitions(rows)))
-    return [key.hash for key in frequent if key.seen >= enough]
+    return [key.hash for key in frequent if key.seen * halves >= everything.seen]

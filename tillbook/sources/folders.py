@@ -31,13 +31,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
+def write_marker(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, location = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -144,8 +144,8 @@ def format_conversations(
 
     The spans are the code points that hold what the trained role said. `n_turns` and `n_escaped`
     count a row's turns and those that needed escaping. An ordinary conversation is one row. So that
-    a huge one neither fills one task nor one value, it has a `section` for every `section_turns`
-    turn numbers, and there a new `part` after `part_chars`; in that order they join up to the whole.
+    a huge one fills neither one task nor one value, it has a `section` for every `section_turns`
+    turn numbers, and there a new `part` after `part_chars`; in that order they join up again.
 
     Every input row is a turn, repeated ones too. Turns go by number, nulls last, then by role and
     text. A null role or text is empty, and rows without a `conv_id` form one conversation.

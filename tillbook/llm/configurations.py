@@ -30,7 +30,7 @@ def pack_histogram(histogram: Mapping[int, int], capacity: int) -> Counter[Confi
     The fractional solution is rounded down. The pieces that this leaves are covered by the same
     pricing, now with whole sequences only.
     """
-    if histogram and not 0 < min(histogram) <= max(histogram) <= capacity:
+    if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
     plan, left = Counter(), Counter(histogram)
     for configuration, amount in cover(histogram, capacity).items():

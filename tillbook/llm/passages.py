@@ -23,6 +23,7 @@ from tillbook.llm.compact_windows import signature_runs
 from tillbook.llm.execution import map_texts, texts_of, whole_row, whole_text, workspace
 from tillbook.llm.words import (
     SHINGLE_WORDS,
+    Ragged,
     Words,
     mix,
     multipliers,
@@ -73,7 +74,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession) as scratch:
         regions = _candidate_regions(texts, rule, scratch)
-        candidates = scratch.store(texts.join(regions, "doc_id"))
+        hashed = texts.join(regions, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+        candidates = scratch.store(hashed.dropDuplicates(["doc_id", "text_hash"]))
         pooled = map_texts(
             candidates, partial(_family_shingles, rule), "key long, doc_id long, leads boolean"
         )
@@ -82,8 +84,7 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
         )
         followers = oldest.where(~F.col("leads"))
         own = followers.groupBy("doc_id").agg(F.collect_list("key").alias("own"))
-        hashed = candidates.withColumn("text_hash", F.xxhash64("text"))
-        examined = hashed.join(own, "doc_id", "left")
+        examined = candidates.join(own, "doc_id", "left")
         schema = f"doc_id long, text_hash long, spans {_SPANS}"
         verified = map_texts(examined, partial(_verify, rule), schema)
         return materialize(verified.where(F.size("spans") > 0))
@@ -192,7 +193,7 @@ def _stretches(
     families = mix(sources[heads])[:, None]
     for head, end, family in zip(heads, ends - apart[heads], families, strict=True):
         keys = roll(family, tokens[rows[head]][first[head] : end])
-        yield rows[head], sources[head], first[head], keys
+        yield rows[head], sources[head], first[head], keys.view(np.int64)
 
 
 def _family_shingles(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, object]:
@@ -203,7 +204,7 @@ def _family_shingles(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, obje
     rows, sources, _, keys = zip(*stretches, strict=True)
     ids, sizes = batch["doc_id"].to_numpy()[list(rows)], list(map(len, keys))
     return {
-        "key": np.concatenate(keys).view(np.int64),
+        "key": np.concatenate(keys),
         "doc_id": np.repeat(ids, sizes),
         "leads": np.repeat(ids == sources, sizes),
     }
@@ -212,11 +213,11 @@ def _family_shingles(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, obje
 def _verify(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, object]:
     """Each row's spans, given the keys that are its `own` because no earlier document has them."""
     words, ids = Words(batch["text"]), batch["doc_id"].to_numpy()
+    own = Ragged(batch["own"].values.to_numpy(), batch["own"].offsets.to_numpy())
     found: list[list[tuple[int, int, int]]] = [[] for _ in ids]
     for row, source, first, keys in _stretches(rule, batch, words):
         if source != ids[row]:
-            own = batch["own"][row].values
-            is_repeated = ~np.isin(keys, [] if own is None else own.to_numpy())
+            is_repeated = ~np.isin(keys, own[row])
             starts, ends = _dense_spans(rule, is_repeated)
             found[row] += [(*span, source) for span in zip(first + starts, first + ends)]
     spans = [_as_bytes(sorted(each), words, words.offsets[row]) for row, each in enumerate(found)]

@@ -114,6 +114,7 @@ def reshard(
         sizes = in_files.groupBy("shard", "block").agg(*totals).toArrow()
         planned = np.array(list(plan_routes(sizes, shares, cost)), np.int64).reshape(-1, 5)
         routes = old.spark.createDataFrame(pa.table(list(planned.T), names=Route._fields))
+        routes = routes.withColumn("shard", F.col("shard").cast("int"))
 
         leaving = routes.where(F.col("target") != F.col("shard"))
         losing = join_spread(in_files, leaving, ["shard", "block"], "left_semi")
@@ -130,7 +131,7 @@ def reshard(
 def plan_routes(
     blocks: pa.Table, shares: Sequence[float], cost: Callable[[int, int], int]
 ) -> Iterator[Route]:
-    """Route each `shard` and `block`, of a `size` and with a `largest` row, along the cheapest flow.
+    """Route each `shard` and `block`, with its `size` and `largest` row, by the cheapest flow.
 
     Blocks go from the largest down, each to the transfer that has the most left to carry, so that
     every transfer ends within a small block of its quota.

@@ -85,3 +85,16 @@ def test_rows_are_repeated_any_number_of_times(spark):
 def test_a_huge_count_is_written_out_by_many_tasks(wide_spark):
     row = wide_spark.range(1).withColumn("copies", F.lit(1_000_000))
     assert largest_task_share(joins.repeat_rows(row)) < 0.1
+
+
+def test_keys_of_different_types_are_refused(wide_spark):
+    lookup = even(wide_spark, "entry").withColumn("key", F.col("key").cast("int"))
+    with pytest.raises(TypeError, match="same type"):
+        joins.join_spread(skewed(wide_spark, "row"), lookup, "key")
+
+
+def test_the_number_of_salted_keys_follows_the_partition_count(wide_spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda spark: 20_000)
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    rows = wide_spark.range(30_000).select((F.col("id") % 1_500).alias("key"))
+    assert len(joins._hot_key_hashes(rows, ["key"])) == 1_500

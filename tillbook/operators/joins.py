@@ -6,7 +6,7 @@ that was just reduced to one row per key does not, and most lookups here are of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
@@ -40,7 +40,7 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _join_keys(rows, lookup, on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -64,7 +64,7 @@ def join_pairs(
 
     For such keys the two sides change roles, so that the many partners stay spread out.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _join_keys(rows, partners, on)
     how = "left" if keep_unpaired else "inner"
     crowded = _hot_key_hashes(partners.where(has(*keys)), keys)
     if not crowded:
@@ -120,6 +120,15 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     return spread.withColumn("copies", copy).drop("copies")
 
 
+def _join_keys(one: DataFrame, other: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """Hot keys are told by their hash, which differs between equal values of different types."""
+    keys = [on] if isinstance(on, str) else list(on)
+    kinds, other_kinds = dict(one.dtypes), dict(other.dtypes)
+    if unlike := [key for key in keys if kinds[key] != other_kinds[key]]:
+        raise TypeError(f"the join keys {unlike} must have the same type on both sides")
+    return keys
+
+
 def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """Written as one SQL text, because `isin` calls the JVM once for every value."""
     columns = ", ".join(f"`{key}`" for key in keys)
@@ -134,12 +143,20 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     if fits_broadcast(rows):
         return []
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("hash").agg(F.count("*").alias("seen"))
     halves = 2 * shuffle_partitions(rows.sparkSession)
+    sampled, frequent = _most_frequent(rows, keys, _SAMPLE_FRACTION, halves)
+    if sampled < (needed := halves * _MIN_SIGHTINGS):
+        fraction = min(_SAMPLE_FRACTION * needed / max(sampled, 1), 1.0)
+        sampled, frequent = _most_frequent(rows, keys, fraction, halves)
+    return [key.hash for key in frequent if key.seen >= max(_MIN_SIGHTINGS, sampled / halves)]
+
+
+def _most_frequent(
+    rows: DataFrame, keys: Sequence[str], fraction: float, count: int
+) -> tuple[int, list[Row]]:
+    """The size of a sample, and its most frequent key hashes with how often each was `seen`."""
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    counts = sample.rollup("hash").agg(F.count("*").alias("seen"))
     sighted = counts.where(F.col("seen") >= _MIN_SIGHTINGS)
-    top = sighted.orderBy(F.desc("seen"), F.asc_nulls_first("hash")).take(halves + 1)
-    if not top:
-        return []
-    everything, *frequent = top
-    return [key.hash for key in frequent if key.seen * halves >= everything.seen]
+    top = sighted.orderBy(F.desc("seen"), F.asc_nulls_first("hash")).take(count + 1)
+    return (top[0].seen, top[1:]) if top else (0, [])

@@ -63,12 +63,38 @@ def test_the_database_returns_text_unchanged_and_no_infinite_numbers(spark, data
     assert found == Counter((text, None, None) for text in texts)
 
 
-def test_a_long_tail_of_amounts_is_read_in_even_parts(spark, database):
+def test_an_upsert_touches_only_exactly_equal_ids(spark, warehouse):
+    long = "x" * 40_000
+    others = [("S1 ", 1.0), ("s1", 1.0), (f"{long}b", 1.0)]
+    warehouse.append(final(spark, ("S1", 1.0), (f"{long}a", 1.0), *others))
+    warehouse.upsert(final(spark, ("S1", 2.0), (f"{long}a", 2.0)))
+    assert stored(warehouse) == Counter([("S1", 2.0), (f"{long}a", 2.0), *others])
+
+
+def test_equal_rows_without_amounts_are_read_in_even_parts(spark, database):
+    database.append(final(spark, *[(None, None)] * 1_000))
+    assert stored(database) == {(None, None): 1_000}
+    assert largest_task_share(database.read()) < 0.3
+
+
+def test_the_sessions_settings_can_name_the_database(spark, database):
+    session = spark.newSession()
+    assert jdbc.configured_warehouse(session) is None
+    for name, value in {"url": database.url, "table": "sold", "fetchsize": "7"}.items():
+        session.conf.set(f"spark.tillbook.warehouse.{name}", value)
+    expected = jdbc.JdbcWarehouse(session, database.url, "sold", {"fetchsize": "7"})
+    assert jdbc.configured_warehouse(session) == expected
+
+
+def test_a_table_made_elsewhere_is_read_in_even_parts_but_takes_no_upsert(spark, database):
+    final(spark).write.jdbc(database.url, database.table)
     amount = F.when(F.col("id") > 5, F.pow(1.02, "id") - 2).alias("sale_amount_usd")
     rows = spark.range(1_000).select(amount).to(schemas.FINAL)
     database.append(rows)
     assert bag(database.read()) == bag(rows)
     assert largest_task_share(database.read()) < 0.3
+    with pytest.raises(ValueError, match="has no sale_key"):
+        database.upsert(rows)
 
 
 def test_tasks_that_run_again_after_their_commit_add_nothing(spark, database, monkeypatch):

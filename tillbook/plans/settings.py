@@ -11,7 +11,8 @@
     properties = { user = "loader" }
     password_variable = "WAREHOUSE_PASSWORD"
 
-The file holds no password, only the name of the environment variable that does.
+The file holds no password, only the name of the environment variable that does. Without a
+`[warehouse]`, the session's `spark.tillbook.warehouse.*` settings may name a database.
 """
 
 import os
@@ -22,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.plans.layout import Layout
 from tillbook.plans.stages import DailyBatch
-from tillbook.sources.jdbc import JdbcWarehouse
+from tillbook.sources.jdbc import JdbcWarehouse, configured_warehouse
 from tillbook.sources.warehouse import Warehouse, lake_warehouse
 
 
@@ -31,6 +32,8 @@ def load_settings(spark: SparkSession, file: str | Path) -> tuple[DailyBatch, Wa
     settings = tomllib.loads(Path(file).read_text(encoding="utf-8"))
     layout, target = Layout(**settings.pop("layout", {})), settings.pop("warehouse", {})
     batch = DailyBatch(spark, layout=layout, **settings)
+    if not target and (database := configured_warehouse(spark)):
+        return batch, database
     if "url" not in target:
         return batch, lake_warehouse(spark, **{"path": batch.path("warehouse"), **target})
     if variable := target.pop("password_variable", None):

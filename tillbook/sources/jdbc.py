@@ -3,13 +3,17 @@
 Spark's JDBC writer commits each partition on its own. A failed job leaves part of a batch behind,
 and a task that is run again after its commit adds its rows twice. So the tasks write to a staging
 table, and a single transaction inside the database then publishes one attempt of each partition.
+
+A table that this module creates has two indexed columns beside those of a sale. `sale_key` is the
+SHA-256 of the sale id, since databases ignore case, trailing spaces or the end of a long text when
+they compare. `read_bucket` deals the rows out evenly, so that any table can be read in parallel.
 """
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import Literal, NamedTuple
+from typing import Literal
 from uuid import uuid4
 
 import pandas as pd
@@ -24,17 +28,13 @@ from tillbook import schemas
 from tillbook.functions.numbers import is_finite
 from tillbook.sources.tables import no_rows
 
-_JDBC_CLOB = 2005
-_DEFAULT_PROPERTIES = {"batchsize": "10000", "fetchsize": "10000"}
-
-
-class _SqlColumn(NamedTuple):
-    name: str
-    is_clob: bool
+SETTINGS_PREFIX = "spark.tillbook.warehouse."
 
-    @property
-    def comparable(self) -> str:
-        return f"CAST({self.name} AS VARCHAR(32672))" if self.is_clob else self.name
+_DEFAULT_PROPERTIES = {"batchsize": "10000", "fetchsize": "10000"}
+_OWN_COLUMNS = ("sale_key", "read_bucket")
+_READ_BUCKETS = 1024
+# The key of a sale without an id. In some dialects Spark cannot write null to a VARCHAR.
+_NO_KEY = "-"
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,10 @@ class JdbcWarehouse:
     """The table `table` in the database at `url`, which every executor must be able to reach.
 
     `properties` are Spark's JDBC options, such as `user` and `password`. At most `connections`
-    tasks talk to the database at a time. Reads are split by ranges of the numeric `split_column`,
-    which should be indexed. The names of loaded batches are kept in `<table>_loads`.
+    tasks talk to the database at a time. The names of loaded batches are kept in `<table>_loads`.
+
+    A table that was made elsewhere and has only the columns of a sale can be appended to, replaced
+    and read. Its reads are split by ranges of the numeric `split_column`, which should be indexed.
     """
 
     spark: SparkSession = field(repr=False)
@@ -65,7 +67,7 @@ class JdbcWarehouse:
         return self._load(rows, batch, replacing="nothing")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Let the rows replace all stored rows of their `sale_id`, as the database compares it."""
+        """Let the rows replace all stored rows that have exactly their `sale_id`."""
         return self._load(rows, batch, replacing="same ids")
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> bool:
@@ -82,27 +84,33 @@ class JdbcWarehouse:
         batch: str | None,
         replacing: Literal["nothing", "same ids", "everything"],
     ) -> bool:
-        self._create(self.table, schemas.FINAL, mode="ignore")
+        if not self._exists(self.table):
+            self._create_with_indexes(_with_own_columns(_storable(rows)).schema)
+        target = self._columns(self.table)
+        if replacing == "same ids" and "sale_key" not in target:
+            raise ValueError(f"{self.table} has no sale_key; append its rows to a new table first")
         if batch and self._is_loaded(batch):
             return False
         with self._staged(_storable(rows)) as staging:
-            target, source = self._columns(self.table), self._columns(staging)
+            source = self._columns(staging)
+            names = [*schemas.FINAL.names, *(name for name in _OWN_COLUMNS if name in target)]
             with self._transaction() as database:
                 if batch:
                     _execute(database, f"INSERT INTO {self.table}_loads VALUES (?)", batch)
                 if replacing == "everything":
                     _execute(database, f"DELETE FROM {self.table}")
                 elif replacing == "same ids":
+                    key, new_key = target["sale_key"], source["sale_key"]
                     _execute(
                         database,
-                        f"DELETE FROM {self.table} WHERE {target['sale_id'].comparable}"
-                        f" IN (SELECT DISTINCT {source['sale_id'].comparable} FROM {staging})",
+                        f"DELETE FROM {self.table} WHERE {key} <> '{_NO_KEY}'"
+                        f" AND {key} IN (SELECT DISTINCT {new_key} FROM {staging})",
                     )
-                attempt, partition = source["load_attempt"].name, source["load_partition"].name
+                attempt, partition = source["load_attempt"], source["load_partition"]
                 _execute(
                     database,
-                    f"INSERT INTO {self.table} ({_sale_columns(target)})"
-                    f" SELECT {_sale_columns(source)} FROM {staging} WHERE {attempt}"
+                    f"INSERT INTO {self.table} ({', '.join(map(target.get, names))})"
+                    f" SELECT {', '.join(map(source.get, names))} FROM {staging} WHERE {attempt}"
                     f" IN (SELECT MAX({attempt}) FROM {staging} GROUP BY {partition})",
                 )
         return True
@@ -112,11 +120,11 @@ class JdbcWarehouse:
         """A new table with the rows, each marked with the task attempt that wrote it."""
         staging = f"{self.table}_{uuid4().hex[:12]}"
         marked = (
-            rows.repartition(self.connections)
+            _with_own_columns(rows.repartition(self.connections))
             .withColumn("load_partition", F.spark_partition_id())
             .withColumn("load_attempt", _task_attempt(F.col("load_partition")))
         )
-        self._create(staging, marked.schema, mode="errorifexists")
+        self._create(staging, marked.schema)
         try:
             marked.write.jdbc(self.url, staging, "append", self._options)
             yield staging
@@ -124,26 +132,54 @@ class JdbcWarehouse:
             with self._transaction() as database:
                 _execute(database, f"DROP TABLE {staging}")
 
-    def _create(self, table: str, schema: StructType, mode: str) -> None:
-        no_rows(self.spark, schema).write.jdbc(self.url, table, mode, self._options)
+    def _create(self, table: str, schema: StructType) -> None:
+        options = {**self._options, "createTableColumnTypes": "sale_key VARCHAR(64)"}
+        no_rows(self.spark, schema).write.jdbc(self.url, table, "errorifexists", options)
 
-    def _is_loaded(self, batch: str) -> bool:
-        loads = f"{self.table}_loads"
+    def _create_with_indexes(self, schema: StructType) -> None:
+        self._create(self.table, schema)
+        columns, stem = self._columns(self.table), self.table.rpartition(".")[2]
+        with self._transaction() as database:
+            for name in _OWN_COLUMNS:
+                _execute(database, f"CREATE INDEX {stem}_{name} ON {self.table} ({columns[name]})")
+
+    def _exists(self, table: str) -> bool:
         try:
-            self._columns(loads)
+            return bool(self._columns(table))
         except Py4JJavaError:
+            return False
+
+    def _is_loaded(self, batch: str) -> bool:
+        loads = f"{self.table}_loads"
+        if not self._exists(loads):
             with self._transaction() as database:
                 _execute(database, f"CREATE TABLE {loads} (batch_name VARCHAR(200) PRIMARY KEY)")
         with self._transaction() as database:
             return _execute(database, f"SELECT 1 FROM {loads} WHERE batch_name = ?", batch).next()
 
     def _ranges(self) -> list[str]:
-        """Conditions that cover every row once, cut along a histogram made by the database.
+        """Conditions that cover every row once, each about as many as the others."""
+        columns = self._columns(self.table)
+        if column := columns.get("read_bucket"):
+            bounds = [_READ_BUCKETS * n // self.connections for n in range(1, self.connections)]
+        else:
+            column = columns[self.split_column.lower()]
+            bounds = self._even_bounds(column)
+        if not bounds:
+            return ["1 = 1"]
+        return [
+            f"{column} IS NULL",
+            f"{column} < {bounds[0]}",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
+            f"{column} >= {bounds[-1]}",
+        ]
+
+    def _even_bounds(self, column: str) -> list[float]:
+        """Values that cut a column into equal parts, along a histogram made by the database.
 
         Amounts have a long tail, so Spark's evenly spaced bounds would leave nearly all rows to one
         task. The buckets are logarithmic, which keeps them few at any table size.
         """
-        column = self._columns(self.table)[self.split_column.lower()].name
         bucket = f"SIGN({column}) * FLOOR(16 * {{fn LOG(ABS({column}) + 1)}})"
         histogram = self.spark.read.jdbc(
             self.url,
@@ -159,24 +195,15 @@ class JdbcWarehouse:
             if below >= share * (len(bounds) + 1):
                 bounds.append(lowest)
             below += members
-        if not bounds:
-            return ["1 = 1"]
-        return [
-            f"{column} < {bounds[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
-            f"{column} >= {bounds[-1]}",
-        ]
+        return bounds
 
-    def _columns(self, table: str) -> dict[str, _SqlColumn]:
+    def _columns(self, table: str) -> dict[str, str]:
         """The table's columns, quoted as the database spells them, by their lower-case names."""
         with self._transaction() as database:
             quote = database.getMetaData().getIdentifierQuoteString().strip()
             layout = _execute(database, f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-            columns = {}
-            for position in range(1, layout.getColumnCount() + 1):
-                name, kind = layout.getColumnName(position), layout.getColumnType(position)
-                columns[name.lower()] = _SqlColumn(f"{quote}{name}{quote}", kind == _JDBC_CLOB)
-            return columns
+            names = map(layout.getColumnName, range(1, layout.getColumnCount() + 1))
+            return {name.lower(): f"{quote}{name}{quote}" for name in names}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -195,6 +222,22 @@ class JdbcWarehouse:
             database.commit()
 
 
+def configured_warehouse(spark: SparkSession) -> JdbcWarehouse | None:
+    """The database that the session's settings name, if they do.
+
+    They are `spark.tillbook.warehouse.url` and `.table`. Any other setting with that prefix, such
+    as `.user`, `.password` or `.driver`, is passed on as a JDBC option.
+    """
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in settings:
+        return None
+    return JdbcWarehouse(spark, settings.pop("url"), settings.pop("table", "final_sales"), settings)
+
+
 def _execute(database: JavaObject, sql: str, *parameters: str) -> JavaObject:
     """Run a statement and return its result set, if any; both end with the connection."""
     statement = database.prepareStatement(sql)
@@ -204,15 +247,17 @@ def _execute(database: JavaObject, sql: str, *parameters: str) -> JavaObject:
     return statement.getResultSet()
 
 
-def _sale_columns(columns: Mapping[str, _SqlColumn]) -> str:
-    return ", ".join(columns[name].name for name in schemas.FINAL.names)
+def _with_own_columns(rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.hash(F.monotonically_increasing_id()), _READ_BUCKETS)
+    key = F.coalesce(F.sha2("sale_id", 256), F.lit(_NO_KEY))
+    return rows.withColumns({"sale_key": key, "read_bucket": bucket})
 
 
 def _storable(rows: DataFrame) -> DataFrame:
     """Most databases refuse NaN and infinity."""
     fractions = [f.name for f in schemas.FINAL if isinstance(f.dataType, FractionalType)]
     finite = {name: F.when(is_finite(name), F.col(name)) for name in fractions}
-    return rows.withColumns(finite).select(*schemas.FINAL.names)
+    return rows.withColumns(finite).select(*schemas.FINAL.names).to(schemas.FINAL)
 
 
 def _task_attempt(any_column: Column) -> Column:

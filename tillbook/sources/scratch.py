@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -9,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import folders
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
@@ -34,13 +44,16 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 class Scratch:
     """A new folder for the intermediate tables of one job.
 
-    Used in a `with` block, the folder is removed at the end. Otherwise it stays, because the
-    DataFrames that read from it may be evaluated at any later time.
+    Used in a `with` block, the folder is removed at the end. Otherwise it stays until the end of
+    the enclosing `temporary_tables`, or for good if there is none, because the DataFrames that read
+    from it may be evaluated at any later time.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark)
+        if (enclosing := _clean_up.get()) is not None:
+            enclosing.push(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, cut their lineage and let Spark see their true size."""
@@ -56,6 +69,14 @@ class Scratch:
         system.delete(location, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove all scratch folders that a block makes. It must store whatever it wants to keep."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Store rows that a result will go on reading after the function that built it returns."""
     return Scratch(rows.sparkSession).store(rows)

@@ -8,7 +8,7 @@ from tillbook.plans.stages import DailyBatch
 from tillbook.sources import delimited
 
 PRODUCTS = [
-    {"product_id": "P1", "product_name": 'Lamp, "tall"\nbrass', "product_price": 201},
+    {"product_id": "P1", "product_name": 'Lamp, "tall" | brass', "product_price": 201},
     {"product_id": "P2", "product_name": "Rope", "product_price": 3},
 ]
 RATES = [

@@ -38,6 +38,21 @@ FIELDS = [
     *("1e2", "7.0", "2147483648", "-2147483648", "two", "2f", "Infinity", " ", "a\\", 'in"side'),
     *('"3"', '""', '"nan"', '"a|b,c"', '"say ""hi"""', '"open', '"closed"late', '"', '"a""'),
 ]
+# Each file's separator and the fields of an ordinary line.
+_SALE = ["S1", "P1", "3", "V1", "2024-03-01", "", "USD"]
+DELIVERED_FILES = {
+    "landing/dump_01032024/0.dat": ("|", _SALE),
+    "landing/dump_30022024/0.dat": ("|", _SALE),
+    "landing/undated/01032024.dat": ("|", _SALE),
+    "invalid/invalid__29022024/0.csv": (",", [*_SALE, "why"]),
+    "products/0.dat": ("|", ["P1", "name", "3", "USD", "2024-03-01"]),
+    "vendors/0.dat": ("|", ["V1", "name", "street", "city", "state", "land", "007", ""]),
+    "elsewhere/0.dat": ("|", _SALE),
+}
+RATE_FILES = {
+    "rates/0.dat": ("|", ["dollar", "USD", "2", "2024-03-01"]),
+    "elsewhere/1.dat": ("|", _SALE),
+}
 
 
 def odd_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
@@ -52,7 +67,9 @@ def odd_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
         "vendor_dump": draw.rows(size // 5, draw.vendor),
         "usd_rates": draw.rows(9, draw.rate),
         "usd_rate_history": draw.rows(size // 8, draw.rate),
-        "file_lines": draw.file_lines(size // 6),
+        "file_lines": draw.file_lines(size // 6, DELIVERED_FILES),
+        "rate_file_lines": draw.file_lines(size // 12, RATE_FILES),
+        "warehouse_loads": draw.rows(size, lambda: draw.loaded_sale() | draw.pull_date()),
     }
 
 
@@ -106,9 +123,12 @@ class _Draw(random.Random):
             "sale_currency": self.text([*CURRENCIES, "usd"]),
         }
 
+    def pull_date(self):
+        days = self.choice([0, 1, 3, 4, 5, 8, 9, 12, 13, 20])
+        return {"pull_date": date(2024, 2, 26) + timedelta(days)}
+
     def landed_sale(self):
-        pull_date = date(2024, 2, 26) + timedelta(self.choice([0, 1, 3, 4, 5, 8, 9, 12, 13, 20]))
-        return self.sale(0.4) | {"pull_date": pull_date}
+        return self.pull_date() | self.sale(0.4)
 
     def held_sale(self):
         return self.sale(0.5) | {
@@ -154,17 +174,7 @@ class _Draw(random.Random):
             "currency_updated_date": self.date(),
         }
 
-    def file_lines(self, count):
-        sale = ["S1", "P1", "3", "V1", "2024-03-01", "", "USD"]
-        files = {
-            "landing/dump_01032024/0.dat": ("|", sale),
-            "landing/dump_30022024/0.dat": ("|", sale),
-            "landing/undated/01032024.dat": ("|", sale),
-            "invalid/invalid__29022024/0.csv": (",", [*sale, "why"]),
-            "products/0.dat": ("|", ["P1", "name", "3", "USD", "2024-03-01"]),
-            "vendors/0.dat": ("|", ["V1", "name", "street", "city", "state", "land", "007", ""]),
-            "elsewhere/0.dat": ("|", sale),
-        }
+    def file_lines(self, count, files):
         lines = []
         for path, (separator, usual) in files.items():
             for line_no in range(1, count + 1):

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,6 +51,8 @@ def check_each(scenarios: Sequence[Scenario], check: Callable[[SparkSession, str
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -112,6 +115,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def rows_in_utc(rows: DataFrame) -> Counter:
+    """Like `bag`, with timestamps as their time in UTC whatever this machine's time zone."""
+    return Counter(_tuples(_without_zones(rows.toArrow())))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as database:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.deliveries import DUMPS, LOADED, deliver
-from tests.support import bag
+from tests.support import bag, march
 from tillbook.cli import main
 from tillbook.jobs import JOBS
 from tillbook.plans.settings import load_settings
@@ -14,7 +14,7 @@ from tillbook.plans.settings import load_settings
 def test_from_deliveries_to_a_report_and_a_stream(spark, tmp_path, capsys):
     def tillbook(*arguments):
         main([str(argument) for argument in arguments])
-        return json.loads(capsys.readouterr().out)
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     settings, tables, out = tmp_path / "shop.toml", tmp_path / "tables", tmp_path / "out"
     settings.write_text(
@@ -28,18 +28,31 @@ def test_from_deliveries_to_a_report_and_a_stream(spark, tmp_path, capsys):
     deliver(batch, DUMPS)
 
     ingested = tillbook("stage", settings, "ingest", "--date", "2024-03-01")
-    assert ingested == {"valid": 1, "hold": 1, "quarantine": 0}
+    assert ingested == {"valid": 1, "hold": 1, "quarantined_dump": 0, "quarantined_hold": 0}
     status = tillbook("status", settings)
     assert status == {"2024-03-01": {"ingest": ingested}, "2024-03-03": {}, "2024-03-04": {}}
     assert tillbook("run", settings, "--date", "2024-03-01")["loaded"] == 1
     assert tillbook("catch-up", settings) == {"finished": ["2024-03-03", "2024-03-04"]}
     assert bag(warehouse.read(), "sale_id", "sale_amount_usd") == LOADED
 
+    assert tillbook("audit", settings, "--date", "2024-03-03")["lines"] == {
+        "loaded": 1,
+        "held": 1,
+        "reference": 4,
+    }
+    waiting = tillbook("inspect", settings, "invalid", "--date", "2024-03-04", "--rows", 5)
+    assert (waiting["rows"], waiting["missing"]["quantity_sold"]) == (1, 1)
+    assert tillbook("expire", settings) == {"expired": 0, "kept": 1}
+
     tillbook("snapshot", settings, tables, "--since", "2024-03-02")
     dropped = spark.read.parquet(*tillbook("job", "dropped_sales_report", tables, out)["result"])
     assert bag(dropped, "sale_id", "drop_reason") == {("unlisted", "unknown_product"): 1}
     released = spark.read.parquet(*tillbook("job", "released_sale_ids", tables, out)["result"])
     assert bag(released, "sale_id") == {("halves",): 1}
+    rates = spark.read.parquet(*tillbook("job", "read_rate_files", tables, out)["result"])
+    assert bag(rates, "line_no", "currency_code") == {(2, "USD"): 1, (3, "JPY"): 1}
+    dumps = spark.read.parquet(*tillbook("job", "read_sales_dump_files", tables, out)["result"])
+    assert bag(dumps, "pull_date") == {(march(3),): 2, (march(4),): 3}
     landing = tables / "sales_landing.parquet"
     assert tillbook("stream", "sales_to_usd", landing, tables, out / "stream")["batches"] == 1
 

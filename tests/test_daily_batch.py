@@ -9,8 +9,11 @@ import pytest
 from tests.deliveries import DUMPS, LOADED, PRODUCTS, deliver
 from tests.support import Stop, bag, files_below, march, sale, write_delimited
 from tillbook.plans import runs
+from tillbook.plans.audit import run_audited
+from tillbook.plans.expiry import expire_hold
+from tillbook.plans.inspection import profile_stages, show_stage
 from tillbook.plans.layout import Layout
-from tillbook.plans.stages import DailyBatch
+from tillbook.plans.stages import DELIVERIES, DailyBatch
 from tillbook.sources import delimited, folders
 from tillbook.sources.warehouse import lake_warehouse
 
@@ -35,8 +38,9 @@ def test_a_first_run_needs_no_hold_and_survives_damaged_lines(batch, warehouse):
     Path(batch.path(batch.layout.dump, march(1)), "more.dat").write_text('header\nS3|"P1|1|V1\n')
 
     counts = runs.run_day(batch, march(1), warehouse)
-    outputs = ["valid", "hold", "quarantine", "enriched", "final", "loaded"]
-    assert counts == dict.fromkeys(outputs, 1)
+    outputs = ["valid", "hold", "quarantined_dump", "enriched", "final", "loaded"]
+    undamaged = {f"quarantined_{kind}": 0 for kind in ("hold", "products", "rates")}
+    assert counts == dict.fromkeys(outputs, 1) | undamaged
     name = PRODUCTS[0]["product_name"]
     row = ("S1", "P1", 2.0, "V1", "2024-02-29 00:00:00", 402.0, "USD", name, 201, "1", 402.0)
     assert bag(warehouse.read()) == bag(batch.export().read()) == {row: 1}
@@ -60,19 +64,23 @@ def test_a_backlog_carries_the_hold_over_gaps_and_resumes(batch, warehouse):
 
 
 def test_a_run_can_be_stopped_before_each_of_its_commits(batch, warehouse, monkeypatch):
-    batch = deliver(dataclasses.replace(batch, multiline_dumps=True), {march(3): DUMPS[march(3)]})
+    batch = deliver(dataclasses.replace(batch, multiline=DELIVERIES), {march(3): DUMPS[march(3)]})
     old_hold = batch.path(batch.layout.hold, march(1))
     write_delimited(f"{old_hold}/hold.csv", delimited.HOLD_FILES, [sale("halves", 1.0, None)] * 2)
     hold_files = files_below(old_hold)
-    write_marker, stopped_at = folders.write_marker, set()
+    stopped_at = set()
 
-    def stop_the_first_time(spark, path, text):
-        if (place := path.partition("/_finished/")[0]) not in stopped_at:
-            stopped_at.add(place)
-            raise Stop
-        write_marker(spark, path, text)
+    def stop_the_first_time(commit, place_of):
+        def stopping(spark, *arguments):
+            if (place := place_of(*arguments)) not in stopped_at:
+                stopped_at.add(place)
+                raise Stop
+            commit(spark, *arguments)
 
-    monkeypatch.setattr(folders, "write_marker", stop_the_first_time)
+        monkeypatch.setattr(folders, commit.__name__, stopping)
+
+    stop_the_first_time(folders.write_marker, lambda path, _: path.partition("/_finished/")[0])
+    stop_the_first_time(folders.rename, lambda _, path: path.partition("_replaced/")[0])
     while runs.pending_dates(batch):
         try:
             runs.run_day(batch, march(3), warehouse)
@@ -153,3 +161,76 @@ def test_an_output_over_an_input_is_refused_before_any_write(batch, warehouse, r
 def test_a_hold_without_a_date_in_its_path_is_refused():
     with pytest.raises(ValueError, match="needs a {suffix}"):
         Layout(hold="invalid")
+
+
+def test_an_unclosed_quote_in_any_delivery_costs_one_line_and_every_line_has_a_fate(
+    batch, warehouse
+):
+    # These damaged lines are made up for the test.
+    files = {
+        "landing/dump_01032024": {
+            "header": None,
+            'S0|"P1|1|V1': "quarantined",
+            "halves|P1|2||||USD": "loaded",
+            "unlisted|P9|1|V1|||USD": "dropped",
+            "lacking|P1||V1|||USD": "held",
+        },
+        "invalid/invalid__29022024": {
+            "header": None,
+            'S0,"P1': "quarantined",
+            "halves,P1,,V1": "released",
+            "halves,P1,,V2": "released",
+            "unsent,P1,,V1": "held",
+            ",P1,,V1": "lost",
+        },
+        "products": {"header": None, 'P0|"Oil': "quarantined", "": None, "P1|Lamp|5": "reference"},
+        "rates": {"header": None, '"euro|EUR|1': "quarantined", "dollar|USD|4": "reference"},
+        "vendors": {'V0|"Shop': "quarantined", "V1|Shop": "reference"},
+    }
+    expected = {}
+    for name, lines in files.items():
+        (path := Path(batch.base, name)).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines))
+        for line_no, fate in enumerate(lines.values(), start=1):
+            yields = (2, 5.0) if fate == "loaded" else (0, 0.0)
+            expected |= {(f"file:{path}", line_no, fate, *yields): 1} if fate else {}
+
+    assert bag(run_audited(batch, march(1), warehouse).read()) == expected
+    assert dollars(warehouse) == {("halves", 2.5): 2}
+    assert bag(batch.hold(march(1)).read(), "sale_id") == {("lacking",): 1, ("unsent",): 1}
+    for kind in DELIVERIES:
+        assert bag(batch.quarantine(march(1), kind).read(), "fault") == {("broken_quoting",): 1}
+
+
+def test_any_csv_reader_finds_only_the_newest_export_at_one_path(spark, batch, warehouse):
+    deliver(batch, {march(1): DUMPS[march(1)], march(4): DUMPS[march(4)], march(5): []})
+    for day, exported in {1: {("first",): 1}, 4: {("twice",): 2}, 5: {}}.items():
+        runs.run_day(batch, march(day), warehouse)
+        for is_deep in (False, True):
+            plain = spark.read.csv(f"{batch.base}/export", header=True, recursiveFileLookup=is_deep)
+            assert bag(plain, "sale_id") == exported
+
+
+def test_the_next_run_reads_the_hold_that_expiry_trimmed(batch):
+    old = sale("old", 1.0, None, sale_date="2023-01-01")
+    deliver(batch, {march(1): [sale("young", None, "V1")], march(2): []})
+    write_delimited(batch.path(batch.layout.hold, date(2024, 2, 29)), delimited.HOLD_FILES, [old])
+    batch.ingest(march(1))
+    assert [expire_hold(batch)["expired"] for _ in range(2)] == [1, 0]
+    batch.ingest(march(2))
+    assert bag(batch.hold(march(2)).read(), "sale_id") == {("young",): 1}
+    assert bag(batch.hold_archive().read(), "sale_id") == {("old",): 1}
+
+
+def test_inspecting_shows_what_is_stored_and_alters_nothing(batch, warehouse, capsys):
+    runs.run_day(deliver(batch, DUMPS), march(1), warehouse)
+    stored = files_below(batch.base)
+    vendors = profile_stages(batch, march(1)).where("column_name = 'vendor_id'")
+    assert set(bag(vendors, "stage", "row_count", "missing_rows")) == {
+        *[("dump", 2, 1), ("hold", 0, 0), ("valid", 1, 0)],
+        *[("invalid", 1, 1), ("enriched", 1, 0), ("final", 1, 0)],
+    }
+    show_stage(batch, march(1), "enriched", rows=1)
+    shown = capsys.readouterr().out
+    assert "product_price: integer" in shown and "Rope" in shown
+    assert files_below(batch.base) == stored

@@ -11,8 +11,8 @@ from tests.odd_rows import AWKWARD_TEXTS
 from tests.support import bag, write_delimited
 from tillbook.functions.dates import with_long_sale_date
 from tillbook.operators.hold import backfill
-from tillbook.sources.delimited import DUMP_FILES, PRODUCT_FILES, VENDOR_FILES, read_records
-from tillbook.sources.lines import check_files
+from tillbook.sources.delimited import DUMP_FILES, PRODUCT_FILES, VENDOR_FILES, parse_lines
+from tillbook.sources.lines import check_files, read_records
 from tillbook.sources.scratch import Scratch
 
 
@@ -52,32 +52,47 @@ def test_lines_keep_their_numbers_in_split_and_compressed_files(spark, tmp_path)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_keep_awkward_texts_and_read_the_files_line_end_as_lf(spark, tmp_path, line_end):
-    products = [{"product_name": text, "product_price": 7} for text in AWKWARD_TEXTS]
+def test_records_keep_awkward_texts_however_their_file_is_split(spark, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS, "\n\nP2|looks whole|1\n" * 300, '"\n"'] * 3
+    products = [{"product_id": text, "product_updated_date": text} for text in texts]
     write_delimited(f"{tmp_path}/list.dat", PRODUCT_FILES, products, line_end)
-    records = read_records(spark, str(tmp_path), PRODUCT_FILES)
-    expected = Counter((text.replace(line_end, "\n"), 7) for text in AWKWARD_TEXTS)
-    assert bag(records, "product_name", "product_price") == expected
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    records = read_records(session, str(tmp_path), PRODUCT_FILES, Scratch(session))
+    assert bag(records, "product_id", "product_updated_date") == Counter(zip(texts, texts))
+    assert len(records.inputFiles()) > 2
 
 
 def test_vendor_files_have_no_header_and_keep_leading_zeros(spark, tmp_path):
     (tmp_path / "vendors.dat").write_text("V1|Shop|Lane|Ash|North|Aland|00123|2024-01-01\n")
-    records = read_records(spark, str(tmp_path), VENDOR_FILES)
+    records = read_records(spark, str(tmp_path), VENDOR_FILES, Scratch(spark))
     assert bag(records, "vendor_id", "vendor_add_zip") == {("V1", "00123"): 1}
 
 
-@pytest.mark.parametrize("record", ["P1|Lamp|19.99|USD|", "P1|Lamp|19|USD|2024-01-01|surplus"])
-def test_a_damaged_record_fails_the_job_whichever_columns_it_reads(spark, tmp_path, record):
-    (tmp_path / "list.dat").write_text(f"header\n{record}\n")
-    with pytest.raises(SparkRuntimeException, match="damaged record in .*list.dat"):
-        read_records(spark, str(tmp_path), PRODUCT_FILES).select("product_id").collect()
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ("P1|Lamp|19.99|USD|", "bad_number"),
+        ("P1|Lamp|19|USD|2024-01-01|surplus", "surplus_fields"),
+        ("P1|Lamp|19|USD|2024-01-01||hidden", "surplus_fields"),
+        ('P1|"Lamp|19', "broken_quoting"),
+        ('P1|"Lamp|19\nP2|Rope|3\nP3|"Hook|1', "broken_quoting"),
+        ('P1|5" nail|19\nP2|Rope|3\nP3|7" nail|1', "broken_quoting"),
+    ],
+)
+def test_a_damaged_record_fails_the_job(spark, tmp_path, record, fault):
+    (tmp_path / "list.dat").write_text(f'header\n{record}\nP8|"Oil"|2\nP9|Wick|1\n')
+    with pytest.raises(SparkRuntimeException, match=f"damaged record in .*list.dat: {fault}"):
+        read_records(spark, str(tmp_path), PRODUCT_FILES, Scratch(spark))
 
 
 def test_the_code_that_reads_a_dump_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
     write_delimited(f"{tmp_path}/dump.dat", DUMP_FILES, [])
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    dump = with_long_sale_date(read_records(session, str(tmp_path), DUMP_FILES))
+    parsed = parse_lines(session.read.text(str(tmp_path)).toDF("line_text"), DUMP_FILES)
+    dump = with_long_sale_date(Scratch(session).store(parsed))
+    parsed.explain("codegen")
     backfill(dump, dump).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000

@@ -13,8 +13,10 @@ from tillbook.holds import queries
 from tillbook.holds.accounts import released_sales
 from tillbook.operators.hold import backfill, next_hold, still_held, valid_sales
 from tillbook.operators.hold_replay import hold_stays
+from tillbook.quality.queries import dropped_sales_report
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import Scratch
+from tillbook.streaming.hold_queue import HoldQueue
 
 NO_QUANTITY, NO_VENDOR = "Quantity Sold Missing", "Vendor ID Missing"
 SHOWN = ("sale_id", "quantity_sold", "vendor_id")
@@ -104,6 +106,18 @@ def test_rows_that_all_lack_the_same_field_are_not_paired_one_by_one(spark):
     assert bag(backfilled.groupBy("copies").count()) == {(size, size): 1}
 
 
+def test_equal_blank_rows_are_not_paired_with_each_differing_offer(spark, tmp_path):
+    size, blank = 100_000, sale("S1", None, None, pull_date=march(1))
+    offers = [sale("S1", None, f"V{n}") for n in range(size)]
+    inputs = Inputs(spark, write_tables(tmp_path, sales_landing=[blank] * size, sales_hold=offers))
+    assert bag(backfill(inputs.landing, inputs.hold).groupBy("copies").count()) == {(size, size): 1}
+    assert dropped_sales_report(spark, inputs.folder).isEmpty()
+
+    queue = HoldQueue(spark, f"{tmp_path}/queue", inputs.hold)
+    queue.store(inputs.landing, "batch0")
+    assert (queue.output.read().count(), queue.hold.read().count()) == (0, size)
+
+
 def hold_after(dump, hold):
     """One day of the hold, row by row."""
     released = {row[0] for row in dump} & {row[0] for row in hold} - {None}

@@ -114,3 +114,17 @@ def test_an_alert_comes_with_the_first_dump_after_the_deadline(spark, tmp_path):
     assert on_deadline.isEmpty()
     feed.land({8: [sale("too late", 1.0, "V1")]})
     assert bag(feed.repeat_last_batch()) == {("too late", march(4), "quantity_sold", march(7)): 1}
+
+
+def test_state_is_kept_off_the_heap_whatever_the_session_says(spark, tmp_path):
+    setting, session = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    on_heap = session.conf.get(setting)
+    Feed(session, tmp_path, "dedupe_deliveries").land({1: [sale("S1", 1.0, "V1")]})
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert "HDFSBacked" in on_heap == session.conf.get(setting)
+
+
+def test_the_hold_queue_gives_instants_and_null_for_unreadable_dates(spark, tmp_path):
+    dump = [sale("S1", 1.0, "V1", sale_date=text) for text in ("1970-01-02", "22/02/2024")]
+    emitted = Feed(spark, tmp_path, "hold_queue").land({1: dump})
+    assert bag(emitted.select(F.unix_seconds("sale_date"))) == {(86_400,): 1, (None,): 1}

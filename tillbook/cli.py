@@ -1,4 +1,4 @@
-"""Daily sales processing on Spark. Each command prints its outcome as one line of JSON."""
+"""Daily sales processing on Spark. Each command ends with its outcome as one line of JSON."""
 
 import argparse
 import json
@@ -8,8 +8,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillbook.holds.aging import KEEP_DAYS
 from tillbook.jobs import JOBS, STREAMS, run_job
 from tillbook.plans import runs
+from tillbook.plans.audit import run_audited
+from tillbook.plans.expiry import expire_hold
+from tillbook.plans.inspection import STAGE_TABLES, profile_stages, show_stage
 from tillbook.plans.settings import load_settings
 from tillbook.plans.snapshot import take_snapshot
 from tillbook.session import build_session
@@ -50,6 +54,26 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"merged": runs.correct_warehouse(batch, options.date, warehouse)}
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> dict:
+    batch, warehouse = load_settings(spark, options.settings)
+    fates = run_audited(batch, options.date, warehouse)
+    lines = dict(fates.read().groupBy("fate").count().collect())
+    return {"lines": lines, "fates": fates.locations()}
+
+
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> dict:
+    batch, _ = load_settings(spark, options.settings)
+    show_stage(batch, options.date, options.stage, options.rows)
+    columns = profile_stages(batch, options.date, (options.stage,)).sort("position").collect()
+    missing = {column.column_name: column.missing_rows for column in columns}
+    return {"rows": columns[0].row_count, "missing": missing}
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> dict:
+    batch, _ = load_settings(spark, options.settings)
+    return expire_hold(batch, options.keep_days)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> dict:
     batch, _ = load_settings(spark, options.settings)
     return {str(day): runs.progress(batch, day) for day in batch.dump_dates()}
@@ -61,8 +85,8 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> dict:
-    chosen = {"retrain": options.retrain, "last_training_day": options.last_training_day}
-    given = {name: value for name, value in chosen.items() if value}
+    chosen = ("retrain", "last_training_day", "today")
+    given = {name: value for name in chosen if (value := getattr(options, name))}
     result = run_job(spark, options.name, options.tables, options.out, **given)
     return {"result": result.locations()}
 
@@ -93,18 +117,24 @@ def _add_batch_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     stage = add("stage", _stage, "run one stage of the daily batch, unless it has finished")
     catch_up = add("catch-up", _catch_up, "run all unfinished pull dates in order")
     correct = add("correct", _correct, "let a date's sales replace their loaded versions")
+    audit = add("audit", _audit, "run a pull date and account for every delivered line")
+    inspect = add("inspect", _inspect, "print the schema and some rows of a finished stage")
+    expire = add("expire", _expire, "move old sales from the latest hold to the archive")
     status = add("status", _status, "show the finished stages of each dump, with row counts")
     snapshot = add("snapshot", _snapshot, "write the batch's data as input tables for the jobs")
 
-    for command in (run, stage, catch_up, correct, status, snapshot):
+    for command in (run, stage, catch_up, correct, audit, inspect, expire, status, snapshot):
         command.add_argument("settings", help="TOML file with the base folder and the warehouse")
-    for command in (run, stage, correct):
+    for command in (run, stage, correct, audit, inspect):
         command.add_argument("--date", default=date.today(), help="default: today", **_DAY)
     for command in (catch_up, snapshot):
         command.add_argument("--since", default=date.min, help="first pull date to take", **_DAY)
     catch_up.add_argument("--until", default=date.max, help="last pull date to take", **_DAY)
     run.add_argument("--again", action="store_true", help="start over, for a corrected dump")
     stage.add_argument("stage", choices=runs.STAGES)
+    inspect.add_argument("stage", choices=STAGE_TABLES)
+    inspect.add_argument("--rows", type=int, default=20, help="how many to print; default: 20")
+    expire.add_argument("--keep-days", type=int, default=KEEP_DAYS, help=f"default: {KEEP_DAYS}")
     snapshot.add_argument("tables", help="new folder for the tables")
 
 
@@ -119,6 +149,7 @@ def _add_table_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.add_argument("--retrain", action="store_true", help="for jobs that keep a model")
     job.add_argument("--last-training-day", help="for forecasts", **_DAY)
+    job.add_argument("--today", help="for hold releases: the day that ages count from", **_DAY)
 
     stream = add("stream", _stream, "follow landed sales as a stream")
     stream.add_argument("name", choices=STREAMS)

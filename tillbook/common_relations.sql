@@ -50,6 +50,21 @@ price_versions AS (
         PARTITION BY product_id, updated_at ORDER BY is_update DESC, product_price DESC
     ) = 1
 ),
+load_versions AS (
+    FROM (
+        SELECT
+            sale_id, pull_date, product_id, vendor_id, sale_currency,
+            instant_of(sale_date) AS sale_date,
+            if(isfinite(quantity_sold), quantity_sold, NULL) AS quantity_sold,
+            if(isfinite(sale_amount_usd), sale_amount_usd, NULL) AS sale_amount_usd
+        FROM without_missing(warehouse_loads) WHERE sale_id IS NOT NULL
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY sale_id, pull_date
+        ORDER BY sale_date DESC, sale_amount_usd DESC, quantity_sold DESC, vendor_id DESC,
+            product_id DESC, sale_currency DESC
+    ) = 1
+),
 
 -- All landed rows as one dump, each paired with every held row of its sale.
 paired AS (
@@ -128,7 +143,13 @@ checked_lines AS (
             ('landing/', '|', 7, true),
             ('invalid/', ',', 8, true),
             ('products/', '|', 5, true),
-            ('vendors/', '|', 8, false)
+            ('vendors/', '|', 8, false),
+            ('rates/', '|', 4, true)
+    ),
+    lines AS (
+        FROM file_lines WHERE NOT starts_with(file_path, 'rates/')
+        UNION ALL
+        FROM rate_file_lines WHERE starts_with(file_path, 'rates/')
     ),
     cut AS (
         SELECT
@@ -138,7 +159,7 @@ checked_lines AS (
             ) AS pieces,
             [if(p[1] = '"', replace(p[2:-2], '""', '"'), p) FOR p IN pieces] AS texts,
             [if(t IN ('', 'NaN', 'nan'), NULL, t) FOR t IN texts] AS fields
-        FROM file_lines JOIN formats ON starts_with(file_path, folder)
+        FROM lines JOIN formats ON starts_with(file_path, folder)
         WHERE line_text <> '' AND NOT (has_header AND line_no = 1)
     )
     SELECT

@@ -85,15 +85,16 @@ def daily_ledger(dumps: DataFrame, hold: DataFrame, stays: DataFrame) -> DataFra
     """
     leaving = stays.withColumnRenamed("left_on", "pull_date")
 
-    sales = (
-        _count_needs(dumps, VISIT)
-        .join(_count_offers(leaving, VISIT), list(VISIT), "left")
-        .select("pull_date", _complete_pairs().alias("valid"), F.col("hold_rows").alias("released"))
+    # Few visits release anything, so the dumps are looked up in those and counted by day alone.
+    releases = _count_offers(leaving.where(has(*VISIT)), VISIT)
+    sales = join_spread(dumps.select(*VISIT, *_needs()), releases, VISIT, "left").select(
+        "pull_date", _complete_pairs().alias("valid")
     )
     entries = stays.select(F.col("held_on").alias("pull_date"), F.col("held_rows").alias("change"))
     exits = leaving.where(has("pull_date")).select(
         "pull_date",
         (-F.col("held_rows")).alias("change"),
+        F.when(has("sale_id"), F.col("copies")).alias("released"),
         F.when(~has("sale_id"), F.col("copies")).alias("lost"),
     )
     days = (

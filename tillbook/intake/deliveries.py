@@ -1,5 +1,6 @@
 """Loading a table of raw lines, in which the top folder of each path tells the kind of file."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ FORMATS = {
     "invalid/": delimited.HOLD_FILES,
     "products/": delimited.PRODUCT_FILES,
     "vendors/": delimited.VENDOR_FILES,
+    "rates/": delimited.RATE_FILES,
 }
 
 
@@ -26,9 +28,9 @@ def load_folder(lines: DataFrame, folder: str, quarantine: Table) -> DataFrame:
     return delivery.records
 
 
-def all_faulty_lines(lines: DataFrame) -> DataFrame:
-    """The faulty lines under all `FORMATS` folders. Other paths are not looked at."""
-    return reduce(DataFrame.union, (_check_folder(lines, name).faulty_lines for name in FORMATS))
+def all_faulty_lines(lines: DataFrame, folders: Iterable[str] = tuple(FORMATS)) -> DataFrame:
+    """The faulty lines under some of the `FORMATS` folders. Other paths are not looked at."""
+    return reduce(DataFrame.union, (_check_folder(lines, name).faulty_lines for name in folders))
 
 
 def set_aside(faulty_lines: DataFrame, quarantine: Table) -> None:

@@ -10,6 +10,9 @@ from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import output_path
 from tillbook.sources.tables import PartitionedTable, Table
 
+# Rate files have a table of their own.
+_IN_FILE_LINES = ("landing/", "invalid/", "products/", "vendors/")
+
 
 def read_sales_dump_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -33,12 +36,19 @@ def read_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _load(spark, data_dir, out_dir, "vendors/")
 
 
+def read_rate_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw rate files as text, so that every rate stays exactly as it was written."""
+    lines = Inputs(spark, data_dir).verbatim("rate_file_lines")
+    return load_folder(lines, "rates/", _quarantine(spark, out_dir))
+
+
 def quarantine_malformed_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every unreadable line of every delivery, with its origin and its fault."""
     quarantine = _quarantine(spark, out_dir)
-    set_aside(all_faulty_lines(Inputs(spark, data_dir).verbatim("file_lines")), quarantine)
+    lines = Inputs(spark, data_dir).verbatim("file_lines")
+    set_aside(all_faulty_lines(lines, _IN_FILE_LINES), quarantine)
     return quarantine.read()
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.maintenance import archive, corrections, summary
+from tillbook.sources.export import Export
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import output_path
-from tillbook.sources.tables import CsvTable
 from tillbook.sources.warehouse import Warehouse, lake_warehouse
 
 
@@ -29,7 +29,7 @@ def dedupe_warehouse_reruns(
 
 def export_final_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the CSV export by all loaded sales, and return them as read back from it."""
-    export = CsvTable(spark, output_path(spark, out_dir, "export"), schemas.FINAL)
+    export = Export(spark, output_path(spark, out_dir, "export"), schemas.FINAL)
     export.replace(Inputs(spark, data_dir).verbatim("warehouse_sales"))
     return export.read()
 

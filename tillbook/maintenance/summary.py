@@ -1,14 +1,12 @@
 """A stored summary of units per product and day that is kept current batch by batch."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import read_day
 from tillbook.operators.hold import is_complete
 from tillbook.sources.scratch import Scratch
-from tillbook.sources.tables import KeyedTable
+from tillbook.sources.tables import KeyedTable, new_pull_dates
 
 _KEY = ("sale_day", "product_id")
 
@@ -22,15 +20,13 @@ def open_summary(spark: SparkSession, path: str, loaded_sales: DataFrame) -> Key
 
 
 def add_new_dumps(summary: KeyedTable, landing: DataFrame) -> bool:
-    """Count in the dumps pulled after the last one counted; False if there are none.
+    """Count in the dumps whose pull dates are new, in whatever order; False if there are none.
 
-    Their sales count however late they are. Only the days and products that occur among them are
-    written again, in one batch that is named after its last pull date.
+    A dump must be offered whole, and its sales count however late they are. Only the days and
+    products that occur among them are written again, in one step with the new pull dates.
     """
-    if counted := summary.batches():
-        landing = landing.where(F.col("pull_date") > date.fromisoformat(counted[-1]))
-    last_pull_date = landing.agg(F.max("pull_date")).first()[0]
-    if last_pull_date is None:
+    landing, days = new_pull_dates(landing, summary)
+    if not days:
         return False
 
     with Scratch(summary.spark) as scratch:
@@ -38,7 +34,7 @@ def add_new_dumps(summary: KeyedTable, landing: DataFrame) -> bool:
         touched = stored.join(added, [stored[k].eqNullSafe(added[k]) for k in _KEY], "left_semi")
         sums = (F.sum(name).alias(name) for name in ("row_count", "units"))
         merged = touched.unionByName(added).groupBy(*_KEY).agg(*sums)
-        return summary.upsert(merged, last_pull_date.isoformat())
+        return summary.upsert(merged, pull_dates=days)
 
 
 def _totals(sales: DataFrame) -> DataFrame:

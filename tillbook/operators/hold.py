@@ -38,19 +38,25 @@ def backfill(
 ) -> DataFrame:
     """Pair each dump row with every held row of its sale, and fill what it lacks from that row.
 
-    The dump's values always win, and a row without a partner is kept once. Held rows that agree in
-    the fields which a row lacks give the same result, so they are paired with it once; `copies` is
-    how many pairs a result stands for. `was_held` says whether the row had a partner, and
-    `<field>_filled` whether a required field came from it.
+    The dump's values always win, and a row without a partner is kept once. Pairs that give the
+    same result are formed once, whether the dump repeats an incomplete row or held rows agree in
+    what it lacks; `copies` is how many pairs a result stands for. `was_held` says whether the row
+    had a partner, and `<field>_filled` whether a required field came from it.
     """
-    needs = [need for size in range(len(required) + 1) for need in combinations(required, size)]
-    offers = hold.groupingSets([[*key, *need] for need in needs], *key, *required).agg(
-        F.sum(F.lit(copies)).alias("copies"), F.grouping_id().alias("_not_needed")
-    )
-    # The same bits as in a grouping id, where the last field is the lowest.
-    bits = (F.when(has(name), 2**bit).otherwise(0) for bit, name in enumerate(reversed(required)))
-    asking = dump.withColumn("_not_needed", sum(bits).cast("long"))
-    return _fill(asking, offers, [*key, "_not_needed"], required).drop("_not_needed")
+    whole = dump.where(is_complete(required)).withColumn("_sent", F.lit(1))
+    lacking = dump.where(~is_complete(required)).groupBy(*dump.columns).count()
+    sent, offers = whole.union(lacking), _offers(hold, key, required, copies)
+    filled = _fill_needs(sent, offers, key, required)
+    return filled.withColumn("copies", F.col("copies") * F.col("_sent")).drop("_sent")
+
+
+def complete_pairs(
+    dump: DataFrame, hold: DataFrame, key: Sequence[str] = ("sale_id",), copies: Column | int = 1
+) -> DataFrame:
+    """Only the complete results of `backfill`. No pair is formed that would stay incomplete."""
+    covered = _fields_present(REQUIRED) + F.col("_not_needed")
+    offers = _offers(hold, key, REQUIRED, copies).where(covered == 2 ** len(REQUIRED) - 1)
+    return _fill_needs(dump, offers, key, REQUIRED).where(is_complete())
 
 
 def backfill_every_pair(dump: DataFrame, hold: DataFrame) -> DataFrame:
@@ -98,6 +104,29 @@ def next_hold(
     return rejected.select(*hold.columns).unionByName(carried).distinct()
 
 
+def _offers(
+    hold: DataFrame, key: Sequence[str], required: Mapping[str, str], copies: Column | int
+) -> DataFrame:
+    """For each set of fields that a row may need, the distinct held values and their copies."""
+    needs = [need for size in range(len(required) + 1) for need in combinations(required, size)]
+    return hold.groupingSets([[*key, *need] for need in needs], *key, *required).agg(
+        F.sum(F.lit(copies)).alias("copies"), F.grouping_id().alias("_not_needed")
+    )
+
+
+def _fields_present(required: Mapping[str, str]) -> Column:
+    """One bit per required field. As in a grouping id, the last field is the lowest."""
+    bits = (F.when(has(name), 2**bit).otherwise(0) for bit, name in enumerate(reversed(required)))
+    return sum(bits).cast("long")
+
+
+def _fill_needs(
+    dump: DataFrame, offers: DataFrame, key: Sequence[str], required: Mapping[str, str]
+) -> DataFrame:
+    asking = dump.withColumn("_not_needed", _fields_present(required))
+    return _fill(asking, offers, [*key, "_not_needed"], required).drop("_not_needed")
+
+
 def _fill(
     dump: DataFrame, offers: DataFrame, key: Sequence[str], required: Mapping[str, str]
 ) -> DataFrame:

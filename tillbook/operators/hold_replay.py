@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.missing import has
-from tillbook.operators.hold import REQUIRED, backfill, is_complete, reason_invalid
+from tillbook.operators.hold import REQUIRED, complete_pairs, is_complete, reason_invalid
 from tillbook.operators.joins import join_pairs, join_spread
 from tillbook.sources.scratch import Scratch
 
@@ -78,10 +78,10 @@ def count_stays(dumps: DataFrame, hold: DataFrame, scratch: Scratch) -> DataFram
     )
 
 
-def backfill_each_day(dumps: DataFrame, stays: DataFrame) -> DataFrame:
-    """`backfill` of every dump from the hold as it stood on that dump's day."""
+def complete_pairs_by_day(dumps: DataFrame, stays: DataFrame) -> DataFrame:
+    """`complete_pairs` of every dump with the hold as it stood on that dump's day."""
     released = stays.withColumnRenamed("left_on", "pull_date")
-    return backfill(dumps, released, VISIT, copies=F.col("copies"))
+    return complete_pairs(dumps, released, VISIT, copies=F.col("copies"))
 
 
 def _opening_day() -> Column:
@@ -101,7 +101,10 @@ def _decide(dumps: DataFrame, hold: DataFrame) -> DataFrame:
     lacks, held_lacks = F.col("lacks"), F.coalesce("held_lacks", F.lit(_NOTHING_HELD))
     # Rows of the opening hold are on hold even if they lack nothing.
     may_be_held = (lacks != 0) | (F.col("pull_date") == _opening_day())
-    visits = _visits(rows).where(may_be_held).drop("lacks")
+    # Most sales never come near the hold, and their visits need not be sorted and folded.
+    troubled = rows.where(may_be_held & has("sale_id")).select("sale_id").distinct()
+    concerned = join_spread(rows, troubled, "sale_id", "left_semi")
+    visits = _visits(concerned).where(may_be_held).drop("lacks")
     return (
         join_spread(rows.where(may_be_held), visits, VISIT, "left")
         .where((held_lacks == _NOTHING_HELD) | (lacks.bitwiseAND(held_lacks) != 0))

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from tillbook.sources.export import REPLACED_SUFFIX
+
 _SUFFIX_FORMAT = "_%d%m%Y"
 
 
@@ -25,6 +27,8 @@ class Layout:
     final: str = "final/final_{suffix}"
     export: str = "export"
     journal: str = "runs/run{suffix}"
+    audit: str = "audit/audit_{suffix}"
+    hold_archive: str = "hold_archive"
 
     def __post_init__(self) -> None:
         # Without a date in its path, a run would write to the very hold that it reads.
@@ -40,11 +44,13 @@ class Layout:
     @property
     def outputs(self) -> tuple[str, ...]:
         """The paths that the batch writes."""
-        return *self._dated_outputs, self.export
+        replaced_exports = self.export.rstrip("/") + REPLACED_SUFFIX
+        return *self._dated_outputs, self.export, replaced_exports, self.hold_archive
 
     @property
     def _dated_outputs(self) -> tuple[str, ...]:
-        return self.hold, self.valid, self.quarantine, self.enriched, self.final, self.journal
+        rows = self.hold, self.valid, self.quarantine, self.enriched, self.final
+        return *rows, self.journal, self.audit
 
 
 def suffix_of(pull_date: date) -> str:

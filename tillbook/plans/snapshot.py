@@ -1,15 +1,21 @@
 """From the files of the daily batch to the tables that reports and upkeep jobs start from."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.plans.runs import across_dates
+from tillbook.plans.layout import Layout, suffix_of
+from tillbook.plans.runs import across_dates, stored_final_sales
 from tillbook.plans.stages import DailyBatch
 from tillbook.session import side_by_side
 from tillbook.sources import folders
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.lines import read_lines
 from tillbook.sources.scratch import Scratch
+from tillbook.sources.tables import no_rows
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -18,22 +24,51 @@ def take_snapshot(
 ) -> Inputs:
     """Write the dumps from a date on, the hold before them and the other tables to a new folder.
 
-    The batch receives no `product_updates`, `usd_rate_history` or `file_lines`; jobs that need one
-    of those tables expect it to be put beside the others.
+    `file_lines` and `rate_file_lines` get the raw text of the deliveries that have one record per
+    line. The batch receives no `product_updates` or `usd_rate_history`; jobs that need one of
+    those tables expect it to be put beside the others.
     """
     days = [day for day in batch.dump_dates() if day >= since]
-    snapshot = Inputs(batch.spark, folder)
+    first_day, snapshot = min(days, default=date.max), Inputs(batch.spark, folder)
     with Scratch(batch.spark) as scratch:
-        dumps = {day: batch.read_dump(day, scratch).records for day in days}
+
+        def lines(*deliveries: tuple[str, date]) -> DataFrame:
+            return reduce(DataFrame.union, (_lines(batch, *each, scratch) for each in deliveries))
+
+        others = [(kind, first_day) for kind in ("hold", "products", "vendors")]
         tables = {
-            "sales_landing": across_dates(batch.spark, schemas.SALE, dumps),
-            "sales_hold": batch.hold_before(min(days, default=date.max)),
+            "sales_landing": landed_sales(batch, days, scratch),
+            "sales_hold": batch.read("hold", first_day, scratch).records,
             "warehouse_sales": warehouse.read(),
-            "product_list": batch.products(),
-            "usd_rates": batch.rates(),
+            "warehouse_loads": stored_final_sales(batch, days),
+            "product_list": batch.read("products", first_day, scratch).records,
+            "usd_rates": batch.read("rates", first_day, scratch).records,
+            "file_lines": lines(*(("dump", day) for day in days), *others),
+            "rate_file_lines": lines(("rates", first_day)),
         }
         if folders.exists(batch.spark, batch.path(batch.layout.vendors)):
-            tables["vendor_dump"] = batch.vendors()
+            tables["vendor_dump"] = batch.read("vendors", first_day, scratch).records
         writes = (partial(rows.write.parquet, snapshot.path(name)) for name, rows in tables.items())
         side_by_side(batch.spark, *writes)
     return snapshot
+
+
+def landed_sales(batch: DailyBatch, days: list[date], scratch: Scratch) -> DataFrame:
+    """The readable sales of these days' dumps, each with its `pull_date`."""
+    dumps = side_by_side(batch.spark, *(partial(batch.read, "dump", day, scratch) for day in days))
+    sales = {day: dump.records for day, dump in zip(days, dumps, strict=True)}
+    return across_dates(batch.spark, schemas.SALE, sales)
+
+
+def _lines(batch: DailyBatch, kind: str, pull_date: date, scratch: Scratch) -> DataFrame:
+    """A delivery's lines, under the path of the default layout, which tells their kind and date."""
+    path = batch.delivery_path(kind, pull_date)
+    if path is None or kind in batch.multiline or not folders.exists(batch.spark, path):
+        return no_rows(batch.spark, schemas.FILE_LINE)
+    day = batch.last_hold_date(before=pull_date) if kind == "hold" else pull_date
+    folder = getattr(Layout(), kind).format(suffix=suffix_of(day))
+    # The checksum keeps apart files of one name in different subfolders.
+    name = F.hex(F.xxhash64("file_path")), F.substring_index("file_path", "/", -1)
+    return read_lines(batch.spark, path, scratch).withColumn(
+        "file_path", F.format_string("%s/%s-%s", F.lit(folder), *name)
+    )

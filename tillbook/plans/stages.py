@@ -5,11 +5,12 @@
     enriched + rates      --publish-->  final sales, the CSV export and the warehouse
 
 Each stage can be run alone and run again: it replaces its own outputs for that pull date and leaves
-what it read as it was. Each returns the number of rows that it wrote, counted while writing.
+what it read as it was. The damaged lines of every delivery that it reads go to the date's
+quarantine. Each returns the number of rows that it wrote, counted while writing.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -26,14 +27,24 @@ from tillbook.operators.pricing import convert_to_usd, price_sales
 from tillbook.plans.layout import Layout, date_in, suffix_of
 from tillbook.session import side_by_side
 from tillbook.sources import delimited, folders
-from tillbook.sources.delimited import FileFormat, read_records
-from tillbook.sources.lines import Delivery, check_files
+from tillbook.sources.delimited import FileFormat
+from tillbook.sources.export import Export
+from tillbook.sources.lines import Delivery, check_files, read_records
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import CsvTable, Table, no_rows
 from tillbook.sources.warehouse import Warehouse
 
 RowCounts = dict[str, int]
 
+# The kinds of delivery, named like their paths in the layout.
+DELIVERIES = {
+    "dump": delimited.DUMP_FILES,
+    "hold": delimited.HOLD_FILES,
+    "products": delimited.PRODUCT_FILES,
+    "rates": delimited.RATE_FILES,
+    "vendors": delimited.VENDOR_FILES,
+}
+
 
 @dataclass(frozen=True)
 class DailyBatch:
@@ -42,8 +53,8 @@ class DailyBatch:
     Attributes:
         base: The folder that holds the deliveries and receives the outputs.
         layout: The paths below it.
-        multiline_dumps: Whether quoted values in a dump may hold line breaks. A damaged record
-            then fails the run. By default one line is one sale, and damaged lines are quarantined.
+        multiline: The kinds of delivery whose quoted values may hold line breaks. A damaged record
+            in one of them fails the run. In all others, damaged lines are quarantined.
         use_hold: Whether a dump is repaired from the previous hold, or judged on its own.
         keep_unidentified: Whether held rows without a sale id are carried on for good.
         missing: The texts that stand for a missing value in deliveries.
@@ -52,11 +63,15 @@ class DailyBatch:
     spark: SparkSession = field(repr=False)
     base: str
     layout: Layout = Layout()
-    multiline_dumps: bool = False
+    multiline: Collection[str] = ()
     use_hold: bool = True
     keep_unidentified: bool = False
     missing: Sequence[str] = MISSING_TEXTS
 
+    def __post_init__(self) -> None:
+        if not set(self.multiline) <= DELIVERIES.keys():
+            raise ValueError(f"multiline must list some of {', '.join(DELIVERIES)}")
+
     def ingest(self, pull_date: date) -> RowCounts:
         """Stage one: repair the dump from the hold, and split it into valid sales and a new hold.
 
@@ -65,28 +80,28 @@ class DailyBatch:
         self.refuse_overlap(pull_date)
         self._refuse_late_dump(pull_date)
         with Scratch(self.spark) as scratch:
-            dump, faulty_lines = self.read_dump(pull_date, scratch)
-            hold = partners = with_long_sale_date(self.hold_before(pull_date))
-            if not fits_broadcast(hold):
-                # A dump releases a small part of the hold, which may spare the dump a shuffle.
-                hold = scratch.store(hold)
-                partners = scratch.store(released_rows(hold, dump))
-            backfilled = scratch.store(backfill(with_long_sale_date(dump), partners))
+            kinds = ("dump", "hold")
+            reads = (partial(self.read, kind, pull_date, scratch) for kind in kinds)
+            delivered = dict(zip(kinds, side_by_side(self.spark, *reads), strict=True))
+            dump, hold = (with_long_sale_date(each.records) for each in delivered.values())
+            # A dump releases a small part of a large hold, which may spare the dump a shuffle.
+            partners = hold if fits_broadcast(hold) else scratch.store(released_rows(hold, dump))
+            backfilled = scratch.store(backfill(dump, partners))
             held = next_hold(backfilled, hold, keep_unidentified=self.keep_unidentified)
             outputs = {
                 "valid": (self.valid(pull_date), valid_sales(backfilled)),
                 "hold": (self.hold(pull_date), held),
             }
-            if not self.multiline_dumps:
-                outputs["quarantine"] = (self.quarantine(pull_date), faulty_lines)
-            counts = side_by_side(self.spark, *(partial(_store, *out) for out in outputs.values()))
-        return dict(zip(outputs, counts, strict=True))
+            return self._store(pull_date, outputs, delivered)
 
     def price(self, pull_date: date) -> RowCounts:
         """Stage two: add name and price to the day's valid sales, and compute their amounts."""
         self.refuse_overlap(pull_date)
-        enriched = price_sales(_finished(self.valid(pull_date)), self.products())
-        return {"enriched": _store(self.enriched(pull_date), enriched)}
+        valid = finished(self.valid(pull_date))
+        with Scratch(self.spark) as scratch:
+            products = self.read("products", pull_date, scratch)
+            outputs = {"enriched": (self.enriched(pull_date), price_sales(valid, products.records))}
+            return self._store(pull_date, outputs, {"products": products})
 
     def publish(self, pull_date: date, warehouse: Warehouse) -> RowCounts:
         """Stage three: convert the day's sales to US dollars, export them and load them.
@@ -94,66 +109,73 @@ class DailyBatch:
         The warehouse takes each pull date once, so `loaded` is 0 when the stage is repeated.
         """
         self.refuse_overlap(pull_date)
-        converted = convert_to_usd(_finished(self.enriched(pull_date)), self.rates())
-        count = _store(self.final(pull_date), converted)
+        enriched = finished(self.enriched(pull_date))
+        with Scratch(self.spark) as scratch:
+            rates = self.read("rates", pull_date, scratch)
+            outputs = {"final": (self.final(pull_date), convert_to_usd(enriched, rates.records))}
+            counts = self._store(pull_date, outputs, {"rates": rates})
         final = self.final(pull_date).read()
         _, is_loaded = side_by_side(
             self.spark,
             partial(self.export().replace, final),
             partial(warehouse.append, final, pull_date.isoformat()),
         )
-        return {"final": count, "loaded": count if is_loaded else 0}
+        return counts | {"loaded": counts["final"] if is_loaded else 0}
+
+    def read(self, kind: str, pull_date: date, scratch: Scratch) -> Delivery:
+        """One of the `DELIVERIES` as a date's run sees it, readable as long as `scratch` lasts.
+
+        The hold is the latest one from before that date, and empty on a first run. A hold that was
+        kept elsewhere so far can be put at the hold's path as plain CSV files.
+        """
+        path, file_format = self.delivery_path(kind, pull_date), self.file_format(kind)
+        if path is not None and kind not in self.multiline:
+            records, faulty_lines = check_files(self.spark, path, file_format, scratch)
+            return Delivery(records.select(*file_format.schema.names), faulty_lines)
+        if path is not None:
+            records = read_records(self.spark, path, file_format, scratch)
+        elif day := self.last_hold_date(before=pull_date):
+            records = scratch.store(finished(self.hold(day)))
+        else:
+            records = no_rows(self.spark, schemas.HOLD)
+        return Delivery(records, no_rows(self.spark, schemas.FAULTY_LINE))
+
+    def delivery_path(self, kind: str, pull_date: date) -> str | None:
+        """Where a date's run finds a delivery; None for a hold that nobody delivered."""
+        if kind != "hold":
+            return self.path(getattr(self.layout, kind), pull_date)
+        day = self.last_hold_date(before=pull_date)
+        return self.hold(day).path if day and not self.hold(day).is_begun() else None
+
+    def file_format(self, kind: str) -> FileFormat:
+        """How the files of a kind of delivery are laid out."""
+        return replace(DELIVERIES[kind], missing=self.missing)
 
     def dump_dates(self) -> list[date]:
         """The pull dates that have a dump, oldest first."""
         return self._dates(self.layout.dump)
 
-    def read_dump(self, pull_date: date, scratch: Scratch) -> Delivery:
-        """The sales of a date's dump and its faulty lines, readable as long as `scratch` lasts."""
-        path = self.path(self.layout.dump, pull_date)
-        if self.multiline_dumps:
-            sales = self._read(path, delimited.DUMP_FILES)
-            return Delivery(sales, no_rows(self.spark, schemas.FAULTY_LINE))
-        file_format = replace(delimited.DUMP_FILES, missing=self.missing)
-        records, faulty_lines = check_files(self.spark, path, file_format, scratch)
-        return Delivery(records.select(*schemas.SALE_FIELDS), faulty_lines)
-
-    def products(self) -> DataFrame:
-        """The delivered price list."""
-        return self._read(self.path(self.layout.products), delimited.PRODUCT_FILES)
-
-    def rates(self) -> DataFrame:
-        """The delivered exchange rates, all columns text."""
-        return self._read(self.path(self.layout.rates), delimited.RATE_FILES)
-
-    def vendors(self) -> DataFrame:
-        """The delivered vendor register. No stage needs it; it is there for reports."""
-        return self._read(self.path(self.layout.vendors), delimited.VENDOR_FILES)
-
-    def hold_before(self, pull_date: date) -> DataFrame:
-        """The latest hold from before this date, however many days ago; empty on a first run.
-
-        A hold that was kept elsewhere so far can be put at the hold's path as plain CSV files.
-        """
-        earlier = [day for day in self._dates(self.layout.hold) if day < pull_date]
-        if not (earlier and self.use_hold):
-            return no_rows(self.spark, schemas.HOLD)
-        latest = self.hold(earlier[-1])
-        if latest.is_begun():
-            return _finished(latest)
-        return self._read(latest.path, delimited.HOLD_FILES)
+    def last_hold_date(self, before: date = date.max) -> date | None:
+        """The date of the latest hold before a day, however long ago; None on a first run."""
+        days = self._dates(self.layout.hold) if self.use_hold else []
+        return max((day for day in days if day < before), default=None)
 
     def hold(self, pull_date: date) -> Table:
         """The sales that wait after this date's run, with their reasons."""
         return CsvTable(self.spark, self.path(self.layout.hold, pull_date), schemas.HOLD)
 
+    def hold_archive(self) -> Table:
+        """The held rows that expired."""
+        return Table(self.spark, self.path(self.layout.hold_archive), schemas.HOLD)
+
     def valid(self, pull_date: date) -> Table:
         """The date's complete sales."""
         return CsvTable(self.spark, self.path(self.layout.valid, pull_date), schemas.SALE)
 
-    def quarantine(self, pull_date: date) -> Table:
-        """The lines of the date's dump that could not be read."""
-        return Table(self.spark, self.path(self.layout.quarantine, pull_date), schemas.FAULTY_LINE)
+    def quarantine(self, pull_date: date, kind: str = "dump") -> Table:
+        """The lines of one kind of delivery that the date's run could not read."""
+        folder = self.path(self.layout.quarantine, pull_date)
+        return Table(self.spark, f"{folder}/{kind}", schemas.FAULTY_LINE)
 
     def enriched(self, pull_date: date) -> Table:
         """The date's priced sales."""
@@ -163,9 +185,9 @@ class DailyBatch:
         """The date's sales in US dollars."""
         return Table(self.spark, self.path(self.layout.final, pull_date), schemas.FINAL)
 
-    def export(self) -> Table:
+    def export(self) -> Export:
         """The final sales of the date that was published last."""
-        return CsvTable(self.spark, self.path(self.layout.export), schemas.FINAL)
+        return Export(self.spark, self.path(self.layout.export), schemas.FINAL)
 
     def path(self, template: str, pull_date: date | None = None) -> str:
         """The full path for an entry of the layout."""
@@ -180,8 +202,20 @@ class DailyBatch:
             outputs=(self.path(template, pull_date) for template in self.layout.outputs),
         )
 
-    def _read(self, path: str, file_format: FileFormat) -> DataFrame:
-        return read_records(self.spark, path, replace(file_format, missing=self.missing))
+    def _store(
+        self,
+        pull_date: date,
+        outputs: dict[str, tuple[Table, DataFrame]],
+        delivered: Mapping[str, Delivery],
+    ) -> RowCounts:
+        """Write a stage's outputs, and the faulty lines of what it read, all at once."""
+        outputs = outputs | {
+            f"quarantined_{kind}": (self.quarantine(pull_date, kind), delivery.faulty_lines)
+            for kind, delivery in delivered.items()
+            if kind not in self.multiline
+        }
+        writes = (partial(_replace_counting, *output) for output in outputs.values())
+        return dict(zip(outputs, side_by_side(self.spark, *writes), strict=True))
 
     def _dates(self, template: str) -> list[date]:
         parent, pattern = re.match(r"(.*?)([^/]*\{suffix\}[^/]*)", template).groups()
@@ -197,13 +231,14 @@ class DailyBatch:
             )
 
 
-def _finished(table: Table) -> DataFrame:
+def finished(table: Table) -> DataFrame:
+    """The rows of a stage's output. One that was never written is an error, and not empty."""
     if not table.exists():
         raise FileNotFoundError(f"{table.path} is not finished; run the stage that writes it first")
     return table.read()
 
 
-def _store(table: Table, rows: DataFrame) -> int:
+def _replace_counting(table: Table, rows: DataFrame) -> int:
     written = Observation()
     table.replace(rows.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]

@@ -7,7 +7,7 @@ from tillbook.functions.dates import read_day
 from tillbook.functions.missing import has
 from tillbook.functions.money import list_amount, usable_rate
 from tillbook.functions.numbers import is_finite
-from tillbook.operators.hold import backfill, is_complete, valid_sales
+from tillbook.operators.hold import complete_pairs, is_complete, valid_sales
 from tillbook.operators.joins import join_pairs, mark_listed, mark_mostly_listed
 from tillbook.operators.pricing import current_rates, rates_by_currency
 from tillbook.sources.scratch import materialize
@@ -32,7 +32,7 @@ def dropped_sales(
         .select(*dump.columns, reason.alias("drop_reason"))
         .where(has("drop_reason"))
     )
-    return valid_sales(materialize(backfill(doomed, hold))).select(*doomed.columns)
+    return valid_sales(materialize(complete_pairs(doomed, hold))).select(*doomed.columns)
 
 
 def faulty_keys(products: DataFrame, rates: DataFrame, landing: DataFrame) -> DataFrame:

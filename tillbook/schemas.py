@@ -34,6 +34,7 @@ LANDING = _schema(*SALE, pull_date=DateType())
 HOLD = _schema(*SALE, reason_invalid=_TEXT)
 ENRICHED = _schema(*SALE, product_name=_TEXT, product_price=IntegerType())
 FINAL = _schema(*ENRICHED, exchange_rate=_TEXT, sale_amount_usd=DoubleType())
+LOAD = _schema(*FINAL, pull_date=DateType())
 
 PRODUCT = _schema(
     product_id=_TEXT,

@@ -1,26 +1,18 @@
-"""Delimited text under a fixed schema. Fields are taken by position, whatever a header says.
-
-There are two ways to read, because an unclosed quote is either damage or the start of a value with
-a line break, and only the sender knows which:
-
-* `parse_lines` takes one line as one record and names the fault of each damaged line;
-* `read_records` lets quoted values span lines, and fails on the first damaged record.
-"""
+"""Delimited text under a fixed schema. Fields are taken by position, whatever a header says."""
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillbook import schemas
-from tillbook.functions.missing import MISSING_TEXTS, has, normalize_missing
+from tillbook.functions.missing import MISSING_TEXTS, normalize_missing
 from tillbook.functions.numbers import read_number
 
 # Quotes are doubled, backslashes are ordinary text, and outer spaces are kept.
-CSV_READ_OPTIONS = {"escape": '"', "multiLine": True}
 CSV_WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
@@ -48,7 +40,9 @@ VENDOR_FILES = FileFormat(schemas.VENDOR, "|", header=False)
 RATE_FILES = FileFormat(schemas.RATE, "|")
 
 
-def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, file_format: FileFormat, allow_infinite: bool = False
+) -> DataFrame:
     """Add the format's columns, read from `line_text`, and `fault`, which is null for a good line.
 
     The fault is the first of `broken_quoting`, `surplus_fields` and `bad_number` that applies.
@@ -59,7 +53,7 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     split = lines.withColumn("_fields", F.explode(F.array(fields))).selectExpr(
         "*", *(f"get(_fields, {position}) AS {name}" for position, name in enumerate(names))
     )
-    numbers, has_bad_number = _numbers(file_format, allow_infinite=False)
+    numbers, has_bad_number = _numbers(file_format, allow_infinite)
     fault = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > len(names), "surplus_fields")
@@ -69,32 +63,22 @@ def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     return normalize_missing(checked, file_format.missing, names).withColumns(numbers)
 
 
-def read_records(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
-    """Read well-formed files, in which quoted values may hold line breaks.
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """Writes comma-delimited UTF-8 with header. Missing values of any spelling are left empty."""
+    return normalize_missing(rows).write.format("csv").options(header=True, **CSV_WRITE_OPTIONS)
 
-    Short records are padded with nulls. A surplus value or a bad number fails the job with an
-    error that names the file: nothing is turned into null unnoticed. Each file may end its lines
-    in LF or CRLF; in a CRLF file, Spark also reads a CRLF inside a value as LF.
-    """
-    names = file_format.schema.names
-    as_text = StructType([StructField(name, StringType()) for name in [*names, "_surplus"]])
-    records = spark.read.options(**CSV_READ_OPTIONS).csv(
-        path, as_text, sep=file_format.separator, header=file_format.header
-    )
-    numbers, has_bad_number = _numbers(file_format, allow_infinite=True)
-    record = F.concat_ws(file_format.separator, *as_text.names)
-    message = F.format_string("damaged record in %s: %s", "_metadata.file_path", record)
-    # The check is on the raw text. On normalised columns its code outgrows the JVM's compiler.
-    is_sound = F.when(has_bad_number | has("_surplus"), F.raise_error(message)).otherwise(True)
-    checked = records.where(is_sound).drop("_surplus")
-    return normalize_missing(checked, file_format.missing).withColumns(numbers)
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads without loss what `csv_writer` wrote."""
+    dialect = {name: CSV_WRITE_OPTIONS[name] for name in ("escape", "lineSep")}
+    return spark.read.format("csv").options(header=True, multiLine=True, mode="FAILFAST", **dialect)
 
 
 def _split(line: Column, separator: str) -> Column:
     """The fields of a line without their quotes, or null if the quoting is broken."""
     mark = re.escape(separator)
     # Possessive quantifiers keep the match linear in time and flat in stack on very long lines.
-    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)'
+    field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}\n]*+)'
     quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"))
     return F.when(~line.contains('"'), F.split(line, mark)).when(
         line.rlike(rf"^{field}(?:{mark}{field})*+\z"), F.transform(quoted, _unquote)

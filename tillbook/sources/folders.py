@@ -31,6 +31,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_marker(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, location = resolve(spark, path)

@@ -11,12 +11,14 @@ TABLES = {
     "sales_landing": schemas.LANDING,
     "sales_hold": schemas.HOLD,
     "warehouse_sales": schemas.FINAL,
+    "warehouse_loads": schemas.LOAD,
     "product_list": schemas.PRODUCT,
     "product_updates": schemas.PRODUCT,
     "vendor_dump": schemas.VENDOR,
     "usd_rates": schemas.RATE,
     "usd_rate_history": schemas.RATE,
     "file_lines": schemas.FILE_LINE,
+    "rate_file_lines": schemas.FILE_LINE,
 }
 
 

@@ -1,11 +1,15 @@
-"""Deliveries read line by line, so that a damaged line costs that line and nothing more.
+"""Delivered files, read line by line so that many tasks share even a single huge file.
 
-Records and faulty lines both come with their `file_path` and `line_no`.
+There are two ways to read, because an unclosed quote is either damage or the start of a value with
+a line break, and only the sender knows which:
+
+* `check_files` takes one line as one record, so a damaged line costs that line and nothing more;
+* `read_records` lets quoted values span lines, and fails on the first damaged record.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -13,6 +17,9 @@ from tillbook.operators.ordered import number_through
 from tillbook.sources.delimited import FileFormat, parse_lines
 from tillbook.sources.scratch import Scratch
 
+# A record of more lines is taken for two stray quotes, and fails the job before it fills a task.
+_MAX_RECORD_LINES = 100_000
+
 
 class Delivery(NamedTuple):
     """The good records and the faulty lines of some files, without headers and empty lines."""
@@ -31,23 +38,125 @@ def check_files(
 ) -> Delivery:
     """Read a delivery from the files at or below a path. Lines end in LF or CRLF.
 
-    Even one huge file is read by many tasks, and the text is parsed only once.
+    Records and faulty lines come with their `file_path` and `line_no`. The text is parsed once.
+    """
+    lines = _raw_lines(spark, path).withColumn("line_text", _without_carriage_return("value"))
+    is_record = F.col("fault").isNull() & (F.col("line_text") != "")
+    parsed = parse_lines(lines.drop("value"), file_format).withColumn(
+        "line_text", F.when(~is_record, F.col("line_text"))
+    )
+    return _sort_out(_numbered(parsed, scratch), file_format)
+
+
+def read_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+    """The `file_path`, `line_no` and `line_text` of every line at or below a path, unparsed."""
+    lines = _raw_lines(spark, path).withColumn("line_text", _without_carriage_return("value"))
+    return _numbered(lines.drop("value"), scratch).select(*schemas.FILE_LINE.names)
+
+
+def read_records(
+    spark: SparkSession, path: str, file_format: FileFormat, scratch: Scratch
+) -> DataFrame:
+    """Read well-formed files, in which every value that has a quote or a line break is quoted.
+
+    Short records are padded with nulls. Broken quoting, a surplus field or a bad number fails the
+    job with an error that names the file: nothing is dropped or turned into null unnoticed.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = scratch.store(_raw_lines(spark, path))
+    grouped = scratch.store(_lines_to_join(lines, file_format.header))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    joined = (
+        lines.join(grouped.where(F.col("record") > int(file_format.header)), "_id")
+        .groupBy("file_path", "record")
+        .agg(F.array_join(in_order, "\n").alias("value"))
+    )
+    alone = lines.join(grouped, "_id", "left_anti").select("file_path", "value")
+    records = alone.union(joined.drop("record")).select(
+        "file_path", _without_carriage_return("value").alias("line_text")
+    )
+    parsed = parse_lines(records.where(F.col("line_text") != ""), file_format, allow_infinite=True)
+    is_sound = F.when(F.col("fault").isNull(), True).otherwise(_refuse("fault", "line_text"))
+    return scratch.store(parsed.where(is_sound).select(*file_format.schema.names))
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `value`, with a unique `_id` that counts up within its file's `_block`."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        _without_carriage_return(F.col("value")).alias("line_text"),
+        "value",
     )
-    is_record = F.col("fault").isNull() & (F.col("line_text") != "")
-    parsed = parse_lines(lines, file_format).withColumn(
-        "line_text", F.when(~is_record, F.col("line_text"))
+
+
+def _numbered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    numbered = number_through(scratch.store(lines), ["file_path"], "_block", "_id", scratch)
+    return numbered.withColumnRenamed("position", "line_no")
+
+
+def _lines_to_join(lines: DataFrame, has_header: bool) -> DataFrame:
+    """The `_id` and `line_no` of headers and of lines that are part of a longer `record`.
+
+    A record is named after its first line. Lines with an odd number of quotes open and close such
+    records in turn, so each block only has to learn how many of them lie in the blocks before it.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    blocks = lines.groupBy("file_path", "_block").agg(
+        F.count("*").alias("size"),
+        F.max("_id").alias("last_id"),
+        F.sort_array(F.collect_list(F.when(quotes % 2 == 1, F.col("_id")))).alias("odd"),
     )
-    numbered = number_through(scratch.store(parsed), ["file_path"], "_block", "_id", scratch)
-    return _sort_out(numbered.withColumnRenamed("position", "line_no"), file_format)
+    so_far = Window.partitionBy("file_path").orderBy("_block")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = blocks.withColumn("last", F.sum("size").over(so_far)).withColumn(
+        "odd", F.expr("transform(odd, id -> id - last_id + last)")
+    )
+    opened_at = F.when(
+        F.sum(F.size("odd")).over(before) % 2 == 1, F.max(F.array_max("odd")).over(before)
+    )
+    edged = numbered.withColumns(
+        {
+            "edges": F.array_compact(F.array_prepend("odd", opened_at)),
+            "ends_file": F.lead("_block").over(so_far).isNull(),
+        }
+    )
+    spans = edged.select(
+        "file_path",
+        "ends_file",
+        "last",
+        F.expr("last - size + 1").alias("first"),
+        F.expr("last_id - last").alias("shift"),
+        F.inline(_record_spans(has_header)),
+    )
+    end = F.coalesce("end", "last")
+    is_unclosed = F.col("end").isNull() & F.col("ends_file")
+    numbers = F.when(
+        is_unclosed | (end - F.col("record") >= _MAX_RECORD_LINES),
+        _refuse(F.lit("broken_quoting"), F.concat(F.lit("line "), "record")),
+    ).otherwise(F.sequence(F.greatest("record", "first"), end))
+    members = spans.select("record", "shift", F.explode(numbers).alias("line_no"))
+    return members.selectExpr("line_no + shift AS _id", "line_no", "record")
+
+
+def _record_spans(has_header: bool) -> Column:
+    """A block's `edges` in pairs, after a pair for the header if it is a record of one line."""
+    edges = F.col("edges")
+    starts_file = F.col("last") == F.col("size")
+    is_plain_header = F.lit(has_header) & starts_file & ~F.array_contains(edges, 1)
+    edges = F.concat(F.array_repeat(F.lit(1), F.when(is_plain_header, 2).otherwise(0)), edges)
+    return F.arrays_zip(
+        F.filter(edges, lambda _, place: place % 2 == 0).alias("record"),
+        F.filter(edges, lambda _, place: place % 2 == 1).alias("end"),
+    )
+
+
+def _refuse(fault: Column | str, record: Column | str) -> Column:
+    message = F.format_string("damaged record in %s: %s: %s", "file_path", fault, record)
+    return F.raise_error(message)
 
 
-def _without_carriage_return(line: Column) -> Column:
+def _without_carriage_return(name: str) -> Column:
+    line = F.col(name)
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 

@@ -14,19 +14,20 @@ has one writer at a time.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.missing import normalize_missing
 from tillbook.operators.joins import join_spread
 from tillbook.sources import folders
-from tillbook.sources.delimited import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tillbook.sources.delimited import csv_reader, csv_writer
 
 _WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert|partition)(?:-([\w.-]+))?")
 
@@ -47,6 +48,9 @@ class Table:
     A write may carry a `batch` name. The table takes each name once, which makes it safe to
     repeat a write whose outcome is unknown. With a `schema`, a table that was never written reads
     as empty; without one, it has the columns of its last write.
+
+    A write may also declare the `pull_dates` that it takes in. They are recorded in the same step
+    as its rows, so a job can tell exactly which days it has done, in whatever order they came.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -66,6 +70,11 @@ class Table:
         """The names of the batches taken so far, oldest first."""
         return [write.batch for write in self._finished() if write.batch]
 
+    def pull_dates(self) -> set[date]:
+        """The pull dates that finished writes have declared as taken in."""
+        markers = map(self._read_marker, self._finished()[-1:])
+        return {date.fromisoformat(day) for last in markers for day in last.get("pull_dates", [])}
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the DataFrame."""
         if writes := self._current():
@@ -82,9 +91,11 @@ class Table:
         """Make these rows, which may derive from the table, its whole content."""
         return self._write_once(rows, "replace", batch)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, pull_dates: Collection[date] = ()
+    ) -> bool:
         """Add the rows. Like every write, returns False if the batch was taken before."""
-        return self._write_once(rows, "append", batch)
+        return self._write_once(rows, "append", batch, pull_dates)
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
@@ -97,13 +108,17 @@ class Table:
         older = (write for write in self._writes_in(self.path) if write.number < newest)
         return [self._folder(write) for write in older if write not in current]
 
-    def _write_once(self, rows: DataFrame, kind: str, batch: str | None) -> bool:
+    def _write_once(
+        self, rows: DataFrame, kind: str, batch: str | None, pull_dates: Collection[date] = ()
+    ) -> bool:
         if batch and batch in self.batches():
             return False
-        self._write(rows, kind, batch)
+        self._write(rows, kind, batch, pull_dates)
         return True
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, batch: str | None, pull_dates: Collection[date] = ()
+    ) -> None:
         begun = self._writes_in(self.path)
         write = _Write(begun[-1].number + 1 if begun else 1, kind, batch)
         if not _WRITE_NAME.fullmatch(write.name):
@@ -113,7 +128,12 @@ class Table:
                 raise ValueError(f"the rows for {self.path} lack {sorted(lacking)}")
             rows = rows.to(self.schema)
         self._writer(rows).save(self._folder(write))
-        folders.write_marker(self.spark, self._marker(write), rows.schema.toNullable().json())
+        days = sorted(map(date.isoformat, self.pull_dates().union(pull_dates)))
+        marker = rows.schema.toNullable().jsonValue() | {"pull_dates": days}
+        folders.write_marker(self.spark, self._marker(write), json.dumps(marker))
+
+    def _read_marker(self, write: _Write) -> dict:
+        return json.loads(folders.read_marker(self.spark, self._marker(write)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -125,9 +145,7 @@ class Table:
         return self._load(*writes)
 
     def _load(self, *writes: _Write) -> DataFrame:
-        schema = self.schema or StructType.fromJson(
-            json.loads(folders.read_marker(self.spark, self._marker(writes[-1])))
-        )
+        schema = self.schema or StructType.fromJson(self._read_marker(writes[-1]))
         rows = self._reader().schema(schema).load([self._folder(write) for write in writes])
         return rows.to(schema)
 
@@ -158,11 +176,10 @@ class CsvTable(Table):
     """
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return normalize_missing(rows).write.format("csv").options(header=True, **CSV_WRITE_OPTIONS)
+        return csv_writer(rows)
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("csv").options(**CSV_READ_OPTIONS)
-        return reader.options(header=True, mode="FAILFAST", lineSep=CSV_WRITE_OPTIONS["lineSep"])
+        return csv_reader(self.spark)
 
 
 class PartitionedTable(Table):
@@ -176,6 +193,10 @@ class PartitionedTable(Table):
         """Replace the rows of one non-null value by those among `rows`, even if there are none."""
         self._write(rows.where(F.col(self.column) == value), "partition", str(value))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """In one step, replace the rows of every non-null value that occurs among `rows`."""
+        self._write(rows.where(F.col(self.column).isNotNull()), "partition", None)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy(self.column)
 
@@ -185,9 +206,13 @@ class PartitionedTable(Table):
             is_replaced = F.col(self.column).cast("string").isin(replaced).eqNullSafe(True)
             parts.append(self._load(write).where(~is_replaced))
             if write.kind == "partition":
-                replaced.append(write.batch)
+                replaced += [write.batch] if write.batch else self._values_in(write)
         return reduce(DataFrame.unionByName, parts)
 
+    def _values_in(self, write: _Write) -> list[str]:
+        names = folders.names_in(self.spark, self._folder(write))
+        return [unquote(name.partition("=")[2]) for name in names]
+
 
 class KeyedTable(Table):
     """A table whose rows can be replaced by key; null is a key value like any other.
@@ -208,9 +233,11 @@ class KeyedTable(Table):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
+    def upsert(
+        self, rows: DataFrame, batch: str | None = None, pull_dates: Collection[date] = ()
+    ) -> bool:
         """Let the rows replace all stored rows of their keys, in one step."""
-        written = self._write_once(rows, "upsert", batch)
+        written = self._write_once(rows, "upsert", batch, pull_dates)
         if sum(write.kind == "upsert" for write in self._current()) >= self.compact_after:
             self.replace(self.read())
         return written
@@ -235,6 +262,12 @@ class KeyedTable(Table):
         return reduce(DataFrame.unionByName, parts)
 
 
+def new_pull_dates(rows: DataFrame, table: Table) -> tuple[DataFrame, list[date]]:
+    """The rows whose `pull_date` the table has not taken in yet, and those dates in order."""
+    new = rows.where(~F.col("pull_date").isin(*table.pull_dates()))
+    return new, sorted(day for (day,) in new.select("pull_date").distinct().collect())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select().limit(0).to(schema.toNullable())

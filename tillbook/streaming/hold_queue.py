@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions.dates import with_long_sale_date
+from tillbook.functions.dates import with_long_sale_date, with_sale_instant
 from tillbook.functions.missing import has
 from tillbook.operators.hold import REQUIRED, valid_sales
-from tillbook.operators.hold_replay import backfill_each_day, hold_stays
+from tillbook.operators.hold_replay import complete_pairs_by_day, hold_stays
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import Table
 from tillbook.streaming.job import InOrderStreamJob
@@ -35,10 +35,10 @@ class HoldQueue(InOrderStreamJob):
         with Scratch(rows.sparkSession) as scratch:
             stays = hold_stays(with_long_sale_date(rows), hold, scratch, keep_unidentified=True)
             was_repaired = F.greatest(*(f"{name}_filled" for name in REQUIRED))
-            emitted = valid_sales(scratch.store(backfill_each_day(rows, stays))).select(
+            emitted = valid_sales(scratch.store(complete_pairs_by_day(rows, stays))).select(
                 *rows.columns, was_repaired.alias("was_repaired")
             )
-            self.output.append(emitted, batch)
+            self.output.append(with_sale_instant(emitted), batch)
             # The hold moves on last, so a batch that is offered again starts from the same one.
             if last_day > previous_day:
                 self.hold.replace(stays.where(~has("left_on")), batch)

@@ -9,8 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
 from tillbook.functions.missing import normalize_missing
+from tillbook.session import configured
+from tillbook.sources.scratch import temporary_tables
 from tillbook.sources.tables import Table
 
+_STATE_SETTINGS = {
+    # Streams keep one entry per sale, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting those entries would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def landed_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -50,21 +62,25 @@ class StreamJob:
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes" or, without one, until nothing is left to read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(landed)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream copies the session's settings as it starts.
+        with configured(landed.sparkSession, _STATE_SETTINGS):
+            return (
+                self.transform(landed)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self._take)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def drain(self, landed: DataFrame) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(landed).awaitTermination()
 
     def _take(self, rows: DataFrame, number: int) -> None:
-        if not self.store(rows, f"batch{number}"):
+        with temporary_tables():
+            is_new = self.store(rows, f"batch{number}")
+        if not is_new:
             # Spark saves a batch's state only as its rows are computed.
             rows.write.format("noop").mode("append").save()
 

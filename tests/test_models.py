@@ -6,8 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import check_each, data_folder, march, sale, select, write_tables
+from tests.support import check_each, data_folder, frame, march, sale, select, write_tables
+from tillbook import schemas
 from tillbook.models import queries
+from tillbook.models.release import describe_held_sales
 
 SAMPLE = "sf0.01"
 
@@ -183,3 +185,19 @@ def test_each_kind_of_oddity_ranks_above_an_ordinary_sale(spark, tmp_path):
     *odd, last = sorted(queries.score_unusual_sales(spark, folder).collect())
     assert last.sale_id == "ordinary"
     assert all(row.main_reason == row.sale_id for row in odd)
+
+
+def test_zero_infinite_and_returned_quantities_outrank_a_slightly_odd_one(spark, tmp_path):
+    quantities = {"usual": 2.0, "three": 3.0, "zero": 0.0, "infinite": math.inf, "return": -2.0}
+    landing = [sale(name, sold, "V1", pull_date=march(2)) for name, sold in quantities.items()]
+    loaded = [sale("S1", 2.0, "V1")] * 100
+    folder = write_tables(tmp_path, warehouse_sales=loaded, sales_landing=landing)
+    ranked = sorted(queries.score_unusual_sales(spark, folder).collect())
+    assert [row.sale_id for row in ranked[3:]] == ["three", "usual"]
+    assert [row.quantity_surprise for row in ranked[:3]] == pytest.approx([math.log(104)] * 3)
+
+
+def test_a_batch_of_old_sales_is_old_if_the_caller_says_what_day_it_is(spark):
+    hold = frame(spark, schemas.HOLD, [sale("S1", None, "V1")])
+    assert describe_held_sales(hold).first().log_age == 0
+    assert describe_held_sales(hold, march(31)).first().log_age == pytest.approx(math.log(31))

@@ -48,7 +48,8 @@ def test_weighted_median_is_the_median_of_the_repeated_values(shuffling_spark):
 
 
 @pytest.mark.parametrize("join", [join_as_of, look_up_as_of])
-def test_as_of_join_takes_the_last_version_up_to_the_row(shuffling_spark, join):
+def test_as_of_join_takes_the_last_version_up_to_the_row(shuffling_spark, join, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.as_of._MAX_LISTED_VERSIONS", 8)
     draw, start = random.Random(3), datetime(2024, 1, 1, tzinfo=UTC)
     instants = [start + timedelta(seconds=draw.randrange(10**7)) for _ in range(40)]
     instants += [datetime(1900, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)]

@@ -7,7 +7,7 @@ from tillbook.catalog import prices, products, spelling, vendors
 from tillbook.functions.dates import read_instant, with_sale_instant
 from tillbook.operators.hold import is_complete
 from tillbook.sources.inputs import Inputs
-from tillbook.sources.scratch import output_path
+from tillbook.sources.scratch import output_path, temporary_tables
 from tillbook.sources.tables import Table
 
 
@@ -30,7 +30,8 @@ def product_price_history(
     inputs = Inputs(spark, data_dir)
     versions = prices.price_versions(inputs.products, inputs.product_updates)
     history = Table(spark, output_path(spark, out_dir, "price_history"))
-    history.replace(prices.price_periods(versions))
+    with temporary_tables():
+        history.replace(prices.price_periods(versions))
     return history.read()
 
 

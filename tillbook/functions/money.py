@@ -27,6 +27,7 @@ def in_usd(amount: Column | str, rate: Column | str) -> Column:
 def revenue(name: str = "sale_amount_usd") -> Column:
     """Aggregate: the sum of the finite amounts, each rounded to cents; 0 if there are none.
 
-    The sum is a decimal, so it is exact and does not depend on how the rows are partitioned.
+    The sum is a decimal, so it is exact and does not depend on how the rows are partitioned. An
+    amount or a sum of 10^36 dollars or more does not fit, and fails the job.
     """
     return total(F.when(is_finite(name), F.col(name).cast(_CENTS)))

@@ -3,17 +3,22 @@
 Unless a job goes day by day, it takes all landed rows as one dump.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date, with_sale_instant
+from tillbook.functions.missing import has
 from tillbook.holds import accounts, aging, resends, value
+from tillbook.models import quantity, seller
 from tillbook.operators.hold import backfill_every_pair, still_held
 from tillbook.operators.hold_replay import count_stays
+from tillbook.plans.stages import DailyBatch
 from tillbook.sources.inputs import Inputs
-from tillbook.sources.scratch import Scratch, materialize, output_path
-from tillbook.sources.tables import Table
+from tillbook.sources.scratch import Scratch, materialize, new_folder
+from tillbook.sources.tables import no_rows
 
 
 def backfill_from_hold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +73,20 @@ def hold_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the sales that are still held, so that staff know which vendors to chase first."""
     inputs = Inputs(spark, data_dir)
-    held = still_held(with_long_sale_date(inputs.hold), inputs.landing, keep_unidentified=True)
-    return value.value_by_vendor(held, inputs.products, inputs.rates)
+    held = still_held(inputs.hold.where(has("sale_id")), inputs.landing, keep_unidentified=True)
+    sales = resends.best_known_sales(held, no_rows(spark, schemas.LANDING))
+    models = (materialize(model.train(inputs.warehouse)) for model in (quantity, seller))
+    return value.value_by_vendor(sales, inputs.products, inputs.rates, *models)
 
 
 def expire_old_hold_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Move old held sales that nobody sent again to an archive, and show where each row went."""
-    inputs = Inputs(spark, data_dir)
-    archive = Table(spark, output_path(spark, out_dir, "hold_archive"), schemas.HOLD)
-    new_hold = Table(spark, output_path(spark, out_dir, "hold"), schemas.HOLD)
+    inputs, batch = Inputs(spark, data_dir), DailyBatch(spark, out_dir or new_folder(spark))
+    # The new hold goes where a daily batch under `out_dir` looks for it before the first dump.
+    eve = inputs.landing.agg(F.date_sub(F.min("pull_date"), 1)).first()[0] or date.min
+    archive, new_hold = batch.hold_archive(), batch.hold(eve)
     aging.expire(inputs.hold, inputs.landing, archive, new_hold)
     expired = archive.read().withColumn("status", F.lit("expired"))
     return with_sale_instant(expired.union(new_hold.read().withColumn("status", F.lit("kept"))))

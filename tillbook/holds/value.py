@@ -6,35 +6,54 @@ from pyspark.sql import functions as F
 from tillbook.functions.missing import has
 from tillbook.functions.money import list_amount, revenue
 from tillbook.functions.numbers import is_finite
+from tillbook.models import quantity, seller
 from tillbook.operators.joins import join_spread
 from tillbook.operators.pricing import current_prices, current_rates
 from tillbook.sources.scratch import materialize
 
 
-def value_by_vendor(held: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per vendor: its distinct held rows, and their dollar value at current prices and rates.
+def value_by_vendor(
+    sales: DataFrame,
+    products: DataFrame,
+    rates: DataFrame,
+    quantity_model: DataFrame,
+    seller_model: DataFrame,
+) -> DataFrame:
+    """Per vendor to chase: its held sales, given one row each, at current prices and rates.
 
-    `known_usd` is for rows that have a quantity. `at_least_usd` is for the others, taken as one
-    unit each. `unvalued_rows` have no usable price or rate, so a repair alone would not help them.
+    A sale without a vendor goes to the one that the seller model suggests, and `suggested_sales`
+    counts those. `stated_usd` is for the sales that have a quantity, and `estimated_usd` for those
+    whose quantity the model predicts. `suggested_usd` is the part of both that rests on a
+    suggestion. `unvalued_sales` have no usable price or rate, so a repair alone would not help.
     """
-    rows = materialize(held.distinct())
-    priced = join_spread(rows, current_prices(products), "product_id", "left")
-    rated = join_spread(priced, current_rates(rates), "sale_currency", "left", sample_from=rows)
-    valued = (
-        rated.withColumn("is_known", has("quantity_sold"))
-        .fillna({"quantity_sold": 1.0})
-        .withColumn("usd", list_amount() / F.col("current_rate"))
+    clues = F.struct("product_id", "sale_currency").alias("clues")
+    sales = materialize(sales.withColumn("clues", clues))
+    suggestions = seller.suggest(sales, seller_model).select(clues, "suggested_vendor_id")
+    assigned = join_spread(sales, materialize(suggestions), "clues", "left").withColumns(
+        {
+            "is_suggested": ~has("vendor_id") & has("suggested_vendor_id"),
+            "is_stated": has("quantity_sold"),
+            "vendor_id": F.coalesce("vendor_id", "suggested_vendor_id"),
+        }
     )
+    filled = quantity.predict(materialize(assigned), quantity_model).withColumn(
+        "quantity_sold", F.coalesce("quantity_sold", "predicted_quantity")
+    )
+    priced = join_spread(filled, current_prices(products), "product_id", "left", sample_from=sales)
+    rated = join_spread(priced, current_rates(rates), "sale_currency", "left", sample_from=sales)
     parts = {
-        "known_usd": F.when(F.col("is_known"), F.col("usd")),
-        "at_least_usd": F.when(~F.col("is_known"), F.col("usd")),
+        "stated_usd": F.when(F.col("is_stated"), F.col("usd")),
+        "estimated_usd": F.when(~F.col("is_stated"), F.col("usd")),
+        "suggested_usd": F.when(F.col("is_suggested"), F.col("usd")),
     }
     return (
-        valued.withColumns(parts)
+        rated.withColumn("usd", list_amount() / F.col("current_rate"))
+        .withColumns(parts)
         .groupBy("vendor_id")
         .agg(
-            F.count("*").alias("held_rows"),
-            (F.count("*") - F.count_if(is_finite("usd"))).alias("unvalued_rows"),
+            F.count("*").alias("held_sales"),
+            F.count_if("is_suggested").alias("suggested_sales"),
+            (F.count("*") - F.count_if(is_finite("usd"))).alias("unvalued_sales"),
             *(revenue(name).cast("double").alias(name) for name in parts),
         )
     )

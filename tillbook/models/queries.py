@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models import forecast, quantity, release, segments, seller, surprise
 from tillbook.sources.inputs import Inputs
-from tillbook.sources.scratch import materialize, output_path
+from tillbook.sources.scratch import materialize, output_path, temporary_tables
 from tillbook.sources.tables import Table
 
 # Held sales whose id ends in one of these are kept out of training, to measure the model on.
@@ -38,11 +38,15 @@ def suggest_missing_vendor(
 
 
 def predict_hold_release(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    retrain: bool = False,
+    today: date | None = None,
 ) -> DataFrame:
     """Predict which held sales are sent again. Those marked `is_test` were not learned from."""
     inputs = Inputs(spark, data_dir)
-    labelled = release.with_outcome(release.describe_held_sales(inputs.hold), inputs.landing)
+    labelled = release.with_outcome(release.describe_held_sales(inputs.hold, today), inputs.landing)
     is_test = F.right("sale_id", F.lit(1)).isin(*TEST_ID_ENDINGS)
     sales = materialize(labelled.withColumn("is_test", is_test))
     model = _model("release_model", release.train, sales.where("NOT is_test"), out_dir, retrain)
@@ -82,5 +86,6 @@ def _model(
     spark = examples.sparkSession
     table = Table(spark, output_path(spark, out_dir, name))
     if retrain or not table.exists():
-        table.replace(train(examples))
+        with temporary_tables():
+            table.replace(train(examples))
     return table.read()

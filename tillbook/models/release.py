@@ -5,6 +5,7 @@ much more or less it resends than that predicts. Where the vendor is unknown, th
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -21,15 +22,18 @@ _SENDERS = ("vendor_id", "product_id")
 _SENDER_PRIOR_WEIGHT = 2.0
 
 
-def describe_held_sales(hold: DataFrame) -> DataFrame:
+def describe_held_sales(hold: DataFrame, today: date | None = None) -> DataFrame:
     """One row of predictors per held sale, taken from the hold alone.
 
-    Age is counted back from the hold's own recent end: a high percentile of its dates, because the
-    very latest ones are mistakes that lie in the future.
+    Age is counted back from `today`. Leave that out only for a whole, current hold. Its recent end
+    then stands in: a high percentile of its dates, because the very latest ones are mistakes.
     """
     dated = hold.where(has("sale_id")).withColumn("day", F.unix_date(read_day("sale_date")))
-    today = dated.agg(F.percentile("day", 0.97)).first()[0] or 0.0
-    age = F.greatest(today - F.max("day"), F.lit(0.0))
+    if today is None:
+        end = F.lit(dated.agg(F.percentile("day", 0.97)).first()[0] or 0.0)
+    else:
+        end = F.unix_date(F.lit(today))
+    age = F.greatest(end - F.max("day"), F.lit(0.0))
     return dated.groupBy("sale_id").agg(
         F.log1p(age).alias("log_age"),
         F.least(age / 365, F.lit(1.0)).alias("age_in_years"),

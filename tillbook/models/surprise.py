@@ -4,7 +4,9 @@ Each aspect of a sale gets a surprise: minus the logarithm of its probability, g
 vendor. The score is their sum, and the largest one is named, so that staff know what to look at.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import read_day
@@ -33,6 +35,7 @@ _MARGINS = {
 _PRIOR_SALES = 2.0
 # A quantity that is off by this much in its logarithm adds one unit of surprise.
 _QUANTITY_SCALE = 0.35
+_QUANTITY_KINDS = ("sale", "return", "zero", "infinite")
 
 
 def train(sales: DataFrame) -> DataFrame:
@@ -41,7 +44,11 @@ def train(sales: DataFrame) -> DataFrame:
     margins = pairs.where(has("given", "judged")).groupingSets(
         list(_MARGINS.values()), *_MARGINS["pair_rows"]
     )
-    return margins.agg(F.sum("count").alias("rows"))
+    kinds = sales.where(has("quantity_sold")).groupBy(_quantity_kind().alias("judged"))
+    return margins.agg(F.sum("count").alias("rows")).unionByName(
+        kinds.agg(F.lit("quantity").alias("aspect"), F.count("*").alias("rows")),
+        allowMissingColumns=True,
+    )
 
 
 def review_list(landing: DataFrame, habits: DataFrame, quantity_model: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def review_list(landing: DataFrame, habits: DataFrame, quantity_model: DataFrame
         judged = scratch.store(quantity.predict(surprises, quantity_model))
         # Spelled out, missing values match each other in the join.
         spelled = (rows.fillna("NaN", list(_CIRCUMSTANCES)) for rows in (sales, judged))
-        scored = _with_score(normalize_missing(join_spread(*spelled, _CIRCUMSTANCES)))
+        scored = _with_score(normalize_missing(join_spread(*spelled, _CIRCUMSTANCES)), habits)
         shown = [*distinct.columns, *_SURPRISES.values(), "predicted_quantity", "main_reason"]
         ranked = rank_all(
             scratch.store(scored.select("score", *shown)),
@@ -66,18 +73,40 @@ def review_list(landing: DataFrame, habits: DataFrame, quantity_model: DataFrame
     return ranked.select(F.col("position").alias("review_rank"), "score", *shown)
 
 
-def _with_score(judged: DataFrame) -> DataFrame:
+def _with_score(judged: DataFrame, habits: DataFrame) -> DataFrame:
     off_by = F.abs(F.log(F.abs("quantity_sold") / F.col("predicted_quantity")))
-    by_quantity = F.coalesce(F.when(is_finite("quantity_sold"), off_by), F.lit(0.0))
+    by_size = F.coalesce(F.when(is_finite("quantity_sold"), off_by), F.lit(0.0)) / _QUANTITY_SCALE
     named = (
         F.struct(F.col(column).alias("size"), F.lit(aspect).alias("aspect"))
         for aspect, column in _SURPRISES.items()
     )
-    return judged.withColumn("quantity_surprise", by_quantity / _QUANTITY_SCALE).withColumns(
+    return judged.withColumn("quantity_surprise", by_size + _kind_surprise(habits)).withColumns(
         {"score": sum(map(F.col, _SURPRISES.values())), "main_reason": F.greatest(*named).aspect}
     )
 
 
+def _quantity_kind() -> Column:
+    """One of `_QUANTITY_KINDS`, which a distance between logarithms cannot tell apart."""
+    sold = F.col("quantity_sold")
+    return (
+        F.when(~is_finite("quantity_sold"), "infinite")
+        .when(sold < 0, "return")
+        .when(sold == 0, "zero")
+        .when(sold > 0, "sale")
+    )
+
+
+def _kind_surprise(habits: DataFrame) -> Column:
+    """The surprise at the kind of quantity, by its smoothed share among the loaded sales."""
+    seen = dict(habits.where(F.col("aspect") == "quantity").select("judged", "rows").collect())
+    everything = sum(seen.values()) + len(_QUANTITY_KINDS)
+    surprises = (
+        F.when(_quantity_kind() == kind, math.log(everything / (seen.get(kind, 0) + 1)))
+        for kind in _QUANTITY_KINDS
+    )
+    return F.coalesce(*surprises, F.lit(0.0))
+
+
 def _with_time_of_day(sales: DataFrame) -> DataFrame:
     """The hour as two digits. It is empty for a bare day, which is all that some tills send."""
     hour = F.when(read_day("sale_date").isNotNull(), F.substring("sale_date", 12, 2))

@@ -16,27 +16,23 @@ from tillbook.operators.ordered import previous_value
 from tillbook.sources.scratch import materialize
 
 _PERIODS = 64
+_MAX_LISTED_VERSIONS = 1_000
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """As-of join for versions that grow with the data, such as prices.
 
-    Only the distinct instants of the rows are merged into each key's timeline, a week at a time.
-    Instants are whole seconds, so no task sees more than a week's seconds of even the busiest key.
+    A key's versions are gathered in a list, to which the rows are joined once. Keys with too many
+    versions for that are walked week by week instead.
     """
-    payload = [name for name in versions.columns if name != key]
-    changes = versions.select(key, F.col(since).alias(at), F.struct(*payload).alias("_version"))
-    questions = rows.select(key, at).dropna().distinct()
-    timeline = changes.unionByName(questions, allowMissingColumns=True)
-
-    is_question = F.col("_version").isNull()
-    # A version counts from its own instant on, so it sorts before a question of the same second.
-    order = F.unix_seconds(at) * 2 + is_question.cast("int")
-    answers = previous_value(
-        timeline, key, week_number(at), order, F.col("_version"), "_found"
-    ).where(is_question)
-    joined = join_spread(rows, answers.select(key, at, "_found.*"), [key, at], "left")
-    return joined.select(*rows.columns, *payload)
+    busy = versions.groupBy(key).count().where(F.col("count") > _MAX_LISTED_VERSIONS).select(key)
+    if busy.isEmpty():
+        return _from_lists(rows, versions, key, at, since)
+    busy, parts = materialize(busy), []
+    for join, how in ((_from_lists, "left_anti"), (_along_timeline, "left_semi")):
+        some_rows = join_spread(rows, busy, key, how).select(*rows.columns)
+        parts.append(join(some_rows, join_spread(versions, busy, key, how), key, at, since))
+    return parts[0].unionByName(parts[1])
 
 
 def look_up_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
@@ -63,6 +59,39 @@ def look_up_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since
     return joined.withColumn("_found", found).select(*rows.columns, "_found.*")
 
 
+def _from_lists(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    payload = [name for name in versions.columns if name != key]
+    version = F.struct(since, *(name for name in payload if name != since))
+    lists = versions.groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    begun = F.filter("_versions", lambda each: each[since] <= F.col(at))
+    joined = join_spread(rows, materialize(lists), key, "left")
+    # Behind a generator the list is searched once, and not once for each column.
+    found = joined.select(*rows.columns, F.inline(F.array(F.try_element_at(begun, F.lit(-1)))))
+    return found.select(*rows.columns, *payload)
+
+
+def _along_timeline(
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str
+) -> DataFrame:
+    """Merge only the distinct instants of the rows into each key's timeline, a week at a time.
+
+    Instants are whole seconds, so no task sees more than a week's seconds of even the busiest key.
+    """
+    payload = [name for name in versions.columns if name != key]
+    changes = versions.select(key, F.col(since).alias(at), F.struct(*payload).alias("_version"))
+    questions = rows.select(key, at).dropna().distinct()
+    timeline = changes.unionByName(questions, allowMissingColumns=True)
+
+    is_question = F.col("_version").isNull()
+    # A version counts from its own instant on, so it sorts before a question of the same second.
+    order = F.unix_seconds(at) * 2 + is_question.cast("int")
+    answers = previous_value(
+        timeline, key, week_number(at), order, F.col("_version"), "_found"
+    ).where(is_question)
+    joined = join_spread(rows, answers.select(key, at, "_found.*"), [key, at], "left")
+    return joined.select(*rows.columns, *payload)
+
+
 def _periods(versions: DataFrame, since: str) -> Bucketizer:
     """Unlike weeks or months, quantiles stay few when some version is dated in the year 9999."""
     seconds = versions.select(F.unix_seconds(since).alias("_second"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.quality import listings, outliers, profiles, repairs, repeats, returns
 from tillbook.sources.inputs import Inputs
-from tillbook.sources.scratch import output_path
+from tillbook.sources.scratch import output_path, temporary_tables
 from tillbook.sources.tables import Table
 
 
@@ -14,9 +14,10 @@ def dropped_sales_report(
     """Store the valid sales that a run drops because their product or currency is not listed."""
     inputs = Inputs(spark, data_dir)
     rejects = Table(spark, output_path(spark, out_dir, "dropped_sales"))
-    rejects.replace(
-        listings.dropped_sales(inputs.landing, inputs.hold, inputs.products, inputs.rates)
-    )
+    with temporary_tables():
+        rejects.replace(
+            listings.dropped_sales(inputs.landing, inputs.hold, inputs.products, inputs.rates)
+        )
     return rejects.read()
 
 
@@ -99,4 +100,6 @@ def recover_garbled_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a listed currency for the sales that a run drops for a mistyped or missing one."""
     inputs = Inputs(spark, data_dir)
-    return repairs.currency_suggestions(inputs.landing, inputs.rates)
+    quoted = inputs.rate_history.select("currency_code")
+    other_codes = quoted.union(inputs.products.select("product_price_currency"))
+    return repairs.currency_suggestions(inputs.landing, inputs.rates, other_codes)

@@ -27,13 +27,18 @@ def recovered_days(landing: DataFrame) -> DataFrame:
     return texts.withColumns({"readings": F.size(possible), "recovered_day": F.array_max(possible)})
 
 
-def currency_suggestions(landing: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per vendor and unlisted or missing currency: its rows, and the listed code it likely means.
+def currency_suggestions(landing: DataFrame, rates: DataFrame, other_codes: DataFrame) -> DataFrame:
+    """Per vendor and unlisted or missing currency: its rows, and the real code it likely means.
 
-    The `basis` is `spelling` if the code is listed once trimmed and in capitals, else `vendor` if
-    the vendor's most frequent currency is listed. With neither, it is the rate that is lacking.
+    A code is real if it has a rate or is among `other_codes`, such as those of past rates and of
+    prices. The `basis` is the first that applies:
+
+    - `spelling`: trimmed and in capitals, it is another code that is real.
+    - `rate_missing`: it is real as it stands, so nothing is suggested; the rate file needs it.
+    - `vendor`: the vendor's most frequent currency is real.
     """
-    codes = rates.select("currency_code")
+    listed = rates.select("currency_code")
+    real = materialize(listed.union(other_codes).distinct())
     counts = landing.groupBy("vendor_id", "sale_currency").agg(F.count("*").alias("sale_rows"))
     counts = materialize(counts)
     usual = greatest_row(
@@ -43,13 +48,18 @@ def currency_suggestions(landing: DataFrame, rates: DataFrame) -> DataFrame:
     guesses = join_spread(counts, usual, "vendor_id", "left").withColumn(
         "spelling", F.upper(F.trim("sale_currency"))
     )
+    guesses = join_spread(guesses, listed.toDF("sale_currency"), "sale_currency", "left_anti")
     for name in ("sale_currency", "spelling", "vendor"):
-        guesses = mark_listed(guesses, codes.toDF(name), name, f"{name}_listed")
-    listed = {basis: F.col(f"{basis}_listed") for basis in ("spelling", "vendor")}
-    return guesses.where(~F.col("sale_currency_listed")).select(
-        *counts.columns,
-        F.coalesce(*(F.when(listed[b], F.col(b)) for b in listed)).alias("suggested_currency"),
-        F.coalesce(*(F.when(listed[b], b) for b in listed)).alias("basis"),
+        guesses = mark_listed(guesses, real.toDF(name), name, f"{name}_is_real")
+    is_respelled = F.col("spelling") != F.col("sale_currency")
+    basis = (
+        F.when(is_respelled & F.col("spelling_is_real"), "spelling")
+        .when(F.col("sale_currency_is_real"), "rate_missing")
+        .when(F.col("vendor_is_real"), "vendor")
+    )
+    suggested = F.coalesce(*(F.when(basis == name, F.col(name)) for name in ("spelling", "vendor")))
+    return guesses.select(
+        *counts.columns, suggested.alias("suggested_currency"), basis.alias("basis")
     )
 
 

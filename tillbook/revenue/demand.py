@@ -3,41 +3,85 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of, read_day
+from tillbook.functions.dates import day_of, read_day, with_long_sale_date
 from tillbook.functions.missing import has
 from tillbook.functions.numbers import is_positive
+from tillbook.operators.hold import is_complete
+from tillbook.operators.joins import join_spread
+from tillbook.operators.latest import greatest_row
+from tillbook.sources.scratch import materialize
 
 COMPARED_DAYS = 7
 
+_SOLD = ("sale_date", "quantity_sold", "product_id")
+# Stray dates put a few sales on days for which no data came, so a covered day needs more.
+_COVERED_SHARE = 0.01
+
+
+def each_sale_once(landing: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The date, quantity and product of each sale's latest complete version, landed or loaded.
+
+    Rows without an id count once if they agree in everything but their amount.
+    """
+    versions = landing.where(is_complete()).unionByName(warehouse, allowMissingColumns=True)
+    versions = with_long_sale_date(versions)
+    identified = greatest_row(versions.where(has("sale_id")), ["sale_id"], ["pull_date", *_SOLD])
+    others = versions.where(~has("sale_id")).select(*_SOLD, "vendor_id", "sale_currency").distinct()
+    return identified.select(*_SOLD).union(others.select(*_SOLD))
+
 
 def around_price_changes(
     sales: DataFrame, price_versions: DataFrame, days: int = COMPARED_DAYS
 ) -> DataFrame:
     """Per product and day that ended on a new price: the units sold in the `days` before and after.
 
+    Only days that the sales data covers count, which are those with at least a hundredth of the
+    sales of a typical sale's day. `days_before` and `days_after` say how many those are, so that
+    the sides can be compared per day; a side without any has null units.
+
     The day of the change belongs to neither side, and returns are left out. Prices and sales meet
     in one calendar per product, so no sale is ever joined to the many changes near it.
     """
-    sold = (
+    sold = materialize(
         sales.where(has("product_id") & is_positive("quantity_sold"))
         .groupBy("product_id", read_day("sale_date").alias("day"))
-        .agg(F.sum("quantity_sold").alias("units"))
+        .agg(F.sum("quantity_sold").alias("units"), F.count("*").alias("sales"))
         .where(has("day"))
     )
+    covered = materialize(_covered_days(sold))
     closing = price_versions.groupBy("product_id", day_of("price_date").alias("day")).agg(
         F.max_by("product_price", "price_date").alias("new_price")
     )
     by_day = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    spans = {"units_before": (-days, -1), "units_after": (1, days)}
-    calendar = closing.join(sold, ["product_id", "day"], "full").select(
+    spans = {"before": (-days, -1), "after": (1, days)}
+    counted = join_spread(sold, covered, "day", "left_semi")
+    calendar = closing.join(counted, ["product_id", "day"], "full").select(
         "product_id",
         F.col("day").alias("change_day"),
         F.last("new_price", ignorenulls=True).over(earlier).alias("old_price"),
         "new_price",
-        *(
-            F.coalesce(F.sum("units").over(by_day.rangeBetween(*span)), F.lit(0.0)).alias(name)
-            for name, span in spans.items()
-        ),
+        *(F.sum("units").over(by_day.rangeBetween(*spans[side])).alias(side) for side in spans),
+    )
+    changes = calendar.where(F.col("old_price") != F.col("new_price"))
+    coverage = materialize(_covered_days_around(covered, days))
+    measured = join_spread(changes, coverage, "change_day", "left").fillna(0)
+    return measured.select(
+        *changes.drop(*spans).columns,
+        *(F.when(F.col(f"days_{side}") > 0, F.col(side)).alias(f"units_{side}") for side in spans),
+        *(f"days_{side}" for side in spans),
+    )
+
+
+def _covered_days(sold: DataFrame) -> DataFrame:
+    daily = sold.groupBy("day").agg(F.sum("sales").cast("double").alias("sales"))
+    typical = daily.agg(F.sum(F.col("sales") ** 2) / F.sum("sales")).scalar()
+    return daily.where(F.col("sales") >= _COVERED_SHARE * typical).select("day")
+
+
+def _covered_days_around(covered: DataFrame, days: int) -> DataFrame:
+    nearby = covered.withColumn("later", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+    return nearby.groupBy(F.date_add("day", "later").alias("change_day")).agg(
+        F.count_if(F.col("later") > 0).alias("days_before"),
+        F.count_if(F.col("later") < 0).alias("days_after"),
     )
-    return calendar.where(F.col("old_price") != F.col("new_price"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog.prices import price_versions
-from tillbook.operators.hold import is_complete
 from tillbook.revenue import demand, products, restatement, totals, vendors
 from tillbook.sources.inputs import Inputs
 
@@ -37,9 +36,8 @@ def price_volume_rate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the units sold, loaded or landed, in the weeks before and after each price change."""
     inputs = Inputs(spark, data_dir)
-    landed = inputs.landing.where(is_complete())
     return demand.around_price_changes(
-        landed.unionByName(inputs.warehouse, allowMissingColumns=True),
+        demand.each_sale_once(inputs.landing, inputs.warehouse),
         price_versions(inputs.products, inputs.product_updates),
     )
 

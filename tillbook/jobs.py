@@ -9,11 +9,13 @@ from tillbook.catalog import queries as catalog
 from tillbook.estimates import queries as estimates
 from tillbook.holds import queries as holds
 from tillbook.intake import queries as intake
+from tillbook.loads import queries as loads
 from tillbook.maintenance import queries as maintenance
 from tillbook.models import queries as models
 from tillbook.quality import queries as quality
 from tillbook.revenue import queries as revenue
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.scratch import temporary_tables
 from tillbook.sources.tables import Table
 from tillbook.streaming.conversion import SalesToUsd
 from tillbook.streaming.hold_queue import HoldQueue
@@ -24,7 +26,7 @@ from tillbook.streaming.views import FirstDeliveries, HourlyTotals, LatestSales
 # Every public function of these modules takes the session and the folder, and returns its result.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (intake, holds, quality, catalog, maintenance, revenue, estimates, models)
+    for module in (intake, holds, quality, catalog, maintenance, loads, revenue, estimates, models)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -48,5 +50,6 @@ def run_job(
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
     result = Table(spark, f"{out_dir}/results/{name}")
-    result.replace(job(spark, data_dir, **options))
+    with temporary_tables():
+        result.replace(job(spark, data_dir, **options))
     return result

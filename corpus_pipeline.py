@@ -11,7 +11,7 @@ from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.passages import remove_repeated_passages
 from tillbook.llm.queries import packing_manifest, read_table, toxicity_model
 from tillbook.llm.toxicity import drop_toxic
-from tillbook.sources.scratch import Scratch, materialize
+from tillbook.sources.scratch import Scratch, materialize, temporary_tables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, last = (stage for _, stage in STAGES)
     with Scratch(spark) as scratch:
         for stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            with temporary_tables():
+                docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

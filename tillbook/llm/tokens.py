@@ -25,10 +25,11 @@ from tillbook.llm.execution import by_bytes, per_text, whole_text
 from tillbook.llm.words import Ragged, is_one_of, offsets_of, ranges, utf8
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BATCH_BYTES = 4 * 2**20
+ENCODING_BATCH_BYTES = 2 * 2**20
 
 _LIBRARY_BATCH_BYTES = 2**11
-_REMEMBERED_SEGMENTS = 690_000
+# About 70 MB in each Python worker.
+_REMEMBERED_SEGMENTS = 500_000
 _SHORT_CHARS = 32
 _DIVIDER = " ~"
 _SPACED_WORD = re.compile(r" [^\s~\u2581]+")

@@ -52,10 +52,7 @@ def fit_toxicity(
     count once, as toxic if any label says so. With labels of one kind only, every text gets that
     label as its score, and zero if there are none.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    labelled = texts_of(docs).join(F.broadcast(_choose(labels, max_examples)), "doc_id")
     distinct = labelled.groupBy("text").agg((F.max("toxic") > 0).alias("toxic"))
     with workspace(docs.sparkSession) as scratch:
         sample = scratch.store(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)))
@@ -82,6 +79,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
+def _choose(labels: DataFrame, count: int) -> DataFrame:
+    """At most `count` labels, one per id, with the lowest hashes of their ids."""
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
+    # Only about twice as many as are needed meet in the one task that picks the lowest.
+    likely = known.where(draw < (2 * count + 100) / max(known.count(), 1))
+    merged = likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return merged.orderBy(draw, "doc_id").limit(count)
+
+
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     """A lexicon that leaves out each fold in turn, and last one that leaves out none."""
     counts = []

@@ -48,7 +48,8 @@ def test_leaks_are_those_of_all_pairs_in_one_block_or_several(spark, block_bytes
         middle = len(item) // 2 if number % 2 else 0
         items.append((number, " ".join(item)))
         rows.append((number, " ".join(changed[middle:] + host + changed[:middle])))
-    found = find_leaks(corpus(spark, rows), benchmark(spark, items), LeakRule(block_bytes=block_bytes))
+    rule = LeakRule(block_bytes=block_bytes)
+    found = find_leaks(corpus(spark, rows), benchmark(spark, items), rule)
     expected = Counter(leaks_of_all_pairs(rows, items))
     assert len(expected) > 50 and bag(found.drop("text_hash")) == expected
 
@@ -56,7 +57,8 @@ def test_leaks_are_those_of_all_pairs_in_one_block_or_several(spark, block_bytes
 def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark):
     item = prose("item", 14)
     texts = ["“" + "”, ".join(item).upper(), " ".join(item[:12]), " ".join(item[:11])]
-    report = report_leaks(corpus(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))] * 2))
+    twice = benchmark(spark, [(7, " ".join(item))] * 2)
+    report = report_leaks(corpus(spark, enumerate(texts)), twice)
     assert sorted(map(tuple, report.collect())) == [
         (0, True, 1.0, [(7, 1.0)]),
         (1, True, 0.8, [(7, 0.8)]),

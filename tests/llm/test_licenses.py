@@ -55,7 +55,8 @@ def test_misspelled_notices_are_reported_with_their_edits_and_spans(spark):
         ("reserved", 2, "All rigts reserved", 1),
         ("mpl", 7, "Mozila Public\nLicence", 2),
     ]
-    assert (row.n_base, row.base_labels, row.labels, row.score) == (0, "", "mpl,reserved", 1 - 1 / 19)
+    assert (row.n_base, row.base_labels) == (0, "")
+    assert (row.labels, row.score) == ("mpl,reserved", 1 - 1 / 19)
 
 
 def test_similar_names_of_other_licenses_are_not_confused(spark):

@@ -31,7 +31,8 @@ from tillbook.llm.near_duplicates import (
 def longest_common(one, other):
     lengths = np.zeros(len(other) + 1, int)
     for element in one:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (other == element)))
+        diagonal = lengths[:-1] + (other == element)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], diagonal))
     return lengths[-1]
 
 
@@ -65,6 +66,11 @@ def test_the_band_misses_no_alignment(one, other):
         assert not alignment.aligns(one, other, best + 1)
 
 
+def test_a_very_long_near_copy_is_aligned_in_a_narrow_band():
+    one = np.arange(500_000)
+    assert alignment.aligns(one, np.where(one % 50 == 0, -1, one)[100:], 450_000)
+
+
 def test_sketches_notice_order_and_the_number_of_repeats():
     parts, rule = [" ".join(prose(n, 200)) for n in range(6)], DuplicateRule()
     texts = [" ".join(parts), " ".join(parts) + " more", " ".join(parts[::-1]), " ".join(parts * 3)]

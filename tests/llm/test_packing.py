@@ -18,6 +18,8 @@ from tillbook.llm.configurations import best_configuration, pack_histogram
 from tillbook.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tillbook.llm.queries import TOKENIZER, packing_manifest
 
+FEW = st.integers(1, 4)
+
 
 def sequences_for(histogram, capacity):
     plan, packed = pack_histogram(histogram, capacity), Counter()
@@ -41,7 +43,7 @@ def test_every_piece_is_packed_once(histogram):
     sequences_for(histogram, 30)
 
 
-@given(st.dictionaries(st.integers(1, 20), st.tuples(*[st.integers(1, 4)] * 2), min_size=1, max_size=4))
+@given(st.dictionaries(st.integers(1, 20), st.tuples(FEW, FEW), min_size=1, max_size=4))
 def test_the_knapsack_finds_the_dearest_configuration(items):
     lengths, (prices, limits) = np.array(list(items)), np.array(list(items.values())).T
     chosen, copies = best_configuration(lengths, prices.astype(float), limits, 20)

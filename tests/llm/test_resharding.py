@@ -28,7 +28,8 @@ def moves(old, new):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_units(seed):
     draw = np.random.default_rng(seed)
-    units, places, costs = draw.integers(0, 3, 5), draw.integers(0, 4, 6), draw.integers(0, 9, (3, 4))
+    units, places = draw.integers(0, 3, 5), draw.integers(0, 4, 6)
+    costs = draw.integers(0, 9, (3, 4))
     supplies, capacities = np.bincount(units, minlength=3), np.bincount(places, minlength=4)
     flow = min_cost_flow(supplies, capacities, costs)
     assert flow.min() >= 0 and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()

@@ -37,13 +37,15 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_partitions(spark, tmp_p
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     other = toxicity_model(docs.select("doc_id", "text").repartition(3), str(tmp_path))
-    assert bag(score_toxicity(docs, other)) == bag(score_toxicity(docs, toxicity_model(docs, folder)))
+    usual = toxicity_model(docs, folder)
+    assert bag(score_toxicity(docs, other)) == bag(score_toxicity(docs, usual))
 
 
 def test_an_unknown_insult_is_learned_and_clean_rows_stay_unchanged(spark):
     texts = [" ".join(prose(n, 30 + n % 7) + ["grubnik"] * (n % 4 == 0)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1)]
-    model = fit_toxicity(corpus(spark, enumerate(texts)), labels_of(spark, labels), max_examples=150)
+    docs = corpus(spark, enumerate(texts))
+    model = fit_toxicity(docs, labels_of(spark, labels), max_examples=150)
     insults = [(50, texts[1] + " GRUBNIK!"), (51, texts[2] + " grubn1k")]
     kept = drop_toxic(corpus(spark, odd_rows() + insults), model)
     assert bag(kept, "doc_id", "text") == Counter(odd_rows())

@@ -58,27 +58,17 @@ def aligns(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
     """Whether two sequences can be aligned so that `needed` elements match.
 
     Such an alignment skips at most `len - needed` elements of either, which confines it to a band
-    around the diagonal. The band is filled in strips of columns, with one bit for each cell.
+    around the diagonal. Narrower bands are tried first, because most copies stay close to it.
     """
     rows, columns = one.tolist(), other.tolist()
-    below, above = len(rows) - needed, len(columns) - needed
-    if min(below, above) < 0:
-        return False
-    carries, matches = [0] * len(rows), 0
-    for left in range(0, len(columns), _STRIP_COLUMNS):
-        strip = columns[left : left + _STRIP_COLUMNS]
-        places: dict[int, int] = {}
-        for column, element in enumerate(strip):
-            places[element] = places.get(element, 0) | 1 << column
-        unmatched = everything = 2 ** len(strip) - 1
-        for row in range(max(left - above, 0), min(left + len(strip) + below, len(rows))):
-            hits = unmatched & places.get(rows[row], 0)
-            if hits or carries[row]:
-                total = unmatched + hits + carries[row]
-                carries[row] = total >> len(strip)
-                unmatched = (total | unmatched - hits) & everything
-        matches += len(strip) - unmatched.bit_count()
-    return matches >= needed
+    shorter, slack = min(len(rows), len(columns)), _STRIP_COLUMNS
+    while True:
+        matched = max(shorter - slack, needed)
+        if _matches_in_band(rows, columns, len(rows) - matched, len(columns) - matched) >= needed:
+            return True
+        if matched == needed:
+            return False
+        slack *= 4
 
 
 def cluster(shingles: Ragged, similarity: float, already_joined: int) -> np.ndarray:
@@ -99,6 +89,25 @@ def cluster(shingles: Ragged, similarity: float, already_joined: int) -> np.ndar
     return roots
 
 
+def _matches_in_band(rows: list[int], columns: list[int], below: int, above: int) -> int:
+    """The most matches along a band, which is filled in strips of columns with one bit per cell."""
+    carries, matches = [0] * len(rows), 0
+    for left in range(0, len(columns), _STRIP_COLUMNS):
+        strip = columns[left : left + _STRIP_COLUMNS]
+        places: dict[int, int] = {}
+        for column, element in enumerate(strip):
+            places[element] = places.get(element, 0) | 1 << column
+        unmatched = everything = 2 ** len(strip) - 1
+        for row in range(max(left - above, 0), min(left + len(strip) + below, len(rows))):
+            hits = unmatched & places.get(rows[row], 0)
+            if hits or carries[row]:
+                total = unmatched + hits + carries[row]
+                carries[row] = total >> len(strip)
+                unmatched = (total | unmatched - hits) & everything
+        matches += len(strip) - unmatched.bit_count()
+    return matches
+
+
 def _common_counts(sets: Ragged) -> np.ndarray:
     """The number of elements that each two different sets share."""
     order = np.argsort(sets.values)

@@ -162,7 +162,7 @@ def format_conversations(
 
 
 def parse_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """The `turns`, as roles and texts, of each `conv_id`, `section` and `part` that was rendered."""
+    """The `turns`, as roles and texts, of each rendered `conv_id`, `section` and `part`."""
 
     def parse(batch: pa.RecordBatch) -> dict[str, object]:
         turns = [[turn[:2] for turn in template.parse(text)] for text in batch["text"].to_pylist()]

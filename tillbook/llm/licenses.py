@@ -6,7 +6,7 @@ exact multi-pattern search finds every place worth a look. Only there does the s
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -127,13 +127,17 @@ def scan_text(text: str, catalog: Sequence[Notice]) -> tuple[int, list[tuple]]:
     """The number of words in a text, and its spans in order."""
     plain = f" {plain_words(text)} "
     matches = sorted(_best_matches(plain, catalog))
-    places = [word.span() for word in _WORD.finditer(text)] if matches else []
-    spans, word, counted = [], 0, 1
-    for start, end, edits, notice in matches:
+    extents, word, counted = [], 0, 1
+    for start, end, *_ in matches:
         word, counted = word + plain.count(" ", counted, start), start
-        where = places[word][0], places[word + plain.count(" ", start, end)][1]
-        similarity = 1 - edits / len(notice.phrase)
-        spans.append((notice.label, notice.is_base and not edits, word, *where, edits, similarity))
+        extents.append((word, word + plain.count(" ", start, end)))
+    wanted = {number for extent in extents for number in extent}
+    words = islice(_WORD.finditer(text), max(wanted, default=-1) + 1)
+    places = {number: found.span() for number, found in enumerate(words) if number in wanted}
+    spans = []
+    for (first, last), (*_, edits, notice) in zip(extents, matches, strict=True):
+        where, similarity = (places[first][0], places[last][1]), 1 - edits / len(notice.phrase)
+        spans.append((notice.label, notice.is_base and not edits, first, *where, edits, similarity))
     return plain.count(" ") - 1 if plain.strip(" ") else 0, spans
 
 

@@ -260,7 +260,7 @@ QUALITY = {
         (march(2), "02/04/2024", 1, 1, date(2024, 2, 4)),
         (march(2), "soon", 1, 0, None),
         sales_landing=[
-            landed(sale_date=text) for text in ("01/03/2024", "01/03/2024", "02/04/2024", "soon", "")
+            landed(sale_date=text) for text in (*["01/03/2024"] * 2, "02/04/2024", "soon", "")
         ],
     ),
     "suggest_currency_codes": example(
@@ -358,7 +358,11 @@ REVENUE = {
         ("V1", date(2024, 2, 29), 1.0, 1.0, 1.0),
         ("V1", march(6), 2.0, 3.0, 2.0),
         ("V1", march(7), -4.0, -2.0, -2.0),
-        warehouse_sales=[loaded(1, "2024-02-29"), loaded(2, "2024-03-06"), loaded(-4, "2024-03-07")],
+        warehouse_sales=[
+            loaded(1.0, "2024-02-29"),
+            loaded(2.0, "2024-03-06"),
+            loaded(-4.0, "2024-03-07"),
+        ],
     ),
     "product_revenue_concentration": example(
         *[("A", 3.0, 1, 3.0, 0.75), ("B", 3.0, 2, 6.0, 1.5), ("C", -2.0, 3, 4.0, 1.0)],
@@ -408,7 +412,9 @@ REVENUE = {
         (MARCH, 2, 1, MIDNIGHT, datetime(2024, 3, 31, 23, 59, 59), 3.01),
         (None, 1, 0, None, None, 0.0),
         warehouse_sales=[
-            *[loaded(1.005), loaded(2.0, "2024-03-31 23:59:59"), loaded(INF, "soon", sale_id="nan")]
+            loaded(1.005),
+            loaded(2.0, "2024-03-31 23:59:59"),
+            loaded(INF, "soon", sale_id="nan"),
         ],
     ),
     "audit_sample_by_currency": example(

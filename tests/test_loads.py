@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.examples import landed, loaded, product, rate
 from tests.support import Stop, bag, check_each, files_below, frame, march, select, write_tables
@@ -62,7 +61,8 @@ def test_only_loads_with_a_mended_row_are_written_again(spark, tmp_path):
         usd_rate_history=[rate("USD", "200"), rate("USD", "200.0"), rate("USD", "1", "2024-03-03")],
     )
     columns, out = ("product_price", "exchange_rate", "sale_amount_usd"), str(tmp_path / "out")
-    expected = Counter([(201, "200.0", 1.01), (None, "nan", 7.0), (10, "4", 2.5), (None, "1", None)])
+    mended = [(201, "200.0", 1.01), (10, "4", 2.5)]
+    expected = Counter([*mended, (None, "nan", 7.0), (None, "1", None)])
     assert bag(revalue_warehouse_loads(spark, folder, out), *columns) == expected
     rewritten = [path.name for path in tmp_path.glob("out/loads/*-partition/pull_date=*")]
     assert rewritten == ["pull_date=2024-03-02"]
@@ -108,7 +108,8 @@ def test_keys_outlast_later_batches_a_stop_and_a_late_load(spark, tmp_path, monk
     def stop(*arguments, **options):
         raise Stop
 
-    assert take(load(2, 1.0), load(2, 2.0, sale_id="S2")) == {("S1", 1, "V1", 1), ("S2", 1, "V1", 2)}
+    first = load(2, 1.0), load(2, 2.0, sale_id="S2")
+    assert take(*first) == {("S1", 1, "V1", 1), ("S2", 1, "V1", 2)}
     later = load(3, 3.0, vendor_id="V0"), load(1, 9.0, sale_id="S2")
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(KeyedTable, "upsert", stop)

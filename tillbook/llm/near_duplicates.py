@@ -78,10 +78,10 @@ def classify_near_duplicates(docs: DataFrame, rule: DuplicateRule = DuplicateRul
 
 
 def drop_near_duplicates(docs: DataFrame, rule: DuplicateRule = DuplicateRule()) -> DataFrame:
-    """Exactly one row, unchanged, of the first document of each class."""
+    """One row, unchanged, of the first document of each class; any one if it has several."""
     firsts = _classes(docs, rule).where(F.col("key") == F.col("root")).select("key.*")
     keyed = docs.select(whole_row(docs), _key()).select("row", "key.*")
-    kept = keyed.join(firsts, firsts.columns, "left_semi")
+    kept = keyed.join(firsts.hint("shuffle_hash"), firsts.columns, "left_semi")
     return kept.dropDuplicates(firsts.columns).select("row.*")
 
 
@@ -103,8 +103,7 @@ def _classes(docs: DataFrame, rule: DuplicateRule) -> DataFrame:
         originals = scratch.store(sketched.groupBy("digest").agg(first).select("digest", "first.*"))
 
         members = scratch.store(_group_members(originals, rule, scratch))
-        wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
-        links = _links(members, scratch.store(wanted.dropDuplicates(["key"])), rule, scratch)
+        links = _links(members, scratch.store(_member_texts(texts, members)), rule, scratch)
 
         roots = smallest_connected(links).withColumnRenamed("node", "key")
         classes = originals.join(roots, "key", "left").select(
@@ -138,6 +137,21 @@ def _group_members(originals: DataFrame, rule: DuplicateRule, scratch: Scratch)
     return join_spread(entries, shared, "sketch").drop("sketch").distinct()
 
 
+def _member_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's text once, with its small groups as `tiles`, and whether any `is_crowded`.
+
+    The members grow with the corpus, so they are never broadcast. A hash join spares the many texts
+    without a candidate a sort.
+    """
+    wanted = members.groupBy("key.id", "key.text_hash").agg(
+        F.collect_list(F.when(~F.col("is_crowded"), F.col("group"))).alias("tiles"),
+        F.bool_or("is_crowded").alias("is_crowded"),
+    )
+    fields = ["id", "text_hash"]
+    found = texts.select("key.*", "text").join(wanted.hint("shuffle_hash"), fields)
+    return found.dropDuplicates(fields).withColumn("key", F.struct(*fields)).drop(*fields)
+
+
 def _blocks(rule: DuplicateRule, among: Column | None = None) -> Column:
     """An aggregate: how many blocks the texts of a group fill, or those `among` them."""
     places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))
@@ -151,21 +165,20 @@ def _links(
     """Verified links from `key` to `root` that connect all near-duplicates within each group."""
 
     def link(placed: DataFrame) -> DataFrame:
-        tiles = placed.select("key", "settled", "tiles").join(texts, "key")
-        tiled = tiles.select("key", "settled", "text", F.explode("tiles").alias("tile"))
+        tiled = placed.select("key", "settled", "text", F.explode("tiles").alias("tile"))
         forests = tiled.groupBy("tile").applyInArrow(
             lambda tile: _link_tile(rule, tile), f"key {_KEY}, root {_KEY}"
         )
         return scratch.store(forests)
 
-    small = members.where(~F.col("is_crowded"))
-    links = link(small.withColumns({"settled": F.lit(False), "tiles": F.array("group")}))
-    crowded = members.where("is_crowded")
+    links, crowded = link(texts.withColumn("settled", F.lit(False))), members.where("is_crowded")
     if crowded.isEmpty():
         return links
+    texts = texts.where("is_crowded").select("key", "text")
     circles = scratch.store(_around_pivots(crowded, texts, rule, scratch))
-    to_pivots = link(_pivot_tiles(circles, rule, scratch))
-    return links.union(to_pivots).union(link(_open_tiles(circles, to_pivots, rule, scratch)))
+    to_pivots = link(_pivot_tiles(circles, rule, scratch).join(texts, "key"))
+    others = link(_open_tiles(circles, to_pivots, rule, scratch).join(texts, "key"))
+    return links.union(to_pivots).union(others)
 
 
 def _link_tile(rule: DuplicateRule, tile: pa.Table) -> pa.Table:
@@ -190,8 +203,7 @@ def _around_pivots(
         holders = batch["key"].take(labelled.owners).flatten()
         return {"shingle": labelled.values.view(np.int64), "id": holders[0], "hash": holders[1]}
 
-    involved = texts.join(crowded.select("key").distinct(), "key", "left_semi")
-    held = map_texts(involved, list_shingles, "shingle long, id long, hash long")
+    held = map_texts(texts, list_shingles, "shingle long, id long, hash long")
     holder = F.struct(F.min("id").alias("id"), F.min("hash").alias("text_hash")).alias("key")
     unshared = held.groupBy("shingle").agg(holder, F.count("*").alias("texts")).where("texts = 1")
     counted = crowded.join(unshared.groupBy("key").agg(F.count("*").alias("own")), "key", "left")

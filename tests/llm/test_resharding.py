@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extras_kept, corpus, odd_rows, sample_rows
 from tests.support import bag, files_below
-from tillbook.llm.flow import min_cost_flow
-from tillbook.llm.resharding import Shards, reshard
+from tillbook.llm.flow import Edge, min_cost_flow
+from tillbook.llm.resharding import Shards, plan_transfers, reshard
 
 
 def sizes(shards):
@@ -30,12 +30,25 @@ def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_units(seed):
     draw = np.random.default_rng(seed)
     units, places = draw.integers(0, 3, 5), draw.integers(0, 4, 6)
     costs = draw.integers(0, 9, (3, 4))
-    supplies, capacities = np.bincount(units, minlength=3), np.bincount(places, minlength=4)
-    flow = min_cost_flow(supplies, capacities, costs)
-    assert flow.min() >= 0 and (flow.sum(1) == supplies).all() and (flow.sum(0) <= capacities).all()
+    edges = [Edge(("from", a), ("to", b), 9, int(cost)) for (a, b), cost in np.ndenumerate(costs)]
+    edges += [Edge("source", ("from", unit), 1) for unit in units]
+    edges += [Edge(("to", place), "sink", 1) for place in places]
+    flow = np.reshape(min_cost_flow(edges, "source", "sink")[: costs.size], costs.shape)
+    assert (flow.sum(axis=1) == np.bincount(units, minlength=3)).all()
+    assert (flow.sum(axis=0) <= np.bincount(places, minlength=4)).all()
     assert (flow * costs).sum() == min(costs[units, to].sum() for to in permutations(places, 5))
 
 
+def test_transfers_among_many_shards_move_only_the_surplus():
+    sizes = dict(enumerate(np.random.default_rng(1).integers(1, 1_000, 20_000).tolist()))
+    transfers, filled = plan_transfers(sizes, [700] * 15_000, lambda shard: shard // 40), Counter()
+    for shard, size in sizes.items():
+        assert transfers[shard].total() == size
+        assert transfers[shard][shard] == (min(size, 700) if shard < 15_000 else 0)
+        filled.update(transfers[shard])
+    assert max(filled.values()) <= 700
+
+
 def test_only_the_surplus_moves_and_other_files_are_not_rewritten(spark, tmp_path):
     docs = corpus(spark, sample_rows(spark, "sf0.01"))
     old = Shards.write(docs, F.least(F.col("doc_id") % 10, F.lit(2)), f"{tmp_path}/old shards")
@@ -50,11 +63,10 @@ def test_only_the_surplus_moves_and_other_files_are_not_rewritten(spark, tmp_pat
     assert bag(new.read().select("row.*")) == bag(docs)
 
 
-def test_retired_shards_go_where_it_is_cheapest(spark, tmp_path):
+def test_retired_shards_stay_in_their_zones(spark, tmp_path):
     docs = corpus(spark, ((n, f"text {n:04d}") for n in range(2_000)))
     old = Shards.write(docs, F.col("doc_id") % 4, f"{tmp_path}/old")
-    prices = {(0, 0): 0, (1, 1): 0, (2, 1): 1, (3, 0): 1}
-    new = reshard(old, [1, 1], f"{tmp_path}/new", lambda *pair: prices.get(pair, 10))
+    new = reshard(old, [1, 1], f"{tmp_path}/new", zone=["east", "west", "west", "east"].__getitem__)
     assert moves(old, new) == {(2, 1): 5_000, (3, 0): 5_000}
 
 

@@ -1,54 +1,78 @@
-"""The cheapest way to ship amounts from sources to sinks, by successive shortest paths."""
+"""The cheapest maximum flow through a sparse network, by the primal-dual method."""
 
-import numpy as np
+from collections import defaultdict, deque
+from collections.abc import Hashable, Sequence
+from typing import NamedTuple
 
-_UNREACHED = 2**60
 
+class Edge(NamedTuple):
+    """Up to `capacity` units may go from `tail` to `head`, at a `cost` of zero or more each."""
 
-def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """How much each source sends to each sink, given an integer cost per unit for each such pair.
+    tail: Hashable
+    head: Hashable
+    capacity: int
+    cost: int = 0
 
-    All supplies are sent, no capacity is exceeded, and the total cost is the least possible.
+
+def min_cost_flow(edges: Sequence[Edge], source: Hashable, sink: Hashable) -> list[int]:
+    """The units on each edge when as many as possible go from source to sink at the least cost.
+
+    Each phase fills all cheapest paths of one length. A network with few different costs thus
+    takes time in proportion to its edges.
     """
-    if supplies.sum() > capacities.sum():
-        raise ValueError(f"a capacity of {capacities.sum()} cannot take {supplies.sum()}")
-    flow = np.zeros(costs.shape, np.int64)
-    unsent, room = supplies.astype(np.int64), capacities.astype(np.int64)
-    while unsent.any():
-        sources, sinks = _cheapest_path(costs, flow, unsent, room)
-        # The path sends from each source to its sink, and takes back from the sink before it.
-        undone = sources[:-1], sinks[1:]
-        amount = min(room[sinks[0]], unsent[sources[-1]], *flow[undone])
-        flow[sources, sinks] += amount
-        flow[undone] -= amount
-        room[sinks[0]] -= amount
-        unsent[sources[-1]] -= amount
-    return flow
-
-
-def _cheapest_path(
-    costs: np.ndarray, flow: np.ndarray, unsent: np.ndarray, room: np.ndarray
-) -> tuple[list[int], list[int]]:
-    """Bellman-Ford in the residual network. The path is listed from its last sink backwards."""
-    to_source, to_sink = np.where(unsent > 0, 0, _UNREACHED), np.full(len(room), _UNREACHED)
-    via_sink, via_source = np.full(len(unsent), -1), np.full(len(room), -1)
-    nearer = np.flatnonzero(unsent)
-    while len(nearer):
-        forward = to_source[nearer, None] + costs[nearer]
-        improved = np.flatnonzero(forward.min(axis=0) < to_sink)
-        if not len(improved):
-            break
-        to_sink[improved] = forward[:, improved].min(axis=0)
-        via_source[improved] = nearer[forward[:, improved].argmin(axis=0)]
-
-        back = np.where(flow[:, improved] > 0, to_sink[improved] - costs[:, improved], _UNREACHED)
-        nearer = np.flatnonzero(back.min(axis=1) < to_source)
-        to_source[nearer] = back[nearer].min(axis=1)
-        via_sink[nearer] = improved[back[nearer].argmin(axis=1)]
-
-    sources, sinks, sink = [], [], np.where(room > 0, to_sink, _UNREACHED).argmin()
-    while sink >= 0:
-        sinks.append(sink)
-        sources.append(via_source[sink])
-        sink = via_sink[sources[-1]]
-    return sources, sinks
+    network = _Residual(edges)
+    while sink in (distances := network.distances_from(source)):
+        network.fill_shortest_paths(source, sink, distances)
+    return network.room[1::2]
+
+
+class _Residual:
+    """Arc 2n follows edge n, and arc 2n + 1 takes back what that edge carries."""
+
+    def __init__(self, edges: Sequence[Edge]):
+        self.heads = [node for edge in edges for node in (edge.head, edge.tail)]
+        self.room = [units for edge in edges for units in (edge.capacity, 0)]
+        self.costs = [cost for edge in edges for cost in (edge.cost, -edge.cost)]
+        self.leaving = defaultdict(list)
+        for arc in range(len(self.heads)):
+            self.leaving[self.heads[arc ^ 1]].append(arc)
+
+    def distances_from(self, source: Hashable) -> dict[Hashable, tuple[int, int]]:
+        """By Bellman-Ford, the least cost of reaching each node, and then the fewest arcs."""
+        distances, changed = {source: (0, 0)}, deque([source])
+        while changed:
+            cost, arcs = distances[node := changed.popleft()]
+            for arc in self.leaving[node]:
+                head, distance = self.heads[arc], (cost + self.costs[arc], arcs + 1)
+                if self.room[arc] and (head not in distances or distance < distances[head]):
+                    distances[head] = distance
+                    changed.append(head)
+        return distances
+
+    def fill_shortest_paths(
+        self, source: Hashable, sink: Hashable, distances: dict[Hashable, tuple[int, int]]
+    ) -> None:
+        """Search depth first, and forget each arc once it is full or leads nowhere."""
+        useful = {
+            node: [
+                arc
+                for arc in self.leaving[node]
+                if distances.get(self.heads[arc]) == (cost + self.costs[arc], arcs + 1)
+            ]
+            for node, (cost, arcs) in distances.items()
+        }
+        path: list[int] = []
+        while useful[source]:
+            node = self.heads[path[-1]] if path else source
+            if node == sink:
+                units = min(self.room[arc] for arc in path)
+                for arc in path:
+                    self.room[arc] -= units
+                    self.room[arc ^ 1] += units
+                path.clear()
+            elif not useful[node]:
+                useful[self.heads[path.pop() ^ 1]].pop()
+            elif self.room[useful[node][-1]]:
+                path.append(useful[node][-1])
+            else:
+                useful[node].pop()

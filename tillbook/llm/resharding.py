@@ -5,8 +5,11 @@ the old sizes to the new capacities says how many bytes go where, and blocks are
 transfers. Only files that lose a row are rewritten; the new layout refers to all others in place.
 """
 
+import heapq
 import json
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
@@ -18,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.llm.execution import number_within, whole_row, whole_text, workspace
-from tillbook.llm.flow import min_cost_flow
+from tillbook.llm.flow import Edge, min_cost_flow
 from tillbook.operators.joins import join_spread
 from tillbook.sources import folders
 
 _MANIFEST = "_manifest.json"
 _SHARD_IN_PATH = r"=(\d+)/[^/]+$"
 _DRAWS = 2**30
+# Crossing zones costs more than one move and less than two, so no extra byte moves to avoid it.
+_MOVE_COST, _CROSSING_COST = 2, 3
 # A block is split if it would overfill a transfer by more than this share of a mean shard.
 _SLACK = 0.005
 
@@ -90,13 +95,13 @@ def reshard(
     old: Shards,
     shares: Sequence[float],
     folder: str,
-    cost: Callable[[int, int], int] = lambda source, target: int(source != target),
+    zone: Callable[[int], Hashable] = lambda shard: 0,
     blocks_per_shard: int = 256,
 ) -> Shards:
     """A layout in the new `folder` whose shards divide the bytes in proportion to `shares`.
 
-    `cost` is the price of a byte from an old shard in a new one; by default every move costs the
-    same. The plan has about `blocks_per_shard` entries per shard, however many rows there are.
+    Bytes that must move stay within their shard's `zone`, such as a rack or a region, where they
+    can. The plan has about `blocks_per_shard` entries per shard, however many rows there are.
 
     Equal texts in one old shard stay together, unless there are so many that they would upset the
     balance; then they are divided by id. Every row is kept with all its columns, whether null,
@@ -112,7 +117,7 @@ def reshard(
         measured = old.read().select("file", "shard", block, "size", F.col("size").alias("largest"))
         in_files = scratch.store(measured.groupBy("file", "shard", "block").agg(*totals))
         sizes = in_files.groupBy("shard", "block").agg(*totals).toArrow()
-        planned = np.array(list(plan_routes(sizes, shares, cost)), np.int64).reshape(-1, 5)
+        planned = np.array(list(plan_routes(sizes, shares, zone)), np.int64).reshape(-1, 5)
         routes = old.spark.createDataFrame(pa.table(list(planned.T), names=Route._fields))
         routes = routes.withColumn("shard", F.col("shard").cast("int"))
 
@@ -128,36 +133,66 @@ def reshard(
     return Shards(old.spark, old.schema, untouched + written).record(folder)
 
 
+def plan_transfers(
+    sizes: Mapping[int, int], capacities: Sequence[int], zone: Callable[[int], Hashable]
+) -> dict[int, Counter[int]]:
+    """For each old shard, how many of its bytes go to which new one, by a minimum-cost flow.
+
+    Bytes stay for nothing, or pass through the hub of their zone or the dearer hub of all zones.
+    With hubs instead of an edge for each pair, the network grows only linearly with the shards.
+    """
+    everything, edges = sum(sizes.values()), []
+    if everything > sum(capacities):
+        raise ValueError(f"a capacity of {sum(capacities)} cannot take {everything} bytes")
+    for shard, size in sizes.items():
+        ways = {("new", shard): 0, ("hub", zone(shard)): _MOVE_COST, ("hub",): _CROSSING_COST}
+        edges.append(Edge(("source",), ("old", shard), size))
+        edges += [Edge(("old", shard), node, size, cost) for node, cost in ways.items()]
+    for shard, capacity in enumerate(capacities):
+        edges += [Edge(hub, ("new", shard), capacity) for hub in (("hub", zone(shard)), ("hub",))]
+        edges.append(Edge(("new", shard), ("sink",), capacity))
+
+    # Edges into hubs come first, so that each edge out of one finds its senders waiting.
+    transfers, waiting = defaultdict(Counter), defaultdict(list)
+    flow = min_cost_flow(edges, ("source",), ("sink",))
+    for (tail, head, *_), amount in zip(edges, flow, strict=True):
+        if amount and head[0] == "hub":
+            waiting[head].append((tail[1], amount))
+        while amount and head[0] == "new":
+            sender, offered = waiting[tail].pop() if tail[0] == "hub" else (tail[1], amount)
+            if offered > amount:
+                waiting[tail].append((sender, offered - amount))
+            transfers[sender][head[1]] += min(offered, amount)
+            amount -= min(offered, amount)
+    return transfers
+
+
 def plan_routes(
-    blocks: pa.Table, shares: Sequence[float], cost: Callable[[int, int], int]
+    blocks: pa.Table, shares: Sequence[float], zone: Callable[[int], Hashable]
 ) -> Iterator[Route]:
     """Route each `shard` and `block`, with its `size` and `largest` row, by the cheapest flow.
 
     Blocks go from the largest down, each to the transfer that has the most left to carry, so that
     every transfer ends within a small block of its quota.
     """
-    order = [("size", "descending"), ("shard", "ascending"), ("block", "ascending")]
-    blocks = blocks.sort_by(order)
-    shards, numbers, sizes, largest_rows = (
-        blocks[name].to_numpy() for name in ("shard", "block", "size", "largest")
-    )
-    sources, origins = np.unique(shards, return_inverse=True)
-    supplies = np.zeros(len(sources), np.int64)
-    np.add.at(supplies, origins, sizes)
-    capacities = np.ceil(np.array(shares) / sum(shares) * (sizes.sum() + 1)).astype(np.int64)
-    costs = [cost(source, target) for source in sources.tolist() for target in range(len(shares))]
-    quotas = min_cost_flow(supplies, capacities, np.array(costs, np.int64).reshape(-1, len(shares)))
-
-    slack = _SLACK * capacities.mean()
-    for origin, number, size, largest in zip(origins, numbers, sizes, largest_rows, strict=True):
-        left, placed, size = quotas[origin], 0, int(size)
+    order = [("shard", "ascending"), ("size", "descending"), ("block", "ascending")]
+    columns = blocks.sort_by(order).select(["shard", "block", "size", "largest"]).to_pydict()
+    sizes = Counter()
+    for shard, size in zip(columns["shard"], columns["size"], strict=True):
+        sizes[shard] += size
+    per_share = (sizes.total() + 1) / sum(shares)
+    transfers = plan_transfers(sizes, [math.ceil(share * per_share) for share in shares], zone)
+
+    slack = _SLACK * sizes.total() / len(shares)
+    heaps = {shard: sorted((-n, to) for to, n in transfers[shard].items()) for shard in sizes}
+    for shard, block, size, largest in zip(*columns.values(), strict=True):
+        placed = 0
         while placed < size:
-            target = left.argmax()
-            fits = size - placed <= left[target] + max(slack, largest)
-            amount = size - placed if fits else int(left[target])
+            excess, target = heaps[shard][0]
+            amount = size - placed if excess + size - placed <= max(slack, largest) else -excess
             low, high = (bound * _DRAWS // size for bound in (placed, placed + amount))
-            yield Route(sources[origin], number, low, high, target)
-            left[target] -= amount
+            yield Route(shard, block, low, high, target)
+            heapq.heapreplace(heaps[shard], (excess + amount, target))
             placed += amount
 
 

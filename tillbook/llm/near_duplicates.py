@@ -210,8 +210,13 @@ def _around_pivots(
     shared = (F.col("size") - F.coalesce("own", F.lit(0))) / F.col("size")
     hopeful = scratch.store(counted.withColumn("shared", shared).where(shared >= rule.similarity))
     pivot = F.min_by("key", F.struct(-F.col("shared"), "key")).alias("pivot")
-    pivots = scratch.store(hopeful.groupBy("group").agg(pivot))
-    return join_spread(hopeful, pivots, "group").select("pivot", "key", "size").distinct()
+    pivots = scratch.store(hopeful.groupBy("group").agg(pivot, F.min("size").alias("smallest")))
+    # Even its group's smallest text must be within reach of what a text shares.
+    most = F.col("size") - F.coalesce("own", F.lit(0))
+    may_match = most + 1e-6 >= rule.similarity * (F.col("size") + F.col("smallest") - most)
+    is_pivot = F.col("key") == F.col("pivot")
+    around = join_spread(hopeful, pivots, "group").where(may_match | is_pivot)
+    return around.select("pivot", "key", "size").distinct()
 
 
 def _pivot_tiles(circles: DataFrame, rule: DuplicateRule, scratch: Scratch) -> DataFrame:

@@ -15,6 +15,20 @@ from tillbook.sources.delimited import DUMP_FILES, PRODUCT_FILES, VENDOR_FILES,
 from tillbook.sources.lines import check_files, read_records
 from tillbook.sources.scratch import Scratch
 
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture(params=["whole", "split"])
+def session(request, spark):
+    """A session that takes the tests' files for small ones, or for large ones."""
+    session = spark.newSession()
+    if request.param == "split":
+        session.conf.set(BROADCAST_BYTES, "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", "4")
+        session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    return session
+
 
 def test_each_damaged_line_is_set_aside_with_its_fault(spark, tmp_path):
     lines = [
@@ -52,20 +66,18 @@ def test_lines_keep_their_numbers_in_split_and_compressed_files(spark, tmp_path)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_keep_awkward_texts_however_their_file_is_split(spark, tmp_path, line_end):
+def test_records_keep_awkward_texts_however_their_file_is_split(session, tmp_path, line_end):
     texts = [*AWKWARD_TEXTS, "\n\nP2|looks whole|1\n" * 300, '"\n"'] * 3
     products = [{"product_id": text, "product_updated_date": text} for text in texts]
     write_delimited(f"{tmp_path}/list.dat", PRODUCT_FILES, products, line_end)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     records = read_records(session, str(tmp_path), PRODUCT_FILES, Scratch(session))
     assert bag(records, "product_id", "product_updated_date") == Counter(zip(texts, texts))
-    assert len(records.inputFiles()) > 2
+    assert (len(records.inputFiles()) > 2) == (session.conf.get(BROADCAST_BYTES) == "-1")
 
 
-def test_vendor_files_have_no_header_and_keep_leading_zeros(spark, tmp_path):
-    (tmp_path / "vendors.dat").write_text("V1|Shop|Lane|Ash|North|Aland|00123|2024-01-01\n")
-    records = read_records(spark, str(tmp_path), VENDOR_FILES, Scratch(spark))
+def test_vendor_files_have_no_header_and_keep_leading_zeros(session, tmp_path):
+    (tmp_path / "vendors.dat").write_text("\ufeffV1|Shop|Lane|Ash|North|Aland|00123|2024-01-01\n")
+    records = read_records(session, str(tmp_path), VENDOR_FILES, Scratch(session))
     assert bag(records, "vendor_id", "vendor_add_zip") == {("V1", "00123"): 1}
 
 
@@ -80,10 +92,10 @@ def test_vendor_files_have_no_header_and_keep_leading_zeros(spark, tmp_path):
         ('P1|5" nail|19\nP2|Rope|3\nP3|7" nail|1', "broken_quoting"),
     ],
 )
-def test_a_damaged_record_fails_the_job(spark, tmp_path, record, fault):
+def test_a_damaged_record_fails_the_job(session, tmp_path, record, fault):
     (tmp_path / "list.dat").write_text(f'header\n{record}\nP8|"Oil"|2\nP9|Wick|1\n')
     with pytest.raises(SparkRuntimeException, match=f"damaged record in .*list.dat: {fault}"):
-        read_records(spark, str(tmp_path), PRODUCT_FILES, Scratch(spark))
+        read_records(session, str(tmp_path), PRODUCT_FILES, Scratch(session))
 
 
 def test_the_code_that_reads_a_dump_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):

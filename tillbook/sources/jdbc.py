@@ -4,9 +4,10 @@ Spark's JDBC writer commits each partition on its own. A failed job leaves part
 and a task that is run again after its commit adds its rows twice. So the tasks write to a staging
 table, and a single transaction inside the database then publishes one attempt of each partition.
 
-A table that this module creates has two indexed columns beside those of a sale. `sale_key` is the
-SHA-256 of the sale id, since databases ignore case, trailing spaces or the end of a long text when
-they compare. `read_bucket` deals the rows out evenly, so that any table can be read in parallel.
+A table that this module creates has two columns beside those of a sale. `read_bucket` is indexed
+and deals the rows out evenly, so that any table can be read in parallel. `sale_key`, indexed from
+the first upsert on, is the SHA-256 of the sale id, since databases may ignore case, trailing spaces
+or the end of a long text when they compare.
 """
 
 from collections.abc import Iterator, Mapping
@@ -85,10 +86,13 @@ class JdbcWarehouse:
         replacing: Literal["nothing", "same ids", "everything"],
     ) -> bool:
         if not self._exists(self.table):
-            self._create_with_indexes(_with_own_columns(_storable(rows)).schema)
+            self._create(self.table, _with_own_columns(_storable(rows)).schema)
+            self._index("read_bucket")
         target = self._columns(self.table)
-        if replacing == "same ids" and "sale_key" not in target:
-            raise ValueError(f"{self.table} has no sale_key; append its rows to a new table first")
+        if replacing == "same ids":
+            if "sale_key" not in target:
+                raise ValueError(f"{self.table} has no sale_key; append its rows to a new table")
+            self._index("sale_key")
         if batch and self._is_loaded(batch):
             return False
         with self._staged(_storable(rows)) as staging:
@@ -121,6 +125,7 @@ class JdbcWarehouse:
         staging = f"{self.table}_{uuid4().hex[:12]}"
         marked = (
             _with_own_columns(rows.repartition(self.connections))
+            .sortWithinPartitions("read_bucket")
             .withColumn("load_partition", F.spark_partition_id())
             .withColumn("load_attempt", _task_attempt(F.col("load_partition")))
         )
@@ -136,12 +141,13 @@ class JdbcWarehouse:
         options = {**self._options, "createTableColumnTypes": "sale_key VARCHAR(64)"}
         no_rows(self.spark, schema).write.jdbc(self.url, table, "errorifexists", options)
 
-    def _create_with_indexes(self, schema: StructType) -> None:
-        self._create(self.table, schema)
-        columns, stem = self._columns(self.table), self.table.rpartition(".")[2]
-        with self._transaction() as database:
-            for name in _OWN_COLUMNS:
-                _execute(database, f"CREATE INDEX {stem}_{name} ON {self.table} ({columns[name]})")
+    def _index(self, name: str) -> None:
+        """Index a column, unless the list of loads says that this was done."""
+        if not self._is_loaded(note := f"index on {name}"):
+            column, stem = self._columns(self.table)[name], self.table.rpartition(".")[2]
+            with self._transaction() as database:
+                _execute(database, f"INSERT INTO {self.table}_loads VALUES (?)", note)
+                _execute(database, f"CREATE INDEX {stem}_{name} ON {self.table} ({column})")
 
     def _exists(self, table: str) -> bool:
         try:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.ordered import number_through
 from tillbook.sources.delimited import FileFormat, parse_lines
 from tillbook.sources.scratch import Scratch
@@ -62,21 +63,36 @@ def read_records(
     Short records are padded with nulls. Broken quoting, a surplus field or a bad number fails the
     job with an error that names the file: nothing is dropped or turned into null unnoticed.
     """
-    lines = scratch.store(_raw_lines(spark, path))
-    grouped = scratch.store(_lines_to_join(lines, file_format.header))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    if fits_broadcast(files):
+        texts = _records_of_files(files, file_format.header)
+    else:
+        texts = _records_of_lines(_raw_lines(spark, path), file_format.header, scratch)
+    records = texts.select("file_path", _without_carriage_return("value").alias("line_text"))
+    parsed = parse_lines(records.where(F.col("line_text") != ""), file_format, allow_infinite=True)
+    is_sound = F.when(F.col("fault").isNull(), True).otherwise(_refuse("fault", "line_text"))
+    return scratch.store(parsed.where(is_sound).select(*file_format.schema.names))
+
+
+def _records_of_files(files: DataFrame, has_header: bool) -> DataFrame:
+    """Cut files that are too small to split at the line feeds outside quotes."""
+    texts = F.regexp_extract_all("value", F.lit(r'(?:\A\uFEFF)?((?:[^"\n]++|"[^"]*+"?)*+)\n?'))
+    records = files.select("_metadata.file_path", F.posexplode(texts).alias("number", "value"))
+    return records.where(F.col("number") >= int(has_header))
+
+
+def _records_of_lines(lines: DataFrame, has_header: bool, scratch: Scratch) -> DataFrame:
+    """The same records from the lines of split files."""
+    lines = scratch.store(lines)
+    grouped = scratch.store(_lines_to_join(lines, has_header))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = (
-        lines.join(grouped.where(F.col("record") > int(file_format.header)), "_id")
+        lines.join(grouped.where(F.col("record") > int(has_header)), "_id")
         .groupBy("file_path", "record")
         .agg(F.array_join(in_order, "\n").alias("value"))
     )
     alone = lines.join(grouped, "_id", "left_anti").select("file_path", "value")
-    records = alone.union(joined.drop("record")).select(
-        "file_path", _without_carriage_return("value").alias("line_text")
-    )
-    parsed = parse_lines(records.where(F.col("line_text") != ""), file_format, allow_infinite=True)
-    is_sound = F.when(F.col("fault").isNull(), True).otherwise(_refuse("fault", "line_text"))
-    return scratch.store(parsed.where(is_sound).select(*file_format.schema.names))
+    return alone.union(joined.drop("record"))
 
 
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +167,7 @@ def _record_spans(has_header: bool) -> Column:
 
 
 def _refuse(fault: Column | str, record: Column | str) -> Column:
-    message = F.format_string("damaged record in %s: %s: %s", "file_path", fault, record)
+    message = F.format_string("damaged record in %s: %s: %.300s", "file_path", fault, record)
     return F.raise_error(message)
 
 

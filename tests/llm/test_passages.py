@@ -38,14 +38,15 @@ def cleaned(spark, texts):
 @given(TOKENS, st.integers(1, 8))
 def test_every_long_passage_lies_in_one_window_whose_center_is_its_minimum(texts, width):
     tokens, (multiplier,) = hashed(texts), multipliers(1)
+    ranks = tokens.values * multiplier
     found = Counter(
-        (start, end, center)
+        (start, end, ranks[center])
         for left, center, right in zip(*compact_windows(tokens, multiplier, width), strict=True)
         for start in range(left, center + 1)
         for end in range(max(center + 1, start + width), right + 1)
     )
     assert found == Counter(
-        (start, end, start + (tokens.values[start:end] * multiplier).argmin())
+        (start, end, ranks[start:end].min())
         for start, owner in enumerate(tokens.owners)
         for end in range(start + width, tokens.offsets[owner + 1] + 1)
     )
@@ -63,6 +64,11 @@ def test_passages_share_a_signature_exactly_if_all_min_hashes_agree(texts, width
     assert len(pairs) == len(set(lowest)) == len(set(runs.signature))
 
 
+def test_a_text_of_one_repeated_token_has_few_windows():
+    size = 1_000_000
+    assert len(compact_windows(hashed([[7] * size]), multipliers(1)[0], 46).center) < size / 10
+
+
 def test_fifty_repeated_words_go_and_forty_nine_stay(spark):
     shared, before, after = prose("shared", 50), prose("before", 30), prose("after", 30)
     first, short = prose(0, 20) + shared, prose(1, 20) + shared[1:] + prose(2, 20)

@@ -11,7 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.words import POSITION_BITS, Ragged, ranks_with_positions, roll
+from tillbook.llm.words import POSITION_BITS, Ragged, roll
+
+# Multiplying by the first scatters 32-bit positions, and by the second brings them back.
+_SCATTER = 0x9E3779B1
+_GATHER = pow(_SCATTER, -1, 2**32)
 
 
 class Windows(NamedTuple):
@@ -34,13 +38,16 @@ def compact_windows(tokens: Ragged, multiplier: np.uint64, width: int) -> Window
     """The nodes that span at least `width` tokens under one hash function: about 2n / width.
 
     The trees of all texts grow together, one level per step, and narrow branches are not grown.
+    Equal tokens are ranked in a scattered order, which keeps the tree of a repetitive text shallow.
     """
-    ranks = np.append(ranks_with_positions(tokens.values, multiplier), np.uint64(0))
+    scattered = np.arange(len(tokens.values) + 1, dtype=np.uint32) * np.uint32(_SCATTER)
+    ranks = np.append(tokens.values * multiplier, np.uint64(0)) & ~POSITION_BITS | scattered
     spans = np.column_stack([tokens.offsets[:-1], tokens.offsets[1:]])
     levels = [np.empty((3, 0), np.int64)]
     while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
         left, right = spans.T
-        center = (np.minimum.reduceat(ranks, spans.ravel())[::2] & POSITION_BITS).astype(np.int64)
+        lowest = np.minimum.reduceat(ranks, spans.ravel())[::2]
+        center = (lowest.astype(np.uint32) * np.uint32(_GATHER)).astype(np.int64)
         levels.append(np.stack([left, center, right]))
         spans = np.column_stack([left, center, center + 1, right]).reshape(-1, 2)
     nodes = np.concatenate(levels, axis=1)

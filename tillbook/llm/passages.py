@@ -83,8 +83,9 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
             F.min("doc_id").alias("doc_id"), F.bool_or("leads").alias("leads")
         )
         followers = oldest.where(~F.col("leads"))
-        own = followers.groupBy("doc_id").agg(F.collect_list("key").alias("own"))
-        examined = candidates.join(own, "doc_id", "left")
+        own = followers.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("own"))
+        follows = F.array_min("regions.source") < F.col("doc_id")
+        examined = candidates.where(follows).join(own, "doc_id", "left")
         schema = f"doc_id long, text_hash long, spans {_SPANS}"
         verified = map_texts(examined, partial(_verify, rule), schema)
         return materialize(verified.where(F.size("spans") > 0))
@@ -121,7 +122,9 @@ def remove_repeated_passages(
 def _cut(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each `row` with its text cut, and the `spans` that it lost."""
     keyed = docs.select(whole_row(docs), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    marked = keyed.join(find_repeated_passages(docs, rule), ["doc_id", "text_hash"], "left")
+    # The spans grow with the corpus, so they are never broadcast; a hash join spares a sort.
+    found = find_repeated_passages(docs, rule).hint("shuffle_hash")
+    marked = keyed.join(found, ["doc_id", "text_hash"], "left")
     spans = F.col("spans")
     rest = _outside(whole_text("row.text"), spans)
     text = F.when(spans.isNull(), F.col("row.text")).otherwise(rest)
@@ -153,7 +156,7 @@ def _candidate_regions(texts: DataFrame, rule: PassageRule, kept: Scratch) -> Da
             F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")
         )
         shared = scratch.store(holders.where(F.col("source") < F.col("latest")).drop("latest"))
-        regions = F.collect_list(F.struct("source", "first", "more")).alias("regions")
+        regions = F.collect_set(F.struct("source", "first", "more")).alias("regions")
         return kept.store(join_spread(runs, shared, "signature").groupBy("doc_id").agg(regions))
 
 
@@ -216,8 +219,10 @@ def _verify(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, object]:
     own = Ragged(batch["own"].values.to_numpy(), batch["own"].offsets.to_numpy())
     found: list[list[tuple[int, int, int]]] = [[] for _ in ids]
     for row, source, first, keys in _stretches(rule, batch, words):
-        if source != ids[row]:
-            is_repeated = ~np.isin(keys, own[row])
+        if source == ids[row]:
+            continue
+        is_repeated = own[row].searchsorted(keys) == own[row].searchsorted(keys, "right")
+        if np.count_nonzero(is_repeated) / rule.width >= rule.similarity:
             starts, ends = _dense_spans(rule, is_repeated)
             found[row] += [(*span, source) for span in zip(first + starts, first + ends)]
     spans = [_as_bytes(sorted(each), words, words.offsets[row]) for row, each in enumerate(found)]

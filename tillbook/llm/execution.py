@@ -116,13 +116,17 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         yield scratch
 
 
-def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, key: str, identity: Sequence[str], name: str, blocks: Column | None = None
+) -> DataFrame:
     """Add `name`: a gapless number from 0 within each `key`, in an order that `identity` fixes.
 
-    The rows of a key are numbered in hashed blocks, so no task has to take a whole key.
+    The rows of a key are numbered in hashed `blocks`, by default one per partition, so no task has
+    to take a whole key.
     """
     scratch = Scratch(rows.sparkSession)
-    block = F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession)))
+    blocks = F.lit(shuffle_partitions(rows.sparkSession)) if blocks is None else blocks
+    block = F.pmod(F.xxhash64(*identity), blocks)
     blocked = rows.select(whole_row(rows), F.col(key).alias("key"), block.alias("block"))
     in_block = Window.partitionBy("key", "block").orderBy(*(f"row.{field}" for field in identity))
     numbered = scratch.store(blocked.withColumn("number", F.row_number().over(in_block)))

@@ -10,17 +10,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.configurations import Configuration, pack_histogram
 from tillbook.llm.execution import map_texts, number_within, supply_package, texts_of
 from tillbook.llm.tokens import ENCODING_BATCH_BYTES, ID_TYPE, encoder_for, share_vocabulary
 from tillbook.llm.words import offsets_of, ranges
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
+# Pieces are ranked in blocks, which are shared out among the lengths by their counts.
+_BLOCKS_PER_PARTITION = 4
+
 
 class Seating:
     """Where a plan puts the pieces of each length, as runs of seats in consecutive sequences."""
@@ -78,8 +82,8 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row with a `length` its `sequence_id` and `offset`, both gapless from 0.
 
-    Columns of these two names are replaced, and all others are kept. The result depends only on
-    the rows, not on their order or partitions.
+    Columns of these two names are replaced, and all others are kept. The result does not depend
+    on the order of the rows or on how they are split into files.
     """
     spark = pieces.sparkSession
     stored = materialize(pieces.drop("sequence_id", "offset"))
@@ -92,7 +96,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         found = seating.value.seat(lengths.to_numpy(), ranks.to_numpy())
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    ranked = number_within(stored, "length", stored.columns, "offset")
+    blocks = _blocks(histogram, capacity, _BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+    ranked = number_within(stored, "length", stored.columns, "offset", blocks)
     seated = ranked.withColumn("offset", seat("length", "offset"))
     return seated.select(*stored.columns, "offset.*")
 
@@ -106,3 +111,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         F.aggregate("all.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.transform("all", lambda each: each.dropFields("ids")).alias("pieces"),
     )
+
+
+def _blocks(histogram: Mapping[int, int], capacity: int, in_all: int) -> Column:
+    """In how many of all blocks the pieces of a row's `length` are ranked."""
+    pieces = sum(histogram.values()) + 1
+    counts = (histogram.get(length, 0) for length in range(capacity + 1))
+    blocks = ", ".join(str(count * in_all // pieces + 1) for count in counts)
+    return F.expr(f"array({blocks})[int(length)]")

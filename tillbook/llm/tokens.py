@@ -10,7 +10,7 @@ from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillbook.llm.execution import by_bytes, per_text, whole_text
-from tillbook.llm.words import Ragged, is_one_of, offsets_of, ranges, utf8
+from tillbook.llm.words import Ragged, hash_spans, is_one_of, offsets_of, ranges, utf8
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_BATCH_BYTES = 2 * 2**20
 
 _LIBRARY_BATCH_BYTES = 2**11
-# About 70 MB in each Python worker.
-_REMEMBERED_SEGMENTS = 500_000
-_SHORT_CHARS = 32
+_MEMORY_BYTES = 48 * 2**20
 _DIVIDER = " ~"
 _SPACED_WORD = re.compile(r" [^\s~\u2581]+")
 # Control characters and the space. Other white space begins with one of four bytes in UTF-8, and
@@ -73,6 +71,28 @@ def share_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Vocabulary(path.suffix, path.read_bytes()))
 
 
+class _Known(NamedTuple):
+    """Sorted 64-bit hashes of segments, and where in `ids` the tokens of each lie."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        return self.hashes.searchsorted(hashes) == self.hashes.searchsorted(hashes, "right")
+
+    def extended(self, hashes: np.ndarray, encoded: list[bytes]) -> Self:
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        places = self.hashes.searchsorted(hashes)
+        return _Known(
+            np.insert(self.hashes, places, hashes),
+            np.insert(self.starts, places, len(self.ids) + offsets_of(sizes)[:-1]),
+            np.insert(self.sizes, places, sizes),
+            np.append(self.ids, np.frombuffer(b"".join(encoded), ID_TYPE)),
+        )
+
+
 class Encoder:
     """Encodes batches of texts segment by segment.
 
@@ -85,18 +105,18 @@ class Encoder:
         kind = _SentencePieces if vocabulary.suffix == ".model" else _Tokenizers
         self._library = kind(vocabulary.content)
         self.cuts_before = next(signs for signs in (b" \n.,", b" ", b"") if self._is_safe(signs))
-        self._known: dict[str, bytes] = {}
+        self._known = _Known(*(np.empty(0, kind) for kind in ("u8", "i4", "i4", ID_TYPE)))
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        segments, ids = self._look_up(texts)
-        return np.diff(offsets_of(ids.sizes[segments.values])[segments.offsets])
+        segments, known = self._look_up(texts)
+        return np.diff(offsets_of(known.sizes[segments.values])[segments.offsets])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        segments, ids = self._look_up(texts)
-        sizes = ids.sizes[segments.values]
-        tokens = ids.values[ranges(ids.offsets[segments.values], sizes)]
+        segments, known = self._look_up(texts)
+        sizes = known.sizes[segments.values]
+        tokens = known.ids[ranges(known.starts[segments.values], sizes)]
         return Ragged(tokens, offsets_of(sizes)[segments.offsets])
 
     def _is_safe(self, signs: bytes) -> bool:
@@ -104,22 +124,22 @@ class Encoder:
         in_segments = [unit for segment in segments for unit in self._library.units(segment)]
         return in_segments == self._library.units("".join(segments))
 
-    def _look_up(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """Each text as numbers of distinct segments, and the ids of each such segment."""
+    def _look_up(self, texts: pa.Array) -> tuple[Ragged, _Known]:
+        """Each text as segment numbers in a table, which is kept unless it has grown too big."""
         segments, offsets = _segments(texts, self._library.prefix, self.cuts_before)
-        coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        unknown = np.flatnonzero([ids is None for ids in encoded])
-        for part in by_bytes(coded.dictionary.take(unknown), _LIBRARY_BATCH_BYTES):
-            fresh = self._encode_each(distinct[unknown[part]].tolist())
-            for number in unknown[part].tolist():
-                encoded[number] = fresh[distinct[number]]
-            if len(self._known) < _REMEMBERED_SEGMENTS:
-                self._known.update(item for item in fresh.items() if len(item[0]) <= _SHORT_CHARS)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = Ragged(np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(sizes))
-        return Ragged(coded.indices.to_numpy(), offsets), ids
+        data, cuts = utf8(segments)
+        hashes, which = np.unique(hash_spans(data, cuts[:-1], cuts[1:]), return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[which] = np.arange(len(which))
+        is_new = self._known.lacks(hashes)
+        fresh, encoded = segments.take(examples[is_new]), []
+        for part in by_bytes(fresh, _LIBRARY_BATCH_BYTES):
+            some = fresh[part].to_numpy(zero_copy_only=False).tolist()
+            encoded += map(self._encode_each(some).get, some)
+        known = self._known.extended(hashes[is_new], encoded)
+        if sum(column.nbytes for column in known) <= _MEMORY_BYTES:
+            self._known = known
+        return Ragged(known.hashes.searchsorted(hashes)[which], offsets), known
 
     def _encode_each(self, segments: list[str]) -> dict[str, bytes]:
         """The ids of distinct segments.

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     sample_rows,
 )
 from tests.support import bag
-from tillbook.llm import alignment
+from tillbook.llm import alignment, near_duplicates
 from tillbook.llm.near_duplicates import (
     DuplicateRule,
     classify_near_duplicates,
@@ -113,6 +113,24 @@ def test_large_groups_of_exact_and_near_copies_become_one_class_each(shuffling_s
     assert classes(shuffling_spark, near + ["copy"] * 2_000) == [0] * 2_000 + [2_000] * 2_000
 
 
+@pytest.mark.parametrize("families", [3, 300])
+def test_families_with_the_same_boilerplate_are_not_compared_with_each_other(
+    shuffling_spark, monkeypatch, families
+):
+    open_tiles, placed = near_duplicates._open_tiles, []
+
+    def counting(marked):
+        tiled = open_tiles(marked)
+        placed.extend(len(row.tiles) for row in tiled.collect())
+        return tiled
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", counting)
+    pages = [prose("boilerplate", 150) + prose(n % families, 30) + [f"end{n}"] for n in range(600)]
+    found = classes(shuffling_spark, list(map(" ".join, pages)), DuplicateRule(block_texts=8))
+    assert found == [n % families for n in range(600)]
+    assert sum(placed) <= len(pages)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     rows = odd_rows()
     kept = drop_near_duplicates(corpus(spark, [*rows, (None, "ONE"), (3, "another text")]))

@@ -2,12 +2,14 @@
 
 Exact copies are reduced to one text first. Texts that share a sketch form a group, and every link
 inside a group is found, in tiles of bounded size that return a spanning forest and never pairs.
-A group too large for one tile is thinned out in two ways that lose no link:
+A group too large for one tile is thinned out in three ways that lose no link:
 
 - Texts with too many shingles of their own can match nobody. That empties groups which formed
   around boilerplate.
 - Texts that connect to the group's most typical member need no comparison with each other. That
   settles large families of copies.
+- If many texts are left, they are split into families that have none of their rarest shingles in
+  common, and each gets a typical member of its own. That parts families with the same boilerplate.
 
 Only the texts that are still open are then compared with all others, block by block.
 """
@@ -18,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.alignment import cluster, label_occurrences, order_sketches
@@ -32,6 +34,8 @@ _KEY = "struct<id: long, text_hash: long>"
 _NO_ID = 2**63 - 1
 # A text of more shingles than this takes up more than one place in a block.
 _SHINGLES_PER_PLACE = 4096
+# Up to this many blocks of open texts, comparing them all costs less than splitting them up.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -175,10 +179,18 @@ def _links(
     if crowded.isEmpty():
         return links
     texts = texts.where("is_crowded").select("key", "text")
-    circles = scratch.store(_around_pivots(crowded, texts, rule, scratch))
-    to_pivots = link(_pivot_tiles(circles, rule, scratch).join(texts, "key"))
-    others = link(_open_tiles(circles, to_pivots, rule, scratch).join(texts, "key"))
-    return links.union(to_pivots).union(others)
+
+    def settle(circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        circles = scratch.store(circles)
+        found = link(_pivot_tiles(circles, rule, scratch).join(texts, "key"))
+        return found, _mark_settled(circles, found, rule, scratch)
+
+    to_pivots, marked = settle(_around_pivots(crowded, texts, rule, scratch))
+    is_tangled = F.col("open") > _FEW_BLOCKS
+    if not (tangled := marked.where(is_tangled)).isEmpty():
+        in_families, parted = settle(_families(tangled, texts, rule, scratch))
+        links, marked = links.union(in_families), marked.where(~is_tangled).unionByName(parted)
+    return links.union(to_pivots).union(link(_open_tiles(marked).join(texts, "key")))
 
 
 def _link_tile(rule: DuplicateRule, tile: pa.Table) -> pa.Table:
@@ -190,6 +202,22 @@ def _link_tile(rule: DuplicateRule, tile: pa.Table) -> pa.Table:
     return pa.table({"key": tile["key"].take(linked), "root": tile["key"].take(roots[linked])})
 
 
+def _held_shingles(texts: DataFrame, rule: DuplicateRule) -> DataFrame:
+    """Each labelled `shingle` with the `id` and `hash` of the text that holds it."""
+
+    def list_shingles(batch: pa.RecordBatch) -> dict[str, object]:
+        labelled = label_occurrences(rule.shingles(batch["text"]))
+        holders = batch["key"].take(labelled.owners).flatten()
+        return {"shingle": labelled.values.view(np.int64), "id": holders[0], "hash": holders[1]}
+
+    return map_texts(texts, list_shingles, "shingle long, id long, hash long")
+
+
+def _pivot() -> Column:
+    """An aggregate: the text that shares the largest part of its shingles with others."""
+    return F.min_by("key", F.struct(-F.col("shared"), "key")).alias("pivot")
+
+
 def _around_pivots(
     crowded: DataFrame, texts: DataFrame, rule: DuplicateRule, scratch: Scratch
 ) -> DataFrame:
@@ -197,26 +225,48 @@ def _around_pivots(
 
     A pivot is the text with the smallest share of shingles that no other crowded text has.
     """
-
-    def list_shingles(batch: pa.RecordBatch) -> dict[str, object]:
-        labelled = label_occurrences(rule.shingles(batch["text"]))
-        holders = batch["key"].take(labelled.owners).flatten()
-        return {"shingle": labelled.values.view(np.int64), "id": holders[0], "hash": holders[1]}
-
-    held = map_texts(texts, list_shingles, "shingle long, id long, hash long")
+    held = _held_shingles(texts, rule)
     holder = F.struct(F.min("id").alias("id"), F.min("hash").alias("text_hash")).alias("key")
     unshared = held.groupBy("shingle").agg(holder, F.count("*").alias("texts")).where("texts = 1")
     counted = crowded.join(unshared.groupBy("key").agg(F.count("*").alias("own")), "key", "left")
     shared = (F.col("size") - F.coalesce("own", F.lit(0))) / F.col("size")
     hopeful = scratch.store(counted.withColumn("shared", shared).where(shared >= rule.similarity))
-    pivot = F.min_by("key", F.struct(-F.col("shared"), "key")).alias("pivot")
-    pivots = scratch.store(hopeful.groupBy("group").agg(pivot, F.min("size").alias("smallest")))
+    pivots = scratch.store(hopeful.groupBy("group").agg(_pivot(), F.min("size").alias("smallest")))
     # Even its group's smallest text must be within reach of what a text shares.
     most = F.col("size") - F.coalesce("own", F.lit(0))
     may_match = most + 1e-6 >= rule.similarity * (F.col("size") + F.col("smallest") - most)
     is_pivot = F.col("key") == F.col("pivot")
     around = join_spread(hopeful, pivots, "group").where(may_match | is_pivot)
-    return around.select("pivot", "key", "size").distinct()
+    return around.select("pivot", "key", "size", "shared").distinct()
+
+
+def _families(
+    tangled: DataFrame, texts: DataFrame, rule: DuplicateRule, scratch: Scratch
+) -> DataFrame:
+    """The same texts in smaller circles, between which there can be no link.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (2008). With each text's shingles ranked from the commonest down, two texts match in
+    no more places than the rank of the rarest one they share. So near-duplicates share a shingle
+    of high rank, and of still higher rank in the shorter text, which `leads` its holders.
+    """
+    members = scratch.store(tangled.select("key", "size", "shared").distinct())
+    key = F.struct("id", F.col("hash").alias("text_hash")).alias("key")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "shingle"))
+    reach = (F.col("rank") + 1e-6) / F.col("size")
+    leads = (reach >= 2 * rule.similarity / (1 + rule.similarity)).alias("leads")
+    with Scratch(texts.sparkSession) as brief:
+        held = brief.store(_held_shingles(texts.join(members, "key", "left_semi"), rule))
+        counts = brief.store(held.groupBy("shingle").count().where(F.col("count") > 1))
+        counted = join_spread(held, counts, "shingle").select(key, "shingle", "count")
+        ranked = counted.withColumn("rank", rank).join(members, "key")
+        rare = brief.store(ranked.where(reach >= rule.similarity).select("key", "shingle", leads))
+        leaders = rare.where("leads").groupBy("shingle").agg(F.min("key").alias("leader"))
+        led = join_spread(rare, brief.store(leaders), "shingle").select("key", "leader")
+        roots = smallest_connected(led).withColumnRenamed("node", "key")
+    families = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    pivots = families.groupBy("root").agg(_pivot(), F.count("*").alias("texts")).where("texts > 1")
+    return join_spread(families, scratch.store(pivots), "root").select("pivot", *members.columns)
 
 
 def _pivot_tiles(circles: DataFrame, rule: DuplicateRule, scratch: Scratch) -> DataFrame:
@@ -229,10 +279,13 @@ def _pivot_tiles(circles: DataFrame, rule: DuplicateRule, scratch: Scratch) -> D
     return join_spread(circles, sizes, "pivot").withColumns({"settled": is_pivot, "tiles": tiles})
 
 
-def _open_tiles(
+def _mark_settled(
     circles: DataFrame, to_pivots: DataFrame, rule: DuplicateRule, scratch: Scratch
 ) -> DataFrame:
-    """Pair each block of texts that did not reach their pivot with every block of its circle."""
+    """The circles in which some text did not reach the pivot, and so is not `settled`.
+
+    Such texts fill a circle's `open` blocks, and the others its `shut` ones.
+    """
     reached = to_pivots.select("key", F.col("root").alias("pivot"), F.lit(True).alias("settled"))
     settled = F.coalesce("settled", F.col("key") == F.col("pivot"))
     marked = circles.join(reached.distinct(), ["key", "pivot"], "left")
@@ -241,12 +294,15 @@ def _open_tiles(
         _blocks(rule, ~F.col("settled")).alias("open"),
         _blocks(rule, F.col("settled")).alias("shut"),
     )
-    placed = join_spread(marked, scratch.store(sizes.where(F.col("open") > 0)), "pivot")
+    return join_spread(marked, scratch.store(sizes.where(F.col("open") > 0)), "pivot")
+
 
+def _open_tiles(marked: DataFrame) -> DataFrame:
+    """Pair each block of texts that did not reach their pivot with every block of its circle."""
     draw, opened, shut = F.xxhash64("key"), F.col("open"), F.col("shut")
     block = F.when(F.col("settled"), opened + F.pmod(draw, shut)).otherwise(F.pmod(draw, opened))
     partners = F.sequence(F.lit(0), F.when(F.col("settled"), opened).otherwise(opened + shut) - 1)
     tiles = F.transform(
         partners, lambda other: F.xxhash64("pivot", F.least(block, other), F.greatest(block, other))
     )
-    return placed.withColumn("tiles", tiles)
+    return marked.withColumn("tiles", tiles)

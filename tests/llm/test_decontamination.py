@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
@@ -17,7 +18,7 @@ from tests.llm.corpora import (
     table,
 )
 from tests.support import bag, data_folder
-from tillbook.llm.decontamination import LeakRule, drop_leaks, find_leaks, report_leaks
+from tillbook.llm.decontamination import ItemIndex, LeakRule, drop_leaks, find_leaks, report_leaks
 from tillbook.llm.queries import read_table
 
 
@@ -54,6 +55,18 @@ def test_leaks_are_those_of_all_pairs_in_one_block_or_several(spark, block_bytes
     assert len(expected) > 50 and bag(found.drop("text_hash")) == expected
 
 
+def test_a_template_that_many_items_share_makes_no_candidates_and_hides_no_leak():
+    template = prose("template", 40)
+    questions = [template + prose(n, 14) for n in range(500)]
+    items = [(n, " ".join(words)) for n, words in enumerate(questions)]
+    rows = [(n, " ".join(prose((n, "host"), 90) + questions[n][: 40 + n % 15])) for n in range(90)]
+    index = ItemIndex(pa.table(list(zip(*items)), names=["item_id", "text"]), LeakRule())
+    texts = pa.array([text for _, text in rows])
+    assert all(found <= {text} for text, _, found in index.candidates(texts))
+    expected = list(leaks_of_all_pairs(rows, items))
+    assert (4, 4, 0.8) in expected and sorted(index.search(texts)) == expected
+
+
 def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark):
     item = prose("item", 14)
     texts = ["“" + "”, ".join(item).upper(), " ".join(item[:12]), " ".join(item[:11])]

@@ -5,10 +5,15 @@ manner of Zhu et al., "LSH Ensemble" (2016), items are partitioned by size, and
 probed with the min-hashes of document windows that are as wide as its largest item. An item's
 lowest shingle, if a document has it, is then also the lowest of its window at least one time in
 three. Every candidate is verified against the whole document.
+
+Items that were written from one template crowd the same buckets. A document that hits such a bucket
+is held only against the items of which it also has a rare shingle. Each item lists one more of
+these than a leak may lack, so that loses nothing.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +30,7 @@ from tillbook.llm.words import (
     Ragged,
     Words,
     multipliers,
+    offsets_of,
     ranges,
     shingles,
 )
@@ -32,6 +38,9 @@ from tillbook.sources.scratch import materialize
 
 _FOREIGN_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7f]"
 _ITEM_OVERHEAD_BYTES = 100
+# A bucket of more items is crowded, and the number below stands for all items of such buckets.
+_BUCKET_ITEMS = 16
+_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -75,15 +84,30 @@ class ItemIndex:
 
         # By shingle width and window: per hash function, the sorted min-hashes and their items.
         self._partitions: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]] = defaultdict(dict)
-        functions = rule.hash_functions[:, None]
+        functions, crowded = rule.hash_functions[:, None], set()
         for (width, window), numbers in members.items():
             short = (self._shingles[item].astype(np.uint32) for item in numbers)
             lowest = np.column_stack([(functions * hashes).min(axis=1) for hashes in short])
-            self._partitions[width][window] = np.sort(lowest), np.array(numbers)[np.argsort(lowest)]
+            listed, listed_items = np.sort(lowest), np.array(numbers)[np.argsort(lowest)]
+            self._partitions[width][window] = listed, listed_items
+            for hashes, holders in zip(listed, listed_items, strict=True):
+                crowded.update(holders[_equal_runs(hashes, hashes)[1] > _BUCKET_ITEMS].tolist())
+        self._rare, self._rare_items = self._rarest_shingles(sorted(crowded))
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """The number of the text, the number of the item and the containment of every leak."""
-        words, leaks = _words(texts), []
+        leaks = []
+        for text, present, items in self.candidates(texts):
+            for item in items:
+                wanted = self._shingles[item]
+                is_found = present.take(present.searchsorted(wanted), mode="clip") == wanted
+                if (share := is_found.mean()) >= self.rule.containment:
+                    leaks.append((text, item, share))
+        return leaks
+
+    def candidates(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, set[int]]]:
+        """The number of a text, its sorted shingles of one width, and the items it may contain."""
+        words = _words(texts)
         for width, partitions in self._partitions.items():
             tokens, candidates = shingles(words, width), defaultdict(set)
             for window, (lowest, numbers) in partitions.items():
@@ -91,12 +115,21 @@ class ItemIndex:
                     candidates[text].add(item)
             for text, items in candidates.items():
                 present = np.sort(tokens[text])
-                for item in items:
-                    wanted = self._shingles[item]
-                    is_found = present.take(present.searchsorted(wanted), mode="clip") == wanted
-                    if (share := is_found.mean()) >= self.rule.containment:
-                        leaks.append((text, item, share))
-        return leaks
+                if _CROWD in items:
+                    places = ranges(*_equal_runs(self._rare, np.unique(present)))
+                    items.update(self._rare_items[places].tolist())
+                yield text, present, items - {_CROWD}
+
+    def _rarest_shingles(self, items: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted shingles and their items: so many of each item that every leak of it has one."""
+        sizes = np.array([len(self._shingles[item]) for item in items], np.int64)
+        held = np.concatenate([np.empty(0, np.uint64), *map(self._shingles.get, items)])
+        holders = np.repeat(np.array(items, np.int64), sizes)
+        by_rarity = np.lexsort((_equal_runs(np.sort(held), held)[1], holders))
+        may_lack = np.floor(sizes * (1 - self.rule.containment) + 1e-6).astype(np.int64)
+        chosen = by_rarity[ranges(offsets_of(sizes)[:-1], np.minimum(may_lack + 1, sizes))]
+        chosen = chosen[np.argsort(held[chosen])]
+        return held[chosen], holders[chosen]
 
     def _probe(
         self, tokens: Ragged, window: int, lowest: np.ndarray, numbers: np.ndarray
@@ -113,6 +146,9 @@ class ItemIndex:
             first = np.searchsorted(listed, found)
             hits = np.flatnonzero(listed.take(first, mode="clip") == found)
             sharing = np.searchsorted(listed, found[hits], "right") - first[hits]
+            is_crowded = sharing > _BUCKET_ITEMS
+            pairs.update((text, _CROWD) for text in owners[hits[is_crowded]].tolist())
+            sharing[is_crowded] = 0
             partners = items[ranges(first[hits], sharing)].tolist()
             pairs.update(zip(np.repeat(owners[hits], sharing).tolist(), partners, strict=True))
         return pairs
@@ -179,6 +215,12 @@ def _search_block(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFra
         index.destroy()
 
 
+def _equal_runs(listed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value begins in a sorted list, and how often it stands there."""
+    first = listed.searchsorted(wanted)
+    return first, listed.searchsorted(wanted, "right") - first
+
+
 def _words(texts: pa.Array) -> Ragged:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _FOREIGN_PUNCTUATION, " ")
     return Words(plain, ALPHANUMERIC).hashes()

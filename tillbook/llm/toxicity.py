@@ -16,12 +16,15 @@ from tillbook.llm.boosting import Calibration, Forest, fit_forest, fit_isotonic
 from tillbook.llm.execution import map_texts, per_text, texts_of, workspace
 from tillbook.llm.toxic_features import FEATURES, Lexicon, Terms, features
 from tillbook.llm.words import mix, roll
+from tillbook.sources.scratch import Scratch
 
 THRESHOLD = 0.3
 
 _FOLDS = 5
 # A term is listed if its toxic share exceeds the sample's by this many standard errors.
-_STANDARD_ERRORS = 3.5
+_STANDARD_ERRORS = 2.5
+# Evidence is counted in sixteenths, whose sums are exact in any order.
+_EVIDENCE_STEPS = 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ def fit_toxicity(
     distinct = labelled.groupBy("text").agg((F.max("toxic") > 0).alias("toxic"))
     with workspace(docs.sparkSession) as scratch:
         sample = scratch.store(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)))
-        *without_fold, lexicon = _learn_lexicons(sample, max_terms)
+        *without_fold, lexicon = _learn_lexicons(sample, max_terms, scratch)
         rows, is_toxic, folds = _describe(sample, without_fold)
 
     margins = np.zeros(len(rows))
@@ -89,20 +92,21 @@ def _choose(labels: DataFrame, count: int) -> DataFrame:
     return merged.orderBy(draw, "doc_id").limit(count)
 
 
-def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame, max_terms: int, scratch: Scratch) -> list[Lexicon]:
     """A lexicon that leaves out each fold in turn, and last one that leaves out none."""
-    counts = []
+    sums = {}
     for fold in range(_FOLDS + 1):
-        is_used = F.col("fold") != fold
-        counts += [F.count_if(is_used).alias(f"texts{fold}")]
-        counts += [F.count_if(is_used & F.col("toxic")).alias(f"toxic{fold}")]
-    overall = sample.agg(*counts).first()
+        used = F.when(F.col("fold") != fold, F.col("evidence")).otherwise(0)
+        sums[f"seen{fold}"] = F.sum(used)
+        sums[f"toxic{fold}"] = F.sum(used * F.col("toxic").cast("int"))
+    terms = map_texts(sample, _evidence, "term long, fold long, toxic boolean, evidence double")
+    counted = scratch.store(terms.groupBy("term").agg(*(sums[name].alias(name) for name in sums)))
+    overall = counted.agg(*(F.sum(name).alias(name) for name in sums)).fillna(0).first()
     weights = [
-        _weight(F.col(toxic), F.col(texts), (overall[toxic] + 0.5) / (overall[texts] + 1))
-        for toxic, texts in ((f"toxic{fold}", f"texts{fold}") for fold in range(_FOLDS + 1))
+        _weight(F.col(toxic), F.col(seen), (overall[toxic] + 0.5) / (overall[seen] + 1))
+        for toxic, seen in ((f"toxic{fold}", f"seen{fold}") for fold in range(_FOLDS + 1))
     ]
-    terms = map_texts(sample, _distinct_terms, "term long, fold long, toxic boolean")
-    weighed = terms.groupBy("term").agg(*counts).select("term", F.array(*weights).alias("weights"))
+    weighed = counted.select("term", F.array(*weights).alias("weights"))
     best = F.array_max("weights")
     listed = weighed.where(best > 0).orderBy(best.desc(), "term").limit(max_terms).collect()
     hashes = np.array([entry.term for entry in listed], np.int64).view(np.uint64)
@@ -111,20 +115,26 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     return [Lexicon(hashes[order], column) for column in table[order].T]
 
 
-def _weight(toxic: Column, texts: Column, usual: float) -> Column:
+def _weight(toxic: Column, seen: Column, usual: float) -> Column:
     """How far the lower Wilson bound of a term's toxic share lies from the `usual` one to 1."""
     z = _STANDARD_ERRORS
-    spread = z * F.sqrt(toxic * (texts - toxic) / F.greatest(texts, F.lit(1)) + z**2 / 4)
-    at_least = (toxic + z**2 / 2 - spread) / (texts + z**2)
+    spread = z * F.sqrt(toxic * (seen - toxic) / F.greatest(seen, F.lit(1)) + z**2 / 4)
+    at_least = (toxic + z**2 / 2 - spread) / (seen + z**2)
     return F.greatest((at_least - usual) / (1 - usual), F.lit(0.0))
 
 
-def _distinct_terms(batch: pa.RecordBatch) -> dict[str, object]:
+def _evidence(batch: pa.RecordBatch) -> dict[str, object]:
+    """Each text's distinct terms. Repeats add `evidence`, but far less than other texts would."""
     found = Terms(batch["text"])
     terms, owners = np.append(found.words.values, found.stems), np.tile(found.words.owners, 2)
-    _, firsts = np.unique(roll(mix(owners), terms), return_index=True)
+    _, firsts, counts = np.unique(roll(mix(owners), terms), return_index=True, return_counts=True)
     rows = batch.select(["fold", "toxic"]).take(owners[firsts])
-    return {"term": terms[firsts].view(np.int64), "fold": rows["fold"], "toxic": rows["toxic"]}
+    return {
+        "term": terms[firsts].view(np.int64),
+        "fold": rows["fold"],
+        "toxic": rows["toxic"],
+        "evidence": 1 + np.round(np.log(counts) * _EVIDENCE_STEPS) / _EVIDENCE_STEPS,
+    }
 
 
 def _describe(

@@ -79,15 +79,23 @@ def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark)
     ]
 
 
-def test_short_items_match_whole_and_clean_rows_stay_unchanged(shuffling_spark):
+@pytest.mark.parametrize("block_bytes", [2**25, 100])
+def test_short_items_match_whole_and_clean_rows_stay_unchanged(shuffling_spark, block_bytes):
     items = benchmark(shuffling_spark, [(None, "blue whale"), (1, None), (2, ""), (3, "?!")])
     clean = [*odd_rows(), (20, "a blue sea whale")]
     docs = corpus(shuffling_spark, [*clean, (None, "Blue whale."), (20, "the blue whale sings")])
-    kept = drop_leaks(docs, items)
+    kept = drop_leaks(docs, items, LeakRule(block_bytes=block_bytes))
     assert bag(kept, "doc_id", "text") == Counter(clean)
     assert_extras_kept(kept)
 
 
+def test_one_block_of_items_drops_leaks_without_a_shuffle(shuffling_spark, capsys):
+    items = benchmark(shuffling_spark, [(1, "blue whale")])
+    drop_leaks(corpus(shuffling_spark, odd_rows()), items).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_leaks(corpus(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())
     assert report_leaks(corpus(spark, []), benchmark(spark, [(1, "item")])).collect() == []

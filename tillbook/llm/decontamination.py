@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.execution import map_texts, texts_of, whole_row, whole_text
+from tillbook.llm.execution import map_texts, per_text, texts_of, whole_row, whole_text
 from tillbook.llm.words import (
     ALPHANUMERIC,
     SHINGLE_WORDS,
@@ -160,13 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     `benchmark` has an integer `item_id` and a `text`; its repeated rows count once. Null texts on
     either side match nothing, and null ids are reported as null. No document is shuffled.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0]
-    blocks = math.ceil((size or 1) / rule.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    passes = (_search_block(texts, items.where(block == number), rule) for number in range(blocks))
-    return reduce(DataFrame.union, passes)
+    return _search_blocks(docs, _item_blocks(benchmark, rule), rule)
 
 
 def report_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -186,8 +180,24 @@ def report_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, unchanged, into whose text no item has leaked."""
-    leaked = find_leaks(docs, benchmark, rule).select(F.struct("doc_id", "text_hash").alias("key"))
+    """The rows, unchanged, into whose text no item has leaked; null and empty texts among them.
+
+    The first block of items filters the rows as they are read. They are joined with a list of
+    leaks only if the benchmark has further blocks.
+    """
+    first, *further = _item_blocks(benchmark, rule)
+    index = docs.sparkSession.sparkContext.broadcast(ItemIndex(first.toArrow(), rule))
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        leaked = [text for text, *_ in index.value.search(texts)]
+        return pa.array(np.isin(np.arange(len(texts)), leaked, invert=True))
+
+    kept = docs.where(per_text(docs.sparkSession, is_clean, "boolean"))
+    return _without(kept, _search_blocks(docs, further, rule)) if further else kept
+
+
+def _without(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+    leaked = leaks.select(F.struct("doc_id", "text_hash").alias("key"))
     key = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
     )
@@ -195,6 +205,20 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
+def _item_blocks(benchmark: DataFrame, rule: LeakRule) -> list[DataFrame]:
+    """The distinct items, in at least one block of about the rule's size."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0]
+    blocks = math.ceil((size or 1) / rule.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _search_blocks(docs: DataFrame, blocks: list[DataFrame], rule: LeakRule) -> DataFrame:
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    return reduce(DataFrame.union, (_search_block(texts, items, rule) for items in blocks))
+
+
 def _search_block(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     index = texts.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), rule))
 

@@ -15,10 +15,10 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import corpus, odd_rows, sample_rows
 from tests.support import bag, data_folder, plan_of
 from tillbook.llm.queries import token_counts
-from tillbook.llm.tokens import Encoder, Vocabulary, count_tokens
+from tillbook.llm.tokens import Encoder, Vocabulary, _segments, count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-PARTS = [*" \n\t.,'~sA1é́  ▁Σ語\x1c", " ", "the", "'ll", "<|endoftext|>"]
+PARTS = [*" \r\n\t.,'~sA1é́  ▁Σ語\x1c", " ", "the", "'ll", "<|endoftext|>"]
 
 
 def path_of(name):
@@ -54,6 +54,20 @@ def test_no_cut_changes_a_token(name, texts):
     assert [ids[n].tolist() for n in range(len(texts))] == list(map(library(name), texts))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_trailing_spaces_keep_their_tokens(name):
+    texts = ["end ", "", " ", "end  ", "! "]
+    expected = [len(library(name)(text)) for text in texts]
+    assert encoder(name).lengths(pa.array(texts)).tolist() == expected
+
+
+@pytest.mark.parametrize("separator", ["\t", "\r\n", "  ", "\n\n"])
+def test_a_long_text_without_single_spaces_is_still_cut(separator):
+    text, cutter = separator.join(map(str, range(5_000))), encoder(FILES[0])
+    assert len(_segments(pa.array([text]), "", cutter.cuts_before)[0]) == 5_000
+    assert cutter.encode(pa.array([text]))[0].tolist() == library(FILES[0])(text)
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts_untruncated():
     tokenizer = Tokenizer.from_file(str(path_of(FILES[1])))
     tokenizer.pre_tokenizer.use_regex = False

@@ -35,7 +35,11 @@ _SPACED_WORD = re.compile(r" [^\s~\u2581]+")
 # U+2581, which sentencepiece reads as a space, ends with 0x81.
 _MAY_BEGIN_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _MAY_END_BLANK = bytes(range(0x21)) + b"\x81"
-_PROBE = "It's one of  1,024 tests.\n\n New York, a.b.\nc\nd (naïve) , é \u0301x ΟΔΟΣ.Α 日本 語 end.. "
+_VISIBLE_ASCII = bytes(range(0x21, 0x7F))
+_PROBE = (
+    "It's one of  1,024 tests.\n\n New York, a.b.\nc\nd (naïve) , é \u0301x ΟΔΟΣ.Α 日本 語"
+    " 1\t2\t\tx;\r\ny   z \r\n\r\nend.. "
+)
 
 
 class Vocabulary(NamedTuple):
@@ -96,15 +100,15 @@ class _Known(NamedTuple):
 class Encoder:
     """Encodes batches of texts segment by segment.
 
-    A segment ends before a single space or line feed between visible characters, and between a
-    letter and a full stop or comma. These cuts are used only as far as the tokenizer itself splits
-    a probe text there; a tokenizer that does not even split at spaces is given whole texts.
+    A segment ends where a run of white space certainly begins, and between a letter and a full
+    stop or comma. These cuts are used only as far as the tokenizer itself splits a probe text
+    there; a tokenizer that does not even split at spaces is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         kind = _SentencePieces if vocabulary.suffix == ".model" else _Tokenizers
         self._library = kind(vocabulary.content)
-        self.cuts_before = next(signs for signs in (b" \n.,", b" ", b"") if self._is_safe(signs))
+        self.cuts_before = next(filter(self._is_safe, (b" \t\r\n.,", b" ", b"")))
         self._known = _Known(*(np.empty(0, kind) for kind in ("u8", "i4", "i4", ID_TYPE)))
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -208,9 +212,13 @@ def _segments(texts: pa.Array, prefix: str, signs: bytes) -> tuple[pa.Array, np.
     before, after = bytes(codes[places - 1]), bytes(codes[places + 1])
     is_single = ~is_one_of(before, _MAY_END_BLANK) & ~is_one_of(after, _MAY_BEGIN_BLANK)
     ends_word = is_one_of(before, ascii_letters.encode())
-    is_safe = np.where(codes[places] <= ord(" "), is_single, ends_word)
+    begins_blank = is_single | is_one_of(before, _VISIBLE_ASCII)
+    is_safe = np.where(codes[places] <= ord(" "), begins_blank, ends_word)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[is_safe]] = is_cut[bounds] = True
+    is_cut[places[is_safe]] = True
+    # A last space on its own would be taken for the prefix of an empty text.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(data)
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(bounds)

@@ -93,3 +93,10 @@ def test_calibration_equals_the_min_max_formula():
 
     expected = [max(min(mean(a, b) for b in range(n, 15)) for a in range(n + 1)) for n in range(15)]
     assert fit_isotonic(margins, labels).apply(np.arange(15)) == pytest.approx(expected)
+
+
+def test_an_id_with_many_texts_is_one_example(spark):
+    docs = corpus(spark, ((n if n < 20 else 0, " ".join(prose(n, 30))) for n in range(500)))
+    labels = labels_of(spark, [(n, int(n == 0)) for n in range(20)])
+    prior_odds = np.exp(fit_toxicity(docs, labels, max_examples=20).forest.bias)
+    assert prior_odds == pytest.approx((1 + 0.5) / (19 + 0.5))

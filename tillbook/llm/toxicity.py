@@ -52,13 +52,11 @@ def fit_toxicity(
 
     They are chosen by a hash of their id. Their texts stay on the executors; only their features
     and at most `max_terms` lexicon entries are collected. Null labels are ignored. Equal texts
-    count once, as toxic if any label says so. With labels of one kind only, every text gets that
-    label as its score, and zero if there are none.
+    count once, as toxic if any label says so, and an id with several texts lends only one. With
+    labels of one kind only, every text gets that label as its score, and zero if there are none.
     """
-    labelled = texts_of(docs).join(F.broadcast(_choose(labels, max_examples)), "doc_id")
-    distinct = labelled.groupBy("text").agg((F.max("toxic") > 0).alias("toxic"))
     with workspace(docs.sparkSession) as scratch:
-        sample = scratch.store(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)))
+        sample = _examples(docs, _choose(labels, max_examples), scratch)
         *without_fold, lexicon = _learn_lexicons(sample, max_terms, scratch)
         rows, is_toxic, folds = _describe(sample, without_fold)
 
@@ -92,6 +90,18 @@ def _choose(labels: DataFrame, count: int) -> DataFrame:
     return merged.orderBy(draw, "doc_id").limit(count)
 
 
+def _examples(docs: DataFrame, chosen: DataFrame, scratch: Scratch) -> DataFrame:
+    """Distinct texts with `toxic` and a `fold`: at most one for each of the few `chosen` labels."""
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    distinct = labelled.groupBy("text").agg(
+        (F.max("toxic") > 0).alias("toxic"), F.min("doc_id").alias("doc_id")
+    )
+    hashed = scratch.store(distinct.withColumn("text_hash", F.xxhash64("text")))
+    lowest = hashed.groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
+    kept = hashed.join(F.broadcast(lowest), lowest.columns, "left_semi")
+    return kept.select("text", "toxic", F.pmod("text_hash", _FOLDS).alias("fold"))
+
+
 def _learn_lexicons(sample: DataFrame, max_terms: int, scratch: Scratch) -> list[Lexicon]:
     """A lexicon that leaves out each fold in turn, and last one that leaves out none."""
     sums = {}

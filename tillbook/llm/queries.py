@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.chat import format_conversations
 from tillbook.llm.decontamination import report_leaks
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.near_duplicates import classify_near_duplicates
@@ -45,6 +46,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is computed on."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the benchmark items that it contains."""
     docs = read_table(spark, data_dir, "documents")

@@ -81,6 +81,12 @@ def join_pairs(
     return pairs.unionByName(unpaired, allowMissingColumns=True)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key would fill half a partition or more, going by a sample of `rows`."""
+    hot = _hot_key_hashes(rows, keys)
+    return _is_among(keys, hot) if hot else F.lit(False)
+
+
 def mark_listed(
     rows: DataFrame,
     listing: DataFrame,

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tillbook.llm.words import offsets_of
+from tillbook.operators.joins import has_hot_key
 from tillbook.operators.ordered import number_through
 from tillbook.session import configured, shuffle_partitions
 from tillbook.sources import folders
@@ -116,6 +117,21 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         yield scratch
 
 
+def aggregate_within(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Give stored rows the named `aggregates` over all rows of their `key`, which is never null.
+
+    Ordinary keys take one shuffle, where grouping and joining back would take two. Rows of hot keys
+    stay in place. Their aggregates are broadcast, being at most two per partition.
+    """
+    is_hot, group = has_hot_key(rows, [key]), Window.partitionBy(key)
+    ordinary = rows.where(~is_hot).withColumns(
+        {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    )
+    hot = rows.where(is_hot)
+    of_hot = hot.groupBy(key).agg(*(aggregates[name].alias(name) for name in aggregates))
+    return ordinary.unionByName(hot.join(F.broadcast(of_hot), key))
+
+
 def number_within(
     rows: DataFrame, key: str, identity: Sequence[str], name: str, blocks: Column | None = None
 ) -> DataFrame:

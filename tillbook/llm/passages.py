@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.compact_windows import signature_runs
-from tillbook.llm.execution import map_texts, texts_of, whole_row, whole_text, workspace
+from tillbook.llm.execution import (
+    aggregate_within,
+    map_texts,
+    texts_of,
+    whole_row,
+    whole_text,
+    workspace,
+)
 from tillbook.llm.words import (
     SHINGLE_WORDS,
     Ragged,
@@ -31,7 +38,6 @@ from tillbook.llm.words import (
     roll,
     shingles,
 )
-from tillbook.operators.joins import join_spread
 from tillbook.sources.scratch import Scratch, materialize
 
 _SPANS = "array<struct<start: int, end: int, n_words: int, source_doc_id: long>>"
@@ -152,12 +158,10 @@ def _candidate_regions(texts: DataFrame, rule: PassageRule, kept: Scratch) -> Da
     with Scratch(texts.sparkSession) as scratch:
         schema = "signature long, doc_id long, first int, more int"
         runs = scratch.store(map_texts(texts, partial(_sign, rule), schema))
-        holders = runs.groupBy("signature").agg(
-            F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")
-        )
-        shared = scratch.store(holders.where(F.col("source") < F.col("latest")).drop("latest"))
+        held = aggregate_within(runs, "signature", source=F.min("doc_id"), latest=F.max("doc_id"))
+        shared = held.where(F.col("source") < F.col("latest"))
         regions = F.collect_set(F.struct("source", "first", "more")).alias("regions")
-        return kept.store(join_spread(runs, shared, "signature").groupBy("doc_id").agg(regions))
+        return kept.store(shared.groupBy("doc_id").agg(regions))
 
 
 def _sign(rule: PassageRule, batch: pa.RecordBatch) -> dict[str, object]:

@@ -234,3 +234,16 @@ def test_inspecting_shows_what_is_stored_and_alters_nothing(batch, warehouse, ca
     shown = capsys.readouterr().out
     assert "product_price: integer" in shown and "Rope" in shown
     assert files_below(batch.base) == stored
+
+
+def test_a_backlog_parses_its_product_list_once(batch, warehouse, monkeypatch):
+    kinds, read = [], DailyBatch.read
+
+    def noting(self, kind, *others):
+        kinds.append(kind)
+        return read(self, kind, *others)
+
+    monkeypatch.setattr(DailyBatch, "read", noting)
+    runs.catch_up(deliver(batch, DUMPS), warehouse)
+    assert dollars(warehouse) == LOADED
+    assert kinds.count("products") == 1

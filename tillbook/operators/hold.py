@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.missing import has
-from tillbook.operators.joins import join_pairs, join_spread, repeat_rows
+from tillbook.operators.joins import (
+    fits_broadcast,
+    join_pairs,
+    join_spread,
+    repeat_rows,
+    split_by_partners,
+    without_keys,
+)
+from tillbook.sources.scratch import Scratch
 
 # The fields that a sale must have, and the reason given when one is lacking. The first one counts.
 REQUIRED = {
@@ -50,6 +58,26 @@ def backfill(
     return filled.withColumn("copies", F.col("copies") * F.col("_sent")).drop("_sent")
 
 
+def backfill_stored(dump: DataFrame, hold: DataFrame, scratch: Scratch) -> DataFrame:
+    """`backfill` of a stored dump and hold, in a form that is cheap to read several times.
+
+    Few sales are in both, so only rows that may have a partner are joined and stored again.
+    """
+    is_small = fits_broadcast(dump)
+    if not is_small:
+        resent, new = split_by_partners(dump, hold, "sale_id")
+        dump = scratch.store(resent)
+    partners = hold if fits_broadcast(hold) else scratch.store(released_rows(hold, dump))
+    backfilled = scratch.store(backfill(dump, partners))
+    return backfilled if is_small else backfilled.unionByName(as_unpaired(new))
+
+
+def as_unpaired(dump: DataFrame) -> DataFrame:
+    """The results of `backfill` for rows that are known to have no partner, each on its own."""
+    flags = {f"{name}_filled": F.lit(False) for name in REQUIRED}
+    return dump.withColumns(flags | {"was_held": F.lit(False), "copies": F.lit(1).cast("long")})
+
+
 def complete_pairs(
     dump: DataFrame, hold: DataFrame, key: Sequence[str] = ("sale_id",), copies: Column | int = 1
 ) -> DataFrame:
@@ -71,7 +99,9 @@ def valid_sales(backfilled: DataFrame, required: Mapping[str, str] = REQUIRED) -
 
 def released_rows(hold: DataFrame, dump: DataFrame) -> DataFrame:
     """The held rows whose sale is in the dump, which are the only ones that `backfill` needs."""
-    released = join_spread(hold, _released_ids(hold, dump), "sale_id", "left_semi")
+    sent_ids = dump.select("sale_id").distinct()
+    suspects = hold if fits_broadcast(sent_ids) else split_by_partners(hold, dump, "sale_id")[0]
+    released = join_spread(suspects, sent_ids, "sale_id", "left_semi", sample_from=hold)
     return released.select(*hold.columns)
 
 
@@ -82,7 +112,9 @@ def still_held(hold: DataFrame, dump: DataFrame, keep_unidentified: bool = False
     sale, as SQL's NOT IN would have it, unless `keep_unidentified` is set. NOT IN itself is
     avoided because Spark always broadcasts its subquery.
     """
-    return _not_released(hold, _released_ids(hold, dump), keep_unidentified)
+    released_ids = _released_ids(hold, dump)
+    unsent = join_spread(hold, released_ids, "sale_id", "left_anti").select(*hold.columns)
+    return _carried(unsent, released_ids, keep_unidentified)
 
 
 def next_hold(
@@ -99,8 +131,8 @@ def next_hold(
     rejected = backfilled.where(~is_complete(required)).withColumn(
         "reason_invalid", reason_invalid(required)
     )
-    released_ids = backfilled.where("was_held").select("sale_id").distinct()
-    carried = _not_released(hold, released_ids, keep_unidentified)
+    released_ids = backfilled.where("was_held").select("sale_id")
+    carried = _carried(without_keys(hold, released_ids, "sale_id"), released_ids, keep_unidentified)
     return rejected.select(*hold.columns).unionByName(carried).distinct()
 
 
@@ -147,6 +179,5 @@ def _released_ids(hold: DataFrame, dump: DataFrame) -> DataFrame:
     return sent_ids.join(held_ids, "sale_id", "left_semi")
 
 
-def _not_released(hold: DataFrame, released_ids: DataFrame, keep_unidentified: bool) -> DataFrame:
-    unsent = join_spread(hold, released_ids, "sale_id", "left_anti").select(*hold.columns)
+def _carried(unsent: DataFrame, released_ids: DataFrame, keep_unidentified: bool) -> DataFrame:
     return unsent if keep_unidentified else unsent.where(has("sale_id") | ~released_ids.exists())

@@ -17,6 +17,10 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 _MIN_SALTS = 64
 _COPIES_PER_PIECE = 10_000
+# A key sets one bit in each word of its block. The number of blocks bounds what is broadcast.
+_FILTER_WORDS = 8
+_KEYS_PER_BLOCK = 48
+_MAX_BLOCKS = 500_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -81,6 +85,41 @@ def join_pairs(
     return pairs.unionByName(unpaired, allowMissingColumns=True)
 
 
+def split_by_partners(
+    rows: DataFrame, partners: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of the rows: those that may have a partner, and those that have none.
+
+    A Bloom filter of the partners' keys decides, so about one row in a hundred comes first in vain.
+    Its size is bounded: beyond some 24 million partners more rows do, and still none is missed.
+    Both sides are read several times, and should be stored.
+    """
+    keys = _join_keys(rows, partners, on)
+    blocks = min(partners.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    block, places = F.pmod(F.hash(*keys), F.lit(blocks)), F.xxhash64(*keys)
+    distances = (F.shiftright(places, 6 * n).bitwiseAND(63) for n in range(_FILTER_WORDS))
+    bits = {
+        f"_word{n}": F.call_function("shiftleft", F.lit(1).cast("long"), distance.cast("int"))
+        for n, distance in enumerate(distances)
+    }
+    words = partners.where(has(*keys)).groupBy(block.alias("_filter_block"))
+    bloom = words.agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    may_pair = has(*keys, "_filter_block")
+    for word, bit in bits.items():
+        may_pair &= F.col(word).bitwiseAND(bit) != 0
+    probed = rows.join(F.broadcast(bloom), block == F.col("_filter_block"), "left")
+    return tuple(probed.where(side).select(*rows.columns) for side in (may_pair, ~may_pair))
+
+
+def without_keys(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """An anti join that removes few of many rows. The others are not shuffled."""
+    listed = listing.select(key).distinct()
+    if fits_broadcast(rows) or fits_broadcast(listed):
+        return join_spread(rows, listed, key, "left_anti").select(*rows.columns)
+    suspects, others = split_by_partners(rows, listing, key)
+    return others.unionByName(join_spread(suspects, listed, key, "left_anti", sample_from=rows))
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row's key would fill half a partition or more, going by a sample of `rows`."""
     hot = _hot_key_hashes(rows, keys)

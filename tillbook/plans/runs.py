@@ -1,7 +1,7 @@
 """Running the daily batch so that it can be stopped anywhere and started again."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -14,11 +14,14 @@ from tillbook.functions.missing import has
 from tillbook.plans.journal import Journal
 from tillbook.plans.stages import DailyBatch, RowCounts
 from tillbook.session import side_by_side
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.tables import no_rows
 from tillbook.sources.warehouse import Warehouse
 
 STAGES = ("ingest", "price", "publish")
 
+_Work = dict[str, Callable[[date], RowCounts]]
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,18 +38,7 @@ def run_stages(
     A stop between a stage's writes and its journal entry repeats that stage, which is harmless:
     outputs are replaced, and the warehouse takes each pull date once.
     """
-    work = {
-        "ingest": batch.ingest,
-        "price": batch.price,
-        "publish": partial(batch.publish, warehouse=warehouse),
-    }
-    journal, row_counts = _journal(batch, pull_date), {}
-    for stage in stages:
-        if not journal.is_finished(stage):
-            _log.info("%s: starting %s", pull_date, stage)
-            journal.record(stage, work[stage](pull_date))
-        row_counts |= journal.row_counts(stage)
-    return row_counts
+    return _run(batch, pull_date, _work(batch, warehouse), stages)
 
 
 def rerun_day(batch: DailyBatch, pull_date: date, warehouse: Warehouse) -> RowCounts:
@@ -80,16 +72,19 @@ def catch_up(
     """Work off the pending dumps between two dates in order, and return their pull dates.
 
     A day needs nothing from the one before but its hold, so the stages work as an assembly line:
-    one day is published while the next is priced and the one after that is ingested.
+    one day is published while the next is priced and the one after that is ingested. A product
+    list that serves several days is parsed once.
     """
     backlog = [day for day in pending_dates(batch) if since <= day <= until]
-    for step in range(len(backlog) + len(STAGES) - 1):
-        due = (
-            partial(run_stages, batch, backlog[step - behind], warehouse, [stage])
-            for behind, stage in enumerate(STAGES)
-            if 0 <= step - behind < len(backlog)
-        )
-        side_by_side(batch.spark, *due)
+    with Scratch(batch.spark) as scratch:
+        work = _work(batch, warehouse) | {"price": _sharing_products(batch, scratch)}
+        for step in range(len(backlog) + len(STAGES) - 1):
+            due = (
+                partial(_run, batch, backlog[step - behind], work, [stage])
+                for behind, stage in enumerate(STAGES)
+                if 0 <= step - behind < len(backlog)
+            )
+            side_by_side(batch.spark, *due)
     return backlog
 
 
@@ -136,5 +131,35 @@ def across_dates(
     return reduce(DataFrame.unionByName, days, nothing)
 
 
+def _work(batch: DailyBatch, warehouse: Warehouse) -> _Work:
+    return {
+        "ingest": batch.ingest,
+        "price": batch.price,
+        "publish": partial(batch.publish, warehouse=warehouse),
+    }
+
+
+def _run(batch: DailyBatch, pull_date: date, work: _Work, stages: Sequence[str]) -> RowCounts:
+    journal, row_counts = _journal(batch, pull_date), {}
+    for stage in stages:
+        if not journal.is_finished(stage):
+            _log.info("%s: starting %s", pull_date, stage)
+            journal.record(stage, work[stage](pull_date))
+        row_counts |= journal.row_counts(stage)
+    return row_counts
+
+
+def _sharing_products(batch: DailyBatch, scratch: Scratch) -> Callable[[date], RowCounts]:
+    """Stage two for one day after another, which reads the product list at each path once."""
+    lists = {}
+
+    def price(pull_date: date) -> RowCounts:
+        if (path := batch.delivery_path("products", pull_date)) not in lists:
+            lists[path] = batch.read("products", pull_date, scratch)
+        return batch.price(pull_date, lists[path])
+
+    return price
+
+
 def _journal(batch: DailyBatch, pull_date: date) -> Journal:
     return Journal(batch.spark, batch.path(batch.layout.journal, pull_date))

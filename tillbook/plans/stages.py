@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date
 from tillbook.functions.missing import MISSING_TEXTS
-from tillbook.operators.hold import backfill, next_hold, released_rows, valid_sales
-from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
 from tillbook.operators.pricing import convert_to_usd, price_sales
 from tillbook.plans.layout import Layout, date_in, suffix_of
 from tillbook.session import side_by_side
@@ -84,9 +83,7 @@ class DailyBatch:
             reads = (partial(self.read, kind, pull_date, scratch) for kind in kinds)
             delivered = dict(zip(kinds, side_by_side(self.spark, *reads), strict=True))
             dump, hold = (with_long_sale_date(each.records) for each in delivered.values())
-            # A dump releases a small part of a large hold, which may spare the dump a shuffle.
-            partners = hold if fits_broadcast(hold) else scratch.store(released_rows(hold, dump))
-            backfilled = scratch.store(backfill(dump, partners))
+            backfilled = backfill_stored(dump, hold, scratch)
             held = next_hold(backfilled, hold, keep_unidentified=self.keep_unidentified)
             outputs = {
                 "valid": (self.valid(pull_date), valid_sales(backfilled)),
@@ -94,12 +91,15 @@ class DailyBatch:
             }
             return self._store(pull_date, outputs, delivered)
 
-    def price(self, pull_date: date) -> RowCounts:
-        """Stage two: add name and price to the day's valid sales, and compute their amounts."""
+    def price(self, pull_date: date, products: Delivery | None = None) -> RowCounts:
+        """Stage two: add name and price to the day's valid sales, and compute their amounts.
+
+        A caller that has read the date's product list already may pass it as `products`.
+        """
         self.refuse_overlap(pull_date)
         valid = finished(self.valid(pull_date))
         with Scratch(self.spark) as scratch:
-            products = self.read("products", pull_date, scratch)
+            products = products or self.read("products", pull_date, scratch)
             outputs = {"enriched": (self.enriched(pull_date), price_sales(valid, products.records))}
             return self._store(pull_date, outputs, {"products": products})
 

@@ -247,3 +247,22 @@ def test_a_backlog_parses_its_product_list_once(batch, warehouse, monkeypatch):
     runs.catch_up(deliver(batch, DUMPS), warehouse)
     assert dollars(warehouse) == LOADED
     assert kinds.count("products") == 1
+
+
+def test_a_resumed_run_converts_and_exports_again_only_if_the_rates_changed(batch, warehouse):
+    class Unreachable:
+        def append(self, rows, batch):
+            raise Stop
+
+    def stopped_run():
+        with pytest.raises(Stop):
+            runs.run_day(batch, march(4), Unreachable())
+        return files_below(batch.final(march(4)).path) | files_below(batch.export().path)
+
+    deliver(batch, {march(4): DUMPS[march(4)]})
+    assert stopped_run() == stopped_run()
+
+    halved = [{"currency_code": "USD", "exchange_rate": "2"}]
+    write_delimited(f"{batch.path(batch.layout.rates)}/rates.dat", delimited.RATE_FILES, halved)
+    assert runs.run_day(batch, march(4), warehouse)["loaded"] == 2
+    assert dollars(warehouse) == dollars(batch.export()) == {("twice", 100.5): 2}

@@ -36,7 +36,8 @@ def run_stages(
     """Run those of the named stages that the journal does not have yet; return the counts of all.
 
     A stop between a stage's writes and its journal entry repeats that stage, which is harmless:
-    outputs are replaced, and the warehouse takes each pull date once.
+    outputs are replaced, and the warehouse takes each pull date once. The last stage keeps the
+    outputs that it had finished.
     """
     return _run(batch, pull_date, _work(batch, warehouse), stages)
 
@@ -135,7 +136,7 @@ def _work(batch: DailyBatch, warehouse: Warehouse) -> _Work:
     return {
         "ingest": batch.ingest,
         "price": batch.price,
-        "publish": partial(batch.publish, warehouse=warehouse),
+        "publish": partial(batch.publish, warehouse=warehouse, resume=True),
     }
 
 

@@ -14,6 +14,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,21 +104,29 @@ class DailyBatch:
             outputs = {"enriched": (self.enriched(pull_date), price_sales(valid, products.records))}
             return self._store(pull_date, outputs, {"products": products})
 
-    def publish(self, pull_date: date, warehouse: Warehouse) -> RowCounts:
+    def publish(self, pull_date: date, warehouse: Warehouse, resume: bool = False) -> RowCounts:
         """Stage three: convert the day's sales to US dollars, export them and load them.
 
-        The warehouse takes each pull date once, so `loaded` is 0 when the stage is repeated.
+        The warehouse takes each pull date once, so `loaded` is 0 when the stage is repeated. With
+        `resume`, final sales and an export made from the same enriched files and rates are kept.
         """
         self.refuse_overlap(pull_date)
-        enriched = finished(self.enriched(pull_date))
+        enriched, table = finished(self.enriched(pull_date)), self.final(pull_date)
         with Scratch(self.spark) as scratch:
             rates = self.read("rates", pull_date, scratch)
-            outputs = {"final": (self.final(pull_date), convert_to_usd(enriched, rates.records))}
-            counts = self._store(pull_date, outputs, {"rates": rates})
-        final = self.final(pull_date).read()
+            origin = _digest(*enriched.inputFiles(), _checksum(rates.records))
+            if resume and [path.endswith(origin) for path in table.locations()] == [True]:
+                convert = table.read().count
+            else:
+                converted = convert_to_usd(enriched, rates.records)
+                name = f"{len(table.batches())}-{origin}"
+                convert = partial(_replace_counting, table, converted, name)
+            quarantine = partial(self._store, pull_date, {}, {"rates": rates})
+            final_rows, quarantined = side_by_side(self.spark, convert, quarantine)
+        counts, final = {"final": final_rows} | quarantined, table.read()
         _, is_loaded = side_by_side(
             self.spark,
-            partial(self.export().replace, final),
+            partial(self.export().replace, final, _digest(*final.inputFiles())),
             partial(warehouse.append, final, pull_date.isoformat()),
         )
         return counts | {"loaded": counts["final"] if is_loaded else 0}
@@ -238,7 +247,17 @@ def finished(table: Table) -> DataFrame:
     return table.read()
 
 
-def _replace_counting(table: Table, rows: DataFrame) -> int:
+def _replace_counting(table: Table, rows: DataFrame, batch: str | None = None) -> int:
     written = Observation()
-    table.replace(rows.observe(written, F.count("*").alias("rows")))
+    table.replace(rows.observe(written, F.count("*").alias("rows")), batch)
     return written.get["rows"]
+
+
+def _checksum(rows: DataFrame) -> str:
+    """The same text for the same rows in any order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return str(rows.agg(F.sum(hashes)).first()[0])
+
+
+def _digest(*texts: str) -> str:
+    return sha256("\n".join(sorted(texts)).encode()).hexdigest()[:16]

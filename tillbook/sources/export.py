@@ -25,11 +25,19 @@ class Export:
     path: str
     schema: StructType
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the export. After a stop at any point, calling again mends it."""
+    def replace(self, rows: DataFrame, version: str | None = None) -> None:
+        """Make these rows the export. After a stop at any point, calling again mends it.
+
+        A `version` becomes part of the file names, and is not written again while it is in place.
+        """
+        stem = f"part-v{version}" if version else "part"
+        in_place = folders.names_in(self.spark, self.path) if version else []
+        if any(file.startswith(f"{stem}-") for file in in_place):
+            return
         name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         shelf = f"{self.path.rstrip('/')}{REPLACED_SUFFIX}"
-        csv_writer(rows.select(*self.schema.names)).save(draft := f"{shelf}/draft-{name}")
+        writer = csv_writer(rows.select(*self.schema.names))
+        writer.option("mapreduce.output.basename", stem).save(draft := f"{shelf}/draft-{name}")
         if folders.exists(self.spark, self.path):
             folders.rename(self.spark, self.path, f"{shelf}/until-{name}")
         folders.rename(self.spark, draft, self.path)

@@ -7,6 +7,8 @@ from tests.support import bag
 from tillbook import schemas
 from tillbook.operators import joins
 from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
+from tillbook.sources.delimited import RATE_FILES
+from tillbook.sources.lines import read_records
 from tillbook.sources.scratch import Scratch
 
 SALES = 5_000
@@ -50,3 +52,13 @@ def test_only_sales_in_both_dump_and_hold_are_joined(shuffling_spark, stored):
         assert bag(valid_sales(backfilled), "vendor_id") == {("V1",): SALES - 20, ("V2",): 10}
         assert bag(next_hold(backfilled, hold), "vendor_id") == {("V2",): SALES, (None,): 10}
     assert max(stored) < SALES / 10
+
+
+def test_files_without_multi_line_records_are_stored_once(shuffling_spark, tmp_path, stored):
+    (tmp_path / "plain.dat").write_text("name|code\n" * (SALES + 1))
+    (tmp_path / "blank header.dat").write_text('\n"a ""b"""|AB\r\n\n')
+    (tmp_path / "two lines.dat").write_text('name|code\n"c\nd"|CD\n')
+    with Scratch(shuffling_spark) as scratch:
+        records = read_records(shuffling_spark, str(tmp_path), RATE_FILES, scratch)
+        assert bag(records, "currency") == {("name",): SALES, ('a "b"',): 1, ("c\nd",): 1}
+    assert sum(stored) < 1.1 * SALES

@@ -42,10 +42,7 @@ def check_files(
     Records and faulty lines come with their `file_path` and `line_no`. The text is parsed once.
     """
     lines = _raw_lines(spark, path).withColumn("line_text", _without_carriage_return("value"))
-    is_record = F.col("fault").isNull() & (F.col("line_text") != "")
-    parsed = parse_lines(lines.drop("value"), file_format).withColumn(
-        "line_text", F.when(~is_record, F.col("line_text"))
-    )
+    parsed = _without_text_of_records(parse_lines(lines.drop("value"), file_format))
     return _sort_out(_numbered(parsed, scratch), file_format)
 
 
@@ -65,13 +62,47 @@ def read_records(
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     if fits_broadcast(files):
-        texts = _records_of_files(files, file_format.header)
-    else:
-        texts = _records_of_lines(_raw_lines(spark, path), file_format.header, scratch)
+        return _parsed(_records_of_files(files, file_format.header), file_format, scratch)
+
+    # Only files in which a record spans lines need a stored copy of their text to be put together.
+    open_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(_is_open())
+    spanning = [file for (file,) in open_lines.select("_metadata.file_path").distinct().collect()]
+    if not spanning:
+        return _parsed_by_line(_raw_lines(spark, path), file_format, scratch)
+    spans = F.col("_metadata.file_path").isin(spanning)
+    texts = _records_of_lines(_raw_lines(spark, path, spans), file_format.header, scratch)
+    others = _parsed_by_line(_raw_lines(spark, path, ~spans), file_format, scratch)
+    return others.union(_parsed(texts, file_format, scratch))
+
+
+def _parsed(texts: DataFrame, file_format: FileFormat, scratch: Scratch) -> DataFrame:
+    """The fields of whole records, among which there are no headers."""
     records = texts.select("file_path", _without_carriage_return("value").alias("line_text"))
     parsed = parse_lines(records.where(F.col("line_text") != ""), file_format, allow_infinite=True)
     is_sound = F.when(F.col("fault").isNull(), True).otherwise(_refuse("fault", "line_text"))
-    return scratch.store(parsed.where(is_sound).select(*file_format.schema.names))
+    return scratch.store(parsed.where(is_sound).select(*file_format.schema.names), "zstd")
+
+
+def _parsed_by_line(lines: DataFrame, file_format: FileFormat, scratch: Scratch) -> DataFrame:
+    """The fields of files whose every line is a record. Headers are told apart once stored."""
+    texts = lines.select(
+        "file_path",
+        F.when(F.col("_block") == 0, F.col("_id")).alias("_id"),
+        _without_carriage_return("value").alias("line_text"),
+    )
+    parsed = parse_lines(texts, file_format, allow_infinite=True)
+    stored = scratch.store(_without_text_of_records(parsed), "zstd")
+    if file_format.header:
+        headers = scratch.store(stored.groupBy("file_path").agg(F.min("_id").alias("_id")))
+        stored = stored.join(F.broadcast(headers), "_id", "left_anti")
+    stored.where(F.col("fault").isNotNull()).select(_refuse("fault", "line_text")).collect()
+    return stored.where(F.col("line_text").isNull()).select(*file_format.schema.names)
+
+
+def _without_text_of_records(parsed: DataFrame) -> DataFrame:
+    """Keep `line_text` only for faulty and empty lines."""
+    is_record = F.col("fault").isNull() & (F.col("line_text") != "")
+    return parsed.withColumn("line_text", F.when(~is_record, F.col("line_text")))
 
 
 def _records_of_files(files: DataFrame, has_header: bool) -> DataFrame:
@@ -83,7 +114,7 @@ def _records_of_files(files: DataFrame, has_header: bool) -> DataFrame:
 
 def _records_of_lines(lines: DataFrame, has_header: bool, scratch: Scratch) -> DataFrame:
     """The same records from the lines of split files."""
-    lines = scratch.store(lines)
+    lines = scratch.store(lines, "zstd")
     grouped = scratch.store(_lines_to_join(lines, has_header))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = (
@@ -95,9 +126,10 @@ def _records_of_lines(lines: DataFrame, has_header: bool, scratch: Scratch) -> D
     return alone.union(joined.drop("record"))
 
 
-def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+def _raw_lines(spark: SparkSession, path: str, of_files: Column | None = None) -> DataFrame:
     """Each line's `value`, with a unique `_id` that counts up within its file's `_block`."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return (lines if of_files is None else lines.where(of_files)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
@@ -116,11 +148,10 @@ def _lines_to_join(lines: DataFrame, has_header: bool) -> DataFrame:
     A record is named after its first line. Lines with an odd number of quotes open and close such
     records in turn, so each block only has to learn how many of them lie in the blocks before it.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     blocks = lines.groupBy("file_path", "_block").agg(
         F.count("*").alias("size"),
         F.max("_id").alias("last_id"),
-        F.sort_array(F.collect_list(F.when(quotes % 2 == 1, F.col("_id")))).alias("odd"),
+        F.sort_array(F.collect_list(F.when(_is_open(), F.col("_id")))).alias("odd"),
     )
     so_far = Window.partitionBy("file_path").orderBy("_block")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -154,6 +185,12 @@ def _lines_to_join(lines: DataFrame, has_header: bool) -> DataFrame:
     return members.selectExpr("line_no + shift AS _id", "line_no", "record")
 
 
+def _is_open() -> Column:
+    """Whether a line has an odd number of quotes, and so cannot be a record by itself."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return quotes % 2 == 1
+
+
 def _record_spans(has_header: bool) -> Column:
     """A block's `edges` in pairs, after a pair for the header if it is a record of one line."""
     edges = F.col("edges")

@@ -55,10 +55,10 @@ class Scratch:
         if (enclosing := _clean_up.get()) is not None:
             enclosing.push(self)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once, cut their lineage and let Spark see their true size."""
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -1,10 +1,13 @@
 """Rows that a job only has to pass on are neither shuffled nor stored on the way."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, frame, sale
 from tillbook import schemas
+from tillbook.models import quantity, surprise
 from tillbook.operators import joins
 from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
 from tillbook.sources.delimited import RATE_FILES
@@ -62,3 +65,16 @@ def test_files_without_multi_line_records_are_stored_once(shuffling_spark, tmp_p
         records = read_records(shuffling_spark, str(tmp_path), RATE_FILES, scratch)
         assert bag(records, "currency") == {("name",): SALES, ('a "b"',): 1, ("c\nd",): 1}
     assert sum(stored) < 1.1 * SALES
+
+
+def test_sales_are_stored_once_on_the_way_to_their_review_rank(shuffling_spark, stored):
+    usual = [sale(f"S{n}", 1.0, "V1") for n in range(500)]
+    late = sale("late", 1.0, "V1", sale_date="2024-03-01 23:00:00")
+    loaded = frame(shuffling_spark, schemas.SALE, usual)
+    habits, quantities = (each.train(loaded).localCheckpoint() for each in (surprise, quantity))
+    landed = frame(shuffling_spark, schemas.SALE, [*usual, late, late])
+    first, *others = sorted(surprise.review_list(landed, habits, quantities).collect())
+    assert (first.sale_id, first.copies, first.main_reason) == ("late", 2, "time")
+    assert first.time_surprise == pytest.approx(math.log(501 * 502 / 2))
+    assert [row.review_rank for row in others] == list(range(2, 502))
+    assert sum(stored) < 1.1 * len(usual)

@@ -5,6 +5,8 @@ vendor. The score is their sum, and the largest one is named, so that staff know
 """
 
 import math
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from tillbook.functions.dates import read_day
 from tillbook.functions.missing import has, normalize_missing
 from tillbook.functions.numbers import is_finite, total
 from tillbook.models import quantity
-from tillbook.operators.joins import join_spread
+from tillbook.operators.joins import fits_broadcast, has_hot_key, join_spread, parts_for
 from tillbook.operators.ordered import rank_all
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import Scratch
 
 # For each aspect: the column that is taken as given, and the column that is judged.
@@ -25,6 +28,8 @@ _ASPECTS = {
 }
 _SURPRISES = {aspect: f"{aspect}_surprise" for aspect in (*_ASPECTS, "quantity")}
 _CIRCUMSTANCES = ("product_id", "vendor_id", "sale_currency", "time_of_day")
+_OFFER = ("product_id", "vendor_id", "sale_currency")
+_TIMES = ["", *(f"{hour:02d}" for hour in range(24))]
 _MARGINS = {
     "pair_rows": ["aspect", "given", "judged"],
     "given_rows": ["aspect", "given"],
@@ -56,31 +61,68 @@ def review_list(landing: DataFrame, habits: DataFrame, quantity_model: DataFrame
 
     A missing value is no surprise here; it is the hold's business.
     """
+    by_kind = _kind_surprise(habits)
     with Scratch(landing.sparkSession) as scratch:
-        distinct = landing.groupBy(*landing.columns).agg(F.count("*").alias("copies"))
-        sales = scratch.store(_with_time_of_day(distinct))
-        circumstances = scratch.store(sales.select(*_CIRCUMSTANCES).distinct())
-        surprises = scratch.store(_surprises(circumstances, habits))
-        judged = scratch.store(quantity.predict(surprises, quantity_model))
-        # Spelled out, missing values match each other in the join.
-        spelled = (rows.fillna("NaN", list(_CIRCUMSTANCES)) for rows in (sales, judged))
-        scored = _with_score(normalize_missing(join_spread(*spelled, _CIRCUMSTANCES)), habits)
-        shown = [*distinct.columns, *_SURPRISES.values(), "predicted_quantity", "main_reason"]
-        ranked = rank_all(
-            scratch.store(scored.select("score", *shown)),
-            [F.desc("score"), *map(F.asc, landing.columns)],
-        )
-    return ranked.select(F.col("position").alias("review_rank"), "score", *shown)
+        offers = scratch.store(_offers(landing))
+        predicted = quantity.predict(offers, quantity_model)
+        judged = scratch.store(_surprises(predicted, habits, sample_from=offers), "zstd")
+        # What follows from the other columns is not carried through the sort.
+        sales = _judged_sales(landing, judged)
+        score = sum(_surprise_by_aspect(by_kind).values())
+        ranked = rank_all(sales, [score.desc(), *map(F.asc, landing.columns)])
+    shown = [*landing.columns, "copies", *_SURPRISES.values(), "predicted_quantity", "main_reason"]
+    rank = F.col("position").alias("review_rank")
+    return _with_score(ranked, by_kind).select(rank, "score", *shown)
+
+
+def _offers(sales: DataFrame) -> DataFrame:
+    """Each product, vendor and currency sold together; `times` has a bit for each of its hours."""
+    place = F.array_position(F.lit(_TIMES), F.col("time_of_day")).cast("int") - 1
+    times = F.bit_or(F.call_function("shiftleft", F.lit(1), place))
+    return _with_time_of_day(sales).groupBy(*_OFFER).agg(times.alias("times"))
+
+
+def _judged_sales(landing: DataFrame, judged: DataFrame) -> DataFrame:
+    """The distinct rows with their `copies` and with what is known of their offers.
+
+    One shuffle by offer serves both to count copies and to join. The rows of the few hot offers
+    are spread by all their values instead, and those offers are broadcast, as are all offers of a
+    small table.
+    """
+    # Spelled out, missing values match each other in the join.
+    sales, offers = (rows.fillna("NaN", list(_OFFER)) for rows in (landing, judged))
+    is_hot = F.lit(True) if fits_broadcast(landing) else has_hot_key(sales, _OFFER)
+    # With fewer partitions than the session's, the join would shuffle the sales again.
+    parts = max(parts_for(landing), shuffle_partitions(landing.sparkSession))
+    sides = (
+        (sales.where(~is_hot).repartition(parts, *_OFFER), offers),
+        (sales.where(is_hot), F.broadcast(offers.where(is_hot))),
+    )
+    usual, hot = (
+        rows.groupBy(*landing.columns).agg(F.count("*").alias("copies")).join(known, list(_OFFER))
+        for rows, known in sides
+    )
+    at_its_time = F.try_element_at("time_surprise", "time_of_day")
+    return (
+        _with_time_of_day(normalize_missing(usual.union(hot)))
+        .withColumn("time_surprise", F.coalesce(at_its_time, F.lit(0.0)))
+        .drop("time_of_day")
+    )
 
 
-def _with_score(judged: DataFrame, habits: DataFrame) -> DataFrame:
+def _surprise_by_aspect(by_kind: Column) -> dict[str, Column]:
     off_by = F.abs(F.log(F.abs("quantity_sold") / F.col("predicted_quantity")))
     by_size = F.coalesce(F.when(is_finite("quantity_sold"), off_by), F.lit(0.0)) / _QUANTITY_SCALE
+    return {name: F.col(_SURPRISES[name]) for name in _ASPECTS} | {"quantity": by_size + by_kind}
+
+
+def _with_score(judged: DataFrame, by_kind: Column) -> DataFrame:
     named = (
         F.struct(F.col(column).alias("size"), F.lit(aspect).alias("aspect"))
         for aspect, column in _SURPRISES.items()
     )
-    return judged.withColumn("quantity_surprise", by_size + _kind_surprise(habits)).withColumns(
+    by_quantity = _surprise_by_aspect(by_kind)["quantity"]
+    return judged.withColumn("quantity_surprise", by_quantity).withColumns(
         {"score": sum(map(F.col, _SURPRISES.values())), "main_reason": F.greatest(*named).aspect}
     )
 
@@ -123,23 +165,55 @@ def _aspects_of(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(*aspects)))
 
 
-def _surprises(circumstances: DataFrame, habits: DataFrame) -> DataFrame:
-    pairs = counted = _aspects_of(circumstances)
-    for name, keys in _MARGINS.items():
-        is_margin = (has("given") == ("given" in keys)) & (has("judged") == ("judged" in keys))
-        margin = habits.where(is_margin).select(*keys, F.col("rows").alias(name))
-        counted = join_spread(counted, margin, keys, "left", sample_from=pairs)
+def _surprises(offers: DataFrame, habits: DataFrame, sample_from: DataFrame) -> DataFrame:
+    """Replace `times` by each aspect's surprise. That of the time is a map by `time_of_day`."""
+    margins = defaultdict(list)
+    for aspect in _ASPECTS:
+        for margin in _MARGINS:
+            counts = _margin(habits, aspect, margin)
+            margins[tuple(counts.columns[:-1])].append(counts)
+    totals = {counts.columns[0]: counts.scalar() for counts in margins.pop(())}
+    counted = offers
+    for keys, tables in margins.items():
+        lookup = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        if len(tables) > 1:
+            names = lookup.columns[len(keys) :]
+            merged = (F.first(name, ignorenulls=True).alias(name) for name in names)
+            lookup = lookup.groupBy(*keys).agg(*merged)
+        counted = join_spread(counted, lookup, keys, "left", sample_from)
+
+    times = F.filter(F.lit(_TIMES), lambda _, place: F.bit_get("times", place) == 1)
+    by_time = F.transform(times, lambda time: F.struct(time, _surprise("time", time)))
+    return counted.withColumns(totals).select(
+        *(name for name in offers.columns if name != "times"),
+        *(_surprise(name).alias(_SURPRISES[name]) for name in ("vendor", "currency")),
+        F.map_from_entries(by_time).alias("time_surprise"),
+    )
 
-    overall = (F.col("judged_rows") + 1) / (F.col("all_rows") + 1)
-    chance = (F.col("pair_rows") + _PRIOR_SALES * overall) / (F.col("given_rows") + _PRIOR_SALES)
-    surprise = F.when(has("given", "judged"), -F.log(chance))
-    return (
-        counted.fillna(0, list(_MARGINS))
-        .groupBy(*_CIRCUMSTANCES)
-        .agg(
-            *(
-                total(F.when(F.col("aspect") == name, surprise)).alias(_SURPRISES[name])
-                for name in _ASPECTS
-            )
-        )
+
+def _margin(habits: DataFrame, aspect: str, margin: str) -> DataFrame:
+    """The columns of a sale that a margin is counted by, then its counts; by time, as a map."""
+    keys, name = _MARGINS[margin], f"{aspect}_{margin}"
+    is_margin = (has("given") == ("given" in keys)) & (has("judged") == ("judged" in keys))
+    roles = zip(("given", "judged"), _ASPECTS[aspect], strict=True)
+    counts = habits.where(is_margin & (F.col("aspect") == aspect)).select(
+        *(F.col(role).alias(column) for role, column in roles if role in keys),
+        F.col("rows").alias(name),
+    )
+    if "time_of_day" not in counts.columns:
+        return counts
+    by_time = F.map_from_entries(F.collect_list(F.struct("time_of_day", name)))
+    return counts.groupBy(*counts.columns[:-2]).agg(by_time.alias(name))
+
+
+def _surprise(aspect: str, time: Column | None = None) -> Column:
+    """An aspect's surprise from its margins, or 0 if the offer lacks one of its values."""
+    pair, given, judged, everything = (F.col(f"{aspect}_{margin}") for margin in _MARGINS)
+    if time is not None:
+        pair, judged = F.try_element_at(pair, time), F.try_element_at(judged, time)
+    pair, given, judged, everything = (
+        F.coalesce(count, F.lit(0)) for count in (pair, given, judged, everything)
     )
+    chance = (pair + _PRIOR_SALES * ((judged + 1) / (everything + 1))) / (given + _PRIOR_SALES)
+    is_known = has(*(name for name in _ASPECTS[aspect] if name in _OFFER))
+    return F.when(is_known, 0.0 - F.log(chance)).otherwise(0.0)

@@ -17,6 +17,8 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 _MIN_SALTS = 64
 _COPIES_PER_PIECE = 10_000
+_ROWS_PER_PART = 1_000_000
+_MIN_ROWS_PER_PART = 50_000
 # A key sets one bit in each word of its block. The number of blocks bounds what is broadcast.
 _FILTER_WORDS = 8
 _KEYS_PER_BLOCK = 48
@@ -126,6 +128,17 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return _is_among(keys, hot) if hot else F.lit(False)
 
 
+def parts_for(rows: DataFrame) -> int:
+    """Into how many partitions to shuffle these rows, so that a task gets a million at most.
+
+    Left to itself, Spark merges partitions by their compressed size, which is a small fraction of
+    what their rows take up in a sort or a hash table.
+    """
+    count = rows.count()
+    worthwhile = min(shuffle_partitions(rows.sparkSession), count // _MIN_ROWS_PER_PART)
+    return max(worthwhile, count // _ROWS_PER_PART + 1)
+
+
 def mark_listed(
     rows: DataFrame,
     listing: DataFrame,

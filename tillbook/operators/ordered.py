@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_spread
-from tillbook.sources.scratch import Scratch, materialize
+from tillbook.sources.scratch import Scratch
 
 _ROWS_PER_BLOCK = 100_000
 # Floats that differ by a factor of two are this many blocks apart, which leaves at most 18,000
@@ -23,8 +23,9 @@ def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add `position` from 1 in a total `order`, at the cost of one distributed sort."""
     # Range boundaries come from a sample, so the sorted rows are stored before they are used twice.
     labels = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(labels))
-    return number_through(ordered, [], "_part", "_id", Scratch(rows.sparkSession))
+    scratch = Scratch(rows.sparkSession)
+    ordered = scratch.store(rows.orderBy(*order).withColumns(labels), "zstd")
+    return number_through(ordered, [], "_part", "_id", scratch)
 
 
 def number_through(

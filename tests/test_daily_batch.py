@@ -1,6 +1,7 @@
 """The daily batch from delivered files to the warehouse, with stops, reruns and mistakes."""
 
 import dataclasses
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -266,3 +267,14 @@ def test_a_resumed_run_converts_and_exports_again_only_if_the_rates_changed(batc
     write_delimited(f"{batch.path(batch.layout.rates)}/rates.dat", delimited.RATE_FILES, halved)
     assert runs.run_day(batch, march(4), warehouse)["loaded"] == 2
     assert dollars(warehouse) == dollars(batch.export()) == {("twice", 100.5): 2}
+
+
+def test_stages_hand_on_gzipped_csv_and_still_read_a_plain_hold(batch, warehouse):
+    deliver(dataclasses.replace(batch, compress=False), DUMPS).ingest(march(1))
+    runs.run_day(batch, march(3), warehouse)
+    assert dollars(warehouse) == {("halves", 1.01): 1}
+    for table in (batch.valid, batch.hold, batch.enriched):
+        file = min(Path(*table(march(3)).locations()).glob("*.csv.gz"))
+        assert gzip.decompress(file.read_bytes()).startswith(b"sale_id,product_id,")
+    for folder in (*batch.hold(march(1)).locations(), batch.export().path):
+        assert min(Path(folder).glob("*.csv")).read_text().startswith("sale_id,product_id,")

@@ -18,6 +18,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.dates import with_long_sale_date
@@ -58,6 +59,7 @@ class DailyBatch:
         use_hold: Whether a dump is repaired from the previous hold, or judged on its own.
         keep_unidentified: Whether held rows without a sale id are carried on for good.
         missing: The texts that stand for a missing value in deliveries.
+        compress: Whether the CSV files that the stages hand on are gzipped. The export never is.
     """
 
     spark: SparkSession = field(repr=False)
@@ -67,6 +69,7 @@ class DailyBatch:
     use_hold: bool = True
     keep_unidentified: bool = False
     missing: Sequence[str] = MISSING_TEXTS
+    compress: bool = True
 
     def __post_init__(self) -> None:
         if not set(self.multiline) <= DELIVERIES.keys():
@@ -171,7 +174,7 @@ class DailyBatch:
 
     def hold(self, pull_date: date) -> Table:
         """The sales that wait after this date's run, with their reasons."""
-        return CsvTable(self.spark, self.path(self.layout.hold, pull_date), schemas.HOLD)
+        return self._csv_table(self.layout.hold, pull_date, schemas.HOLD)
 
     def hold_archive(self) -> Table:
         """The held rows that expired."""
@@ -179,7 +182,7 @@ class DailyBatch:
 
     def valid(self, pull_date: date) -> Table:
         """The date's complete sales."""
-        return CsvTable(self.spark, self.path(self.layout.valid, pull_date), schemas.SALE)
+        return self._csv_table(self.layout.valid, pull_date, schemas.SALE)
 
     def quarantine(self, pull_date: date, kind: str = "dump") -> Table:
         """The lines of one kind of delivery that the date's run could not read."""
@@ -188,7 +191,7 @@ class DailyBatch:
 
     def enriched(self, pull_date: date) -> Table:
         """The date's priced sales."""
-        return CsvTable(self.spark, self.path(self.layout.enriched, pull_date), schemas.ENRICHED)
+        return self._csv_table(self.layout.enriched, pull_date, schemas.ENRICHED)
 
     def final(self, pull_date: date) -> Table:
         """The date's sales in US dollars."""
@@ -211,6 +214,9 @@ class DailyBatch:
             outputs=(self.path(template, pull_date) for template in self.layout.outputs),
         )
 
+    def _csv_table(self, template: str, pull_date: date, schema: StructType) -> Table:
+        return CsvTable(self.spark, self.path(template, pull_date), schema, self.compress)
+
     def _store(
         self,
         pull_date: date,

@@ -21,6 +21,8 @@ CSV_WRITE_OPTIONS = {
     # A file whose values may span lines is read by one task, so files are kept small.
     "maxRecordsPerFile": 1_000_000,
 }
+# The fastest level saves nearly as much space as the usual one.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)

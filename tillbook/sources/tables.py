@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import join_spread
 from tillbook.sources import folders
-from tillbook.sources.delimited import csv_reader, csv_writer
+from tillbook.sources.delimited import GZIP_OPTIONS, csv_reader, csv_writer
 
 _WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert|partition)(?:-([\w.-]+))?")
 
@@ -136,7 +136,7 @@ class Table:
         return json.loads(folders.read_marker(self.spark, self._marker(write)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return rows.write.format("parquet").option("compression", "zstd")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
@@ -172,11 +172,22 @@ class Table:
 class CsvTable(Table):
     """A table of comma-delimited UTF-8 files with header that read back without loss.
 
-    Missing values of any spelling are written as empty fields.
+    Missing values of any spelling are written as empty fields. With `compress`, new files are
+    gzipped; either kind is read.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        compress: bool = False,
+    ):
+        super().__init__(spark, path, schema)
+        self.compress = compress
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(rows)
+        return csv_writer(rows).options(**(GZIP_OPTIONS if self.compress else {}))
 
     def _reader(self) -> DataFrameReader:
         return csv_reader(self.spark)

@@ -1,15 +1,17 @@
-"""Rows that a job only has to pass on are neither shuffled nor stored on the way."""
+"""How many rows the jobs store on the way, and how many they give to one task."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, sale
+from tests.support import bag, frame, march, plan_of, sale
 from tillbook import schemas
 from tillbook.models import quantity, surprise
 from tillbook.operators import joins
 from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
+from tillbook.quality.profiles import column_profile
 from tillbook.sources.delimited import RATE_FILES
 from tillbook.sources.lines import read_records
 from tillbook.sources.scratch import Scratch
@@ -78,3 +80,12 @@ def test_sales_are_stored_once_on_the_way_to_their_review_rank(shuffling_spark,
     assert first.time_surprise == pytest.approx(math.log(501 * 502 / 2))
     assert [row.review_rank for row in others] == list(range(2, 502))
     assert sum(stored) < 1.1 * len(usual)
+
+
+def test_more_rows_are_profiled_in_more_partitions(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", SALES // 10)
+    dump, _ = dump_and_hold(shuffling_spark)
+    profile = column_profile(dump.withColumn("pull_date", F.lit(march(1))))
+    assert re.search(r"hashpartitioning\(.*value#\d+, 11\)", plan_of(profile))
+    found = bag(profile, "column_name", "null_rows", "distinct_values", "top_value_rows")
+    assert {("sale_id", 0, SALES, 1), ("vendor_id", 20, 1, SALES - 20)} <= found.keys()

@@ -9,6 +9,7 @@ from tillbook.functions.dates import read_day
 from tillbook.functions.missing import MISSING_TEXTS, has
 from tillbook.functions.numbers import total
 from tillbook.operators.hold import REQUIRED
+from tillbook.operators.joins import fits_broadcast, has_hot_key, parts_for
 
 BASELINE_DUMPS = 7
 ALERT_FACTOR = 2
@@ -19,11 +20,7 @@ def column_profile(verbatim_landing: DataFrame) -> DataFrame:
     # As text a numeric NaN is one of the missing spellings. Adding zero first turns -0 into 0.
     numbers = (field.name for field in schemas.SALE if field.dataType != StringType())
     as_text = verbatim_landing.withColumns({n: (F.col(n) + 0).cast("string") for n in numbers})
-    values = (
-        as_text.unpivot("pull_date", list(schemas.SALE_FIELDS), "column_name", "value")
-        .groupBy("pull_date", "column_name", "value")
-        .agg(F.count("*").alias("rows"))
-    )
+    values = _value_counts(as_text)
     rows, is_spelled = F.col("rows"), F.col("value").isin(*MISSING_TEXTS)
     return values.groupBy("pull_date", "column_name").agg(
         F.sum(rows).alias("row_count"),
@@ -84,3 +81,18 @@ def missing_field_alerts(
     now = F.col("missing_rows").cast("decimal(19, 0)") * F.col("baseline_rows")
     usual = F.col("baseline_missing").cast("decimal(19, 0)") * F.col("row_count")
     return compared.withColumn("alert", now > factor * usual)
+
+
+def _value_counts(landing: DataFrame) -> DataFrame:
+    """Per dump, column and `value`: the number of `rows` that have it.
+
+    Counting before the shuffle would keep every sale id of a task's input in memory. So only the
+    few hot values are counted there, and the others in partitions of bounded size.
+    """
+    cells = landing.unpivot("pull_date", list(schemas.SALE_FIELDS), "column_name", "value")
+    keys, rows = cells.columns, F.count("*").alias("rows")
+    if fits_broadcast(landing):
+        return cells.groupBy(*keys).agg(rows)
+    is_hot = has_hot_key(cells, keys)
+    usual = cells.where(~is_hot).repartition(parts_for(landing), *keys)
+    return usual.groupBy(*keys).agg(rows).union(cells.where(is_hot).groupBy(*keys).agg(rows))

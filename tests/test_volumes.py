@@ -15,6 +15,7 @@ from tillbook.quality.profiles import column_profile
 from tillbook.sources.delimited import RATE_FILES
 from tillbook.sources.lines import read_records
 from tillbook.sources.scratch import Scratch
+from tillbook.streaming.hold_queue import HoldQueue
 
 SALES = 5_000
 
@@ -89,3 +90,12 @@ def test_more_rows_are_profiled_in_more_partitions(shuffling_spark, monkeypatch)
     assert re.search(r"hashpartitioning\(.*value#\d+, 11\)", plan_of(profile))
     found = bag(profile, "column_name", "null_rows", "distinct_values", "top_value_rows")
     assert {("sale_id", 0, SALES, 1), ("vendor_id", 20, 1, SALES - 20)} <= found.keys()
+
+
+def test_the_queue_stores_only_sales_that_come_near_the_hold(shuffling_spark, tmp_path, stored):
+    dump, hold = dump_and_hold(shuffling_spark)
+    queue = HoldQueue(shuffling_spark, str(tmp_path), hold.where("int(sale_id) >= 0"))
+    queue.store(dump.withColumn("pull_date", F.lit(march(1))), "batch0")
+    emitted = bag(queue.output.read(), "vendor_id", "was_repaired")
+    assert emitted == {("V1", False): SALES - 20, ("V2", True): 10}
+    assert max(stored) < SALES / 10

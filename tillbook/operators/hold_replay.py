@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.missing import has
-from tillbook.operators.hold import REQUIRED, complete_pairs, is_complete, reason_invalid
-from tillbook.operators.joins import join_pairs, join_spread
+from tillbook.operators.hold import (
+    REQUIRED,
+    as_unpaired,
+    complete_pairs,
+    is_complete,
+    reason_invalid,
+)
+from tillbook.operators.joins import fits_broadcast, join_pairs, join_spread, split_by_partners
 from tillbook.sources.scratch import Scratch
 
 VISIT = ("sale_id", "pull_date")
@@ -78,10 +84,17 @@ def count_stays(dumps: DataFrame, hold: DataFrame, scratch: Scratch) -> DataFram
     )
 
 
-def complete_pairs_by_day(dumps: DataFrame, stays: DataFrame) -> DataFrame:
-    """`complete_pairs` of every dump with the hold as it stood on that dump's day."""
-    released = stays.withColumnRenamed("left_on", "pull_date")
-    return complete_pairs(dumps, released, VISIT, copies=F.col("copies"))
+def complete_pairs_by_day(dumps: DataFrame, stays: DataFrame, scratch: Scratch) -> DataFrame:
+    """`complete_pairs` of every dump with the hold as it stood on that dump's day.
+
+    The pairs are stored. Rows of large dumps that release nothing are neither shuffled nor stored.
+    """
+    released = stays.withColumnRenamed("left_on", "pull_date").where(has(*VISIT))
+    if fits_broadcast(dumps):
+        return scratch.store(complete_pairs(dumps, released, VISIT, copies=F.col("copies")))
+    resent, new = split_by_partners(dumps, released, VISIT)
+    pairs = complete_pairs(scratch.store(resent), released, VISIT, copies=F.col("copies"))
+    return scratch.store(pairs).unionByName(as_unpaired(new.where(is_complete())))
 
 
 def _opening_day() -> Column:

@@ -35,7 +35,7 @@ class HoldQueue(InOrderStreamJob):
         with Scratch(rows.sparkSession) as scratch:
             stays = hold_stays(with_long_sale_date(rows), hold, scratch, keep_unidentified=True)
             was_repaired = F.greatest(*(f"{name}_filled" for name in REQUIRED))
-            emitted = valid_sales(scratch.store(complete_pairs_by_day(rows, stays))).select(
+            emitted = valid_sales(complete_pairs_by_day(rows, stays, scratch)).select(
                 *rows.columns, was_repaired.alias("was_repaired")
             )
             self.output.append(with_sale_instant(emitted), batch)

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, march, plan_of, sale
+from tests.support import bag, frame, largest_task_share, march, plan_of, sale
 from tillbook import schemas
+from tillbook.maintenance.corrections import latest_deliveries
 from tillbook.models import quantity, surprise
 from tillbook.operators import joins
 from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
@@ -99,3 +100,12 @@ def test_the_queue_stores_only_sales_that_come_near_the_hold(shuffling_spark, tm
     emitted = bag(queue.output.read(), "vendor_id", "was_repaired")
     assert emitted == {("V1", False): SALES - 20, ("V2", True): 10}
     assert max(stored) < SALES / 10
+
+
+def test_latest_deliveries_are_chosen_in_partitions_of_bounded_size(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", 200)
+    ids = [*map(str, range(1_000)), *["hot"] * 1_000]
+    sent = [sale(each, float(day), "V1", pull_date=march(day)) for each in ids for day in (1, 2)]
+    latest = latest_deliveries(frame(shuffling_spark, schemas.LANDING, sent))
+    assert bag(latest, "sale_id", "quantity_sold") == {(each, 2.0): 1 for each in ids}
+    assert largest_task_share(latest) < 0.1

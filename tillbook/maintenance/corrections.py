@@ -1,12 +1,12 @@
 """Undoing what a load that only ever appends does to the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.missing import has
 from tillbook.operators.hold import is_complete
-from tillbook.operators.joins import join_spread
+from tillbook.operators.joins import has_hot_key, parts_for
 from tillbook.operators.pricing import convert_to_usd, price_sales
 from tillbook.sources.scratch import Scratch, materialize
 from tillbook.sources.warehouse import Warehouse
@@ -15,13 +15,20 @@ from tillbook.sources.warehouse import Warehouse
 def latest_deliveries(landing: DataFrame) -> DataFrame:
     """The distinct complete rows of each sale from the last dump that had any.
 
-    The stated amount is left out, because pricing overwrites it.
+    The stated amount is left out, because pricing overwrites it. Sales are decided in partitions of
+    bounded size; the few with very many rows stay spread out, and have their last day broadcast.
     """
     complete = landing.where(has("sale_id") & is_complete()).drop("sale_amount")
-    last = complete.groupBy("sale_id").agg(F.max("pull_date").alias("last_pull_date"))
-    dated = join_spread(complete, last, "sale_id")
-    latest = dated.where(F.col("pull_date") >= F.col("last_pull_date")).distinct()
-    return latest.to(schemas.SALE)
+    is_hot, last_day = has_hot_key(complete, ["sale_id"]), F.max("pull_date")
+    usual = complete.where(~is_hot).repartition(parts_for(landing), "sale_id")
+    hot = complete.where(is_hot)
+    last_days = hot.groupBy("sale_id").agg(last_day.alias("last_pull_date"))
+    dated = (
+        usual.withColumn("last_pull_date", last_day.over(Window.partitionBy("sale_id"))),
+        hot.join(F.broadcast(last_days), "sale_id"),
+    )
+    latest = (rows.where("pull_date >= last_pull_date").distinct() for rows in dated)
+    return DataFrame.unionByName(*latest).to(schemas.SALE)
 
 
 def merge_corrections(

@@ -11,8 +11,9 @@ from tillbook import schemas
 from tillbook.maintenance.corrections import latest_deliveries
 from tillbook.models import quantity, surprise
 from tillbook.operators import joins
-from tillbook.operators.hold import backfill_stored, next_hold, valid_sales
+from tillbook.operators.hold import backfill_stored, next_hold, released_rows, valid_sales
 from tillbook.quality.profiles import column_profile
+from tillbook.session import configured
 from tillbook.sources.delimited import RATE_FILES
 from tillbook.sources.lines import read_records
 from tillbook.sources.scratch import Scratch
@@ -43,6 +44,16 @@ def dump_and_hold(spark):
     return dump.to(schemas.SALE), hold.to(schemas.HOLD)
 
 
+def largest_shuffle(rows):
+    """The most rows that went through one shuffle when these were collected."""
+    nodes, sizes = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(sizes)
+
+
 @pytest.mark.parametrize("max_blocks", [1, 1_000])
 def test_no_partner_is_missed_however_full_the_filter(spark, monkeypatch, max_blocks):
     monkeypatch.setattr(joins, "_MAX_BLOCKS", max_blocks)
@@ -61,6 +72,22 @@ def test_only_sales_in_both_dump_and_hold_are_joined(shuffling_spark, stored):
     assert max(stored) < SALES / 10
 
 
+@pytest.mark.parametrize("is_released", [True, False])
+def test_held_sales_that_were_not_sent_again_are_not_shuffled(shuffling_spark, is_released):
+    dump, hold = dump_and_hold(shuffling_spark)
+    with (
+        configured(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}),
+        Scratch(shuffling_spark) as scratch,
+    ):
+        sent, hold = scratch.store(dump.where("vendor_id IS NULL")), scratch.store(hold)
+        if is_released:
+            rows, ids = released_rows(hold, sent), range(10)
+        else:
+            rows, ids = joins.without_keys(hold, sent, "sale_id"), range(-SALES, 0)
+        assert sorted(int(row.sale_id) for row in rows.collect()) == list(ids)
+        assert 0 < largest_shuffle(rows) < SALES / 10
+
+
 def test_files_without_multi_line_records_are_stored_once(shuffling_spark, tmp_path, stored):
     (tmp_path / "plain.dat").write_text("name|code\n" * (SALES + 1))
     (tmp_path / "blank header.dat").write_text('\n"a ""b"""|AB\r\n\n')

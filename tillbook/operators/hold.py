@@ -100,9 +100,10 @@ def valid_sales(backfilled: DataFrame, required: Mapping[str, str] = REQUIRED) -
 def released_rows(hold: DataFrame, dump: DataFrame) -> DataFrame:
     """The held rows whose sale is in the dump, which are the only ones that `backfill` needs."""
     sent_ids = dump.select("sale_id").distinct()
-    suspects = hold if fits_broadcast(sent_ids) else split_by_partners(hold, dump, "sale_id")[0]
-    released = join_spread(suspects, sent_ids, "sale_id", "left_semi", sample_from=hold)
-    return released.select(*hold.columns)
+    if fits_broadcast(sent_ids):
+        return join_spread(hold, sent_ids, "sale_id", "left_semi").select(*hold.columns)
+    suspects, _ = split_by_partners(hold, dump, "sale_id")
+    return join_spread(suspects, sent_ids, "sale_id", sample_from=hold).select(*hold.columns)
 
 
 def still_held(hold: DataFrame, dump: DataFrame, keep_unidentified: bool = False) -> DataFrame:

@@ -95,6 +95,9 @@ def split_by_partners(
     A Bloom filter of the partners' keys decides, so about one row in a hundred comes first in vain.
     Its size is bounded: beyond some 24 million partners more rows do, and still none is missed.
     Both sides are read several times, and should be stored.
+
+    Follow it with an inner or outer join. Spark moves a semi or anti join ahead of the filter, and
+    then shuffles all rows after all.
     """
     keys = _join_keys(rows, partners, on)
     blocks = min(partners.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
@@ -119,7 +122,8 @@ def without_keys(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(rows) or fits_broadcast(listed):
         return join_spread(rows, listed, key, "left_anti").select(*rows.columns)
     suspects, others = split_by_partners(rows, listing, key)
-    return others.unionByName(join_spread(suspects, listed, key, "left_anti", sample_from=rows))
+    marked = mark_listed(suspects, listing, key, "_is_listed", sample_from=rows)
+    return others.unionByName(marked.where(~F.col("_is_listed")).drop("_is_listed"))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.odd_rows import AWKWARD_TEXTS
-from tests.support import bag, write_delimited
+from tests.support import bag, plan_of, write_delimited
 from tillbook.functions.dates import with_long_sale_date
 from tillbook.operators.hold import backfill
 from tillbook.sources.delimited import DUMP_FILES, PRODUCT_FILES, VENDOR_FILES, parse_lines
@@ -108,3 +108,22 @@ def test_the_code_that_reads_a_dump_is_small_enough_for_the_jvm_to_compile(spark
     backfill(dump, dump).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8_000
+
+
+def test_each_number_is_read_from_its_text_once(spark, tmp_path):
+    (tmp_path / "dump.dat").write_text("S1|P1|2|V1||nan\nS2|P1|two|V1||1.5\n")
+    parsed = parse_lines(spark.read.text(str(tmp_path)).toDF("line_text"), DUMP_FILES)
+    read = bag(parsed, "quantity_sold", "sale_amount", "fault")
+    assert read == {(2.0, None, None): 1, (None, 1.5, "bad_number"): 1}
+    assert plan_of(parsed).count("try_cast(") == 2
+
+
+@pytest.mark.parametrize("session", ["split"], indirect=True)
+def test_large_deliveries_are_stored_without_paths_and_read_without_a_join(session, tmp_path):
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    for name in "abcdef":
+        (tmp_path / f"{name}.dat").write_text(f"header\n{name}|Lamp|19\n")
+    records = read_records(session, str(tmp_path), PRODUCT_FILES, Scratch(session))
+    assert bag(records, "product_id") == {(name,): 1 for name in "abcdef"}
+    assert "Join" not in plan_of(records)
+    assert session.read.parquet(*records.inputFiles()).where("file_path IS NOT NULL").isEmpty()

@@ -56,13 +56,16 @@ def parse_lines(
         "*", *(f"get(_fields, {position}) AS {name}" for position, name in enumerate(names))
     )
     numbers, has_bad_number = _numbers(file_format, allow_infinite)
+    read = split.withColumns({f"_{name}": number for name, number in numbers.items()})
     fault = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > len(names), "surplus_fields")
         .when(has_bad_number, "bad_number")
     )
-    checked = split.withColumn("fault", fault).drop("_fields")
-    return normalize_missing(checked, file_format.missing, names).withColumns(numbers)
+    checked = read.withColumns({name: F.col(f"_{name}") for name in numbers} | {"fault": fault})
+    checked = checked.drop("_fields", *(f"_{name}" for name in numbers))
+    texts = [name for name in names if name not in numbers]
+    return normalize_missing(checked, file_format.missing, texts)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -94,12 +97,16 @@ def _unquote(field: Column) -> Column:
 
 
 def _numbers(file_format: FileFormat, allow_infinite: bool) -> tuple[dict[str, Column], Column]:
-    """Each numeric column read from its text, and whether one of them is present but unreadable."""
+    """Each numeric column read from its text, and whether one of them is present but unreadable.
+
+    The latter expects the numbers as columns `_<name>`, so that no text is read twice.
+    """
     numbers, has_bad_number = {}, F.lit(False)
     for field in file_format.schema:
         if not isinstance(field.dataType, StringType):
             text = F.col(field.name)
-            numbers[field.name] = read_number(text, field.dataType, allow_infinite)
             is_present = text.isNotNull() & ~text.isin(*file_format.missing)
-            has_bad_number |= is_present & numbers[field.name].isNull()
+            number = read_number(text, field.dataType, allow_infinite)
+            numbers[field.name] = F.when(is_present, number)
+            has_bad_number |= is_present & F.col(f"_{field.name}").isNull()
     return numbers, has_bad_number

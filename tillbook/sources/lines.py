@@ -85,20 +85,29 @@ def _parsed(texts: DataFrame, file_format: FileFormat, scratch: Scratch) -> Data
 
 def _parsed_by_line(lines: DataFrame, file_format: FileFormat, scratch: Scratch) -> DataFrame:
     """The fields of files whose every line is a record. Headers are told apart once stored."""
+    # A path is often longer than a record, so only faulty lines carry theirs in full.
     texts = lines.select(
-        "file_path",
+        F.xxhash64("file_path").alias("_file"),
         F.when(F.col("_block") == 0, F.col("_id")).alias("_id"),
         _without_carriage_return("value").alias("line_text"),
     )
-    parsed = parse_lines(texts, file_format, allow_infinite=True)
-    stored = scratch.store(_without_text_of_records(parsed), "zstd")
+    parsed = _without_text_of_records(parse_lines(texts, file_format, allow_infinite=True))
+    is_faulty = F.col("fault").isNotNull()
+    located = parsed.withColumn("file_path", F.when(is_faulty, F.input_file_name()))
+    stored = scratch.store(located, "zstd")
     if file_format.header:
-        headers = scratch.store(stored.groupBy("file_path").agg(F.min("_id").alias("_id")))
-        stored = stored.join(F.broadcast(headers), "_id", "left_anti")
-    stored.where(F.col("fault").isNotNull()).select(_refuse("fault", "line_text")).collect()
+        stored = _without_first_lines(stored)
+    stored.where(is_faulty).select(_refuse("fault", "line_text")).collect()
     return stored.where(F.col("line_text").isNull()).select(*file_format.schema.names)
 
 
+def _without_first_lines(stored: DataFrame) -> DataFrame:
+    """Filter by one `_id` per file. A join would be broadcast anew for every use of the rows."""
+    firsts = stored.groupBy("_file").agg(F.min("_id")).dropna().collect()
+    ids = ", ".join(f"{first}L" for _, first in firsts)
+    return stored.where(f"(_id IN ({ids})) IS NOT TRUE") if ids else stored
+
+
 def _without_text_of_records(parsed: DataFrame) -> DataFrame:
     """Keep `line_text` only for faulty and empty lines."""
     is_record = F.col("fault").isNull() & (F.col("line_text") != "")
@@ -188,7 +197,7 @@ def _lines_to_join(lines: DataFrame, has_header: bool) -> DataFrame:
 def _is_open() -> Column:
     """Whether a line has an odd number of quotes, and so cannot be a record by itself."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return quotes % 2 == 1
+    return F.col("value").contains('"') & (quotes % 2 == 1)
 
 
 def _record_spans(has_header: bool) -> Column:
